@@ -1,10 +1,16 @@
 """The inputs that many queries start from, as DataFrames and as SQL."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.operators.counting import record_counts, record_totals
 from newstide.operators.records import with_date
+from newstide.sources.replay import export_lines, restore_files
 from newstide.sources.tables import read_table
+from newstide.storage.paths import join_path
+from newstide.storage.workspace import scratch_folder
 
 
 def news_records(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -27,6 +33,16 @@ def daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     return record_totals(dated_records(spark, table_dir))
 
 
+@contextmanager
+def archived_files(spark: SparkSession, table_dir: str, named: bool = False) -> Iterator[str]:
+    """A folder with the archive's lines as record files, under their own names if ``named``."""
+    lay_out = restore_files if named else export_lines
+    with scratch_folder(spark) as scratch:
+        root = join_path(scratch, "files")
+        lay_out(read_table(spark, table_dir, "record_lines"), root)
+        yield root
+
+
 TIME_SQL = """
 CASE WHEN strftime(try_strptime(date_text, '%Y%m%d%H%M%S'), '%Y%m%d%H%M%S') = date_text
       AND regexp_full_match(date_text, '[0-9]{14}') AND date_text >= '0001'

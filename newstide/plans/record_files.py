@@ -1,7 +1,6 @@
 """The jobs that read raw record files, run over the archive's ``record_lines``."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +11,12 @@ from newstide.jobs.daily_top import run_top_levels, run_top_mentions, run_top_to
 from newstide.jobs.ingest import run_ingest
 from newstide.operators.records import typed_records
 from newstide.operators.results import flatten_results
-from newstide.plans.inputs import ENTRY_LIST_SQL, WITH_LINES_SQL, place_sql
+from newstide.plans.inputs import ENTRY_LIST_SQL, WITH_LINES_SQL, archived_files, place_sql
 from newstide.schema import ENCODED_RESULT, LEVEL_RESULT, RECORD_FIELDS
 from newstide.sources.record_files import read_records
-from newstide.sources.replay import export_lines, restore_files
 from newstide.sources.results import read_results
-from newstide.sources.tables import read_table
 from newstide.storage.paths import join_path
-from newstide.storage.workspace import materialize, new_path, scratch_folder
-
-
-@contextmanager
-def archived_files(spark: SparkSession, table_dir: str, named: bool = False) -> Iterator[str]:
-    """A folder with the archive's lines as record files, under their own names if ``named``."""
-    lay_out = restore_files if named else export_lines
-    with scratch_folder(spark) as scratch:
-        root = join_path(scratch, "files")
-        lay_out(read_table(spark, table_dir, "record_lines"), root)
-        yield root
+from newstide.storage.workspace import materialize, new_path
 
 
 def daily_top_mentions_job(spark: SparkSession, table_dir: str) -> DataFrame:

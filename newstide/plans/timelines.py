@@ -11,13 +11,13 @@ from newstide.plans.inputs import (
     ENTRY_LIST_SQL,
     WITH_LINES_SQL,
     WITH_RECORDS_SQL,
+    archived_files,
     days_sql,
     iso_day_sql,
     json_count_sql,
     json_list_sql,
     news_records,
 )
-from newstide.plans.record_files import archived_files
 from newstide.sources.results import read_feed
 from newstide.sources.tables import read_table
 from newstide.storage.workspace import new_path

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.newstide.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
+_temporary_workspace: ContextVar[str | None] = ContextVar("temporary_workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a one-machine session may leave it unset."""
@@ -32,7 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def application_folder(spark: SparkSession) -> str:
     """The part of the shared folder that holds everything this Spark application puts there."""
-    return join_path(shared_folder(spark), f"newstide-{spark.sparkContext.applicationId}")
+    own = join_path(shared_folder(spark), f"newstide-{spark.sparkContext.applicationId}")
+    return _temporary_workspace.get() or own
 
 
 def new_path(spark: SparkSession, within: str | None = None) -> str:
@@ -48,6 +52,21 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Put all intermediate tables of a block into one scratch folder, removed when it ends.
+
+    A returned DataFrame may still read such tables, so they are otherwise kept. Write or collect
+    results inside the block.
+    """
+    with scratch_folder(spark) as folder:
+        token = _temporary_workspace.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_workspace.reset(token)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
