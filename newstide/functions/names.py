@@ -37,7 +37,7 @@ def normalized_topic(spelling: Column) -> Column:
     composed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), spelling, F.lit(False)
     )
-    lowered = F.when(F.octet_length(spelling) == F.length(spelling), F.lower(spelling)).otherwise(
-        F.lower(F.collate(composed, "UNICODE")).cast("binary").cast("string")
-    )
+    beyond_ascii = F.octet_length(spelling) > F.length(spelling)
+    folded = F.lower(F.collate(composed, "UNICODE")).cast("binary").cast("string")
+    lowered = F.when(beyond_ascii, folded).otherwise(F.lower(spelling))
     return F.trim(F.regexp_replace(lowered, r"\p{IsWhite_Space}+", " "))
