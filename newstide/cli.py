@@ -68,7 +68,6 @@ OPTIONS = {
     "local_output": {"help": "output folder of the local destination"},
     "remote_output": {"help": "output folder of the remote destination"},
     "max_months": {"type": int, "help": "stop after this many months"},
-    "file_pattern": {"help": "glob that the whole file name must match"},
     "day_field": {"help": "name of the day in each object of the feed"},
     "batch": {"help": "name of this delivery; a name is applied only once"},
 }

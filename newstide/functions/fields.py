@@ -11,15 +11,20 @@ def non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def line_fields(line: Column) -> Column:
-    """All fields of a line, empty and trailing ones included. Quotes mean nothing."""
-    return F.split(line, FIELD_SEPARATOR)
+def evaluated_once(value: Column) -> Column:
+    """The value itself, for a column of its own that is too costly to work out more than once.
 
+    Spark copies a column's expression into every filter on it, but not past a generator.
+    """
+    return F.explode(F.array(value))
 
-def line_field(line: Column, index: int) -> Column:
-    """One field by position from 0, or null if the line is too short to have it."""
-    # Lines run to tens of kilobytes, so the fields after the wanted one are never split.
-    return F.get(line_fields(F.substring_index(line, FIELD_SEPARATOR, index + 1)), index)
+
+def line_fields(line: Column, first: int | None = None) -> Column:
+    """The fields of a line, empty and trailing ones included. Quotes mean nothing.
+
+    With ``first``, whatever follows that many fields stays in one piece.
+    """
+    return F.split(line, FIELD_SEPARATOR, first + 1 if first else -1)
 
 
 def strict_integer(text: Column) -> Column:

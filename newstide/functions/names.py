@@ -18,9 +18,14 @@ def listed_topics(names: Column) -> Column:
     return list_items(F.regexp_replace(names, ",[^;]*", ""))
 
 
+def named_topics(names: Column) -> Column:
+    """The non-empty topics of a list, in list order and with repeats."""
+    return F.regexp_extract_all(names, F.lit("(?<![^;])([^,;]++)[^;]*+;?"), 1)
+
+
 def distinct_topics(names: Column) -> Column:
     """The non-empty topics of a list, each once."""
-    return F.array_distinct(F.array_remove(listed_topics(names), ""))
+    return F.array_distinct(named_topics(names))
 
 
 def item_number(item: Column) -> Column:

@@ -1,5 +1,7 @@
 """Working through a long file history one month at a time, so that a stop costs one month."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from newstide.operators.counting import add_counts, record_counts
 from newstide.operators.ranking import top_topics
 from newstide.operators.records import records_of_lines, with_date
 from newstide.operators.results import nest_lists
-from newstide.schema import DAILY_COUNTS, LIST_LENGTH, RECORD_FILE_SUFFIX
+from newstide.schema import DAILY_COUNTS, LIST_LENGTH
 from newstide.sinks.results import write_results
-from newstide.sources.record_files import read_matching_lines
+from newstide.sinks.tables import batch_name
+from newstide.sources.record_files import file_names, read_lines
 from newstide.storage.paths import Files, join_path
 
 # A file name starts with yyyyMM.
@@ -22,7 +25,28 @@ def run_backfill(
     output: str,
     max_months: int | None = None,
     length: int = LIST_LENGTH,
-    file_pattern: str = "*" + RECORD_FILE_SUFFIX,
+) -> list[str]:
+    """Count all record files month by month, skipping the months that an earlier run finished.
+
+    The months come from the listing, so the files of a finished month are not even opened.
+    """
+    lines = read_lines(spark, input_root)
+    months = {name[:_MONTH_LENGTH] for name in file_names(lines)}
+    return backfill_months(lines, months, output, max_months, length)
+
+
+def months_of(lines: DataFrame) -> list[str]:
+    """The months of a table of lines, from its ``file_name`` column alone."""
+    months = lines.select(F.col("file_name").substr(1, _MONTH_LENGTH)).distinct()
+    return [row[0] for row in months.collect()]
+
+
+def backfill_months(
+    lines: DataFrame,
+    months: Iterable[str],
+    output: str,
+    max_months: int | None = None,
+    length: int = LIST_LENGTH,
 ) -> list[str]:
     """Count the unfinished months, oldest first, and return the months done in this run.
 
@@ -31,25 +55,26 @@ def run_backfill(
     overwritten. The run stops after ``max_months``. The run that finds every month finished
     writes the daily lists to ``<output>/lists``.
     """
+    spark, months = lines.sparkSession, sorted(months)
     files = Files(spark, output)
-    lines = read_matching_lines(spark, input_root, file_pattern)
-    months = sorted({path.rpartition("/")[2][:_MONTH_LENGTH] for path in lines.inputFiles()})
-    folders = {month: join_path(output, "counts", f"month-{month}") for month in months}
-    markers = {month: join_path(output, "finished", f"month-{month}") for month in months}
+    folders = {month: join_path(output, "counts", batch_name(month)) for month in months}
+    markers = {month: join_path(output, "finished", batch_name(month)) for month in months}
     unfinished = [month for month in months if not files.exists(markers[month])]
 
     taken = unfinished[:max_months]
     for month in taken:
-        of_month = lines.where(F.col("file_name").substr(1, _MONTH_LENGTH) == month)
-        _count_lines(of_month).write.parquet(folders[month], mode="overwrite")
+        counts = record_counts(with_date(records_of_lines(_lines_of(lines, month))))
+        counts.write.parquet(folders[month], mode="overwrite")
         files.write_marker(markers[month])
 
     if taken == unfinished:
-        counts = add_counts(spark.read.schema(DAILY_COUNTS).parquet(*folders.values()))
-        results = nest_lists(top_topics(counts, length))
+        stored = spark.read.schema(DAILY_COUNTS).parquet(*folders.values())
+        results = nest_lists(top_topics(add_counts(stored), length))
         write_results(results, join_path(output, "lists"), overwrite=True)
     return taken
 
 
-def _count_lines(lines: DataFrame) -> DataFrame:
-    return record_counts(with_date(records_of_lines(lines)))
+def _lines_of(lines: DataFrame, month: str) -> DataFrame:
+    """Both tests reach the scan, which then skips the files or row groups of other months."""
+    name = F.col("file_name")
+    return lines.where(name.startswith(month) if len(month) == _MONTH_LENGTH else name == month)

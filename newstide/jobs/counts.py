@@ -31,10 +31,13 @@ def _add_batches(counts: DataFrame) -> DataFrame:
 
 def merge_counts(records: DataFrame, output: str, batch: str) -> None:
     """Add one delivery to the stored counts. A ``batch`` name seen before changes nothing."""
+    table, dated = merged_counts(records.sparkSession, output), with_date(records)
+    if table.has_applied(batch):
+        return
     added = (
-        record_topics(with_date(records), "date", "arrived_at")
+        record_topics(dated, "date", "arrived_at")
         .groupBy("date", "topic")
         .agg(F.count("*").alias("count"), F.max("arrived_at").alias("last_arrival"))
         .withColumn("batches", F.lit(1))
     )
-    merged_counts(records.sparkSession, output).merge(batch, added, _add_batches)
+    table.merge(batch, added, _add_batches, table.partitions_of(dated))

@@ -31,4 +31,4 @@ def upsert_records(records: DataFrame, output: str, batch: str) -> None:
     append_batch(records.where(~has_record_id()), join_path(output, "quarantine"), batch)
     identified = records.where(has_record_id()).select(*DELIVERED_RECORD.names)
     versions = with_shard(identified.withColumn("deliveries", F.lit(1).cast("bigint")))
-    table.merge(batch, _keep_current(versions), _keep_current)
+    table.merge(batch, versions, _keep_current)

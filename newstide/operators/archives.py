@@ -7,6 +7,7 @@ that hold the entries as JSON.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newstide.functions.fields import evaluated_once
 from newstide.functions.json_text import STORED_ENTRY, entry_count, parse_document
 from newstide.functions.times import iso_day
 from newstide.operators.ranking import first_rows
@@ -20,8 +21,7 @@ def _parse_line(element_type: str) -> Column:
 
 def check_archive_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``date`` and, if the line cannot be used, the ``reason``."""
-    # Filters are not pushed through a generator, so a line is parsed once however it is filtered.
-    parsed = lines.withColumn("line", F.explode(F.array(_parse_line("variant"))))
+    parsed = lines.withColumn("line", evaluated_once(_parse_line("variant")))
     reason = (
         F.when(F.col("line").isNull(), "not_a_json_object")
         .when(F.col("date").isNull(), "bad_date")

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newstide.functions.fields import evaluated_once
 from newstide.functions.names import distinct_topics
 from newstide.operators.graphs import both_ways
 from newstide.operators.pairs import count_pairs, list_members, topic_network, trimmed_lists
@@ -25,7 +26,7 @@ def _pair_floors(dated: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     items = F.sort_array(F.array_intersect("leaders", distinct_topics(F.col("all_names"))))
     lists = (
         dated.join(lookup_table(leaders), "date")
-        .select("date", F.explode(F.array(items)).alias("items"), F.lit(1).alias("copies"))
+        .select("date", evaluated_once(items).alias("items"), F.lit(1).alias("copies"))
         .where(F.size("items") > 1)
     )
     best = first_rows(count_pairs(lists, ["date"]), ["date"], [F.desc("together")], k)
@@ -84,7 +85,7 @@ def _triples(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     tails = (
         lists.withColumn("head", F.explode("items"))
         .join(lookup_table(later.where(F.size("partners") > 1)), "head")
-        .select("head", F.explode(F.array(tail)).alias("items"), "copies")
+        .select("head", evaluated_once(tail).alias("items"), "copies")
         .where(F.size("items") > 1)
     )
     return count_pairs(tails, ["head"])

@@ -11,8 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.fields import non_empty
-from newstide.functions.names import item_number, list_items, listed_topics
-from newstide.functions.times import record_day
+from newstide.functions.names import (
+    distinct_topics,
+    item_number,
+    list_items,
+    listed_topics,
+    named_topics,
+)
+from newstide.functions.times import record_day, record_time
 
 Keys = Sequence[str]
 
@@ -21,8 +27,19 @@ def record_topics(records: DataFrame, *carry: str | Column) -> DataFrame:
     """One row per record and distinct non-empty ``topic``, with the ``carry`` columns."""
     # Two steps, so that carried expressions are worked out per record and not per topic.
     carried = records.select(*carry, "all_names")
-    topics = F.explode(F.array_distinct(listed_topics(F.col("all_names"))))
-    return carried.withColumn("topic", topics).where(F.col("topic") != "").drop("all_names")
+    topics = F.explode(distinct_topics(F.col("all_names")))
+    return carried.withColumn("topic", topics).drop("all_names")
+
+
+def unit_counts(dated: DataFrame, by: Keys = ("date",)) -> DataFrame:
+    """A ``count`` of 1 per record and topic, for adding to stored counts in one aggregation."""
+    return record_topics(dated, *by).withColumn("count", F.lit(1).cast("bigint"))
+
+
+def timed_unit_counts(dated: DataFrame) -> DataFrame:
+    """Unit counts with the record's time as both ``first_time`` and ``last_time``."""
+    timed = dated.withColumn("first_time", record_time(F.col("date_text")))
+    return unit_counts(timed, ["date", "first_time"]).withColumn("last_time", F.col("first_time"))
 
 
 def record_counts(dated: DataFrame, by: Keys = ("date",)) -> DataFrame:
@@ -46,22 +63,29 @@ def flag_first_mentions(records: DataFrame, items: Column, *carry: str | Column)
     ordered = records.select(*carry, F.sort_array(items).alias("item"))
     before = F.array_prepend("item.topic", F.lit(None).cast("string")).alias("before")
     kept = ordered.columns[:-1]
+    is_first = ~F.col("before").eqNullSafe(F.col("item.topic"))
     return (
         ordered.select(*kept, F.inline(F.arrays_zip("item", before)))
         .where(F.col("item").isNotNull())
-        .select(*kept, "item.*", (~F.col("before").eqNullSafe(F.col("item.topic"))).alias("is_first"))
+        .select(*kept, "item.*", is_first.alias("is_first"))
     )
 
 
 def both_counts(dated: DataFrame, keep_empty_topic: bool = False) -> DataFrame:
     """``mentions`` and ``records`` per date and topic in one pass. ``''`` has no records."""
-    topics = listed_topics(non_empty(F.col("all_names"))).alias("topic")
-    items = flag_first_mentions(dated, F.arrays_zip(topics), "date")
-    named = F.col("topic") != ""
+    names = F.col("all_names")
+    topics = listed_topics(non_empty(names)) if keep_empty_topic else named_topics(names)
+    # A list is unpacked whole for the mentions and then without its repeats for the records.
+    twice = F.posexplode(F.concat("topics", F.array_distinct("topics"))).alias("index", "topic")
+    is_mention = F.col("index") < F.col("items")
     return (
-        (items if keep_empty_topic else items.where(named))
+        dated.select("date", topics.alias("topics"))
+        .select("date", F.size("topics").alias("items"), twice)
         .groupBy("date", "topic")
-        .agg(F.count("*").alias("mentions"), F.count_if(F.col("is_first") & named).alias("records"))
+        .agg(
+            F.count_if(is_mention).alias("mentions"),
+            F.count_if(~is_mention & (F.col("topic") != "")).alias("records"),
+        )
     )
 
 

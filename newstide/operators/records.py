@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.fields import line_field, line_fields, non_empty, strict_integer
+from newstide.functions.fields import evaluated_once, line_fields, non_empty, strict_integer
 from newstide.functions.times import cut_day, record_day
 from newstide.schema import COLLECTION_INDEX, NAMES_INDEX, RECORD_FIELDS, TIME_INDEX
 
@@ -13,10 +13,10 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 
     A line that ends before the name list gets a null list, and so adds to no count.
     """
-    line = F.col("line_text")
-    return lines.select(
-        line_field(line, TIME_INDEX).alias("date_text"),
-        line_field(line, NAMES_INDEX).alias("all_names"),
+    fields = evaluated_once(line_fields(F.col("line_text"), first=NAMES_INDEX + 1))
+    return lines.select(fields.alias("fields")).select(
+        F.get("fields", TIME_INDEX).alias("date_text"),
+        F.get("fields", NAMES_INDEX).alias("all_names"),
     )
 
 
@@ -53,8 +53,7 @@ def validate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A line fits if it has exactly 27 fields, a real time, and an empty or integer third field.
     """
-    # Filters are not pushed through a generator, so each line is split once and not once per test.
-    fields = F.explode(F.array(line_fields(F.col("line_text"))))
+    fields = evaluated_once(line_fields(F.col("line_text")))
     checked = lines.withColumn("fields", fields).withColumn("reason", _rejection(F.col("fields")))
     values = [non_empty(F.get("fields", i)).alias(name) for i, name in enumerate(RECORD_FIELDS)]
     accepted = (

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.jobs.backfill import run_backfill
+from newstide.jobs.backfill import backfill_months, months_of
 from newstide.jobs.daily_top import run_top_levels, run_top_mentions, run_top_topics
 from newstide.jobs.ingest import run_ingest
 from newstide.operators.records import typed_records
@@ -15,6 +15,7 @@ from newstide.plans.inputs import ENTRY_LIST_SQL, WITH_LINES_SQL, archived_files
 from newstide.schema import ENCODED_RESULT, LEVEL_RESULT, RECORD_FIELDS
 from newstide.sources.record_files import read_records
 from newstide.sources.results import read_results
+from newstide.sources.tables import read_table
 from newstide.storage.paths import join_path
 from newstide.storage.workspace import materialize, new_path
 
@@ -118,10 +119,10 @@ FROM selected QUALIFY rank <= 10
 
 def monthly_backfill_resume(spark: SparkSession, table_dir: str) -> DataFrame:
     """The daily top ten of all files, from a backfill that stops after a month and resumes."""
-    output = new_path(spark)
-    with archived_files(spark, table_dir, named=True) as root:
-        run_backfill(spark, root, output, max_months=1, file_pattern="*")
-        run_backfill(spark, root, output, file_pattern="*")
+    lines, output = read_table(spark, table_dir, "record_lines"), new_path(spark)
+    months = months_of(lines)
+    backfill_months(lines, months, output, max_months=1)
+    backfill_months(lines, months, output)
     return flatten_results(read_results(spark, join_path(output, "lists")))
 
 

@@ -57,6 +57,6 @@ def write_feed(results: DataFrame, folder: str, day_field: str = "date") -> str:
     with files.temporary_folder(folder) as scratch:
         draft = join_path(scratch, "feed")
         lines.write.text(draft, compression="none")
-        (part,) = (name for name in files.names(draft) if name.startswith("part-"))
-        files.move(join_path(draft, part), path)
+        (part,) = files.matching(join_path(draft, "part-*"))
+        files.move(part, path)
     return path

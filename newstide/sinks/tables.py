@@ -1,38 +1,38 @@
 """Parquet tables that take each batch of changes exactly once, whenever a run is stopped."""
 
 import json
-import uuid
 from collections.abc import Callable, Iterable
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from newstide.storage.paths import Files, join_path
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def _batch_name(batch: str) -> str:
+def batch_name(batch: str) -> str:
+    """A file or folder name for a batch, whatever characters its own name has."""
     return f"batch={quote(batch, safe='')}"
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> None:
+def write_partitioned(rows: DataFrame, path: str, *columns: str, keep_others: bool = False) -> None:
     """Replace a partitioned table or, with ``keep_others``, only the partitions in ``rows``.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
     (
-        rows.hint("rebalance", column)
+        rows.hint("rebalance", *columns)
         .write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .parquet(path, mode="overwrite", partitionBy=column)
+        .parquet(path, mode="overwrite", partitionBy=list(columns))
     )
 
 
 def append_batch(rows: DataFrame, log: str, batch: str) -> None:
     """Add a batch to a log table. Each batch has its own folder, which a repeat replaces."""
-    rows.write.parquet(join_path(log, _batch_name(batch)), mode="overwrite")
+    rows.write.parquet(join_path(log, batch_name(batch)), mode="overwrite")
 
 
 def read_log(spark: SparkSession, log: str, schema: StructType | str) -> DataFrame:
@@ -44,13 +44,10 @@ class StoredTable:
     """A partitioned Parquet table into which named batches are merged, by one writer at a time.
 
     A merge rewrites only the partitions that its batch touches, so its cost follows the batch and
-    not the history. Plain Parquet has no transactions, so a merge takes three steps:
-
-    1. It copies the touched partitions to ``_log/undo`` and lists them in ``_log/open``.
-    2. It overwrites them with the copy combined with the batch.
-    3. It renames ``_log/open`` to ``_log/applied/<batch>``, which commits the batch.
-
-    A run that finds ``_log/open`` puts the copy back before it does anything else.
+    not the history. Plain Parquet has no transactions, so every partition has two slots. A merge
+    reads the live slots, overwrites the spare ones, and commits by replacing ``_current.json``,
+    which says which slots are live. A merge that is stopped leaves nothing to repair, and ``read``
+    shows a batch whole or not at all. Read the table through this class, not as a bare folder.
     """
 
     def __init__(
@@ -61,82 +58,86 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = partition
         self._files = Files(spark, path)
-        self._undo, self._open, self._applied, self._abandoned = (
-            join_path(path, "_log", name) for name in ("undo", "open", "applied", "abandoned")
-        )
+        self._current = join_path(path, "_current.json")
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or the given partitions without listing the others."""
-        wanted = [self._path] if partitions is None else map(self._folder, partitions)
-        folders = [folder for folder in wanted if self._files.exists(folder)]
-        if not folders:
-            return self._no_rows()
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*folders).select(*self._schema.names)
+        """The committed rows, of the whole table or of the given partitions only."""
+        slots = self._state()["slots"]
+        folders = [
+            join_path(self._path, f"slot={slots[name]}", f"{self._partition}={name}")
+            for name in (slots if partitions is None else sorted(slots.keys() & set(partitions)))
+        ]
+        reader = self._spark.read.schema(StructType([*self._schema]).add("filler", "boolean"))
+        if folders:
+            reader = reader.option("basePath", self._path)
+        return reader.parquet(*folders).where("filler IS NULL").selectExpr(*self._schema.names)
+
+    def partitions(self) -> list[str]:
+        """The names of the partitions that the table has."""
+        return sorted(self._state()["slots"])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that these rows belong to."""
-        names = rows.select(F.col(self._partition).cast("string")).distinct()
+        names = rows.select(self._partition).distinct().select(self._name())
         return sorted(row[0] for row in names.collect())
 
     def has_applied(self, batch: str) -> bool:
-        return self._files.exists(self._receipt(batch))
-
-    def recover(self) -> None:
-        """Take back a merge that was stopped before it was committed."""
-        if not self._files.exists(self._open):
-            return
-        note = json.loads(self._files.read_marker(self._open))
-        self._replace(note["partitions"], self._undo_rows(note["has_undo"]))
-        self._close(self._abandoned, uuid.uuid4().hex)
+        """Whether a batch of this name has been committed."""
+        return self._touched_by(batch) is not None
 
     def merge(
-        self, batch: str, changes: DataFrame, combine: Combine, also: Iterable[str] = ()
+        self,
+        batch: str,
+        changes: DataFrame,
+        combine: Combine,
+        partitions: Iterable[str] | None = None,
     ) -> list[str]:
-        """Merge a batch unless it was applied before, and return the partitions it touches.
+        """Merge a batch unless it was applied before, and return the partitions that it touches.
 
         ``changes`` has the table's columns. ``combine`` gets them together with the stored rows of
-        their partitions and of the partitions in ``also``, and returns what those should now hold.
+        the ``partitions`` and returns what those should now hold. By default the partitions are
+        those of the changes, which are then evaluated twice.
         """
-        self.recover()
-        if self.has_applied(batch):
-            return json.loads(self._files.read_marker(self._receipt(batch)))["partitions"]
-        changes = changes.persist()
-        try:
-            partitions = sorted({*self.partitions_of(changes), *also})
-            has_undo = any(self._files.exists(self._folder(name)) for name in partitions)
-            if has_undo:
-                self.read(partitions).write.parquet(self._undo, mode="overwrite")
-            note = {"batch": batch, "partitions": partitions, "has_undo": has_undo}
-            self._files.write_marker(self._open, json.dumps(note))
-            self._replace(partitions, combine(self._undo_rows(has_undo).unionByName(changes)))
-        finally:
-            changes.unpersist()
-        self._close(self._applied, _batch_name(batch))
-        return partitions
-
-    def _replace(self, partitions: list[str], rows: DataFrame) -> None:
-        before = {folder: self._files.names(folder) for folder in map(self._folder, partitions)}
-        write_partitioned(rows.to(self._schema), self._path, self._partition, keep_others=True)
-        # Spark leaves a partition alone if there are no rows for it; such a one has become empty.
-        for folder, names in before.items():
-            if names and names == self._files.names(folder):
-                self._no_rows().drop(self._partition).write.parquet(folder, mode="overwrite")
-
-    def _close(self, folder: str, name: str) -> None:
-        self._files.make_folder(folder)
-        self._files.move(self._open, join_path(folder, name))
-
-    def _folder(self, partition: str) -> str:
-        return join_path(self._path, f"{self._partition}={partition}")
+        if (touched := self._touched_by(batch)) is not None:
+            return touched
+        touched = self.partitions_of(changes) if partitions is None else sorted(set(partitions))
+        before = self._state()
+        spare = {name: 1 - before["slots"].get(name, 1) for name in touched}
+        self._write(combine(self.read(touched).unionByName(changes)), spare)
+        if before["batch"] is not None:
+            self._files.write_marker(self._receipt(before["batch"]), json.dumps(before["touched"]))
+        after = {"batch": batch, "touched": touched, "slots": before["slots"] | spare}
+        self._files.write_marker(self._current, json.dumps(after))
+        return touched
+
+    def _write(self, rows: DataFrame, slots: dict[str, int]) -> None:
+        # Spark overwrites only the partitions that get rows, so each gets one that reads skip.
+        keys = F.lit(list(slots)).cast(ArrayType(self._schema[self._partition].dataType))
+        fillers = self._spark.sql("SELECT true AS filler").withColumn(
+            self._partition, F.explode(keys)
+        )
+        filled = rows.to(self._schema).unionByName(fillers, allowMissingColumns=True)
+        slot = F.raise_error("a merge gave a row outside of the partitions that it names")
+        for number in (0, 1):
+            names = [name for name in slots if slots[name] == number]
+            slot = F.when(self._name().isin(names), number).otherwise(slot)
+        write_partitioned(
+            filled.withColumn("slot", slot), self._path, "slot", self._partition, keep_others=True
+        )
 
-    def _receipt(self, batch: str) -> str:
-        return join_path(self._applied, _batch_name(batch))
+    def _name(self) -> Column:
+        return F.col(self._partition).cast("string")
 
-    def _undo_rows(self, has_undo: bool) -> DataFrame:
-        if not has_undo:
-            return self._no_rows()
-        return self._spark.read.schema(self._schema).parquet(self._undo)
+    def _state(self) -> dict:
+        if not self._files.exists(self._current):
+            return {"batch": None, "touched": [], "slots": {}}
+        return json.loads(self._files.read_marker(self._current))
 
-    def _no_rows(self) -> DataFrame:
-        return self._spark.range(1).limit(0).select().to(self._schema)
+    def _touched_by(self, batch: str) -> list[str] | None:
+        state, receipt = self._state(), self._receipt(batch)
+        if state["batch"] == batch:
+            return state["touched"]
+        return json.loads(self._files.read_marker(receipt)) if self._files.exists(receipt) else None
+
+    def _receipt(self, batch: str) -> str:
+        return join_path(self._path, "_applied", batch_name(batch))

@@ -5,6 +5,7 @@ kept in tables. Every row is passed on exactly once and unchanged.
 """
 
 import uuid
+from collections import Counter
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -15,17 +16,13 @@ from newstide.schema import RECORD_FILE_SUFFIX
 from newstide.storage.paths import Files, join_path
 
 
-def _parts(files: Files, folder: str) -> list[str]:
-    return [join_path(folder, name) for name in files.names(folder) if name.startswith("part-")]
-
-
 def export_lines(lines: DataFrame, root: str) -> None:
     """Add the ``line_text`` values to a folder as record files with new names, with no shuffle."""
     files = Files(lines.sparkSession, root)
     with files.temporary_folder(root) as scratch:
         draft = join_path(scratch, "lines")
         lines.select("line_text").write.text(draft, compression="none")
-        for part in _parts(files, draft):
+        for part in files.matching(join_path(draft, "part-*")):
             files.move(part, join_path(root, uuid.uuid4().hex + RECORD_FILE_SUFFIX))
 
 
@@ -43,11 +40,15 @@ def restore_files(lines: DataFrame, root: str) -> None:
     with files.temporary_folder(root) as scratch:
         draft = join_path(scratch, "lines")
         named.hint("rebalance", "name").write.partitionBy("name").text(draft, compression="none")
-        for entry in (name for name in files.names(draft) if name.startswith("name=")):
-            for piece, part in enumerate(_parts(files, join_path(draft, entry))):
-                folder = join_path(root, f"piece-{piece}") if piece else root
+        pieces = Counter()
+        for part in files.matching(join_path(draft, "name=*", "part-*")):
+            name = part.split("/")[-2].removeprefix("name=")
+            folder = root
+            if pieces[name]:
+                folder = join_path(root, f"piece-{pieces[name]}")
                 files.make_folder(folder)
-                files.move(part, join_path(folder, entry.removeprefix("name=")))
+            files.move(part, join_path(folder, name))
+            pieces[name] += 1
 
 
 def monthly_deliveries(records: DataFrame) -> dict[str, DataFrame]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from newstide.schema import DELIVERED_RECORD, RECORD_FILE_SUFFIX
+from newstide.schema import DELIVERED_RECORD
 from newstide.sources.record_files import file_options
 
 # By default Spark skips a file that was last changed a week before the newest one it has seen.
@@ -20,8 +20,8 @@ def watch_lines(
     spark: SparkSession, root: str, selector: str = "*", files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of ``line_text`` from the raw record files that appear under ``root``."""
-    options = file_options(selector + RECORD_FILE_SUFFIX)
-    return _reader(spark, files_per_batch).options(**options).text(root).toDF("line_text")
+    reader = _reader(spark, files_per_batch).options(**file_options(selector))
+    return reader.text(root).toDF("line_text")
 
 
 def watch_records(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

@@ -26,20 +26,20 @@ class Files:
         self._system = system.getRawFileSystem() if self._is_local else system
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names directly inside a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths that match a glob pattern."""
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return sorted(entry.getPath().toString() for entry in entries)
 
     def size(self, path: str) -> int:
         """The bytes in all files at or below a path."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:

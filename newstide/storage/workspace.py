@@ -4,6 +4,8 @@ A table written there outlives any executor, cuts the lineage behind it, and tel
 its true size.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,7 +18,7 @@ from newstide.storage.paths import Files, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.newstide.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _temporary_workspace: ContextVar[str | None] = ContextVar("temporary_workspace", default=None)
 
@@ -27,9 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="newstide-"))
+    own = tempfile.mkdtemp(prefix="newstide-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -67,8 +71,17 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
             _temporary_workspace.reset(token)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. What is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -80,12 +93,12 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
 def lookup_table(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Materialize the one-row-per-key side of a join whose other side may have hot keys.
 
-    The table is broadcast only if its stored size is within the limit. A larger one is joined by
-    sort and merge; as a stored table it then has a shuffle of its own, which adaptive execution
-    needs in order to split the hot keys.
+    The table is stored uncompressed, and broadcast only if that size is within the limit. A larger
+    one is joined by sort and merge; as a stored table it then has a shuffle of its own, which
+    adaptive execution needs in order to split the hot keys.
     """
     spark = rows.sparkSession
     path = new_path(spark, within)
-    table = _write_and_read(rows, path)
+    table = _write_and_read(rows, path, compression="none")
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return table.hint("broadcast" if Files(spark, path).size(path) <= limit else "merge")

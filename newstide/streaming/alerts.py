@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newstide.operators.counting import add_counts, record_counts
+from newstide.operators.counting import add_counts, record_counts, unit_counts
 from newstide.operators.ranking import first_rows
 from newstide.operators.records import with_date
 from newstide.schema import DAILY_COUNTS
@@ -30,29 +30,28 @@ class TopicAlerts(StreamJob):
 
     def apply_batch(self, records: DataFrame, batch: str) -> None:
         table = StoredTable(records.sparkSession, self.path("counts"), DAILY_COUNTS)
-        table.recover()
         if table.has_applied(batch):
             return
         dated = with_date(records)
-        earlier = table.read(table.partitions_of(dated))
+        dates = table.partitions_of(dated)
         arrivals = record_counts(dated, ["date", "arrived_at"])
-        append_batch(self._crossings(earlier, arrivals), self.path("alerts"), batch)
-        table.merge(batch, record_counts(dated), add_counts)
+        append_batch(self._crossings(table.read(dates), arrivals), self.path("alerts"), batch)
+        table.merge(batch, unit_counts(dated), add_counts, dates)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_log(spark, self.path("alerts"), _ALERTS)
 
     def _crossings(self, earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """The arrivals at which a running count, started at the earlier count, meets a threshold."""
+        """The arrivals at which a count, running on from the earlier one, meets a threshold."""
         keys, order = ["date", "topic"], [F.asc_nulls_first("arrived_at")]
         steps = arrivals.unionByName(earlier, allowMissingColumns=True)
         # Each step adds at least one, so every threshold is met within this many of them.
         first_steps = first_rows(steps, keys, order, max(self.thresholds))
         running = F.sum("count").over(Window.partitionBy(*keys).orderBy(*order))
+        passed = F.col("threshold").between(F.col("running") - F.col("count") + 1, F.col("running"))
         return (
             first_steps.withColumn("running", running)
             .withColumn("threshold", F.explode(F.lit(sorted(set(self.thresholds)))))
-            .where(F.col("threshold").between(F.col("running") - F.col("count") + 1, F.col("running")))
-            .where(F.col("arrived_at").isNotNull())
+            .where(passed & F.col("arrived_at").isNotNull())
             .select(*keys, "threshold", F.col("arrived_at").alias("reached_at"))
         )

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.functions.times import DAY_SECONDS, HOUR_SECONDS, day_start, record_time
-from newstide.operators.counting import add_counts, record_counts, record_topics
+from newstide.functions.times import DAY_SECONDS, HOUR_SECONDS, day_start
+from newstide.operators.counting import add_counts, record_counts, timed_unit_counts, unit_counts
 from newstide.operators.records import with_date
 from newstide.operators.versions import VERSION_ORDER, current_versions, has_record_id, with_shard
 from newstide.schema import DAILY_COUNTS, DELIVERED_RECORD
 from newstide.sinks.tables import StoredTable, append_batch, read_log
+from newstide.storage.workspace import cached
 from newstide.streaming.job import StreamJob
 
 
@@ -27,12 +28,8 @@ class DailyCounts(StreamJob):
     """Keep the count of articles per day and topic, with the times of the first and the last."""
 
     def apply_batch(self, records: DataFrame, batch: str) -> None:
-        time = record_time(F.col("date_text")).alias("first_time")
-        mentions = record_topics(with_date(records), "date", time).withColumns(
-            {"last_time": F.col("first_time"), "count": F.lit(1)}
-        )
-        table = self._counts(records.sparkSession)
-        table.merge(batch, _add_timed_counts(mentions), _add_timed_counts)
+        table, dated = self._counts(records.sparkSession), with_date(records)
+        table.merge(batch, timed_unit_counts(dated), _add_timed_counts, table.partitions_of(dated))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._counts(spark).read()
@@ -59,18 +56,16 @@ class CorrectedCounts(StreamJob):
 
     def apply_batch(self, records: DataFrame, batch: str) -> None:
         versions = self._versions(records.sparkSession)
-        versions.recover()
         delivered = with_shard(records.where(has_record_id()))
-        newest = current_versions(delivered)
-        stored = versions.read(versions.partitions_of(delivered))
-        before = stored.join(newest, ["shard", "record_id"], "left_semi")
-        after = current_versions(before.unionByName(newest))
-        signed = after.withColumn("count", F.lit(1)).unionByName(
-            before.withColumn("count", F.lit(-1))
-        )
-        changes = _add_and_drop_zeros(record_topics(with_date(signed), "date", "count"))
-        self._counts(records.sparkSession).merge(batch, changes, _add_and_drop_zeros)
-        versions.merge(batch, newest, current_versions)
+        shards = versions.partitions_of(delivered)
+        ids = delivered.select("record_id").distinct()
+        before = versions.read(shards).join(ids, "record_id", "left_semi")
+        after = current_versions(before.unionByName(delivered))
+        withdrawn = unit_counts(with_date(before)).withColumn("count", -F.col("count"))
+        signed = unit_counts(with_date(after)).unionByName(withdrawn)
+        with cached(_add_and_drop_zeros(signed)) as changes:
+            self._counts(records.sparkSession).merge(batch, changes, _add_and_drop_zeros)
+        versions.merge(batch, delivered, current_versions, shards)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._counts(spark).read()
@@ -103,8 +98,8 @@ class ClosedCounts(StreamJob):
         closes = day_start(F.col("date"), DAY_SECONDS + self.grace_hours * HOUR_SECONDS)
         is_late = F.col("arrived_at") >= closes
         append_batch(dated.where(is_late).drop("date"), self.path("late"), batch)
-        table = self.on_time_counts(records.sparkSession)
-        table.merge(batch, record_counts(dated.where(~is_late)), add_counts)
+        with cached(record_counts(dated.where(~is_late))) as added:
+            self.on_time_counts(records.sparkSession).merge(batch, added, add_counts)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Per date and topic, the closed ``on_time`` count and the ``late`` articles it misses."""
@@ -118,7 +113,9 @@ class ClosedCounts(StreamJob):
         )
 
     def on_time_counts(self, spark: SparkSession) -> StoredTable:
+        """The closed counts, which late records never alter."""
         return StoredTable(spark, self.path("counts"), DAILY_COUNTS)
 
     def late_records(self, spark: SparkSession) -> DataFrame:
+        """The diverted records with all their fields."""
         return read_log(spark, self.path("late"), DELIVERED_RECORD)

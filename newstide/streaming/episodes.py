@@ -1,15 +1,16 @@
 """Episodes of unbroken coverage of a topic, on a stream in which no record is too late."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newstide.functions.times import DAY_SECONDS, HOUR_SECONDS, record_time, slot_number, utc_day
-from newstide.operators.counting import record_topics
+from newstide.functions.times import DAY_SECONDS, HOUR_SECONDS, slot_number, utc_day
+from newstide.operators.counting import timed_unit_counts
 from newstide.operators.records import with_date
 from newstide.sinks.tables import StoredTable
-from newstide.streaming.job import StreamJob
+from newstide.streaming.job import StreamJob, nearby_days
 
 _EPISODES = "topic string, first_time timestamp, last_time timestamp, count bigint, end_date date"
 
@@ -36,10 +37,10 @@ class TopicEpisodes(StreamJob):
     min_count: int = 3
 
     def apply_batch(self, records: DataFrame, batch: str) -> None:
-        table = self._episodes(records.sparkSession)
-        table.recover()
-        dated = with_date(records)
-        table.merge(batch, self._pieces(dated), self._join_up, self._within_reach(table, dated))
+        table, dated = self._episodes(records.sparkSession), with_date(records)
+        days = table.partitions_of(dated.withColumnRenamed("date", "end_date"))
+        touched = days + self._within_reach(table, days)
+        table.merge(batch, self._pieces(dated), self._join_up, touched)
 
     def read(self, spark: SparkSession) -> DataFrame:
         episodes = self._episodes(spark).read()
@@ -57,11 +58,8 @@ class TopicEpisodes(StreamJob):
 
         However hot a topic is, the window that follows sees a few rows a day for it.
         """
-        time = record_time(F.col("date_text")).alias("first_time")
-        mentions = record_topics(dated, time).withColumns(
-            {"last_time": F.col("first_time"), "count": F.lit(1)}
-        )
-        return _spans(mentions.groupBy("topic", slot_number(F.col("first_time"), self._gap)))
+        slot = slot_number(F.col("first_time"), self._gap)
+        return _spans(timed_unit_counts(dated).groupBy("topic", slot))
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
         """Merge each topic's spans that overlap or lie at most one gap apart."""
@@ -73,18 +71,13 @@ class TopicEpisodes(StreamJob):
         )
         return _spans(numbered.groupBy("topic", "episode"))
 
-    def _within_reach(self, table: StoredTable, dated: DataFrame) -> list[str]:
-        """The partitions that hold an episode within one gap of a day of the batch."""
-        days = dated.agg(F.collect_set(F.unix_date("date"))).first()[0]
-        if not days:
+    def _within_reach(self, table: StoredTable, days: list[str]) -> list[str]:
+        """The partitions that hold an episode within one gap of any of the days."""
+        margin = math.ceil(self._gap / DAY_SECONDS)
+        near = nearby_days(days, margin, margin)
+        candidates = [name for name in table.partitions() if near and name >= near[0]]
+        if not candidates:
             return []
-        margin = -(-self._gap // DAY_SECONDS)
-        earliest = F.unix_date(utc_day(F.col("first_time"))) - margin
-        latest = F.unix_date("end_date") + margin
-        return table.partitions_of(
-            table.read()
-            .where(latest >= min(days))
-            .groupBy("end_date")
-            .agg(F.min("first_time").alias("first_time"))
-            .where(F.exists(F.lit(days), lambda day: day.between(earliest, latest)))
-        )
+        first_day = utc_day(F.min("first_time")).cast("string")
+        spans = table.read(candidates).groupBy(F.col("end_date").cast("string")).agg(first_day)
+        return [last for last, first in spans.collect() if any(first <= d <= last for d in near)]

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from newstide.storage.paths import join_path
 
 
+def nearby_days(days: list[str], before: int = 0, after: int = 0) -> list[str]:
+    """The ``yyyy-MM-dd`` names of the given day partitions and of those around them, sorted."""
+    ordinals = {
+        date.fromisoformat(day).toordinal() + offset
+        for day in days
+        for offset in range(-before, after + 1)
+    }
+    real = range(date.min.toordinal(), date.max.toordinal() + 1)
+    return [date.fromordinal(day).isoformat() for day in sorted(ordinals) if day in real]
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A stream whose tables and saved progress lie together under one ``output`` folder.

@@ -2,20 +2,19 @@
 
 import math
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.times import HOUR_SECONDS, record_time, slot_number, utc_day
 from newstide.jobs.refresh import published_lists, refresh_lists
-from newstide.operators.counting import add_counts, record_counts
+from newstide.operators.counting import add_counts, unit_counts
 from newstide.operators.ranking import top_topics
 from newstide.operators.records import with_date
 from newstide.schema import DAILY_COUNTS, LIST_LENGTH
 from newstide.sinks.results import publish_dates
 from newstide.sinks.tables import StoredTable
-from newstide.streaming.job import StreamJob
+from newstide.streaming.job import StreamJob, nearby_days
 
 
 @dataclass(frozen=True)
@@ -31,12 +30,6 @@ class DailyTopLists(StreamJob):
         return published_lists(spark, self.output)
 
 
-def _shifted(days: list[str], offsets: range) -> list[str]:
-    ordinals = {date.fromisoformat(day).toordinal() + offset for day in days for offset in offsets}
-    real = range(date.min.toordinal(), date.max.toordinal() + 1)
-    return [date.fromordinal(day).isoformat() for day in sorted(ordinals) if day in real]
-
-
 @dataclass(frozen=True)
 class SlidingTopLists(StreamJob):
     """Keep the top topics of overlapping windows, by default 24 hours renewed every six.
@@ -59,12 +52,13 @@ class SlidingTopLists(StreamJob):
         )
         keys = ("date", "slide")
         slide = slot_number(record_time(F.col("date_text")), self.slide_hours * HOUR_SECONDS)
-        added = record_counts(with_date(records).withColumn("slide", slide), keys)
-        touched = table.merge(batch, added, lambda counts: add_counts(counts, keys))
+        dated = with_date(records).withColumn("slide", slide)
+        dates = table.partitions_of(dated)
+        table.merge(batch, unit_counts(dated, keys), lambda rows: add_counts(rows, keys), dates)
 
         reach = math.ceil(self.window_hours / 24)
-        start_days = _shifted(touched, range(-reach, 1))
-        slides = table.read(_shifted(start_days, range(reach + 1)))
+        start_days = nearby_days(dates, before=reach)
+        slides = table.read(nearby_days(start_days, after=reach))
         lists = self._rank_windows(slides).withColumn("date", utc_day(F.col("window_start")))
         renewed = lists.where(F.col("date").cast("string").isin(start_days))
         publish_dates(renewed, self.path("lists"), "parquet")

@@ -147,8 +147,8 @@ def test_a_backfill_skips_finished_months_and_ignores_leftovers(spark, tmp_path,
     assert not Path(output, "lists").exists()
 
     write_file(root, "20200131000000", [line("20200131000000", names("Never read"))])
-    finished = spark.read.parquet(f"{output}/counts/month-202001")
-    finished.write.parquet(f"{output}/counts/month-202002")
+    finished = spark.read.parquet(f"{output}/counts/batch=202001")
+    finished.write.parquet(f"{output}/counts/batch=202002")
     assert run_backfill(spark, str(root), output) == ["202002"]
     assert run_backfill(spark, str(root), output) == []
     assert lists_in(f"{output}/lists") == {"2020-01-31": [("B", 2), ("A", 1)]}

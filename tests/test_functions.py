@@ -57,6 +57,7 @@ def test_day_labels_are_padded_with_a_space(spark):
 def test_topics_of_a_list(spark):
     text = "A,1;;,;,40;B, Inc,2;A,3; A;"
     check(spark, names.listed_topics, {text: ["A", "", "", "", "B", "A", " A", ""], None: None})
+    check(spark, names.named_topics, {text: ["A", "B", "A", " A"], ",1;x\ny": ["x\ny"], None: None})
     check(spark, names.distinct_topics, {text: ["A", "B", " A"], "": []})
 
 
@@ -72,8 +73,8 @@ def test_normalizing_ignores_case_spacing_and_composition(spark):
 
 
 def test_a_field_is_null_only_when_the_line_is_too_short(spark):
-    expected = {"a\tb\tc\td": "c", "a\tb\tc": "c", "\t\t": "", "a\tb": None, "": None}
-    check(spark, lambda text: fields.line_field(text, 2), expected)
+    expected = {"a\tb\tc\td\te": "c", "a\tb\tc": "c", "\t\t": "", "a\tb": None, "": None}
+    check(spark, lambda text: F.get(fields.line_fields(text, first=3), 2), expected)
 
 
 def test_strict_integers(spark):

@@ -23,7 +23,7 @@ def session_on(master, settings):
 
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///x"})) == "hdfs:///x"
-    for master in ("yarn", "local-cluster[2,1,1024]"):
+    for master in ("yarn", "spark://localhost:7077"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(session_on(master, {}))
 
@@ -40,8 +40,8 @@ def test_a_marker_reads_back_and_leaves_no_draft(spark, tmp_path):
     files, marker = Files(spark, str(tmp_path)), str(tmp_path / "log" / "marker")
     files.write_marker(marker, "café")
     assert files.read_marker(marker) == "café"
-    assert files.names(str(tmp_path / "log")) == ["marker"]
-    assert files.names(str(tmp_path / "absent")) == []
+    assert [str(local(path)) for path in files.matching(f"{tmp_path}/log/*")] == [marker]
+    assert files.matching(str(tmp_path / "absent")) == []
 
 
 def test_the_feed_is_replaced_on_a_file_system_that_is_not_the_local_one(spark, tmp_path):

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from newstide.jobs.archives import consolidate_archive
@@ -21,8 +22,8 @@ from tests.support import frame, names, record, records_frame, rows_of, utc
 ONE, TWO, THREE = (date(2020, 1, day) for day in (1, 2, 3))
 
 
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+def files_in(root, folder):
+    return {path: path.stat().st_mtime_ns for path in Path(root).rglob(f"{folder}/*")}
 
 
 @pytest.fixture
@@ -36,54 +37,62 @@ def merge(spark, tmp_path):
     return add
 
 
-def test_a_batch_is_applied_once_and_rewrites_only_its_partitions(spark, merge, tmp_path):
+def test_a_batch_is_applied_once_and_rewrites_only_its_partitions(merge, tmp_path):
     assert merge("nothing") == []
     merge("first", (ONE, "a", 1), (TWO, "a", 1))
-    untouched = files_in(tmp_path / f"date={ONE}")
+    untouched = files_in(tmp_path, f"date={ONE}")
     expected = [(ONE, "a", 1), (TWO, "a", 3), (TWO, "b", 1)]
     assert merge("a/b: c", (TWO, "a", 2), (TWO, "b", 1)) == expected
     assert merge("a/b: c", (TWO, "a", 2), (TWO, "b", 1)) == expected
     assert merge("first", (ONE, "a", 1), (TWO, "a", 1)) == expected
-    assert files_in(tmp_path / f"date={ONE}") == untouched
-    assert rows_of(spark.read.parquet(str(tmp_path)).select("date", "topic", "count")) == expected
+    assert untouched and files_in(tmp_path, f"date={ONE}") == untouched
 
 
 def test_a_partition_can_become_empty_and_fill_again(merge):
     merge("1", (ONE, "a", 1), (TWO, "a", 1))
-    assert merge("2", (ONE, "a", -1)) == [(TWO, "a", 1)]
-    assert merge("3", (ONE, "b", 1)) == [(ONE, "b", 1), (TWO, "a", 1)]
+    merge("2", (ONE, "a", 1))
+    assert merge("3", (ONE, "a", -2)) == [(TWO, "a", 1)]
+    assert merge("4", (ONE, "b", 1)) == [(ONE, "b", 1), (TWO, "a", 1)]
 
 
 @pytest.mark.parametrize("moment", ["before writing", "between delete and rename", "after writing"])
-def test_a_stopped_merge_is_taken_back(merge, tmp_path, monkeypatch, moment):
+def test_a_stopped_merge_is_never_seen(spark, merge, tmp_path, monkeypatch, moment):
     write = tables.write_partitioned
 
     def stop(*arguments, **options):
         if moment != "before writing":
             write(*arguments, **options)
         if moment == "between delete and rename":
-            shutil.rmtree(tmp_path / f"date={ONE}")
+            shutil.rmtree(tmp_path / "slot=1" / f"date={ONE}")
         raise InterruptedError
 
     merge("1", (ONE, "a", 1))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "write_partitioned", stop)
         merge("2", (ONE, "a", 10), (TWO, "a", 10))
+    assert rows_of(StoredTable(spark, str(tmp_path), DAILY_COUNTS).read()) == [(ONE, "a", 1)]
     assert merge("3", (THREE, "a", 1)) == [(ONE, "a", 1), (THREE, "a", 1)]
     expected = [(ONE, "a", 11), (TWO, "a", 10), (THREE, "a", 1)]
     assert merge("2", (ONE, "a", 10), (TWO, "a", 10)) == expected
 
 
+def test_a_merge_refuses_rows_outside_its_partitions(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), DAILY_COUNTS)
+    with pytest.raises(PySparkException, match="outside of the partitions"):
+        table.merge("1", frame(spark, [(TWO, "a", 1)], DAILY_COUNTS), add_counts, [str(ONE)])
+    assert not table.has_applied("1")
+
+
 def test_a_refresh_republishes_only_the_dates_it_touches(spark, tmp_path):
     output = str(tmp_path)
     first = [record("20200101000000", names("A")), record("20200102000000", names("A", "B"))]
     late = [record("20200102000000", names("B")), record("20200101000000", None)]
     refresh_lists(records_frame(spark, first), output, "first", length=1)
-    untouched = files_in(tmp_path / "lists" / f"day={ONE}")
+    untouched = files_in(tmp_path / "lists", f"day={ONE}")
     for _ in range(2):
         assert refresh_lists(records_frame(spark, late), output, "late", length=1) == [str(TWO)]
         assert rows_of(published_lists(spark, output)) == [(ONE, 1, "A", 1), (TWO, 1, "B", 2)]
-    assert untouched and files_in(tmp_path / "lists" / f"day={ONE}") == untouched
+    assert untouched and files_in(tmp_path / "lists", f"day={ONE}") == untouched
 
 
 @pytest.mark.parametrize("order", [("old", "new", "new"), ("new", "old", "new")])
