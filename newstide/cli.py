@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newstide.jobs.archives import consolidate_archive
+from newstide.jobs.archives import consolidate_archive, repair_feeds
 from newstide.jobs.backfill import run_backfill
 from newstide.jobs.counts import merge_counts, rebuild_counts
 from newstide.jobs.daily_top import run_top_levels, run_top_mentions, run_top_topics
@@ -44,6 +44,7 @@ TABLE_JOBS = {
     "refresh-lists": (refresh_lists, "news_records"),
     "upsert-records": (upsert_records, "news_records"),
     "consolidate-archive": (consolidate_archive, "archive_lines"),
+    "repair-feeds": (repair_feeds, "archive_feeds"),
 }
 
 STREAM_JOBS = {

@@ -14,7 +14,8 @@ def non_empty(text: Column) -> Column:
 def evaluated_once(value: Column) -> Column:
     """The value itself, for a column of its own that is too costly to work out more than once.
 
-    Spark copies a column's expression into every filter on it, but not past a generator.
+    Spark copies a column's expression into the filters and lambdas that use it, but not past a
+    generator.
     """
     return F.explode(F.array(value))
 

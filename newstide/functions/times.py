@@ -45,6 +45,11 @@ def day_start(day: Column, plus_seconds: Column | int = 0) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY_SECONDS + plus_seconds)
 
 
+def day_close(day: Column, grace_hours: int) -> Column:
+    """The first instant at which a record is late for its day."""
+    return day_start(day, DAY_SECONDS + grace_hours * HOUR_SECONDS)
+
+
 def slot_number(instant: Column, seconds: int) -> Column:
     """Which slot of that length, counted from 1970-01-01 00:00 UTC, holds the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -1,9 +1,11 @@
-"""Merging the output of old runs into one flat history."""
+"""Putting what old runs left behind into order: their JSON lines and their feeds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstide.operators.archives import check_archive_lines, newest_history
+from newstide.operators.feeds import repaired_feeds
+from newstide.schema import LIST_LENGTH
 from newstide.storage.paths import join_path
 
 
@@ -18,3 +20,21 @@ def consolidate_archive(lines: DataFrame, output: str) -> DataFrame:
     rejected = checked.where(F.col("reason").isNotNull()).drop("date")
     rejected.write.parquet(join_path(output, "quarantine"), mode="overwrite")
     return lines.sparkSession.read.schema(history.schema).parquet(table)
+
+
+def repair_feeds(
+    feeds: DataFrame, output: str, day_field: str = "data", length: int = LIST_LENGTH
+) -> DataFrame:
+    """Rewrite stored feeds in the layout that the timeline page draws, and return them.
+
+    They go to ``<output>/outcome=repaired``. The ids of the feeds that cannot be read go to
+    ``<output>/outcome=unreadable``.
+    """
+    repaired = repaired_feeds(feeds, day_field, length)
+    outcome = F.when(F.col("body").isNull(), "unreadable").otherwise("repaired")
+    sorted_out = repaired.withColumn("outcome", outcome)
+    sorted_out.write.option("partitionOverwriteMode", "static").parquet(
+        output, mode="overwrite", partitionBy="outcome"
+    )
+    written = feeds.sparkSession.read.schema(sorted_out.schema).parquet(output)
+    return written.where(F.col("outcome") == "repaired").drop("outcome")

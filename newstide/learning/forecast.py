@@ -59,7 +59,11 @@ def _fit_blend(history: DataFrame) -> Column:
     if examples.agg(F.count_distinct("label")).first()[0] < 2:
         return mean
     regression = LinearRegression(
-        weightCol="weight", fitIntercept=False, regParam=1e-3, standardization=False, solver="normal"
+        weightCol="weight",
+        fitIntercept=False,
+        regParam=1e-3,
+        standardization=False,
+        solver="normal",
     )
     assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
     weights = regression.fit(assembled).coefficients

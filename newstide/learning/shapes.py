@@ -16,7 +16,9 @@ def weekly_profiles(dated: DataFrame, min_total: int) -> DataFrame:
     """``topic, total, features``: each topic's share of its total per week, as a sparse vector."""
     weekly = materialize(record_counts(dated.withColumn("week", F.trunc("date", "week")), ["week"]))
     calendar = weekly.agg(F.sort_array(F.collect_set("week")).alias("weeks"))
-    weeks = calendar.select(F.posexplode("weeks").alias("index", "week"), F.size("weeks").alias("size"))
+    weeks = calendar.select(
+        F.posexplode("weeks").alias("index", "week"), F.size("weeks").alias("size")
+    )
     # Spark has no function that builds a sparse vector, but reads one from its JSON form.
     sparse = F.struct(
         F.lit(0).alias("type"),
@@ -42,7 +44,9 @@ def weekly_profiles(dated: DataFrame, min_total: int) -> DataFrame:
 def _fit(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """Run k-means, again with another start if it leaves a cluster without members."""
     for attempt in range(_ATTEMPTS):
-        means = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + attempt, maxIter=100, tol=5e-4)
+        means = KMeans(
+            k=clusters, seed=seed + attempt, initSteps=2 + attempt, maxIter=100, tol=5e-4
+        )
         model = means.fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break

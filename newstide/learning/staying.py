@@ -22,7 +22,8 @@ def _examples(lists: DataFrame) -> DataFrame:
     """
     dates = lists.select("date").distinct()
     remembered_on = F.explode(F.sequence("date", F.date_add("date", MEMORY_DAYS - 1)))
-    memory = dates.select(remembered_on.alias("date")).groupBy("date").agg(F.count("*").alias("lists"))
+    remembered = dates.select(remembered_on.alias("date"))
+    memory = remembered.groupBy("date").agg(F.count("*").alias("lists"))
     of_topic = Window.partitionBy("topic").orderBy(F.unix_date("date"))
     listings = F.count("*").over(of_topic.rangeBetween(1 - MEMORY_DAYS, 0))
     described = lists.join(memory, "date").select(

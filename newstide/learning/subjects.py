@@ -1,48 +1,96 @@
-"""Broad subjects learned from the names that articles share (latent Dirichlet allocation)."""
+"""Broad subjects learned from the names that articles share.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+An article names only a handful of topics, too few to tell a blend of subjects apart, so the model
+gives each article one subject (a mixture of unigrams; Nigam et al., 2000). It is fitted by tempered
+expectation maximization: each pass spreads every article over the subjects that its names point
+to, and then recounts the names of each subject.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newstide.functions.fields import evaluated_once
 from newstide.functions.names import distinct_topics
 from newstide.operators.ranking import first_rows
 from newstide.storage.workspace import materialize, scratch_folder
 
-# Names are hashed into this many columns: every name takes part, and the model has a fixed size.
-NAME_COLUMNS = 1 << 15
+# Names are hashed into this many cells: every name takes part, and the model has a fixed size.
+NAME_CELLS = 1 << 16
+
+# A name says little about its subject until about this many articles have it.
+_SMOOTHING = 15.0
+
+# Every article's evidence is scaled to this length. Kept short, no article commits to a subject
+# early, which would trap the model near its random start.
+_EVIDENCE = 1.5
+
+
+def _shares_under(model: Broadcast) -> Callable[[pa.ListArray], np.ndarray]:
+    """A task-side function from non-empty lists of cells to shares by subject and article."""
+
+    def shares(cells: pa.ListArray) -> np.ndarray:
+        flat, offsets = cells.flatten().to_numpy(), cells.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        scores = np.stack([np.add.reduceat(weights[flat], starts) for weights in model.value])
+        scores -= scores.mean(axis=0)
+        odds = np.exp(_EVIDENCE * scores / np.maximum(np.linalg.norm(scores, axis=0), 1e-12))
+        return odds / odds.sum(axis=0)
+
+    return shares
+
 
-_MIN_BATCH_ARTICLES = 8000
+def _recount(articles: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """One pass over all articles. Each task adds up its own, and the sums are merged as a tree."""
+    model = articles.sparkSession.sparkContext.broadcast(weights)
+    shares, shape = _shares_under(model), weights.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape, np.float32)
+        for batch in batches:
+            cells = batch["cells"]
+            flat, lengths = cells.flatten().to_numpy(), cells.value_lengths().to_numpy()
+            for total, share in zip(totals, shares(cells), strict=True):
+                total += np.bincount(flat, np.repeat(share, lengths), len(total))
+        yield pa.record_batch({"totals": [totals.tobytes()]})
+
+    sums = articles.select("cells").mapInArrow(add_up, "totals binary").rdd
+    counts = sums.map(lambda row: np.frombuffer(row.totals, np.float32)).treeReduce(np.add)
+    model.destroy()
+    return counts.reshape(shape)
+
+
+def _log_weights(counts: np.ndarray) -> np.ndarray:
+    """How strongly each cell points to each subject, as if all subjects were of one size."""
+    sizes = counts.sum(axis=1, keepdims=True) / counts.sum()
+    return np.log1p(counts / sizes / _SMOOTHING).astype(np.float32)
 
 
 def assign_subjects(
-    dated: DataFrame, subjects: int = 12, iterations: int = 20, seed: int = 0
+    dated: DataFrame, subjects: int = 12, passes: int = 16, seed: int = 0
 ) -> DataFrame:
-    """``date, topics, subject`` for every article with a topic, under its strongest subject.
-
-    The model learns online from random batches that together are at least as large as the input.
-    """
-    articles = dated.select("date", distinct_topics(F.col("all_names")).alias("topics"))
-    hashing = HashingTF(inputCol="topics", outputCol="features", numFeatures=NAME_COLUMNS)
+    """``date, topics, subject`` for every article with a topic, under its likeliest subject."""
+    articles = (
+        dated.select("date", evaluated_once(distinct_topics(F.col("all_names"))).alias("topics"))
+        .where(F.size("topics") > 0)
+        .withColumn("cells", F.transform("topics", lambda name: F.pmod(F.hash(name), NAME_CELLS)))
+    )
     with scratch_folder(dated.sparkSession) as scratch:
-        articles = materialize(articles.hint("rebalance"), scratch).where(F.size("topics") > 0)
-        size = articles.count()
-        if not size:
-            return materialize(articles.withColumn("subject", F.lit(0)))
-        allocation = LDA(
-            k=subjects,
-            maxIter=iterations,
-            subsamplingRate=min(1.0, max(1 / iterations, _MIN_BATCH_ARTICLES / size)),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=seed,
-        )
-        hashed = hashing.transform(articles)
-        mixed = allocation.fit(hashed).transform(hashed)
-        mixed = mixed.withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        strongest = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-        return materialize(mixed.select("date", "topics", strongest.alias("subject")))
+        articles = materialize(articles, scratch)
+        weights = np.random.default_rng(seed).standard_normal((subjects, NAME_CELLS), np.float32)
+        for _ in range(0 if articles.isEmpty() else passes):
+            weights = _log_weights(_recount(articles, weights))
+        shares = _shares_under(dated.sparkSession.sparkContext.broadcast(weights))
+
+        @F.arrow_udf("int")
+        def likeliest(cells: pa.Array) -> pa.Array:
+            return pa.array(shares(cells).argmax(axis=0), pa.int32())
+
+        return materialize(articles.select("date", "topics", likeliest("cells").alias("subject")))
 
 
 def subject_labels(assigned: DataFrame, names: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ from newstide.functions.fields import evaluated_once
 from newstide.functions.json_text import STORED_ENTRY, entry_count, parse_document
 from newstide.functions.times import iso_day
 from newstide.operators.ranking import first_rows
+from newstide.storage.workspace import lookup_table, materialize
 
 
 def _parse_line(element_type: str) -> Column:
@@ -31,15 +32,13 @@ def check_archive_lines(lines: DataFrame) -> DataFrame:
     return dated.withColumn("reason", reason).drop("line")
 
 
-def newest_history(checked: DataFrame) -> DataFrame:
-    """The entries of each date's newest usable line, which replaces the older lists whole."""
-    newest_first = [F.desc("written_at"), F.desc("run_id"), F.desc("line_text")]
-    winners = first_rows(checked.where(F.col("reason").isNull()), ["date"], newest_first, 1)
+def _entries(usable: DataFrame) -> DataFrame:
+    """One row per list element of each line. An empty list gives a row with no ``position``."""
     # Read as text, an object gives its JSON and a string its content, so all layouts look alike.
-    elements = winners.withColumn("line", _parse_line("string")).select(
+    elements = usable.withColumn("line", _parse_line("string")).select(
         "date",
         "run_id",
-        F.posexplode(F.coalesce("line.result", "line.results")).alias("index", "element"),
+        F.posexplode_outer(F.coalesce("line.result", "line.results")).alias("index", "element"),
     )
     return elements.withColumn("entry", parse_document(F.col("element"), STORED_ENTRY)).select(
         "date",
@@ -48,3 +47,27 @@ def newest_history(checked: DataFrame) -> DataFrame:
         entry_count(F.col("entry")).alias("count"),
         "run_id",
     )
+
+
+def newest_history(checked: DataFrame) -> DataFrame:
+    """The entries of each date's newest usable line, which replaces the older lists whole."""
+    newest_first = [F.desc("written_at"), F.desc("run_id"), F.desc("line_text")]
+    winners = first_rows(checked.where(F.col("reason").isNull()), ["date"], newest_first, 1)
+    return _entries(winners).where(F.col("position").isNotNull())
+
+
+def run_agreement(checked: DataFrame) -> DataFrame:
+    """Per date and topic, how many ``runs`` of the ``day_runs`` list it, and with what counts."""
+    entries = materialize(_entries(checked.where(F.col("reason").isNull())))
+    days = entries.groupBy("date").agg(F.count_distinct("run_id").alias("day_runs"))
+    return (
+        entries.where(F.col("topic").isNotNull())
+        .groupBy("date", "topic")
+        .agg(
+            F.count_distinct("run_id").alias("runs"),
+            F.min("count").alias("lowest_count"),
+            F.max("count").alias("highest_count"),
+        )
+        .join(lookup_table(days), "date")
+        .select("date", "topic", "runs", "day_runs", "lowest_count", "highest_count")
+    )

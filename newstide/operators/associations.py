@@ -10,7 +10,7 @@ from newstide.functions.fields import evaluated_once
 from newstide.functions.names import distinct_topics
 from newstide.operators.graphs import both_ways
 from newstide.operators.pairs import count_pairs, list_members, topic_network, trimmed_lists
-from newstide.operators.ranking import first_rows, top_topics
+from newstide.operators.ranking import first_rows, listed_per_date, top_topics
 from newstide.schema import LIST_LENGTH
 from newstide.storage.workspace import lookup_table, materialize
 
@@ -22,8 +22,8 @@ def named_by_either() -> Column:
 
 def _pair_floors(dated: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     """Per date, a ``floor`` that k pairs are known to reach: the k-th among its leading topics."""
-    leaders = top_topics(counts, 3 * k).groupBy("date").agg(F.collect_list("topic").alias("leaders"))
-    items = F.sort_array(F.array_intersect("leaders", distinct_topics(F.col("all_names"))))
+    leaders = listed_per_date(top_topics(counts, 3 * k))
+    items = F.sort_array(F.array_intersect("listed", distinct_topics(F.col("all_names"))))
     lists = (
         dated.join(lookup_table(leaders), "date")
         .select("date", evaluated_once(items).alias("items"), F.lit(1).alias("copies"))
@@ -53,8 +53,9 @@ def top_pairs(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         .select("date", "topic", F.struct("topic", "recurs").alias("item"))
     )
     contenders = F.filter("items", lambda item, index: item["recurs"] | (index <= k))["topic"]
-    lists = trimmed_lists(members, lookup_table(vocabulary), ["date"]).withColumn("items", contenders)
-    pairs = count_pairs(lists, ["date"]).toDF("date", "topic_a", "topic_b", "count")
+    lists = trimmed_lists(members, lookup_table(vocabulary), ["date"])
+    together = count_pairs(lists.withColumn("items", contenders), ["date"])
+    pairs = together.toDF("date", "topic_a", "topic_b", "count")
     ranked = first_rows(pairs, ["date"], [F.desc("count"), "topic_a", "topic_b"], k)
     return ranked.select("date", "rank", "topic_a", "topic_b", "count")
 

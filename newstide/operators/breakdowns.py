@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newstide.functions.fields import country_codes, tone_value
 from newstide.functions.names import distinct_topics, listed_topics
 from newstide.operators.counting import record_counts, record_topics
-from newstide.operators.ranking import first_rows, top_topics
+from newstide.operators.ranking import first_rows, listed_per_date, top_topics
 from newstide.schema import LIST_LENGTH
 from newstide.storage.workspace import lookup_table
 
@@ -62,7 +62,7 @@ def leading_articles(dated: DataFrame, lists: DataFrame, articles: int = 3) -> D
 
     An article that was delivered several times counts with the row that mentions the topic most.
     """
-    listed = lookup_table(lists.groupBy("date").agg(F.collect_list("topic").alias("listed")))
+    listed = lookup_table(listed_per_date(lists))
     mentions = F.size("topics") - F.size(F.array_remove("topics", F.col("topic")))
     per_article = (
         dated.where(F.col("document_identifier") != "")

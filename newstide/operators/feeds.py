@@ -5,6 +5,7 @@ or, failing that, ``data``, the name that the page itself reads. A feed is one r
 work here stays inside that row and nothing is shuffled.
 """
 
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,6 @@ from newstide.functions.times import iso_day
 from newstide.operators.timeline import timeline_columns, topic_at
 from newstide.schema import LIST_LENGTH
 
-_BODY = f"array<struct<date:string,data:string,result:array<{STORED_ENTRY}>>>"
-
 # The steps of a time axis in days, each with the test for a day that carries a tick.
 TICK_STEPS = {
     1: lambda day: F.lit(True),
@@ -28,18 +27,23 @@ TICK_STEPS = {
 }
 
 
-def _feed_objects(feeds: DataFrame) -> DataFrame:
-    """``feed_id`` and the feed's ``objects`` with their checked dates; null if unreadable."""
+def _feed_objects(feeds: DataFrame, lists: Sequence[str] = ("result",)) -> DataFrame:
+    """``feed_id`` and the feed's ``objects`` with their checked dates; null if unreadable.
+
+    An object's ``result`` is the first list that it has under one of the names in ``lists``.
+    """
+    fields = ",".join(f"{name}:array<{STORED_ENTRY}>" for name in lists)
+    layout = f"array<struct<date:string,data:string,{fields}>>"
 
     def describe(stored: Column, index: Column) -> Column:
         return F.struct(
             iso_day(F.coalesce(stored["date"], stored["data"])).alias("date"),
             index.alias("index"),
             (stored["date"].isNull() & stored["data"].isNotNull()).alias("named_data"),
-            stored["result"].alias("result"),
+            F.coalesce(*[stored[name] for name in lists]).alias("result"),
         )
 
-    parsed = feeds.select("feed_id", parse_document(F.col("body"), _BODY).alias("stored"))
+    parsed = feeds.select("feed_id", parse_document(F.col("body"), layout).alias("stored"))
     readable = F.forall("stored", lambda stored: stored.isNotNull())
     objects = F.when(readable, F.transform("stored", describe))
     return parsed.select("feed_id", objects.alias("objects"))
@@ -127,7 +131,7 @@ def _has_rising_count(entries: Column) -> Column:
 def validate_feeds(feeds: DataFrame) -> DataFrame:
     """One row per feed that counts the objects the page would misread, and gives its range."""
 
-    def objects_where(test) -> Column:
+    def objects_where(test: Callable[[Column], Column]) -> Column:
         return F.array_size(F.filter("objects", test))
 
     days = F.array_compact("objects.date")
@@ -143,3 +147,44 @@ def validate_feeds(feeds: DataFrame) -> DataFrame:
         F.array_min(days).alias("first_day"),
         F.array_max(days).alias("last_day"),
     )
+
+
+def _best_entries(entries: Column, k: int) -> Column:
+    """The k entries of highest count among those with a topic and a count; ties stay in order."""
+
+    def keyed(entry: Column, index: Column) -> Column:
+        count = entry_count(entry).alias("count")
+        return F.struct(count, (-index).alias("earliness"), entry["topic"].alias("topic"))
+
+    whole = F.filter(
+        F.transform(entries, keyed),
+        lambda entry: entry["topic"].isNotNull() & entry["count"].isNotNull(),
+    )
+    best = F.transform(
+        F.slice(F.sort_array(whole, asc=False), 1, k),
+        lambda entry: F.struct(entry["topic"].alias("topic"), entry["count"].alias("count")),
+    )
+    return F.coalesce(best, F.array())
+
+
+def repaired_feeds(feeds: DataFrame, day_field: str = "data", k: int = LIST_LENGTH) -> DataFrame:
+    """``feed_id`` and a ``body`` that the page can draw, or null if the feed is unreadable.
+
+    It has each real day once, in ascending order and under ``day_field``. The day's list, whether
+    it was stored as ``result`` or ``results``, is sorted by count and cut to k whole entries.
+    """
+
+    def is_last_of_its_day(day: Column, index: Column) -> Column:
+        return ~day["date"].eqNullSafe(F.get("days", index + 1)["date"])
+
+    def rewritten(day: Column) -> Column:
+        entries = _best_entries(day["result"], k)
+        return F.struct(day["date"].alias(day_field), entries.alias("result"))
+
+    dated = F.filter("objects", lambda item: item["date"].isNotNull())
+    body = F.to_json(F.transform(F.filter("days", is_last_of_its_day), rewritten))
+    return (
+        _feed_objects(feeds, ("result", "results"))
+        .select("feed_id", F.sort_array(dated).alias("days"))
+        .select("feed_id", body.alias("body"))
+    )

@@ -2,21 +2,25 @@
 
 A graph is a DataFrame of links ``a, b``, each given once, with a ``weight`` where one is needed.
 A hub may hold a large share of the links, so the links of a node are only ever reduced by
-aggregates that combine before the shuffle. Each round is stored in the shared folder, which keeps
+aggregates that combine before the shuffle. Each pass is stored in the shared folder, which keeps
 plans short and lets a job carry on after losing executors.
 """
 
 from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.storage.workspace import lookup_table, materialize, scratch_folder
 
 LINKS_PER_SLICE = 100_000
-_STEPS_PER_ROUND = 5
-_MAX_ROUNDS = 100
+_BATCHES_PER_CHUNK = 100
+_STEPS_PER_CHECK = 5
+_MAX_CHECKS = 100
 _SWEEPS_PER_LEVEL = 4
 
 
@@ -52,24 +56,46 @@ def _simple(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
+def _local_offers(links: DataFrame, seed: int) -> DataFrame:
+    """``node, offer``: of the nodes that it reaches within a chunk of links, the one of least hash.
+
+    A task holds a bounded chunk at a time, so a node gets an offer from each chunk that has it.
+    """
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            ends = pa.concat_arrays([batch["ends"].flatten() for batch in chunk])
+            draws = pa.concat_arrays([batch["draws"].flatten() for batch in chunk])
+            nodes = ends.take(pc.sort_indices(draws)).unique()
+            a, b = pc.index_in(ends, nodes).to_numpy().reshape(-1, 2).T
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch([nodes, nodes.take(root)], names=["node", "offer"])
+
+    kind = links.schema["a"].dataType.simpleString()
+    draws = F.array(*[F.xxhash64(end, F.lit(seed)) for end in ("a", "b")])
+    drawn = links.select(F.array("a", "b").alias("ends"), draws.alias("draws"))
+    return drawn.mapInArrow(offers, f"node {kind}, offer {kind}")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node linked to another; a component is named by some member.
 
-    In each round every node joins the one with the lowest hash among itself and its neighbours,
-    and the graph is contracted (Bögeholz, Brand and Todor, 2020). With a new hash each round, the
-    number of rounds grows with the logarithm of a component's size, even for a long chain.
+    In each pass every node joins the node of least hash that it is offered, and the graph is
+    contracted (Bögeholz, Brand and Todor, 2020). With a new hash each time, the number of passes
+    grows at worst with the logarithm of a component's size, even for a long chain. Following links
+    inside each task shortens that further.
     """
     with scratch_folder(links.sparkSession) as scratch:
         original = remaining = materialize(_simple(links), scratch)
         contractions = []
         while not remaining.isEmpty():
-            draws = [F.xxhash64(end, F.lit(len(contractions))) for end in ("a", "b")]
-            offers = remaining.select(
-                F.explode(F.array("a", "b")).alias("node"),
-                F.when(draws[0] < draws[1], F.col("a")).otherwise(F.col("b")).alias("offer"),
-                F.least(*draws).alias("draw"),
-            )
-            choices = offers.groupBy("node").agg(F.min_by("offer", "draw").alias("group"))
+            seed = len(contractions)
+            best = F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("group")
+            choices = _local_offers(remaining, seed).groupBy("node").agg(best)
             contractions.append(lookup_table(choices, scratch))
             remaining = materialize(_simple(_contract(remaining, contractions[-1])), scratch)
         return _final_groups(_nodes(original), contractions, "component")
@@ -153,13 +179,13 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         start = base + damping * F.col("strength") / (total or 1)
         state = nodes.withColumns({"guess": start, "last_guess": start})
         factors = _chebyshev_factors(damping)
-        for _ in range(_MAX_ROUNDS):
-            for factor in islice(factors, _STEPS_PER_ROUND):
+        for _ in range(_MAX_CHECKS):
+            for factor in islice(factors, _STEPS_PER_CHECK):
                 state = _rank_step(state, routes, base, damping, factor)
             state = materialize(state, scratch)
             if _rank_error(state, base, damping) <= tolerance:
                 return materialize(state.select(F.col("a").alias("node"), "links", "score"))
-    raise RuntimeError(f"PageRank did not come within {tolerance} in {_MAX_ROUNDS} rounds")
+    raise RuntimeError(f"PageRank did not come within a tolerance of {tolerance}")
 
 
 def _sweep(edges: DataFrame, members: DataFrame, upwards: bool) -> DataFrame:
@@ -227,8 +253,8 @@ def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFram
             members = lookup_table(_singletons(edges, total), scratch)
             for sweep in range(_SWEEPS_PER_LEVEL):
                 members = lookup_table(_sweep(edges, members, upwards=sweep % 2 == 0), scratch)
-            merged = _contract(edges, members).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-            edges = materialize(merged, scratch)
+            merged = _contract(edges, members).groupBy("a", "b")
+            edges = materialize(merged.agg(F.sum("weight").alias("weight")), scratch)
             gain = _modularity(edges, total) - quality
             if gain <= 0:
                 break

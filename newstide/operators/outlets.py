@@ -77,7 +77,8 @@ def pickup_speed(dated: DataFrame) -> DataFrame:
 def _agenda_subsets(agendas: DataFrame, min_shared: int) -> DataFrame:
     """``outlet, subset, shared`` for every subset of an agenda that another outlet might share."""
     common = agendas.groupBy("topic").count().where(F.col("count") > 1)
-    codes = lookup_table(common.select("topic", F.hex(F.monotonically_increasing_id()).alias("code")))
+    code = F.hex(F.monotonically_increasing_id())
+    codes = lookup_table(common.select("topic", code.alias("code")))
     coded = (
         agendas.join(codes, "topic")
         .groupBy("outlet")

@@ -1,8 +1,12 @@
-"""Top lists over periods longer than a day, summed from a stored table of daily counts."""
+"""Top lists over periods longer than a day, summed from a stored table of daily counts.
+
+A count is copied for every period that it falls under. A topic has one row per date, so its rows
+are first brought into one partition, and the copies are then added up without being shuffled.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.operators.counting import add_counts
@@ -13,10 +17,15 @@ PERIOD = ("grain", "period_start")
 GRAINS = ("day", "week", "month", "quarter", "year", "all")
 
 
-def with_periods(rows: DataFrame, grains: Sequence[str]) -> DataFrame:
+def first_day_of(rows: DataFrame) -> Column:
+    """The earliest ``date`` of the rows, as a value that any query can use."""
+    return rows.agg(F.min("date")).scalar()
+
+
+def with_periods(rows: DataFrame, grains: Sequence[str], first_day: Column) -> DataFrame:
     """Repeat each dated row for every ``grain``, with the ``period_start`` that it falls under.
 
-    Weeks start on Monday. The one period of the grain ``all`` starts on the earliest date.
+    Weeks start on Monday. The one period of the grain ``all`` starts on ``first_day``.
     """
     if unknown := set(grains) - set(GRAINS):
         raise ValueError(f"unknown grains {sorted(unknown)}; choose from {GRAINS}")
@@ -28,20 +37,22 @@ def with_periods(rows: DataFrame, grains: Sequence[str]) -> DataFrame:
         )
         for grain in grains
     ]
-    bounded = rows.withColumn("first_day", rows.agg(F.min("date")).scalar())
+    bounded = rows.withColumn("first_day", first_day)
     return bounded.select(F.inline(F.array(*periods)), *rows.columns)
 
 
 def top_by_period(
-    counts: DataFrame, grains: Sequence[str] = ("week", "month", "year", "all"), k: int = LIST_LENGTH
+    counts: DataFrame,
+    grains: Sequence[str] = ("week", "month", "year", "all"),
+    k: int = LIST_LENGTH,
 ) -> DataFrame:
     """The first k topics of every period of each grain."""
-    return top_topics(add_counts(with_periods(counts, grains), PERIOD), k, PERIOD)
+    spread = with_periods(counts.repartition("topic"), grains, first_day_of(counts))
+    return top_topics(add_counts(spread, PERIOD), k, PERIOD)
 
 
 def rolling_top(counts: DataFrame, days: int = 7, k: int = LIST_LENGTH) -> DataFrame:
     """For every ``end_date`` up to the latest date, the first k topics of the days ending on it."""
-    # A topic has one row per date. With those in one partition, their copies are never shuffled.
     spread = (
         counts.repartition("topic")
         .withColumn("end_date", F.explode(F.array(*[F.date_add("date", n) for n in range(days)])))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.fields import fingerprint, line_fields, non_empty
+from newstide.functions.names import list_items, named_topics
 from newstide.functions.times import cut_day, iso_day, record_day
 from newstide.schema import FIELD_SEPARATOR, NAMES_INDEX, RECORD_FIELDS, TIME_INDEX
 
@@ -53,3 +54,28 @@ def date_readings(records: DataFrame) -> DataFrame:
     return readings.groupBy("cut_date", verdict.alias("verdict"), "parsed_date").agg(
         F.count("*").alias("records")
     )
+
+
+def name_list_defects(dated: DataFrame) -> DataFrame:
+    """Per date, how many list items are empty, repeat a topic of their list or carry no number."""
+    names = non_empty(F.col("all_names"))
+    lists = dated.select(
+        "date",
+        F.array_size(list_items(names)).alias("items"),
+        named_topics(names).alias("topics"),
+        F.regexp_count(names, F.lit(",[0-9]{1,9}(?![^;])")).alias("numbered"),
+    )
+    items, named = F.col("items"), F.array_size("topics")
+    return (
+        lists.groupBy("date")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(items.isNull()).alias("no_list"),
+            F.sum(items).alias("items"),
+            F.sum(items - named).alias("empty_topics"),
+            F.sum(named - F.array_size(F.array_distinct("topics"))).alias("repeats"),
+            F.sum(items - F.col("numbered")).alias("no_number"),
+            F.max(items).alias("longest_list"),
+        )
+        .fillna(0)
+    )

@@ -73,6 +73,11 @@ def top_with_ties(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return counts.join(ranks, same_level).select("date", "topic", "count", "rank")
 
 
+def listed_per_date(lists: DataFrame) -> DataFrame:
+    """One row per date with the array of its ``listed`` topics, for lists of a fixed length."""
+    return lists.groupBy("date").agg(F.collect_list("topic").alias("listed"))
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 in a total order, without bringing them into one task.
 
@@ -134,17 +139,16 @@ def compare_rules(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     ``counts`` is a stored table with ``mentions`` and ``records``. Each list comes down to a few
     figures per date, so one join of those figures marks every topic.
     """
-    cuts = first_rows(counts, ["date"], [F.desc("mentions")], k).groupBy("date").agg(
-        F.min("mentions").alias("fewest_mentions")
-    )
+    most_mentioned = first_rows(counts, ["date"], [F.desc("mentions")], k)
+    cuts = most_mentioned.groupBy("date").agg(F.min("mentions").alias("fewest_mentions"))
     by_records = counts.where(F.col("records") > 0).withColumnRenamed("records", "count")
-    leaders = top_levels(by_records, k).groupBy("date").agg(F.collect_list("topic").alias("leaders"))
+    leaders = listed_per_date(top_levels(by_records, k))
     return (
         counts.join(lookup_table(cuts.join(leaders, "date", "left")), "date")
         .select(
             *counts.columns,
             (F.col("mentions") >= F.col("fewest_mentions")).alias("in_mention_list"),
-            F.array_contains("leaders", F.col("topic")).eqNullSafe(True).alias("in_level_list"),
+            F.array_contains("listed", F.col("topic")).eqNullSafe(True).alias("in_level_list"),
         )
         .where(F.col("in_mention_list") | F.col("in_level_list"))
     )

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.fields import non_empty, outlet_name
-from newstide.functions.names import listed_topics
+from newstide.functions.names import named_topics
 from newstide.operators.counting import record_counts, record_topics
-from newstide.operators.periods import PERIOD, with_periods
+from newstide.operators.periods import PERIOD, first_day_of, with_periods
 from newstide.operators.ranking import top_topics
 from newstide.operators.records import with_date
 from newstide.schema import LIST_LENGTH
@@ -33,11 +33,8 @@ def heavy_topics(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     The sketch reports nothing that it cannot tell from noise, so on a day of very many rare
     topics it may name fewer than k. One stand-in per hash class, estimated at 1, fills such a list.
     """
-    mentions = (
-        dated.select("date", F.explode(listed_topics(F.col("all_names"))).alias("topic"))
-        .where(F.col("topic") != "")
-        .withColumn("hash_class", F.pmod(F.hash("topic"), k))
-    )
+    mentions = dated.select("date", F.explode(named_topics(F.col("all_names"))).alias("topic"))
+    mentions = mentions.withColumn("hash_class", F.pmod(F.hash("topic"), k))
     stand_ins = [
         F.struct(
             F.min(F.when(F.col("hash_class") == index, F.col("topic"))).alias("item"),
@@ -68,7 +65,7 @@ def distinct_topics_by_period(
 ) -> DataFrame:
     """Estimate the distinct topics of every period from stored daily sketches alone."""
     return (
-        with_periods(sketches, grains)
+        with_periods(sketches, grains, first_day_of(sketches))
         .groupBy(*PERIOD)
         .agg(
             F.count("*").cast("int").alias("days"),
@@ -109,17 +106,23 @@ def count_quantiles(counts: DataFrame, percents: Sequence[int] = (50, 75, 90, 95
     )
 
 
+def _drawn(fraction: float, seed: int) -> Column:
+    """Whether a row of a Parquet table is in the sample, by a hash of where it is stored."""
+    place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *place), 11) < round(fraction * 2**53)
+
+
 def sampled_monthly_top(
     records: DataFrame, fraction: float = 0.1, seed: int = 0, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each month's first k topics in a random sample, with counts scaled back up.
+    """Each month's first k topics in a random sample of a Parquet table, with counts scaled up.
 
-    Rows are drawn independently, copies too, and before anything is parsed. The same seed over the
-    same input, split the same way, draws the same rows, also when a task has to be run again.
+    Rows are drawn independently, copies too. The same seed and files give the same sample on a
+    cluster of any size, which ``DataFrame.sample`` does not: its draws follow the file splits.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1, not {fraction}")
-    drawn = with_date(records.select("date_text", "all_names").sample(False, float(fraction), seed))
+    drawn = with_date(records.where(_drawn(fraction, seed)))
     counts = record_counts(drawn.withColumn("month", F.trunc("date", "month")), ["month"])
     estimate = F.round(F.col("count") / fraction).cast("bigint").alias("estimate")
     return top_topics(counts, k, ["month"]).select("month", "rank", "topic", estimate)

@@ -96,7 +96,8 @@ def bursts(
         .groupBy("date")
         .agg(F.sum("records").alias("baseline_records"))
     )
-    recent = Window.partitionBy("topic").orderBy(F.unix_date("date")).rangeBetween(-baseline_days, -1)
+    by_day = Window.partitionBy("topic").orderBy(F.unix_date("date"))
+    recent = by_day.rangeBetween(-baseline_days, -1)
     # Products of counts can pass 64 bits, and the comparison must not round.
     count = F.col("count").cast("decimal(18,0)")
     scaled = F.col("baseline_count").cast("decimal(18,0)") * F.col("records")
@@ -112,9 +113,9 @@ def bursts(
 
 def distinctive_topics(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each date's first k topics by count times the date's share of the topic's whole history."""
-    scored = counts.withColumn("total", F.sum("count").over(Window.partitionBy("topic"))).withColumn(
-        "score", F.col("count").cast("double") * F.col("count") / F.col("total")
-    )
+    total = F.sum("count").over(Window.partitionBy("topic"))
+    score = F.col("count").cast("double") * F.col("count") / F.col("total")
+    scored = counts.withColumn("total", total).withColumn("score", score)
     ranked = first_rows(scored, ["date"], [F.desc("score"), F.desc("count"), "topic"], k)
     return ranked.select("date", "rank", "topic", "count", "total", "score")
 

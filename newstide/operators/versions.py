@@ -28,17 +28,23 @@ def with_shard(records: DataFrame) -> DataFrame:
 
 
 def current_versions(versions: DataFrame, summed: tuple[str, ...] = ()) -> DataFrame:
-    """One row per ``record_id``: its greatest version whole, with the ``summed`` columns added up.
+    """One row per ``record_id``: its greatest version whole, with ``summed`` columns added up.
 
     The remaining fields break further ties, so the choice never depends on the order of the rows.
     An aggregate, unlike a window, combines the copies of a hot id before the shuffle.
     """
-    keys = ("shard", "record_id")
-    others = [name for name in versions.columns if name not in (*keys, *VERSION_ORDER, *summed)]
+    known = ("record_id", *VERSION_ORDER, *summed)
+    others = [name for name in versions.columns if name not in known]
     greatest = F.max(F.struct(*VERSION_ORDER, *others)).alias("version")
     return (
-        versions.groupBy(*keys)
+        versions.groupBy("record_id")
         .agg(greatest, *[F.sum(name).alias(name) for name in summed])
-        .select(*keys, "version.*", *summed)
+        .select("record_id", "version.*", *summed)
         .select(*versions.columns)
     )
+
+
+def current_records(records: DataFrame) -> DataFrame:
+    """The time and names of each record's current version. Rows without an id all stay."""
+    versions = records.select("record_id", *VERSION_ORDER)
+    return current_versions(versions.where(has_record_id())).union(versions.where(~has_record_id()))

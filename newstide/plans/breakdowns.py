@@ -4,18 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newstide.operators import breakdowns, outlets
 from newstide.operators.ranking import top_topics
-from newstide.plans.inputs import (
-    TOPICS_SQL,
-    WITH_RECORDS_SQL,
-    daily_counts,
-    dated_records,
-    news_records,
-    place_sql,
-)
+from newstide.plans.inputs import daily_counts, dated_records, news_records
+from newstide.plans.sql import TOPICS_SQL, WITH_RECORDS_SQL, place_sql
 
 _WITH_OUTLETS_SQL = f"""{WITH_RECORDS_SQL},
 carried AS (
-    SELECT lower(source_common_name) AS outlet, time, topic FROM named WHERE source_common_name <> ''
+    SELECT lower(source_common_name) AS outlet, time, topic
+    FROM named WHERE source_common_name <> ''
 )"""
 
 

@@ -11,7 +11,7 @@ from newstide import plans
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_SUPPORT_MODULES = ("catalog", "inputs")
+_SUPPORT_MODULES = ("catalog", "inputs", "sql")
 
 
 def named_queries() -> dict[str, Query]:

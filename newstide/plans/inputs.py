@@ -1,4 +1,4 @@
-"""The inputs that many queries start from, as DataFrames and as SQL."""
+"""The inputs that many queries start from."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -41,69 +41,3 @@ def archived_files(spark: SparkSession, table_dir: str, named: bool = False) ->
         root = join_path(scratch, "files")
         lay_out(read_table(spark, table_dir, "record_lines"), root)
         yield root
-
-
-TIME_SQL = """
-CASE WHEN strftime(try_strptime(date_text, '%Y%m%d%H%M%S'), '%Y%m%d%H%M%S') = date_text
-      AND regexp_full_match(date_text, '[0-9]{14}') AND date_text >= '0001'
-     THEN try_strptime(date_text, '%Y%m%d%H%M%S') END"""
-
-TOPICS_SQL = "list_transform(string_split(all_names, ';'), lambda item: split_part(item, ',', 1))"
-
-# The steps from a relation named "source" with date_text and all_names to each day's top ten.
-DAILY_STEPS_SQL = f"""
-parsed AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS row_id, {TIME_SQL} AS time, {TOPICS_SQL} AS topics FROM source
-),
-dated AS (SELECT *, CAST(time AS DATE) AS date FROM parsed WHERE time IS NOT NULL),
-named AS (
-    SELECT * FROM (SELECT *, unnest(list_distinct(topics)) AS topic FROM parsed) WHERE topic <> ''
-),
-dated_named AS (SELECT *, CAST(time AS DATE) AS date FROM named WHERE time IS NOT NULL),
-daily AS (SELECT date, topic, count(*) AS count FROM dated_named GROUP BY date, topic),
-totals AS (SELECT date, count(*) AS records FROM dated GROUP BY date),
-top_ten AS (
-    SELECT date,
-           CAST(row_number() OVER (PARTITION BY date ORDER BY count DESC, topic) AS INTEGER) AS rank,
-           topic, count
-    FROM daily QUALIFY rank <= 10
-)"""
-
-RECORDS_SQL = "SELECT * REPLACE (make_timestamp(epoch_us(arrived_at)) AS arrived_at) FROM news_records"
-
-LINES_SQL = """
-SELECT file_name, fields, fields[2] AS date_text, nullif(fields[24], '') AS all_names
-FROM (SELECT file_name, string_split(line_text, chr(9)) AS fields FROM record_lines)"""
-
-WITH_RECORDS_SQL = f"WITH RECURSIVE source AS ({RECORDS_SQL}), {DAILY_STEPS_SQL}"
-WITH_LINES_SQL = f"WITH source AS ({LINES_SQL}), {DAILY_STEPS_SQL}"
-
-ENTRY_LIST_SQL = (
-    "list({'topic': topic, 'count': CAST(count AS INTEGER)} ORDER BY count DESC, topic)"
-)
-
-
-def place_sql(group: str, order: str = "count DESC, topic") -> str:
-    """SQL for a row's place from 1 within its group."""
-    return f"CAST(row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS INTEGER)"
-
-
-def days_sql(first: str, last: str, step: int = 1) -> str:
-    """SQL that unpacks into the days from ``first`` to ``last``."""
-    return f"CAST(unnest(generate_series({first}, {last}, INTERVAL {step} DAY)) AS DATE)"
-
-
-def iso_day_sql(text: str) -> str:
-    """SQL for the day that a real ``yyyy-MM-dd`` text names."""
-    shaped = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND ({text}) >= '0001'"
-    return f"CASE WHEN {shaped} THEN TRY_CAST({text} AS DATE) END"
-
-
-def json_list_sql(value: str) -> str:
-    """SQL for the elements of a JSON value if it is an array."""
-    return f"CASE WHEN json_type({value}) = 'ARRAY' THEN json_extract({value}, '$[*]') END"
-
-
-def json_count_sql(entry: str) -> str:
-    """SQL for the integer count of a JSON list entry."""
-    return f"TRY_CAST(regexp_extract({entry} ->> 'count', '^-?[0-9]+$') AS BIGINT)"

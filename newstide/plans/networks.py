@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.operators import associations, networks
-from newstide.plans.inputs import WITH_RECORDS_SQL, dated_records, news_records, place_sql
+from newstide.plans.inputs import dated_records, news_records
+from newstide.plans.sql import WITH_RECORDS_SQL, place_sql
 
 _WITH_PAIRS_SQL = f"""{WITH_RECORDS_SQL},
 frequency AS (SELECT topic, count(*) AS records FROM named GROUP BY topic),
@@ -76,7 +77,9 @@ def weekly_story_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 WEEKLY_STORIES_SQL = f"""{_WITH_PAIRS_SQL},
-weekly AS (SELECT date_trunc('week', time) AS week, topic, count(*) AS records FROM named GROUP BY ALL),
+weekly AS (
+    SELECT date_trunc('week', time) AS week, topic, count(*) AS records FROM named GROUP BY ALL
+),
 together AS (SELECT date_trunc('week', time) AS week, a, b, count(*) AS n FROM paired GROUP BY ALL),
 ties AS (
     SELECT together.week, a, b FROM together

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.operators.counting import both_counts
-from newstide.operators.quality import date_readings, line_quality
+from newstide.operators.quality import date_readings, line_quality, name_list_defects
 from newstide.operators.ranking import compare_rules
 from newstide.operators.records import records_of_lines, with_date
-from newstide.plans.inputs import TIME_SQL, WITH_LINES_SQL, WITH_RECORDS_SQL, news_records
+from newstide.plans.inputs import dated_records, news_records
+from newstide.plans.sql import TIME_SQL, WITH_LINES_SQL, WITH_RECORDS_SQL
 from newstide.sources.tables import read_table
 from newstide.storage.workspace import materialize
 
@@ -26,7 +27,8 @@ SELECT file_name, count(*) AS lines,
        count(*) FILTER (width > 27) AS too_long,
        count(*) FILTER (width >= 24 AND {TIME_SQL} IS NULL) AS bad_time,
        count(*) FILTER (width >= 24 AND fields[24] = '') AS no_names,
-       count(*) FILTER (len(list_filter(fields, lambda field: field LIKE '"%')) > 0) AS leading_quote,
+       count(*) FILTER (len(list_filter(fields, lambda field: field LIKE '"%')) > 0)
+           AS leading_quote,
        count(*) - count(DISTINCT line_text) AS repeats
 FROM measured GROUP BY file_name
 """
@@ -39,7 +41,8 @@ def date_reading_audit(spark: SparkSession, table_dir: str) -> DataFrame:
 
 DATE_READINGS_SQL = f"""{WITH_RECORDS_SQL}
 SELECT CASE WHEN length(date_text) >= 8
-            THEN concat_ws('-', date_text[1:4], date_text[5:6], date_text[7:8]) ELSE '' END AS cut_date,
+            THEN concat_ws('-', date_text[1:4], date_text[5:6], date_text[7:8])
+            ELSE '' END AS cut_date,
        CASE WHEN coalesce(date_text, '') = '' THEN 'missing'
             WHEN length(date_text) < 8 THEN 'too_short'
             WHEN time IS NOT NULL THEN 'valid'
@@ -51,6 +54,27 @@ FROM parsed GROUP BY 1, 2, 3
 """
 
 
+def name_list_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per day, the defects of the name lists that set mention and article counts apart."""
+    return name_list_defects(dated_records(spark, table_dir))
+
+
+NAME_LIST_DEFECTS_SQL = f"""{WITH_RECORDS_SQL},
+items AS (
+    SELECT row_id, len(topics) AS size, unnest(topics) AS topic,
+           unnest(string_split(all_names, ';')) AS item
+    FROM dated WHERE all_names <> ''
+)
+SELECT date, count(DISTINCT row_id) AS records, count(*) - count(item) AS no_list,
+       count(item) AS items, count(*) FILTER (topic = '') AS empty_topics,
+       count(*) FILTER (topic <> '')
+           - count(DISTINCT (row_id, topic)) FILTER (topic <> '') AS repeats,
+       count(*) FILTER (NOT regexp_matches(item, ',[0-9]{{1,9}}$')) AS no_number,
+       CAST(coalesce(max(size), 0) AS INTEGER) AS longest_list
+FROM dated LEFT JOIN items USING (row_id) GROUP BY date
+"""
+
+
 def top_list_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
     """Which topics the mentions job and the levels job each list per day, with both counts."""
     dated = with_date(records_of_lines(read_table(spark, table_dir, "record_lines")))

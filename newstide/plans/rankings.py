@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newstide.operators.counting import mention_index
+from newstide.operators.counting import mention_index, record_counts
 from newstide.operators.periods import rolling_top, top_by_period
 from newstide.operators.ranking import full_ranking, sorted_counts, top_topics, top_with_ties
-from newstide.operators.spellings import curated_counts, curated_names, normalized_counts
-from newstide.plans.inputs import (
+from newstide.operators.records import with_date
+from newstide.operators.versions import current_records
+from newstide.plans.inputs import daily_counts, news_records
+from newstide.plans.sql import (
+    DAILY_STEPS_SQL,
+    NEWEST_FIRST_SQL,
+    RECORDS_SQL,
     WITH_RECORDS_SQL,
-    daily_counts,
-    dated_records,
     days_sql,
-    news_records,
     place_sql,
 )
-from newstide.sources.tables import read_table
 from newstide.storage.workspace import materialize
 
 
@@ -101,50 +102,16 @@ SELECT end_date, {place_sql("end_date")} AS rank, topic, count FROM weeks QUALIF
 """
 
 
-def normalized_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily top ten after merging spellings that differ in case, spacing or Unicode form."""
-    return top_topics(normalized_counts(dated_records(spark, table_dir)))
+def corrected_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The daily top ten with each record counted once, in its latest version."""
+    return top_topics(record_counts(with_date(current_records(news_records(spark, table_dir)))))
 
 
-NORMALIZED_TOP_SQL = rf"""{WITH_RECORDS_SQL},
-folded AS (
-    SELECT date, row_id, topic AS spelling,
-           trim(regexp_replace(lower(nfc_normalize(topic)), '[\t-\r\x85\pZ]+', ' ', 'g')) AS name
-    FROM dated_named
+CORRECTED_TOP_SQL = f"""
+WITH source AS (
+    SELECT * FROM ({RECORDS_SQL})
+    QUALIFY coalesce(record_id, '') = '' OR {place_sql("record_id", NEWEST_FIRST_SQL)} = 1
 ),
-merged AS (
-    SELECT date, name AS topic, count(DISTINCT row_id) AS count,
-           CAST(count(DISTINCT spelling) AS INTEGER) AS spellings
-    FROM folded WHERE name <> '' GROUP BY date, name
-)
-SELECT date, {place_sql("date")} AS rank, topic, count, spellings FROM merged QUALIFY rank <= 10
-"""
-
-
-def curated_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily top ten after merging known aliases and removing the names on the stop list."""
-    names = curated_names(
-        read_table(spark, table_dir, "topic_aliases"), read_table(spark, table_dir, "stop_topics")
-    )
-    return top_topics(curated_counts(dated_records(spark, table_dir), names))
-
-
-CURATED_TOP_SQL = f"""{WITH_RECORDS_SQL},
-links AS (
-    SELECT unnest([topic, same_as]) AS a, unnest([same_as, topic]) AS b
-    FROM topic_aliases WHERE topic <> '' AND same_as <> ''
-),
-reached(spelling, other) AS (
-    SELECT topic, topic FROM daily
-    UNION SELECT spelling, b FROM reached JOIN links ON a = other
-),
-curated AS (
-    SELECT spelling, first(other ORDER BY length(other), other) AS name
-    FROM reached LEFT JOIN stop_topics ON topic = other GROUP BY spelling HAVING count(topic) = 0
-),
-merged AS (
-    SELECT date, name AS topic, count(DISTINCT row_id) AS count
-    FROM dated_named JOIN curated ON spelling = dated_named.topic GROUP BY date, name
-)
-SELECT date, {place_sql("date")} AS rank, topic, count FROM merged QUALIFY rank <= 10
+{DAILY_STEPS_SQL}
+SELECT * FROM top_ten
 """

@@ -11,7 +11,8 @@ from newstide.jobs.daily_top import run_top_levels, run_top_mentions, run_top_to
 from newstide.jobs.ingest import run_ingest
 from newstide.operators.records import typed_records
 from newstide.operators.results import flatten_results
-from newstide.plans.inputs import ENTRY_LIST_SQL, WITH_LINES_SQL, archived_files, place_sql
+from newstide.plans.inputs import archived_files
+from newstide.plans.sql import ENTRY_LIST_SQL, WITH_LINES_SQL, place_sql
 from newstide.schema import ENCODED_RESULT, LEVEL_RESULT, RECORD_FIELDS
 from newstide.sources.record_files import read_records
 from newstide.sources.results import read_results

@@ -7,7 +7,8 @@ and resumes from its saved progress for the second, as a scheduled catch-up run
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.operators.records import records_of_lines
-from newstide.plans.inputs import DAILY_STEPS_SQL, WITH_RECORDS_SQL, news_records, place_sql
+from newstide.plans.inputs import news_records
+from newstide.plans.sql import DAILY_STEPS_SQL, WITH_RECORDS_SQL, place_sql
 from newstide.plans.upkeep import LATEST_RECORDS_SQL
 from newstide.sources.replay import export_lines, ordered_deliveries
 from newstide.sources.streams import watch_lines, watch_records
@@ -57,7 +58,9 @@ def stream_corrected_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return _replay_records(spark, table_dir, CorrectedCounts(new_path(spark)))
 
 
-CORRECTED_COUNTS_SQL = f"WITH source AS ({LATEST_RECORDS_SQL}), {DAILY_STEPS_SQL} SELECT * FROM daily"
+CORRECTED_COUNTS_SQL = f"""
+WITH source AS ({LATEST_RECORDS_SQL}), {DAILY_STEPS_SQL} SELECT * FROM daily
+"""
 
 
 def stream_late_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:

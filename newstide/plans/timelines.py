@@ -4,19 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newstide.jobs.archives import repair_feeds
 from newstide.jobs.publish import publish_feed, run_timeline
 from newstide.operators.feeds import axis_ticks, feed_timelines, flat_entries, validate_feeds
 from newstide.operators.timeline import zoom_window
-from newstide.plans.inputs import (
+from newstide.plans.inputs import archived_files, news_records
+from newstide.plans.sql import (
     ENTRY_LIST_SQL,
     WITH_LINES_SQL,
     WITH_RECORDS_SQL,
-    archived_files,
     days_sql,
     iso_day_sql,
     json_count_sql,
     json_list_sql,
-    news_records,
 )
 from newstide.sources.results import read_feed
 from newstide.sources.tables import read_table
@@ -165,3 +165,8 @@ WHERE CASE step_days
     WHEN 90 THEN day(date) = 1 AND month(date) IN (1, 4, 7, 10)
     ELSE dayofyear(date) = 1 END
 """
+
+
+def feed_repair_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every readable stored feed, rewritten in the one layout that the timeline page can draw."""
+    return repair_feeds(read_table(spark, table_dir, "archive_feeds"), new_path(spark))

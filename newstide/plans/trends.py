@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newstide.operators import trends
 from newstide.operators.ranking import top_topics
-from newstide.plans.inputs import WITH_RECORDS_SQL, daily_counts, daily_totals, days_sql, place_sql
+from newstide.plans.inputs import daily_counts, daily_totals
+from newstide.plans.sql import WITH_RECORDS_SQL, days_sql, place_sql
 from newstide.storage.workspace import materialize
 
 
@@ -63,7 +64,8 @@ paired AS (
     FROM days JOIN dated_named ON dated_named.date BETWEEN day - 1 AND day GROUP BY day, topic
 ),
 changes AS (
-    SELECT *, count - previous_count AS change, if(count > previous_count, 'up', 'down') AS direction
+    SELECT *, count - previous_count AS change,
+           if(count > previous_count, 'up', 'down') AS direction
     FROM paired WHERE count <> previous_count
 )
 SELECT date, direction, {place_sql("date, direction", "abs(change) DESC, topic")} AS rank,
@@ -74,7 +76,8 @@ FROM changes QUALIFY rank <= 10
 
 def topic_bursts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Days on which a topic takes at least three times its share of the two weeks before."""
-    return trends.bursts(daily_counts(spark, table_dir), materialize(daily_totals(spark, table_dir)))
+    totals = materialize(daily_totals(spark, table_dir))
+    return trends.bursts(daily_counts(spark, table_dir), totals)
 
 
 BURSTS_SQL = f"""{WITH_RECORDS_SQL},
@@ -101,7 +104,8 @@ scored AS (
     SELECT *, count * count / total AS score
     FROM daily JOIN (SELECT topic, count(*) AS total FROM dated_named GROUP BY topic) USING (topic)
 )
-SELECT date, {place_sql("date", "score DESC, count DESC, topic")} AS rank, topic, count, total, score
+SELECT date, {place_sql("date", "score DESC, count DESC, topic")} AS rank,
+       topic, count, total, score
 FROM scored QUALIFY rank <= 10
 """
 
@@ -122,7 +126,7 @@ GROUP BY topic
 
 
 def top_topic_series(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Daily series without gaps, with share and weekly mean, of every topic that was ever listed."""
+    """Daily series without gaps, with share and weekly mean, of every topic ever listed."""
     return trends.leader_series(
         materialize(daily_counts(spark, table_dir)), materialize(daily_totals(spark, table_dir))
     )

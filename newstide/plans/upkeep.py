@@ -9,13 +9,15 @@ from newstide.jobs.archives import consolidate_archive
 from newstide.jobs.counts import merge_counts, merged_counts, rebuild_counts
 from newstide.jobs.refresh import published_lists, refresh_lists
 from newstide.jobs.upsert import latest_records, upsert_records
-from newstide.plans.inputs import (
+from newstide.operators.archives import check_archive_lines, run_agreement
+from newstide.plans.inputs import news_records
+from newstide.plans.sql import (
+    NEWEST_FIRST_SQL,
     RECORDS_SQL,
     WITH_RECORDS_SQL,
     iso_day_sql,
     json_count_sql,
     json_list_sql,
-    news_records,
     place_sql,
 )
 from newstide.sources.replay import monthly_deliveries
@@ -77,7 +79,8 @@ earlier AS (
     GROUP BY date, topic QUALIFY earlier_rank <= 10
 )
 SELECT date, rank, topic, count, earlier_rank,
-       date IN (SELECT date FROM dated_named WHERE arrived_at >= TIMESTAMP '2020-02-01') AS rewritten
+       date IN (SELECT date FROM dated_named WHERE arrived_at >= TIMESTAMP '2020-02-01')
+           AS rewritten
 FROM top_ten LEFT JOIN earlier USING (date, topic)
 """
 
@@ -95,10 +98,7 @@ LATEST_RECORDS_SQL = f"""
 SELECT record_id, arrived_at, date_text, all_names,
        count(*) OVER (PARTITION BY record_id) AS deliveries
 FROM ({RECORDS_SQL}) WHERE record_id <> ''
-QUALIFY row_number() OVER (
-    PARTITION BY record_id
-    ORDER BY arrived_at DESC, date_text DESC NULLS LAST, all_names DESC NULLS LAST
-) = 1
+QUALIFY {place_sql("record_id", NEWEST_FIRST_SQL)} = 1
 """
 
 
@@ -107,14 +107,18 @@ def archive_consolidation(spark: SparkSession, table_dir: str) -> DataFrame:
     return consolidate_archive(read_table(spark, table_dir, "archive_lines"), new_path(spark))
 
 
-ARCHIVE_HISTORY_SQL = f"""
+_WITH_ARCHIVE_SQL = f"""
 WITH lines AS (
     SELECT *, {iso_day_sql("line ->> 'date'")} AS date,
-           coalesce({json_list_sql("line -> 'result'")}, {json_list_sql("line -> 'results'")}) AS list
+           coalesce({json_list_sql("line -> 'result'")},
+                    {json_list_sql("line -> 'results'")}) AS list
     FROM (SELECT *, TRY_CAST(line_text AS JSON) AS line FROM archive_lines)
 ),
+usable AS (SELECT * FROM lines WHERE date IS NOT NULL AND list IS NOT NULL)"""
+
+ARCHIVE_HISTORY_SQL = f"""{_WITH_ARCHIVE_SQL},
 winners AS (
-    SELECT * FROM lines WHERE date IS NOT NULL AND list IS NOT NULL
+    SELECT * FROM usable
     QUALIFY {place_sql("date", "written_at DESC, run_id DESC, line_text DESC")} = 1
 ),
 entries AS (
@@ -125,3 +129,20 @@ entries AS (
 SELECT date, position, entry ->> 'topic' AS topic, {json_count_sql("entry")} AS count, run_id
 FROM entries
 """
+
+
+def archive_run_agreement(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For each archived day and topic, how many old runs listed it and how their counts differ."""
+    return run_agreement(check_archive_lines(read_table(spark, table_dir, "archive_lines")))
+
+
+RUN_AGREEMENT_SQL = f"""{_WITH_ARCHIVE_SQL},
+days AS (SELECT date, count(DISTINCT run_id) AS day_runs FROM usable GROUP BY date),
+entries AS (
+    SELECT date, run_id, entry ->> 'topic' AS topic, {json_count_sql("entry")} AS count
+    FROM (SELECT date, run_id, TRY_CAST(unnest(list) ->> '$' AS JSON) AS entry FROM usable)
+)
+SELECT date, topic, count(DISTINCT run_id) AS runs, day_runs, min(count) AS lowest_count,
+       max(count) AS highest_count
+FROM entries JOIN days USING (date) WHERE topic IS NOT NULL GROUP BY date, topic, day_runs
+"""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.functions.times import DAY_SECONDS, HOUR_SECONDS, day_start
+from newstide.functions.times import day_close
 from newstide.operators.counting import add_counts, record_counts, timed_unit_counts, unit_counts
 from newstide.operators.records import with_date
 from newstide.operators.versions import VERSION_ORDER, current_versions, has_record_id, with_shard
@@ -95,8 +95,7 @@ class ClosedCounts(StreamJob):
 
     def apply_batch(self, records: DataFrame, batch: str) -> None:
         dated = with_date(records)
-        closes = day_start(F.col("date"), DAY_SECONDS + self.grace_hours * HOUR_SECONDS)
-        is_late = F.col("arrived_at") >= closes
+        is_late = F.col("arrived_at") >= day_close(F.col("date"), self.grace_hours)
         append_batch(dated.where(is_late).drop("date"), self.path("late"), batch)
         with cached(record_counts(dated.where(~is_late))) as added:
             self.on_time_counts(records.sparkSession).merge(batch, added, add_counts)

@@ -73,11 +73,12 @@ def odd_records(size: int = 400, seed: int = 1) -> list[dict]:
         time = utc(draw.choice(DAYS)) + timedelta(hours=draw.choice([0, 2, 6, 12, 18, 23]))
         time += timedelta(seconds=draw.choice([0, 0, 1, 3599]))
         serial = draw.randrange(size // 4)
+        regular_id = f"2020010{serial % 3}000000-{serial}"
         rows.append(
             record(
                 f"{time:%Y%m%d%H%M%S}" if draw.random() < 0.88 else draw.choice(BAD_TIMES),
                 _name_list(draw),
-                record_id=draw.choice([None, "", "x/1", *[f"2020010{serial % 3}000000-{serial}"] * 9]),
+                record_id=draw.choice([None, "", "x/1", *[regular_id] * 9]),
                 arrived_at=time + timedelta(hours=draw.choice([-1, 0, 1, 54, 60, 72, 700])),
                 source_common_name=draw.choice(OUTLETS),
                 document_identifier=draw.choice([None, "", *(f"page-{n}" for n in range(30))]),

@@ -4,14 +4,16 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from newstide.operators import sketches
 from newstide.plans import estimates
-from newstide.plans.inputs import WITH_RECORDS_SQL
+from newstide.plans.sql import WITH_RECORDS_SQL
+from newstide.schema import DELIVERED_RECORD
 from tests.odd_archive import odd_records
-from tests.support import names, record, rows_of, run_sql, write_archive
+from tests.support import arrow_table, names, record, rows_of, run_sql, write_archive
 
 
 @pytest.fixture(scope="module", params=["sample", "crowded"])
@@ -46,7 +48,8 @@ def by_first(rows):
 
 def test_heavy_topics(spark, tables):
     items = "SELECT date, unnest(topics) AS topic FROM dated"
-    truth = by_first(exact(tables, f"SELECT *, count(*) FROM ({items}) WHERE topic <> '' GROUP BY ALL"))
+    mentions = f"SELECT *, count(*) FROM ({items}) WHERE topic <> '' GROUP BY ALL"
+    truth = by_first(exact(tables, mentions))
     found = by_first(rows_of(estimates.approx_daily_top_topics(spark, tables)))
     assert found.keys() == truth.keys()
     for day, listed in found.items():
@@ -79,9 +82,11 @@ def test_topic_reach(spark, tables):
     truth = exact(
         tables,
         """SELECT topic, count(*), count(DISTINCT nullif(document_identifier, '')),
-                  count(DISTINCT nullif(lower(source_common_name), '')) FROM named GROUP BY topic""",
+                  count(DISTINCT nullif(lower(source_common_name), ''))
+           FROM named GROUP BY topic""",
     )
-    for got, wanted in zip(rows_of(estimates.approx_topic_reach(spark, tables)), truth, strict=True):
+    found = rows_of(estimates.approx_topic_reach(spark, tables))
+    for got, wanted in zip(found, truth, strict=True):
         assert got[:2] == wanted[:2]
         assert got[2:] == pytest.approx(wanted[2:], rel=0.05)
 
@@ -115,6 +120,16 @@ def test_a_sample_is_close_and_repeatable(spark, tables):
     assert rows_of(estimates.sampled_top_topics(spark, tables, seed=1)) != found
 
 
+def test_a_sample_does_not_depend_on_how_the_files_are_split(spark, tmp_path):
+    copies = arrow_table([record("20200101000000", names("A"))] * 5000, DELIVERED_RECORD)
+    pq.write_table(copies, tmp_path / "news_records.parquet", row_group_size=500)
+    finely_split = spark.newSession()
+    finely_split.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    found = rows_of(estimates.sampled_top_topics(spark, str(tmp_path)))
+    assert rows_of(estimates.sampled_top_topics(finely_split, str(tmp_path))) == found
+    assert found[0][3] == pytest.approx(5000, rel=0.2)
+
+
 def test_a_sample_needs_a_real_fraction(spark):
     with pytest.raises(ValueError, match="fraction"):
         sketches.sampled_monthly_top(spark.range(1).select(F.lit("")), fraction=0)

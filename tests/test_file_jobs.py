@@ -15,7 +15,16 @@ from newstide.plans.record_files import quoted_record_scan, quoted_top_mentions_
 from newstide.sources.record_files import read_lines, read_records
 from newstide.sources.replay import restore_files
 from newstide.sources.results import read_feed
-from tests.support import frame, line, names, record, records_frame, rows_of, write_archive, write_file
+from tests.support import (
+    frame,
+    line,
+    names,
+    record,
+    records_frame,
+    rows_of,
+    write_archive,
+    write_file,
+)
 
 # Made-up lines, damaged on purpose in each way on which the jobs differ.
 LINES = [

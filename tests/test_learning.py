@@ -8,14 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from newstide.functions.names import distinct_topics
 from newstide.learning import neighbours
 from newstide.learning.forecast import forecast_counts
 from newstide.learning.shapes import cluster_shapes
 from newstide.learning.staying import predict_staying
+from newstide.learning.subjects import assign_subjects
 from newstide.operators.ranking import top_topics
 from newstide.operators.records import with_date
 from newstide.plans import models
-from newstide.plans.inputs import WITH_RECORDS_SQL, daily_counts, daily_totals
+from newstide.plans.inputs import daily_counts, daily_totals, dated_records
+from newstide.plans.sql import WITH_RECORDS_SQL
 from tests.support import frame, names, record, records_frame, rows_of, run_sql, write_archive
 
 DAY = timedelta(1)
@@ -102,7 +105,7 @@ def test_shape_clusters_are_tight_and_settled(spark, archive):
     totals = sorted((topic, counts.total()) for topic, counts in weekly.items())
     assert [row[:2] for row in rows] == [item for item in totals if item[1] >= 5]
 
-    profiles = np.array([[weekly[topic][week] / total for week in weeks] for topic, total, _ in rows])
+    profiles = np.array([[weekly[topic][week] / n for week in weeks] for topic, n, _ in rows])
     labels = np.array([cluster for *_, cluster in rows])
     assert set(labels) == set(range(8))
     centres = np.array([profiles[labels == cluster].mean(axis=0) for cluster in range(8)])
@@ -132,6 +135,18 @@ def test_subjects_follow_the_planted_beats(spark, beats):
         assert sum(share for *_, label, _, share in of_day if f"{beat}-" in label) > 0.75
 
 
+def test_subjects_recover_the_sections_that_articles_were_filed_under(spark, archive):
+    dated = dated_records(spark, archive)
+    sections = dated.select(
+        distinct_topics(F.col("all_names")).alias("topics"),
+        F.split_part("document_identifier", F.lit("/"), F.lit(4)).alias("section"),
+    )
+    judged = sections.join(assign_subjects(dated).drop("date").distinct(), "topics")
+    table = judged.crosstab("section", "subject").toPandas().iloc[:, 1:].to_numpy()
+    purity, without_a_model = table.max(axis=0).sum(), table.sum(axis=1).max()
+    assert purity > 3 * without_a_model
+
+
 def test_neighbours_come_from_the_same_beat(spark, beats):
     rows = rows_of(models.topic_vector_neighbours(spark, beats))
     assert set(Counter(topic for topic, *_ in rows).values()) == {5} and len(rows) == 37 * 5
@@ -142,7 +157,8 @@ def test_neighbours_come_from_the_same_beat(spark, beats):
 def test_the_neighbour_search_against_brute_force(spread_spark, monkeypatch, probes, recall):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 100)
     draw = np.random.default_rng(0)
-    points = draw.normal(size=(20, 16))[draw.integers(20, size=600)] + draw.normal(size=(600, 16)) / 2
+    points = draw.normal(size=(20, 16))[draw.integers(20, size=600)]
+    points += draw.normal(size=(600, 16)) / 2
     points[:200] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     scores = points @ points.T - 9 * np.eye(600)

@@ -4,6 +4,8 @@ import pytest
 
 from newstide.plans import (
     breakdowns,
+    curation,
+    deliveries,
     networks,
     quality,
     rankings,
@@ -26,15 +28,22 @@ STATED_BY = {
     record_files.record_ingest_job: record_files.ACCEPTED_RECORDS_SQL,
     quality.line_quality_report: quality.LINE_QUALITY_SQL,
     quality.date_reading_audit: quality.DATE_READINGS_SQL,
+    quality.name_list_audit: quality.NAME_LIST_DEFECTS_SQL,
     quality.top_list_comparison: quality.LIST_COMPARISON_SQL,
+    deliveries.arrival_completeness: deliveries.COMPLETENESS_SQL,
+    deliveries.top_list_settling: deliveries.LIST_SETTLING_SQL,
+    deliveries.delivery_volume_report: deliveries.DELIVERY_VOLUMES_SQL,
     rankings.topic_mention_index: rankings.MENTION_INDEX_SQL,
     rankings.topic_counts_sorted: rankings.SORTED_COUNTS_SQL,
     rankings.daily_full_ranking: rankings.FULL_RANKING_SQL,
     rankings.daily_top_records_with_ties: rankings.TOP_WITH_TIES_SQL,
     rankings.period_top_topics: rankings.PERIOD_TOP_SQL,
     rankings.rolling_week_top_topics: rankings.ROLLING_WEEK_TOP_SQL,
-    rankings.normalized_top_topics: rankings.NORMALIZED_TOP_SQL,
-    rankings.curated_top_topics: rankings.CURATED_TOP_SQL,
+    rankings.corrected_top_topics: rankings.CORRECTED_TOP_SQL,
+    curation.normalized_top_topics: curation.NORMALIZED_TOP_SQL,
+    curation.curated_top_topics: curation.CURATED_TOP_SQL,
+    curation.alias_suggestions: curation.UNLINKED_VARIANTS_SQL,
+    curation.stop_topic_suggestions: curation.PAGE_FURNITURE_SQL,
     timelines.feed_publish_job: timelines.PUBLISHED_FEED_SQL,
     timelines.lines_to_timeline_job: timelines.TIMELINE_OF_LINES_SQL,
     timelines.timeline_zoom_window: timelines.ZOOM_WINDOW_SQL,
@@ -47,6 +56,7 @@ STATED_BY = {
     upkeep.top_lists_late_refresh: upkeep.REFRESHED_LISTS_SQL,
     upkeep.latest_records_upsert: upkeep.LATEST_RECORDS_SQL,
     upkeep.archive_consolidation: upkeep.ARCHIVE_HISTORY_SQL,
+    upkeep.archive_run_agreement: upkeep.RUN_AGREEMENT_SQL,
     trends.top_ten_movement: trends.LIST_MOVEMENT_SQL,
     trends.top_ten_streaks: trends.LIST_STREAKS_SQL,
     trends.rising_topics: trends.BIGGEST_CHANGES_SQL,

@@ -43,7 +43,10 @@ def test_a_failed_batch_is_resumed_without_loss_or_double_counting(spark, tmp_pa
     for hour in ("12", "03", "20"):
         rows = [record(f"20200101{hour}0000", names("A"))]
         records_frame(spark, rows).coalesce(1).write.parquet(inbox, mode="append")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with (
+        monkeypatch.context() as patch,
+        pytest.raises(StreamingQueryException, match="by the test"),
+    ):
         stop_after_write(patch, 2)
         job.start(watch_records(spark, inbox, files_per_batch=1)).awaitTermination()
     job.start(watch_records(spark, inbox, files_per_batch=1)).awaitTermination()
