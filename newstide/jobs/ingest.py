@@ -1,23 +1,45 @@
 """Loading raw record files into a typed table, so that later jobs read only what they need."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newstide.operators.records import validate_lines
+from newstide.schema import REJECTED_LINE, TYPED_RECORD
 from newstide.sinks.tables import write_partitioned
 from newstide.sources.record_files import read_lines
-from newstide.storage.paths import join_path
+from newstide.storage.paths import Files, join_path
+
+_ACCEPTED, _QUARANTINED = "accepted", "quarantined"
+
+
+def _folder(output: str, outcome: str) -> str:
+    return join_path(output, f"outcome={outcome}")
 
 
 def run_ingest(spark: SparkSession, input_root: str, selector: str, output: str) -> DataFrame:
-    """Load the selected files into ``<output>/records``, stored by date, and return that table.
+    """Load the selected files into a table stored by date, and return that table.
 
-    Every line that does not fit the schema goes to ``<output>/quarantine`` with its file, text and
-    reason. A run replaces both tables whole: late records sit in later files, so the selected
-    files never hold all of a date.
+    The table is ``<output>/outcome=accepted``. Every line that does not fit the schema goes to
+    ``<output>/outcome=quarantined`` in the same write, so the files are read once and the two
+    always add up. A run replaces both whole: late records sit in later files, so the selected files
+    never hold all of a date.
     """
-    accepted, rejected = validate_lines(read_lines(spark, input_root, selector))
-    table = join_path(output, "records")
-    write_partitioned(accepted, table, "date")
-    quarantine = join_path(output, "quarantine")
-    rejected.hint("rebalance").write.parquet(quarantine, mode="overwrite")
-    return spark.read.schema(accepted.schema).parquet(table).select(*accepted.columns)
+    checked = validate_lines(read_lines(spark, input_root, selector))
+    outcome = F.when(F.col("reason").isNull(), _ACCEPTED).otherwise(_QUARANTINED)
+    write_partitioned(checked.withColumn("outcome", outcome), output, "outcome", "date")
+    files = Files(spark, output)
+    for name in (_ACCEPTED, _QUARANTINED):
+        files.make_folder(_folder(output, name))
+    return ingested_records(spark, output)
+
+
+def ingested_records(spark: SparkSession, output: str) -> DataFrame:
+    """The 27 typed fields of the accepted lines. A filter on ``date`` skips the other days."""
+    table = spark.read.schema(TYPED_RECORD).parquet(_folder(output, _ACCEPTED))
+    return table.selectExpr(*TYPED_RECORD.names)
+
+
+def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The ``file_name``, ``line_text`` and ``reason`` of every line that was set aside."""
+    reader = spark.read.schema(REJECTED_LINE)
+    return reader.parquet(_folder(output, _QUARANTINED), recursiveFileLookup=True)

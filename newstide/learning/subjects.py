@@ -6,6 +6,7 @@ expectation maximization: each pass spreads every article over the subjects that
 to, and then recounts the names of each subject.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +30,9 @@ _SMOOTHING = 15.0
 # early, which would trap the model near its random start.
 _EVIDENCE = 1.5
 
+SUMS_PER_TASK = 16
+_TOTALS = "totals binary"
+
 
 def _shares_under(model: Broadcast) -> Callable[[pa.ListArray], np.ndarray]:
     """A task-side function from non-empty lists of cells to shares by subject and article."""
@@ -44,8 +48,23 @@ def _shares_under(model: Broadcast) -> Callable[[pa.ListArray], np.ndarray]:
     return shares
 
 
-def _recount(articles: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """One pass over all articles. Each task adds up its own, and the sums are merged as a tree."""
+def _tree_sum(totals: DataFrame, tasks: int) -> np.ndarray:
+    """Add up one array per task, in stages, so that nothing has to take in more than a few."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = [value for batch in batches for value in batch["totals"].to_pylist()]
+        if arrays:
+            summed = sum(np.frombuffer(array, np.float32) for array in arrays)
+            yield pa.record_batch({"totals": [summed.tobytes()]})
+
+    while tasks > SUMS_PER_TASK:
+        tasks = math.ceil(tasks / SUMS_PER_TASK)
+        totals = totals.repartition(tasks).mapInArrow(merge, _TOTALS)
+    return sum(np.frombuffer(row.totals, np.float32) for row in totals.collect())
+
+
+def _recount(articles: DataFrame, tasks: int, weights: np.ndarray) -> np.ndarray:
+    """One pass over all articles. Each task adds up its own, so no article is shuffled."""
     model = articles.sparkSession.sparkContext.broadcast(weights)
     shares, shape = _shares_under(model), weights.shape
 
@@ -58,8 +77,7 @@ def _recount(articles: DataFrame, weights: np.ndarray) -> np.ndarray:
                 total += np.bincount(flat, np.repeat(share, lengths), len(total))
         yield pa.record_batch({"totals": [totals.tobytes()]})
 
-    sums = articles.select("cells").mapInArrow(add_up, "totals binary").rdd
-    counts = sums.map(lambda row: np.frombuffer(row.totals, np.float32)).treeReduce(np.add)
+    counts = _tree_sum(articles.select("cells").mapInArrow(add_up, _TOTALS), tasks)
     model.destroy()
     return counts.reshape(shape)
 
@@ -81,9 +99,10 @@ def assign_subjects(
     )
     with scratch_folder(dated.sparkSession) as scratch:
         articles = materialize(articles, scratch)
+        tasks = articles.rdd.getNumPartitions()
         weights = np.random.default_rng(seed).standard_normal((subjects, NAME_CELLS), np.float32)
         for _ in range(0 if articles.isEmpty() else passes):
-            weights = _log_weights(_recount(articles, weights))
+            weights = _log_weights(_recount(articles, tasks, weights))
         shares = _shares_under(dated.sparkSession.sparkContext.broadcast(weights))
 
         @F.arrow_udf("int")

@@ -9,16 +9,13 @@ plans short and lets a job carry on after losing executors.
 from collections.abc import Iterator
 from itertools import islice
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.storage.workspace import lookup_table, materialize, scratch_folder
 
 LINKS_PER_SLICE = 100_000
-_BATCHES_PER_CHUNK = 100
+_POINTER_STEPS = 4
 _STEPS_PER_CHECK = 5
 _MAX_CHECKS = 100
 _SWEEPS_PER_LEVEL = 4
@@ -38,13 +35,15 @@ def _contract(links: DataFrame, groups: DataFrame) -> DataFrame:
     return links
 
 
-def _final_groups(nodes: DataFrame, contractions: list[DataFrame], name: str) -> DataFrame:
-    """Follow each node through successive contractions; a group that one omits stays as it is."""
-    labels = nodes.withColumn(name, F.col("node"))
-    for groups in contractions:
-        labels = labels.join(groups.select(F.col("node").alias(name), "group"), name, "left")
-        labels = labels.select("node", F.coalesce("group", name).alias(name))
-    return materialize(labels)
+def _follow(first: DataFrame, *later: DataFrame) -> DataFrame:
+    """Chain tables of ``node, group``. A group that a later table omits stays as it is."""
+    followed = first.select("node", "group")
+    for groups in later:
+        onward = groups.selectExpr("node AS group", "group AS next_group")
+        followed = followed.join(onward, "group", "left").selectExpr(
+            "node", "coalesce(next_group, group) AS group"
+        )
+    return followed
 
 
 def _nodes(links: DataFrame) -> DataFrame:
@@ -56,53 +55,36 @@ def _simple(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _local_offers(links: DataFrame, seed: int) -> DataFrame:
-    """``node, offer``: of the nodes that it reaches within a chunk of links, the one of least hash.
-
-    A task holds a bounded chunk at a time, so a node gets an offer from each chunk that has it.
-    """
-
-    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-            ends = pa.concat_arrays([batch["ends"].flatten() for batch in chunk])
-            draws = pa.concat_arrays([batch["draws"].flatten() for batch in chunk])
-            nodes = ends.take(pc.sort_indices(draws)).unique()
-            a, b = pc.index_in(ends, nodes).to_numpy().reshape(-1, 2).T
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch([nodes, nodes.take(root)], names=["node", "offer"])
-
-    kind = links.schema["a"].dataType.simpleString()
-    draws = F.array(*[F.xxhash64(end, F.lit(seed)) for end in ("a", "b")])
-    drawn = links.select(F.array("a", "b").alias("ends"), draws.alias("draws"))
-    return drawn.mapInArrow(offers, f"node {kind}, offer {kind}")
+def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one of least hash among itself and its neighbours, as ``group``."""
+    draws = [F.xxhash64(end, F.lit(seed)) for end in ("a", "b")]
+    offers = links.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(draws[0] < draws[1], F.col("a")).otherwise(F.col("b")).alias("offer"),
+        F.least(*draws).alias("draw"),
+    )
+    return offers.groupBy("node").agg(F.min_by("offer", "draw").alias("group"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node linked to another; a component is named by some member.
 
-    In each pass every node joins the node of least hash that it is offered, and the graph is
-    contracted (Bögeholz, Brand and Todor, 2020). With a new hash each time, the number of passes
-    grows at worst with the logarithm of a component's size, even for a long chain. Following links
-    inside each task shortens that further.
+    In each pass every node points to its neighbour of least hash and follows those pointers for a
+    few steps. Nodes that end up together are contracted (Bögeholz, Brand and Todor, 2020). With a
+    new hash each time, the number of passes grows with the logarithm of a component's size, even
+    for a long chain.
     """
     with scratch_folder(links.sparkSession) as scratch:
-        original = remaining = materialize(_simple(links), scratch)
-        contractions = []
-        while not remaining.isEmpty():
-            seed = len(contractions)
-            best = F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("group")
-            choices = _local_offers(remaining, seed).groupBy("node").agg(best)
-            contractions.append(lookup_table(choices, scratch))
+        remaining, contractions = materialize(_simple(links), scratch), []
+        while not contractions or not remaining.isEmpty():
+            pointers = lookup_table(_least_neighbours(remaining, seed=len(contractions)), scratch)
+            contractions.append(lookup_table(_follow(*[pointers] * _POINTER_STEPS), scratch))
             remaining = materialize(_simple(_contract(remaining, contractions[-1])), scratch)
-        return _final_groups(_nodes(original), contractions, "component")
+        return materialize(_follow(*contractions).toDF("node", "component"))
 
 
 def _slices() -> Column:
-    return F.ceil(F.col("links") / LINKS_PER_SLICE)
+    return F.expr(f"ceil(links / {LINKS_PER_SLICE})")
 
 
 def _chebyshev_factors(damping: float) -> Iterator[float]:
@@ -120,21 +102,18 @@ def _rank_step(
 
     A node's route to itself carries no share, only its state, so a step reads the state once.
     """
-
-    def own(name: str) -> Column:
-        return F.max(F.when(F.col("a") == F.col("b"), F.col(name)))
-
-    score = base + damping * F.sum(F.col("guess") * F.col("share"))
+    score = f"{base}D + {damping}D * sum(guess * share)"
+    own = "max({}) FILTER (WHERE a = b)".format
     return (
         state.withColumn("slice", F.explode(F.sequence(F.lit(0), _slices() - 1)))
         .join(routes, ["a", "slice"])
         .groupBy("b")
         .agg(
-            own("links").alias("links"),
-            own("strength").alias("strength"),
-            score.alias("score"),
-            (factor * score + (1 - factor) * own("last_guess")).alias("guess"),
-            own("guess").alias("last_guess"),
+            F.expr(f"{own('links')} AS links"),
+            F.expr(f"{own('strength')} AS strength"),
+            F.expr(f"{score} AS score"),
+            F.expr(f"{factor}D * ({score}) + (1 - {factor}D) * {own('last_guess')} AS guess"),
+            F.expr(f"{own('guess')} AS last_guess"),
         )
         .withColumnRenamed("b", "a")
     )
@@ -188,45 +167,36 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     raise RuntimeError(f"PageRank did not come within a tolerance of {tolerance}")
 
 
-def _sweep(edges: DataFrame, members: DataFrame, upwards: bool) -> DataFrame:
+def _sweep(edges: DataFrame, members: DataFrame, total: int, upwards: bool) -> DataFrame:
     """Move every node to the neighbouring group that adds most to modularity, or leave it.
 
     All nodes move at once, so two could swap for ever. A sweep therefore allows moves one way
     only: towards groups of larger ``volume`` (summed strength), or towards smaller ones.
     """
-    offers = members.select(
-        F.col("node").alias("b"), F.col("group").alias("offer"), F.col("volume").alias("offered")
-    )
-    stays = F.col("offer") == F.col("group")
-    is_larger = F.array("offered", "offer") > F.array("volume", "group")
-    others = F.col("offered") - F.when(stays, F.col("strength")).otherwise(0)
-    by_chance = F.col("strength") / F.col("total") * others
+    offers = members.selectExpr("node AS b", "group AS offer", "volume AS offered")
+    allowed = f"(offered, offer) {'>=' if upwards else '<='} (volume, group)"
+    by_chance = f"strength / {total} * (offered - if(offer = group, strength, 0))"
     moved = (
         edges.join(offers, "b")
         .join(members.withColumnRenamed("node", "a"), "a")
-        .where(stays | (is_larger == upwards))
-        .groupBy(F.struct("a", "strength", "total").alias("mover"), "offer")
+        .where(allowed)
+        .groupBy("a", "strength", "offer")
         .agg(
-            (
-                F.sum(F.when(F.col("a") != F.col("b"), F.col("weight")).otherwise(0))
-                - F.max(by_chance)
-            ).alias("gain"),
-            F.max(stays).alias("stays"),
+            F.expr(f"sum(if(a = b, 0, weight)) - max({by_chance}) AS gain"),
+            F.expr("max(offer = group) AS stays"),
         )
-        .groupBy("mover")
-        .agg(F.max(F.struct("gain", "stays", "offer"))["offer"].alias("group"))
-        .select(F.col("mover.a").alias("node"), "mover.strength", "mover.total", "group")
+        .groupBy("a", "strength")
+        .agg(F.expr("max(struct(gain, stays, offer)).offer AS group"))
+        .withColumnRenamed("a", "node")
     )
     volumes = moved.groupBy("group").agg(F.sum("strength").alias("volume"))
     # Rebalanced, the volumes get their own shuffle, without which a hot group cannot be split.
     return moved.join(volumes.hint("rebalance"), "group")
 
 
-def _singletons(edges: DataFrame, total: int) -> DataFrame:
-    strengths = edges.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
-    return strengths.withColumns(
-        {"total": F.lit(total), "group": F.col("node"), "volume": F.col("strength")}
-    )
+def _singletons(edges: DataFrame) -> DataFrame:
+    strengths = edges.groupBy("a").agg(F.sum("weight").alias("strength"))
+    return strengths.selectExpr("a AS node", "strength", "a AS group", "strength AS volume")
 
 
 def _modularity(edges: DataFrame, total: int) -> float:
@@ -250,9 +220,10 @@ def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFram
         edges = materialize(edges, scratch)
         contractions, quality, gain = [], -1.0, 1.0
         while gain >= min_gain:
-            members = lookup_table(_singletons(edges, total), scratch)
+            members = lookup_table(_singletons(edges), scratch)
             for sweep in range(_SWEEPS_PER_LEVEL):
-                members = lookup_table(_sweep(edges, members, upwards=sweep % 2 == 0), scratch)
+                moved = _sweep(edges, members, total, upwards=sweep % 2 == 0)
+                members = lookup_table(moved, scratch)
             merged = _contract(edges, members).groupBy("a", "b")
             edges = materialize(merged.agg(F.sum("weight").alias("weight")), scratch)
             gain = _modularity(edges, total) - quality
@@ -260,4 +231,4 @@ def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFram
                 break
             contractions.append(members)
             quality += gain
-        return _final_groups(_nodes(links), contractions, "community")
+        return materialize(_follow(*contractions).toDF("node", "community"))

@@ -1,6 +1,6 @@
 """What each news outlet covers, and how topics travel between outlets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newstide.functions.fields import outlet_name
@@ -10,6 +10,9 @@ from newstide.operators.ranking import first_rows, top_topics
 from newstide.schema import LIST_LENGTH
 from newstide.storage.workspace import lookup_table, materialize
 
+# The two halves of the 128-bit digest that stands for a set of topics.
+_SUBSET = ["high", "low"]
+
 
 def with_outlet(records: DataFrame) -> DataFrame:
     """Add each record's ``outlet`` and drop the records that name none."""
@@ -74,27 +77,27 @@ def pickup_speed(dated: DataFrame) -> DataFrame:
     )
 
 
+def _subset_digest(hashes: str) -> Column:
+    """The exclusive or of the hashes that the bits of ``mask`` pick from an array."""
+    picked = (f"if(bit_get(mask, {bit}) = 1, {hashes}[{bit}], 0L)" for bit in range(LIST_LENGTH))
+    return F.expr(" ^ ".join(picked)).alias(hashes)
+
+
 def _agenda_subsets(agendas: DataFrame, min_shared: int) -> DataFrame:
-    """``outlet, subset, shared`` for every subset of an agenda that another outlet might share."""
+    """``outlet``, size (``shared``) and digest of each subset that another agenda might have."""
     common = agendas.groupBy("topic").count().where(F.col("count") > 1)
-    code = F.hex(F.monotonically_increasing_id())
-    codes = lookup_table(common.select("topic", code.alias("code")))
-    coded = (
-        agendas.join(codes, "topic")
+    hashes = [F.collect_list(F.xxhash64(F.lit(half), "topic")).alias(half) for half in _SUBSET]
+    hashed = (
+        agendas.join(lookup_table(common), "topic")
+        .repartition(agendas.sparkSession.sparkContext.defaultParallelism, "outlet")
         .groupBy("outlet")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-        .repartition(agendas.sparkSession.sparkContext.defaultParallelism)
+        .agg(F.pow(2, F.count("*")).cast("int").alias("masks"), *hashes)
     )
-    masks = F.sequence(F.lit(1), F.pow(2, F.size("codes")).cast("int") - 1)
-    members = [
-        F.when(F.bit_get("mask", F.lit(index)) == 1, F.get("codes", index))
-        for index in range(LIST_LENGTH)
-    ]
     return (
-        coded.withColumn("mask", F.explode(masks))
+        hashed.withColumn("mask", F.explode(F.sequence(F.lit(1), F.col("masks") - 1)))
         .withColumn("shared", F.bit_count("mask"))
         .where(F.col("shared") >= min_shared)
-        .select("outlet", F.concat_ws(",", *members).alias("subset"), "shared")
+        .select("outlet", "shared", *map(_subset_digest, _SUBSET))
     )
 
 
@@ -109,14 +112,13 @@ def closest_agendas(records: DataFrame, partners: int = 5, min_shared: int = 3)
     agendas = top_topics(record_counts(with_outlet(records), ["outlet"]), by=["outlet"])
     subsets = _agenda_subsets(materialize(agendas.select("outlet", "topic")), min_shared)
     firsts = (
-        first_rows(subsets, ["subset"], ["outlet"], partners + 1)
-        .groupBy("subset")
-        .agg(F.collect_list("outlet").alias("firsts"))
-        .where(F.size("firsts") > 1)
+        first_rows(subsets, _SUBSET, ["outlet"], partners + 1)
+        .withColumn("holders", F.count("*").over(Window.partitionBy(_SUBSET)))
+        .where(F.col("holders") > 1)
+        .select(*_SUBSET, F.col("outlet").alias("other_outlet"))
     )
     overlaps = (
-        subsets.join(lookup_table(firsts), "subset")
-        .select("outlet", F.explode("firsts").alias("other_outlet"), "shared")
+        subsets.join(lookup_table(firsts), _SUBSET)
         .where(F.col("outlet") != F.col("other_outlet"))
         .groupBy("outlet", "other_outlet")
         .agg(F.max("shared").alias("shared"))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.fields import evaluated_once, line_fields, non_empty, strict_integer
+from newstide.functions.fields import evaluated_once, line_fields, strict_integer
 from newstide.functions.times import cut_day, record_day
-from newstide.schema import COLLECTION_INDEX, NAMES_INDEX, RECORD_FIELDS, TIME_INDEX
+from newstide.schema import COLLECTION_INDEX, NAMES_INDEX, RECORD_FIELDS, REJECTED_LINE, TIME_INDEX
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
@@ -33,9 +33,9 @@ def with_cut_date(records: DataFrame) -> DataFrame:
 
 
 def typed_records(records: DataFrame) -> DataFrame:
-    """The 27 fields in order, with the time replaced by its day (null if it is not real)."""
-    day = record_day(F.col("date_text")).alias("date")
-    return records.select(*[day if name == "date_text" else name for name in RECORD_FIELDS])
+    """The records with their time replaced by its ``date``, which is null if it is not real."""
+    days = records.withColumn("date_text", record_day(F.col("date_text")))
+    return days.withColumnRenamed("date_text", "date")
 
 
 def _rejection(fields: Column) -> Column:
@@ -48,17 +48,19 @@ def _rejection(fields: Column) -> Column:
     )
 
 
-def validate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines into typed records and rejected lines, each of the latter with a ``reason``.
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """One row per line: its typed fields if it fits, else its file, its text and the ``reason``.
 
     A line fits if it has exactly 27 fields, a real time, and an empty or integer third field.
     """
     fields = evaluated_once(line_fields(F.col("line_text")))
     checked = lines.withColumn("fields", fields).withColumn("reason", _rejection(F.col("fields")))
-    values = [non_empty(F.get("fields", i)).alias(name) for i, name in enumerate(RECORD_FIELDS)]
-    accepted = (
-        checked.where(F.col("reason").isNull())
-        .select(*values)
-        .withColumn("source_collection", F.col("source_collection").try_cast("int"))
+    values = checked.selectExpr(
+        *[
+            f"if(reason IS NULL, nullif(get(fields, {index}), ''), NULL) AS {name}"
+            for index, name in enumerate(RECORD_FIELDS)
+        ],
+        *[f"if(reason IS NULL, NULL, {name}) AS {name}" for name in REJECTED_LINE.names],
     )
-    return typed_records(accepted), checked.where(F.col("reason").isNotNull()).drop("fields")
+    collection = F.col("source_collection").try_cast("int")
+    return typed_records(values.withColumn("source_collection", collection))

@@ -11,7 +11,7 @@ _IRREGULAR_SHARDS = 16
 
 def has_record_id() -> Column:
     """True or false, never null: whether the row has a non-empty ``record_id``."""
-    return F.coalesce(F.col("record_id") != "", F.lit(False))
+    return F.col("record_id").isNotNull() & (F.col("record_id") != "")
 
 
 def with_shard(records: DataFrame) -> DataFrame:

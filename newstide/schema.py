@@ -1,6 +1,13 @@
 """Declared layouts of the records, tables and results. Nothing is inferred from data."""
 
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 # The 27 fields of a record, in the order in which a record file holds them.
 RECORD_FIELDS = (
@@ -47,6 +54,12 @@ RECORD = StructType(
     ]
 )
 DELIVERED_RECORD = StructType([*RECORD.fields, StructField("arrived_at", TimestampType())])
+TYPED_RECORD = StructType(
+    [StructField("date", DateType()) if field.name == "date_text" else field for field in RECORD]
+)
+REJECTED_LINE = StructType(
+    [StructField(name, StringType()) for name in ("file_name", "line_text", "reason")]
+)
 
 # How many topics a published list holds unless the caller asks for another length.
 LIST_LENGTH = 10

@@ -10,6 +10,9 @@ FEED_FILE = "output.json"
 
 def write_results(results: DataFrame, folder: str, overwrite: bool = False) -> None:
     """Write one JSON line per row. Without ``overwrite``, an existing folder is an error."""
+    # Spark would only notice the folder after it has run all stages but the last.
+    if not overwrite and Files(results.sparkSession, folder).exists(folder):
+        raise FileExistsError(f"the output folder {folder} already exists")
     mode = "overwrite" if overwrite else "errorifexists"
     results.write.json(folder, mode=mode, ignoreNullFields=False)
 

@@ -61,7 +61,7 @@ class StoredTable:
         self._current = join_path(path, "_current.json")
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The committed rows, of the whole table or of the given partitions only."""
+        """The committed rows of all or the given partitions. They outlast the next merge."""
         slots = self._state()["slots"]
         folders = [
             join_path(self._path, f"slot={slots[name]}", f"{self._partition}={name}")

@@ -91,7 +91,7 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame, within: str | None = None) -> DataFrame:
-    """Materialize the one-row-per-key side of a join whose other side may have hot keys.
+    """Materialize the side of a join that has few rows per key; the other may have hot keys.
 
     The table is stored uncompressed, and broadcast only if that size is within the limit. A larger
     one is joined by sort and merge; as a stored table it then has a shuffle of its own, which

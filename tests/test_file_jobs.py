@@ -5,11 +5,10 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from newstide.jobs.backfill import run_backfill
 from newstide.jobs.daily_top import run_top_levels, run_top_mentions, run_top_topics
-from newstide.jobs.ingest import run_ingest
+from newstide.jobs.ingest import quarantined_lines, run_ingest
 from newstide.jobs.publish import publish_feed, run_timeline
 from newstide.plans.record_files import quoted_record_scan, quoted_top_mentions_job
 from newstide.sources.record_files import read_lines, read_records
@@ -74,7 +73,7 @@ def test_mentions_count_repeats_and_empty_topics_and_keep_ties(spark, root, outp
 def test_mentions_leave_an_existing_output_alone(spark, root, output):
     Path(output).mkdir()
     Path(output, "earlier.txt").write_text("kept")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         run_top_mentions(spark, root, "*", output)
     assert [path.read_text() for path in Path(output).iterdir()] == ["kept"]
 
@@ -137,14 +136,14 @@ def test_ingest_accounts_for_every_line_also_on_a_rerun(spark, root, output):
     for _ in range(2):
         table = run_ingest(spark, root, "*", output)
         assert sorted(row.record_id for row in table.collect()) == ["1", "1", "2", "3", "6"]
-        assert rows_of(spark.read.parquet(f"{output}/quarantine").drop("file_name")) == [
+        assert rows_of(quarantined_lines(spark, output).drop("file_name")) == [
             ("", "too_few_fields"),
             (LINES[3], "bad_time"),
             (LINES[4], "too_few_fields"),
             (LINES[6], "bad_source_collection"),
             (LINES[7], "too_many_fields"),
         ]
-    days = sorted(path.name for path in Path(output, "records").glob("date=*"))
+    days = sorted(path.name for path in Path(output, "outcome=accepted").glob("date=*"))
     assert days == ["date=2015-02-18", "date=2015-02-19"]
 
 
