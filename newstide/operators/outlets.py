@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newstide.functions.fields import outlet_name
 from newstide.functions.times import DAY_SECONDS, record_time
 from newstide.operators.counting import record_counts, record_topics, record_totals
+from newstide.operators.partitioning import spread
 from newstide.operators.ranking import first_rows, top_topics
 from newstide.schema import LIST_LENGTH
 from newstide.storage.workspace import lookup_table, materialize
@@ -88,8 +89,7 @@ def _agenda_subsets(agendas: DataFrame, min_shared: int) -> DataFrame:
     common = agendas.groupBy("topic").count().where(F.col("count") > 1)
     hashes = [F.collect_list(F.xxhash64(F.lit(half), "topic")).alias(half) for half in _SUBSET]
     hashed = (
-        agendas.join(lookup_table(common), "topic")
-        .repartition(agendas.sparkSession.sparkContext.defaultParallelism, "outlet")
+        spread(agendas.join(lookup_table(common), "topic"), "outlet")
         .groupBy("outlet")
         .agg(F.pow(2, F.count("*")).cast("int").alias("masks"), *hashes)
     )

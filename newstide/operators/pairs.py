@@ -10,11 +10,12 @@ steps keep that affordable:
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.fields import fingerprint
 from newstide.operators.counting import Keys, record_counts, record_topics
+from newstide.operators.partitioning import spread
 from newstide.storage.workspace import lookup_table
 
 TILE_SIZE = 64
@@ -58,16 +59,17 @@ def trimmed_lists(members: DataFrame, vocabulary: DataFrame, by: Keys = ()) -> D
 def count_pairs(lists: DataFrame, by: Keys = ()) -> DataFrame:
     """``a, b, together`` for the items that share a list, with ``a < b``."""
 
-    def tile_starts(first):
+    def tile_starts(first: Column) -> Column:
         return F.explode(F.sequence(first, F.size("items"), F.lit(TILE_SIZE)))
 
     right = F.when(F.col("column") > F.col("row"), F.slice("items", "column", TILE_SIZE))
     tiles = (
         lists.withColumn("row", tile_starts(F.lit(1)))
         .withColumn("column", tile_starts(F.col("row")))
-        .groupBy(*by, F.slice("items", "row", TILE_SIZE).alias("left"), right.alias("right"))
-        .agg(F.sum("copies").alias("copies"))
+        .withColumns({"left": F.slice("items", "row", TILE_SIZE), "right": right})
     )
+    keys = (*by, "left", "right")
+    tiles = spread(tiles, *keys).groupBy(*keys).agg(F.sum("copies").alias("copies"))
     later = F.coalesce("right", F.slice("left", F.col("index") + 2, TILE_SIZE))
     return (
         tiles.select("*", F.posexplode_outer("left").alias("index", "a"))

@@ -47,15 +47,15 @@ def top_by_period(
     k: int = LIST_LENGTH,
 ) -> DataFrame:
     """The first k topics of every period of each grain."""
-    spread = with_periods(counts.repartition("topic"), grains, first_day_of(counts))
-    return top_topics(add_counts(spread, PERIOD), k, PERIOD)
+    copies = with_periods(counts.repartition("topic"), grains, first_day_of(counts))
+    return top_topics(add_counts(copies, PERIOD), k, PERIOD)
 
 
 def rolling_top(counts: DataFrame, days: int = 7, k: int = LIST_LENGTH) -> DataFrame:
     """For every ``end_date`` up to the latest date, the first k topics of the days ending on it."""
-    spread = (
+    copies = (
         counts.repartition("topic")
         .withColumn("end_date", F.explode(F.array(*[F.date_add("date", n) for n in range(days)])))
         .where(F.col("end_date") <= counts.agg(F.max("date")).scalar())
     )
-    return top_topics(add_counts(spread, ["end_date"]), k, ["end_date"])
+    return top_topics(add_counts(copies, ["end_date"]), k, ["end_date"])

@@ -9,6 +9,7 @@ that say *stored* read their input more than once and should be given a material
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newstide.operators.partitioning import spread
 from newstide.operators.ranking import first_rows, top_topics
 from newstide.operators.timeline import date_extent
 from newstide.schema import LIST_LENGTH
@@ -143,15 +144,11 @@ def filled_series(counts: DataFrame, topics: DataFrame, extent: DataFrame) -> Da
     """``topic, date, count`` for the given topics on every day of an extent, with 0 for absence."""
     topics = lookup_table(topics.select("topic").distinct())
     days = extent.select(F.sequence("first_day", "last_day")).scalar()
-    grid = topics.withColumn("days", days).select("topic", F.explode("days").alias("date"))
-    known = counts.join(topics, "topic", "left_semi")
+    grid = spread(topics, "topic").withColumn("days", days)
     return (
-        grid.withColumn("on_grid", F.lit(True))
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("topic", "date")
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"), F.max("on_grid").alias("on_grid"))
-        .where("on_grid")
-        .drop("on_grid")
+        grid.select("topic", F.explode("days").alias("date"))
+        .join(counts.join(topics, "topic", "left_semi"), ["topic", "date"], "left")
+        .fillna({"count": 0})
     )
 
 

@@ -71,9 +71,9 @@ class SlidingTopLists(StreamJob):
         earliest = F.col("slide") - (self.window_hours // self.slide_hours - 1)
         start = F.timestamp_seconds(F.col("first_slide") * (self.slide_hours * HOUR_SECONDS))
         # With a topic's slides in one partition, the copies for each window are never shuffled.
-        spread = (
+        copies = (
             slides.repartition("topic")
             .withColumn("first_slide", F.explode(F.sequence(earliest, "slide")))
             .withColumn("window_start", start)
         )
-        return top_topics(add_counts(spread, ["window_start"]), self.length, ["window_start"])
+        return top_topics(add_counts(copies, ["window_start"]), self.length, ["window_start"])

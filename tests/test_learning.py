@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from newstide.functions.names import distinct_topics
-from newstide.learning import neighbours
+from newstide.learning import neighbours, subjects
 from newstide.learning.forecast import forecast_counts
 from newstide.learning.shapes import cluster_shapes
 from newstide.learning.staying import predict_staying
-from newstide.learning.subjects import assign_subjects
 from newstide.operators.ranking import top_topics
 from newstide.operators.records import with_date
 from newstide.plans import models
@@ -135,13 +134,20 @@ def test_subjects_follow_the_planted_beats(spark, beats):
         assert sum(share for *_, label, _, share in of_day if f"{beat}-" in label) > 0.75
 
 
+def test_subjects_are_the_same_when_their_sums_are_merged_in_stages(spark, beats, monkeypatch):
+    dated = dated_records(spark, beats)
+    in_one_task = rows_of(subjects.assign_subjects(dated, passes=2))
+    monkeypatch.setattr(subjects, "SUMS_PER_TASK", 2)
+    assert rows_of(subjects.assign_subjects(dated.repartition(3), passes=2)) == in_one_task
+
+
 def test_subjects_recover_the_sections_that_articles_were_filed_under(spark, archive):
     dated = dated_records(spark, archive)
     sections = dated.select(
         distinct_topics(F.col("all_names")).alias("topics"),
         F.split_part("document_identifier", F.lit("/"), F.lit(4)).alias("section"),
     )
-    judged = sections.join(assign_subjects(dated).drop("date").distinct(), "topics")
+    judged = sections.join(subjects.assign_subjects(dated).drop("date").distinct(), "topics")
     table = judged.crosstab("section", "subject").toPandas().iloc[:, 1:].to_numpy()
     purity, without_a_model = table.max(axis=0).sum(), table.sum(axis=1).max()
     assert purity > 3 * without_a_model

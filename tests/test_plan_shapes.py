@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newstide.operators.counting import mention_counts, record_counts
+from newstide.operators.pairs import count_pairs
 from newstide.operators.ranking import top_topics, top_with_ties
 from newstide.operators.records import records_of_lines, with_date
 from newstide.operators.results import nest_lists
@@ -64,6 +65,13 @@ def test_work_within_a_row_is_not_shuffled(spark, archive, query):
     assert shuffles(final_plan(query(spark, archive))) == 0
 
 
+def test_the_tiles_of_one_long_list_are_not_merged_back_into_one_task(spark):
+    lists = spark.range(1).selectExpr("sequence(id, 300) AS items", "1L AS copies")
+    plan = final_plan(count_pairs(lists).where("together > 1"))
+    feeding_the_tiles = plan.partition("posexplode")[2]
+    assert "REPARTITION_BY_NUM" in feeding_the_tiles and "coalesced" not in feeding_the_tiles
+
+
 def test_a_small_lookup_is_broadcast_and_a_large_one_has_its_hot_key_split(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
