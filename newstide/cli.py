@@ -3,12 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.jobs.archives import consolidate_archive, repair_feeds
 from newstide.jobs.backfill import run_backfill
-from newstide.jobs.counts import merge_counts, rebuild_counts
+from newstide.jobs.counts import merge_counts, rebuild_counts, rebuild_sketches
 from newstide.jobs.daily_top import run_top_levels, run_top_mentions, run_top_topics
 from newstide.jobs.ingest import run_ingest
 from newstide.jobs.publish import publish_feed, run_timeline
@@ -40,6 +41,7 @@ FILE_JOBS = {
 TABLE_JOBS = {
     "publish-feed": (publish_feed, "news_records"),
     "rebuild-counts": (rebuild_counts, "news_records"),
+    "rebuild-sketches": (rebuild_sketches, "news_records"),
     "merge-counts": (merge_counts, "news_records"),
     "refresh-lists": (refresh_lists, "news_records"),
     "upsert-records": (upsert_records, "news_records"),
@@ -113,16 +115,51 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--output", required=True, help="folder to write; it must not exist")
     query.add_argument("--format", choices=["parquet", "json"], default="parquet")
 
+    for command in (watch, query):
+        command.add_argument(
+            "--set",
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="change a parameter from its default; lists are separated by commas",
+        )
+
     commands.add_parser("queries", help="List the named queries.")
     return parser
 
 
+def _parse_like(default: object, text: str) -> object:
+    """Read a text as a value of the same type as a parameter's default. Times default to UTC."""
+    if isinstance(default, tuple):
+        return tuple(_parse_like(default[0], item) for item in text.split(","))
+    if isinstance(default, datetime):
+        time = datetime.fromisoformat(text)
+        return time.replace(tzinfo=time.tzinfo or UTC)
+    return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
+
+
+def _parameters(target: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """The keyword arguments that ``NAME=VALUE`` settings give to a query or a stream job."""
+    declared = inspect.signature(target).parameters.values()
+    defaults = {item.name: item.default for item in declared if item.default is not item.empty}
+    parameters = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in defaults:
+            raise SystemExit(f"no parameter {name}; there are: {', '.join(defaults) or 'none'}")
+        try:
+            parameters[name] = _parse_like(defaults[name], text)
+        except ValueError as error:
+            raise SystemExit(f"bad value for {name}: {error}") from error
+    return parameters
+
+
 def _run_job(job: Callable, source: SparkSession | DataFrame, args: argparse.Namespace) -> None:
     job(source, **{option.name: getattr(args, option.name) for option in _job_options(job)})
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = STREAM_JOBS[args.job](args.output)
+    kind = STREAM_JOBS[args.job]
+    job = kind(args.output, **_parameters(kind, args.set))
     if args.raw:
         stream = records_of_lines(watch_lines(spark, args.input_root, "*", args.files_per_batch))
     else:
@@ -142,8 +179,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "watch":
         _watch(spark, args)
     else:
+        query = named_queries()[args.name]
         with temporary_workspace(spark):
-            result = named_queries()[args.name](spark, args.tables)
+            result = query(spark, args.tables, **_parameters(query, args.set))
             result.write.save(args.output, format=args.format)
 
 

@@ -46,3 +46,14 @@ def normalized_topic(spelling: Column) -> Column:
     folded = F.lower(F.collate(composed, "UNICODE")).cast("binary").cast("string")
     lowered = F.when(beyond_ascii, folded).otherwise(F.lower(spelling))
     return F.trim(F.regexp_replace(lowered, r"\p{IsWhite_Space}+", " "))
+
+
+def normalized_topics(joined: Column) -> Column:
+    """The normalized form of each spelling in a comma-joined text, worked out in one go.
+
+    No topic holds a comma, and normalizing neither makes one nor reaches across one.
+    """
+    text = normalized_topic(joined)
+    for padded in (" ,", ", "):
+        text = F.replace(text, F.lit(padded), F.lit(","))
+    return F.split(text, ",")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newstide.operators.archives import check_archive_lines, newest_history
 from newstide.operators.feeds import repaired_feeds
 from newstide.schema import LIST_LENGTH
+from newstide.sinks.tables import replace_table
 from newstide.storage.paths import join_path
 
 
@@ -15,11 +16,9 @@ def consolidate_archive(lines: DataFrame, output: str) -> DataFrame:
     Lines that cannot be used go to ``<output>/quarantine`` with their run and the reason.
     """
     checked = check_archive_lines(lines)
-    history, table = newest_history(checked), join_path(output, "history")
-    history.write.parquet(table, mode="overwrite")
     rejected = checked.where(F.col("reason").isNotNull()).drop("date")
-    rejected.write.parquet(join_path(output, "quarantine"), mode="overwrite")
-    return lines.sparkSession.read.schema(history.schema).parquet(table)
+    replace_table(rejected, join_path(output, "quarantine"))
+    return replace_table(newest_history(checked), join_path(output, "history"))
 
 
 def repair_feeds(
@@ -27,14 +26,10 @@ def repair_feeds(
 ) -> DataFrame:
     """Rewrite stored feeds in the layout that the timeline page draws, and return them.
 
-    They go to ``<output>/outcome=repaired``. The ids of the feeds that cannot be read go to
-    ``<output>/outcome=unreadable``.
+    They go to ``<output>/feeds/outcome=repaired``. The ids of the feeds that cannot be read go to
+    ``outcome=unreadable`` beside it.
     """
-    repaired = repaired_feeds(feeds, day_field, length)
     outcome = F.when(F.col("body").isNull(), "unreadable").otherwise("repaired")
-    sorted_out = repaired.withColumn("outcome", outcome)
-    sorted_out.write.option("partitionOverwriteMode", "static").parquet(
-        output, mode="overwrite", partitionBy="outcome"
-    )
-    written = feeds.sparkSession.read.schema(sorted_out.schema).parquet(output)
+    repaired = repaired_feeds(feeds, day_field, length).withColumn("outcome", outcome)
+    written = replace_table(repaired, join_path(output, "feeds"), "outcome")
     return written.where(F.col("outcome") == "repaired").drop("outcome")

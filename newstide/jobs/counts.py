@@ -1,19 +1,27 @@
-"""The table of topic counts per day: rebuilt in one run, or kept current delivery by delivery."""
+"""Tables of topic counts per day: rebuilt in one run, or kept current delivery by delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.operators.counting import both_counts, record_topics
 from newstide.operators.records import with_date
+from newstide.operators.sketches import daily_topic_sketches
 from newstide.schema import DAILY_COUNTS
-from newstide.sinks.tables import StoredTable
+from newstide.sinks.tables import StoredTable, replace_table
+from newstide.storage.paths import join_path
 
 
 def rebuild_counts(records: DataFrame, output: str) -> DataFrame:
-    """Replace the table of mentions and articles per date and topic, and return it."""
-    counts = both_counts(with_date(records))
-    counts.write.parquet(output, mode="overwrite")
-    return records.sparkSession.read.schema(counts.schema).parquet(output)
+    """Replace ``<output>/counts``, the mentions and articles per date and topic, and return it."""
+    return replace_table(both_counts(with_date(records)), join_path(output, "counts"))
+
+
+def rebuild_sketches(records: DataFrame, output: str) -> DataFrame:
+    """Replace ``<output>/sketches``, one summary of each day's distinct topics, and return it.
+
+    A summary takes at most 16 KB, and any range of days can be estimated from the summaries alone.
+    """
+    return replace_table(daily_topic_sketches(with_date(records)), join_path(output, "sketches"))
 
 
 def merged_counts(spark: SparkSession, output: str) -> StoredTable:

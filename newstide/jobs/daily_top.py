@@ -22,6 +22,7 @@ from newstide.operators.results import encode_entries, nest_lists
 from newstide.schema import LIST_LENGTH
 from newstide.sinks.results import write_results
 from newstide.sources.record_files import read_lines, read_records
+from newstide.storage.paths import ensure_outside
 
 
 def run_top_mentions(
@@ -54,6 +55,7 @@ def run_top_levels(
     output = {"local": local_output, "remote": remote_output}.get(destination)
     if not output:
         raise ValueError(f"no output folder is given for the destination {destination!r}")
+    ensure_outside(spark, input_root, output)
     dated = with_cut_date(records_of_lines(read_lines(spark, input_root, selector)))
     results = nest_lists(top_levels(record_counts(dated), length), field="results")
     write_results(results, output, overwrite=True)
@@ -71,6 +73,7 @@ def run_top_topics(
 
     With ``encoded``, each entry is written as a string that holds its JSON, for older consumers.
     """
+    ensure_outside(spark, input_root, output)
     dated = with_date(records_of_lines(read_lines(spark, input_root, selector)))
     results = nest_lists(top_topics(record_counts(dated), length))
     write_results(encode_entries(results) if encoded else results, output, overwrite=True)

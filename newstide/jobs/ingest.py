@@ -7,26 +7,28 @@ from newstide.operators.records import validate_lines
 from newstide.schema import REJECTED_LINE, TYPED_RECORD
 from newstide.sinks.tables import write_partitioned
 from newstide.sources.record_files import read_lines
-from newstide.storage.paths import Files, join_path
+from newstide.storage.paths import Files, ensure_outside, join_path
 
 _ACCEPTED, _QUARANTINED = "accepted", "quarantined"
 
 
 def _folder(output: str, outcome: str) -> str:
-    return join_path(output, f"outcome={outcome}")
+    return join_path(output, "records", f"outcome={outcome}")
 
 
 def run_ingest(spark: SparkSession, input_root: str, selector: str, output: str) -> DataFrame:
     """Load the selected files into a table stored by date, and return that table.
 
-    The table is ``<output>/outcome=accepted``. Every line that does not fit the schema goes to
-    ``<output>/outcome=quarantined`` in the same write, so the files are read once and the two
+    The table is ``<output>/records/outcome=accepted``. Every line that does not fit the schema goes
+    to ``outcome=quarantined`` beside it in the same write, so the files are read once and the two
     always add up. A run replaces both whole: late records sit in later files, so the selected files
     never hold all of a date.
     """
+    table = join_path(output, "records")
+    ensure_outside(spark, input_root, table)
     checked = validate_lines(read_lines(spark, input_root, selector))
     outcome = F.when(F.col("reason").isNull(), _ACCEPTED).otherwise(_QUARANTINED)
-    write_partitioned(checked.withColumn("outcome", outcome), output, "outcome", "date")
+    write_partitioned(checked.withColumn("outcome", outcome), table, "outcome", "date")
     files = Files(spark, output)
     for name in (_ACCEPTED, _QUARANTINED):
         files.make_folder(_folder(output, name))

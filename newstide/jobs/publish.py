@@ -10,6 +10,7 @@ from newstide.operators.results import nest_lists
 from newstide.operators.timeline import timeline
 from newstide.schema import LIST_LENGTH
 from newstide.sinks.results import write_feed
+from newstide.sinks.tables import replace_table
 from newstide.sources.results import read_feed, read_results
 from newstide.storage.paths import join_path
 
@@ -36,6 +37,4 @@ def run_timeline(
     results, feed, table = (join_path(output, name) for name in ("results", "feed", "timeline"))
     run_top_topics(spark, input_root, selector, results, length)
     document = write_feed(read_results(spark, results), feed)
-    days = timeline(read_feed(spark, document), length)
-    days.write.parquet(table, mode="overwrite")
-    return spark.read.schema(days.schema).parquet(table)
+    return replace_table(timeline(read_feed(spark, document), length), table)

@@ -74,6 +74,11 @@ def distinct_topics_by_period(
     )
 
 
+def _hashed(text: Column) -> Column:
+    """Eight bytes in place of a text that would be copied for each topic of its record."""
+    return F.when(text.isNotNull(), F.xxhash64(text))
+
+
 def _distinct_estimate(name: str) -> Column:
     # Unlike approx_count_distinct, this sketch stays a few bytes for the many rare topics.
     return F.hll_sketch_estimate(F.hll_sketch_agg(name, REGISTER_BITS))
@@ -81,8 +86,8 @@ def _distinct_estimate(name: str) -> Column:
 
 def topic_reach(records: DataFrame) -> DataFrame:
     """Per topic, its exact number of records and estimates of its distinct articles and outlets."""
-    article = non_empty(F.col("document_identifier")).alias("article")
-    outlet = outlet_name(F.col("source_common_name")).alias("outlet")
+    article = _hashed(non_empty(F.col("document_identifier"))).alias("article")
+    outlet = _hashed(outlet_name(F.col("source_common_name"))).alias("outlet")
     return (
         record_topics(records, article, outlet)
         .groupBy("topic")

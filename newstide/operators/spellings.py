@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.names import distinct_topics, normalized_topic
+from newstide.functions.names import distinct_topics, normalized_topics
 from newstide.operators.counting import add_counts, flag_first_mentions
 from newstide.operators.graphs import connected_components
 from newstide.operators.pairs import list_members
@@ -15,12 +15,11 @@ def normalized_counts(dated: DataFrame) -> DataFrame:
 
     A record that uses several spellings of a topic counts once, under the first of them.
     """
-    items = F.transform(
-        distinct_topics(F.col("all_names")),
-        lambda text: F.struct(normalized_topic(text).alias("topic"), text.alias("spelling")),
-    )
+    lists = dated.select("date", distinct_topics(F.col("all_names")).alias("spelling"))
+    lists = lists.withColumn("joined", F.array_join("spelling", ","))
+    lists = lists.withColumn("topic", normalized_topics(F.col("joined")))
     return (
-        flag_first_mentions(dated.select("date", "all_names"), items, "date")
+        flag_first_mentions(lists, F.arrays_zip("topic", "spelling"), "date")
         .where(F.col("topic") != "")
         .groupBy("date", "topic", "spelling")
         .agg(F.count_if("is_first").alias("count"))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newstide.jobs.counts import rebuild_sketches
 from newstide.operators import sketches
 from newstide.plans.inputs import daily_counts, dated_records, news_records
-from newstide.storage.workspace import materialize
+from newstide.storage.workspace import new_path
 
 
 def approx_daily_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -14,7 +15,7 @@ def approx_daily_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def approx_distinct_topics(spark: SparkSession, table_dir: str) -> DataFrame:
     """The number of different topics per day, week, month and overall, from stored sketches."""
-    stored = materialize(sketches.daily_topic_sketches(dated_records(spark, table_dir)))
+    stored = rebuild_sketches(news_records(spark, table_dir), new_path(spark))
     return sketches.distinct_topics_by_period(stored)
 
 

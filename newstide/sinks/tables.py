@@ -1,4 +1,4 @@
-"""Parquet tables that take each batch of changes exactly once, whenever a run is stopped."""
+"""Parquet tables: replaced whole, or changed by batches that each count exactly once."""
 
 import json
 from collections.abc import Callable, Iterable
@@ -18,6 +18,13 @@ def batch_name(batch: str) -> str:
     return f"batch={quote(batch, safe='')}"
 
 
+def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace a table with the rows as they are distributed now, and return the stored table."""
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_partitioned(rows: DataFrame, path: str, *columns: str, keep_others: bool = False) -> None:
     """Replace a partitioned table or, with ``keep_others``, only the partitions in ``rows``.
 

@@ -29,6 +29,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme and without ``.`` or ``..``."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def matching(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob pattern."""
         entries = self._system.globStatus(self._path(pattern)) or []
@@ -65,6 +69,7 @@ class Files:
         self.move(draft, path)
 
     def read_marker(self, path: str) -> str:
+        """The text of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -80,3 +85,12 @@ class Files:
             yield folder
         finally:
             self._system.delete(self._path(folder), True)
+
+
+def ensure_outside(spark: SparkSession, input_root: str, replaced: str) -> None:
+    """Refuse to go on if replacing a folder would take a job's own input with it."""
+    inner, outer = (
+        join_path(Files(spark, path).qualified(str(path)), "") for path in (input_root, replaced)
+    )
+    if inner.startswith(outer):
+        raise ValueError(f"{replaced} would be replaced, but holds the input {input_root}")

@@ -6,7 +6,8 @@ from newstide import cli
 from newstide.jobs.counts import merged_counts
 from newstide.jobs.refresh import published_lists
 from newstide.sources.results import read_results
-from tests.support import line, names, record, rows_of, write_archive, write_file
+from newstide.streaming.alerts import TopicAlerts
+from tests.support import line, names, record, records_frame, rows_of, write_archive, write_file
 
 DAY = date(2020, 1, 1)
 
@@ -48,6 +49,23 @@ def test_a_named_query(spark, run):
     assert rows_of(spark.read.parquet(out)) == [(1, DAY, "A", 1)]
 
 
+def test_parameters_of_a_query_can_be_set(spark, run):
+    zoom = "query timeline_zoom_window --tables {tables} --output {out} --set"
+    out = run(f"{zoom} first_day=2019-12-29 --set last_day=2020-01-02 --set step_days=3")
+    leading = spark.read.parquet(out).where("position = 1").select("date", "topic")
+    assert rows_of(leading) == [(date(2019, 12, 29), ""), (DAY, "A")]
+    with pytest.raises(SystemExit, match="first_day, last_day, step_days"):
+        run(f"{zoom} step=3")
+    with pytest.raises(SystemExit, match="bad value for step_days"):
+        run(f"{zoom} step_days=often")
+
+
+def test_parameters_of_a_stream_can_be_set(spark, run, tmp_path):
+    records_frame(spark, [record("20200101000000", "A")] * 2).write.parquet(f"{tmp_path}/tables/in")
+    out = run("watch alerts --input-root {tables}/in --output {out} --set thresholds=2,3")
+    assert [row[:3] for row in rows_of(TopicAlerts(out).read(spark))] == [(DAY, "A", 2)]
+
+
 def test_listing_the_queries(capsys):
     cli.main(["queries"])
     listed = dict(text.split(maxsplit=1) for text in capsys.readouterr().out.splitlines())

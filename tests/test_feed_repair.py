@@ -58,4 +58,4 @@ def test_unreadable_feeds_are_listed_apart(spark, tmp_path):
     feeds = frame(spark, [(1, '[{"data":"2020-01-01"}]'), (2, "[{")], "feed_id bigint, body string")
     repaired = repair_feeds(feeds, str(tmp_path), day_field="date")
     assert rows_of(repaired) == [(1, '[{"date":"2020-01-01","result":[]}]')]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/outcome=unreadable")) == [(2, None)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/feeds/outcome=unreadable")) == [(2, None)]

@@ -97,6 +97,13 @@ def test_levels_write_to_the_chosen_destination_only(spark, root, tmp_path):
         run_top_levels(spark, root, "*", "remote")
 
 
+@pytest.mark.parametrize("relative", [".", "..", "../in/"])
+def test_a_job_does_not_replace_a_folder_that_holds_its_input(spark, root, relative):
+    with pytest.raises(ValueError, match="holds the input"):
+        run_top_topics(spark, Path(root).as_uri(), "*", f"{root}/{relative}")
+    assert read_lines(spark, root).count() == len(LINES)
+
+
 def test_top_topics_drop_bad_times_and_can_be_encoded(spark, root, output):
     run_top_topics(spark, root, "*", output, length=1)
     assert lists_in(output) == {"2015-02-18": [("North Bay", 2)], "2015-02-19": [("Ok", 1)]}
@@ -143,7 +150,7 @@ def test_ingest_accounts_for_every_line_also_on_a_rerun(spark, root, output):
             (LINES[6], "bad_source_collection"),
             (LINES[7], "too_many_fields"),
         ]
-    days = sorted(path.name for path in Path(output, "outcome=accepted").glob("date=*"))
+    days = sorted(path.name for path in Path(output, "records/outcome=accepted").glob("date=*"))
     assert days == ["date=2015-02-18", "date=2015-02-19"]
 
 

@@ -72,6 +72,13 @@ def test_normalizing_ignores_case_spacing_and_composition(spark):
     check(spark, names.normalized_topic, {**expected, None: None})
 
 
+def test_a_joined_list_normalizes_like_its_spellings_one_by_one(spark):
+    # A Greek question mark, a final sigma, and an accent with no letter before it.
+    spellings = [" A ", "\u00a0", "B\u037e", "\u0391\u03a3", "\u03a3", "E", "\u0301x", "\tC  D "]
+    one_by_one = list(apply(spark, names.normalized_topic, spellings).values())
+    check(spark, names.normalized_topics, {",".join(spellings): one_by_one})
+
+
 def test_a_field_is_null_only_when_the_line_is_too_short(spark):
     expected = {"a\tb\tc\td\te": "c", "a\tb\tc": "c", "\t\t": "", "a\tb": None, "": None}
     check(spark, lambda text: F.get(fields.line_fields(text, first=3), 2), expected)
