@@ -2,6 +2,8 @@
 
 import argparse
 import inspect
+import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -15,11 +17,11 @@ from newstide.jobs.ingest import run_ingest
 from newstide.jobs.publish import publish_feed, run_timeline
 from newstide.jobs.refresh import refresh_lists
 from newstide.jobs.upsert import upsert_records
-from newstide.operators.records import records_of_lines
 from newstide.plans.catalog import named_queries
 from newstide.schema import LIST_LENGTH
 from newstide.session import build_session
-from newstide.sources.streams import watch_lines, watch_records
+from newstide.sources.record_files import read_records, with_arrival
+from newstide.sources.streams import watch_files, watch_records
 from newstide.sources.tables import read_table_at
 from newstide.storage.workspace import temporary_workspace
 from newstide.streaming.alerts import TopicAlerts
@@ -27,6 +29,8 @@ from newstide.streaming.counts import ClosedCounts, CorrectedCounts, DailyCounts
 from newstide.streaming.episodes import TopicEpisodes
 from newstide.streaming.top_lists import DailyTopLists, SlidingTopLists
 
+log = logging.getLogger(__name__)
+
 # Jobs that read raw record files.
 FILE_JOBS = {
     "top-mentions": run_top_mentions,
@@ -37,7 +41,7 @@ FILE_JOBS = {
     "backfill": run_backfill,
 }
 
-# Jobs that read Parquet, each with the table whose schema its input has.
+# Jobs that take a DataFrame, each with the table whose schema it must have.
 TABLE_JOBS = {
     "publish-feed": (publish_feed, "news_records"),
     "rebuild-counts": (rebuild_counts, "news_records"),
@@ -100,6 +104,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, table) in TABLE_JOBS.items():
         command = _add_job(commands, name, job)
         command.add_argument("--input", required=True, help=f"Parquet data laid out like {table}")
+        if table == "news_records":
+            command.add_argument(
+                "--raw", metavar="SELECTOR", help="read these record files from --input instead"
+            )
 
     watch = commands.add_parser("watch", help="Keep a result current as files appear in a folder.")
     watch.add_argument("job", choices=STREAM_JOBS)
@@ -133,8 +141,8 @@ def _parse_like(default: object, text: str) -> object:
     if isinstance(default, tuple):
         return tuple(_parse_like(default[0], item) for item in text.split(","))
     if isinstance(default, datetime):
-        time = datetime.fromisoformat(text)
-        return time.replace(tzinfo=time.tzinfo or UTC)
+        moment = datetime.fromisoformat(text)
+        return moment.replace(tzinfo=moment.tzinfo or UTC)
     return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
 
 
@@ -160,22 +168,24 @@ def _run_job(job: Callable, source: SparkSession | DataFrame, args: argparse.Nam
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     kind = STREAM_JOBS[args.job]
     job = kind(args.output, **_parameters(kind, args.set))
-    if args.raw:
-        stream = records_of_lines(watch_lines(spark, args.input_root, "*", args.files_per_batch))
-    else:
-        stream = watch_records(spark, args.input_root, args.files_per_batch)
-    if not set(job.columns) <= set(stream.columns):
-        raise SystemExit(f"{args.job} needs arrival times, which raw record files do not have")
+    watch = watch_files if args.raw else watch_records
+    stream = watch(spark, args.input_root, args.files_per_batch)
     job.start(stream, args.interval).awaitTermination()
 
 
+def _table_input(spark: SparkSession, table: str, args: argparse.Namespace) -> DataFrame:
+    if selector := getattr(args, "raw", None):
+        return with_arrival(read_records(spark, args.input, selector))
+    return read_table_at(spark, args.input, table)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out a parsed command in the given session."""
     if args.command in FILE_JOBS:
         _run_job(FILE_JOBS[args.command], spark, args)
     elif args.command in TABLE_JOBS:
         job, table = TABLE_JOBS[args.command]
-        _run_job(job, read_table_at(spark, args.input, table), args)
+        _run_job(job, _table_input(spark, table, args), args)
     elif args.command == "watch":
         _watch(spark, args)
     else:
@@ -191,5 +201,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:32}{_summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("newstide").setLevel(logging.INFO)
     with build_session(f"newstide {args.command}") as spark:
+        spark.sparkContext.setLogLevel("WARN")
+        start = time.monotonic()
         run(spark, args)
+        log.info("%s finished in %.1f s", args.command, time.monotonic() - start)

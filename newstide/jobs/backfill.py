@@ -1,5 +1,6 @@
 """Working through a long file history one month at a time, so that a stop costs one month."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from newstide.sinks.tables import batch_name
 from newstide.sources.record_files import file_names, read_lines
 from newstide.storage.paths import Files, join_path
 
+log = logging.getLogger(__name__)
+
 # A file name starts with yyyyMM.
 _MONTH_LENGTH = 6
 
@@ -61,11 +64,13 @@ def backfill_months(
     markers = {month: join_path(output, "finished", batch_name(month)) for month in months}
     unfinished = [month for month in months if not files.exists(markers[month])]
 
+    log.info("%d of %d months are unfinished", len(unfinished), len(months))
     taken = unfinished[:max_months]
     for month in taken:
         counts = record_counts(with_date(records_of_lines(_lines_of(lines, month))))
         counts.write.parquet(folders[month], mode="overwrite")
         files.write_marker(markers[month])
+        log.info("finished month %s", month)
 
     if taken == unfinished:
         stored = spark.read.schema(DAILY_COUNTS).parquet(*folders.values())

@@ -15,7 +15,7 @@ from newstide.sinks.results import publish_dates
 from newstide.sinks.tables import StoredTable
 from newstide.sources.results import read_results
 from newstide.storage.paths import join_path
-from newstide.storage.workspace import cached
+from newstide.storage.workspace import temporary_table
 
 
 def refresh_lists(
@@ -27,7 +27,7 @@ def refresh_lists(
     stopped between the two steps.
     """
     counts = StoredTable(records.sparkSession, join_path(output, "counts"), DAILY_COUNTS)
-    with cached(record_counts(with_date(records))) as added:
+    with temporary_table(record_counts(with_date(records))) as added:
         dates = counts.merge(batch, added, add_counts)
     publish_dates(nest_lists(top_topics(counts.read(dates), length)), join_path(output, "lists"))
     return dates

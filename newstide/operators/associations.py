@@ -8,56 +8,74 @@ from pyspark.sql import functions as F
 
 from newstide.functions.fields import evaluated_once
 from newstide.functions.names import distinct_topics
+from newstide.operators.counting import record_topics
 from newstide.operators.graphs import both_ways
 from newstide.operators.pairs import count_pairs, list_members, topic_network, trimmed_lists
 from newstide.operators.ranking import first_rows, listed_per_date, top_topics
 from newstide.schema import LIST_LENGTH
 from newstide.storage.workspace import lookup_table, materialize
 
+_LEADERS_PER_PAIR = 5
+
 
 def named_by_either() -> Column:
     """The number of records that name at least one end of a link."""
     return F.col("count_a") + F.col("count_b") - F.col("together")
 
 
-def _pair_floors(dated: DataFrame, counts: DataFrame, k: int) -> DataFrame:
-    """Per date, a ``floor`` that k pairs are known to reach: the k-th among its leading topics."""
-    leaders = listed_per_date(top_topics(counts, 3 * k))
+def _best_pairs(lists: DataFrame, k: int) -> DataFrame:
+    pairs = count_pairs(lists, ["date"]).toDF("date", "topic_a", "topic_b", "count")
+    ranked = first_rows(pairs, ["date"], [F.desc("count"), "topic_a", "topic_b"], k)
+    return ranked.select("date", "rank", "topic_a", "topic_b", "count")
+
+
+def _pairs_among_leaders(dated: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """Each date's best pairs among a few topics, which are picked out of a list inside its row."""
     items = F.sort_array(F.array_intersect("listed", distinct_topics(F.col("all_names"))))
     lists = (
-        dated.join(lookup_table(leaders), "date")
+        dated.join(lookup_table(listed_per_date(leaders)), "date")
         .select("date", evaluated_once(items).alias("items"), F.lit(1).alias("copies"))
         .where(F.size("items") > 1)
     )
-    best = first_rows(count_pairs(lists, ["date"]), ["date"], [F.desc("together")], k)
-    return best.where(F.col("rank") == k).select("date", F.col("together").alias("floor"))
+    return _best_pairs(lists, k)
+
+
+def _pairs_among_contenders(dated: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
+    """Each date's best pairs among any number of topics.
+
+    A topic that does not recur in another list can win only from among its list's first k + 1
+    topics, since every earlier pair of that list is at least as frequent.
+    """
+    vocabulary = contenders.select("date", "topic", F.struct("topic", "recurs").alias("item"))
+    lists = trimmed_lists(list_members(dated, ["date"]), lookup_table(vocabulary), ["date"])
+    can_win = F.filter("items", lambda item, index: item["recurs"] | (index <= k))
+    return _best_pairs(lists.withColumn("items", can_win["topic"]), k)
 
 
 def top_pairs(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each date's k pairs of topics that the most records name together.
 
-    Two exact rules spare nearly all pairs. A topic named less often than the date's floor is in no
-    winning pair. And a topic that occurs in one distinct list only can win only from among that
-    list's first k + 1 topics, since every earlier pair of the list is at least as frequent.
+    The pairs among a date's leading topics are counted first. The k-th of them is a floor: a topic
+    named less often is in no winning pair. Mostly only leaders reach the floor, which settles the
+    date. The other dates are counted again with every topic that reaches it.
     """
-    members = list_members(dated, ["date"])
-    mark = F.xxhash64("list_key")
+    leaders = _LEADERS_PER_PAIR * k
     counts = materialize(
-        members.groupBy("date", "topic").agg(
-            F.count("*").alias("count"), (F.min(mark) != F.max(mark)).alias("recurs")
-        )
+        record_topics(dated, "date", F.xxhash64("all_names").alias("list"))
+        .groupBy("date", "topic")
+        .agg(F.count("*").alias("count"), (F.min("list") != F.max("list")).alias("recurs"))
     )
-    vocabulary = (
-        counts.join(lookup_table(_pair_floors(dated, counts, k)), "date", "left")
-        .where(F.col("count") >= F.coalesce("floor", F.lit(1)))
-        .select("date", "topic", F.struct("topic", "recurs").alias("item"))
+    leading = materialize(_pairs_among_leaders(dated, top_topics(counts, leaders), k))
+    floors = leading.where(F.col("rank") == k).select("date", F.col("count").alias("floor"))
+    reaches_floor = F.col("count") >= F.coalesce("floor", F.lit(1))
+    contenders = counts.join(floors, "date", "left").where(reaches_floor)
+    unsettled = lookup_table(
+        contenders.groupBy("date").count().where(F.col("count") > leaders).select("date")
     )
-    contenders = F.filter("items", lambda item, index: item["recurs"] | (index <= k))["topic"]
-    lists = trimmed_lists(members, lookup_table(vocabulary), ["date"])
-    together = count_pairs(lists.withColumn("items", contenders), ["date"])
-    pairs = together.toDF("date", "topic_a", "topic_b", "count")
-    ranked = first_rows(pairs, ["date"], [F.desc("count"), "topic_a", "topic_b"], k)
-    return ranked.select("date", "rank", "topic_a", "topic_b", "count")
+    recounted = _pairs_among_contenders(
+        dated.join(unsettled, "date"), contenders.join(unsettled, "date"), k
+    )
+    return leading.join(unsettled, "date", "left_anti").unionByName(recounted)
 
 
 def closest_partners(records: DataFrame, partners: int = 5, min_together: int = 3) -> DataFrame:

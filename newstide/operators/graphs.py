@@ -177,8 +177,8 @@ def _sweep(edges: DataFrame, members: DataFrame, total: int, upwards: bool) -> D
     allowed = f"(offered, offer) {'>=' if upwards else '<='} (volume, group)"
     by_chance = f"strength / {total} * (offered - if(offer = group, strength, 0))"
     moved = (
-        edges.join(offers, "b")
-        .join(members.withColumnRenamed("node", "a"), "a")
+        edges.join(members.withColumnRenamed("node", "a"), "a")
+        .join(offers, "b")
         .where(allowed)
         .groupBy("a", "strength", "offer")
         .agg(

@@ -6,12 +6,11 @@ and resumes from its saved progress for the second, as a scheduled catch-up run
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newstide.operators.records import records_of_lines
 from newstide.plans.inputs import news_records
 from newstide.plans.sql import DAILY_STEPS_SQL, WITH_RECORDS_SQL, place_sql
 from newstide.plans.upkeep import LATEST_RECORDS_SQL
 from newstide.sources.replay import export_lines, ordered_deliveries
-from newstide.sources.streams import watch_lines, watch_records
+from newstide.sources.streams import watch_files, watch_records
 from newstide.sources.tables import read_table
 from newstide.storage.paths import join_path
 from newstide.storage.workspace import new_path, scratch_folder
@@ -38,7 +37,7 @@ def stream_daily_top_job(spark: SparkSession, table_dir: str) -> DataFrame:
         inbox = join_path(scratch, "inbox")
         for delivery in ordered_deliveries(read_table(spark, table_dir, "record_lines"), "line_id"):
             export_lines(delivery, inbox)
-            job.start(records_of_lines(watch_lines(spark, inbox))).awaitTermination()
+            job.start(watch_files(spark, inbox)).awaitTermination()
     return job.read(spark)
 
 

@@ -1,6 +1,7 @@
 """Parquet tables: replaced whole, or changed by batches that each count exactly once."""
 
 import json
+import logging
 from collections.abc import Callable, Iterable
 from urllib.parse import quote
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from newstide.storage.paths import Files, join_path
 
+log = logging.getLogger(__name__)
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -37,14 +40,14 @@ def write_partitioned(rows: DataFrame, path: str, *columns: str, keep_others: bo
     )
 
 
-def append_batch(rows: DataFrame, log: str, batch: str) -> None:
+def append_batch(rows: DataFrame, folder: str, batch: str) -> None:
     """Add a batch to a log table. Each batch has its own folder, which a repeat replaces."""
-    rows.write.parquet(join_path(log, batch_name(batch)), mode="overwrite")
+    rows.write.parquet(join_path(folder, batch_name(batch)), mode="overwrite")
 
 
-def read_log(spark: SparkSession, log: str, schema: StructType | str) -> DataFrame:
+def read_log(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """All batches of a log table."""
-    return spark.read.schema(schema).parquet(log, recursiveFileLookup=True)
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 class StoredTable:
@@ -106,6 +109,7 @@ class StoredTable:
         those of the changes, which are then evaluated twice.
         """
         if (touched := self._touched_by(batch)) is not None:
+            log.info("batch %s is already in %s", batch, self._path)
             return touched
         touched = self.partitions_of(changes) if partitions is None else sorted(set(partitions))
         before = self._state()
@@ -115,6 +119,7 @@ class StoredTable:
             self._files.write_marker(self._receipt(before["batch"]), json.dumps(before["touched"]))
         after = {"batch": batch, "touched": touched, "slots": before["slots"] | spare}
         self._files.write_marker(self._current, json.dumps(after))
+        log.info("batch %s changed %d partitions of %s", batch, len(touched), self._path)
         return touched
 
     def _write(self, rows: DataFrame, slots: dict[str, int]) -> None:

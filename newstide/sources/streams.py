@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from newstide.schema import DELIVERED_RECORD
-from newstide.sources.record_files import file_options
+from newstide.schema import DELIVERED_RECORD, RECORD
+from newstide.sources.record_files import record_options, with_arrival
 
 # By default Spark skips a file that was last changed a week before the newest one it has seen.
 # A late file that is moved in keeps its old time, and must still be read.
@@ -16,12 +16,12 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def watch_lines(
-    spark: SparkSession, root: str, selector: str = "*", files_per_batch: int | None = None
+def watch_files(
+    spark: SparkSession, root: str, files_per_batch: int | None = None, selector: str = "*"
 ) -> DataFrame:
-    """A stream of ``line_text`` from the raw record files that appear under ``root``."""
-    reader = _reader(spark, files_per_batch).options(**file_options(selector))
-    return reader.text(root).toDF("line_text")
+    """A stream of records with ``arrived_at`` from the raw files that appear under ``root``."""
+    reader = _reader(spark, files_per_batch).options(**record_options(selector))
+    return with_arrival(reader.schema(RECORD).csv(root))
 
 
 def watch_records(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

@@ -71,15 +71,6 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
             _temporary_workspace.reset(token)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. What is lost is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -90,6 +81,13 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     return _write_and_read(rows, new_path(rows.sparkSession, within))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize the rows for the length of a block."""
+    with scratch_folder(rows.sparkSession) as scratch:
+        yield materialize(rows, scratch)
+
+
 def lookup_table(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Materialize the side of a join that has few rows per key; the other may have hot keys.
 

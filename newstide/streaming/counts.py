@@ -11,7 +11,7 @@ from newstide.operators.records import with_date
 from newstide.operators.versions import VERSION_ORDER, current_versions, has_record_id, with_shard
 from newstide.schema import DAILY_COUNTS, DELIVERED_RECORD
 from newstide.sinks.tables import StoredTable, append_batch, read_log
-from newstide.storage.workspace import cached
+from newstide.storage.workspace import temporary_table
 from newstide.streaming.job import StreamJob
 
 
@@ -63,7 +63,7 @@ class CorrectedCounts(StreamJob):
         after = current_versions(before.unionByName(delivered))
         withdrawn = unit_counts(with_date(before)).withColumn("count", -F.col("count"))
         signed = unit_counts(with_date(after)).unionByName(withdrawn)
-        with cached(_add_and_drop_zeros(signed)) as changes:
+        with temporary_table(_add_and_drop_zeros(signed)) as changes:
             self._counts(records.sparkSession).merge(batch, changes, _add_and_drop_zeros)
         versions.merge(batch, delivered, current_versions, shards)
 
@@ -97,7 +97,7 @@ class ClosedCounts(StreamJob):
         dated = with_date(records)
         is_late = F.col("arrived_at") >= day_close(F.col("date"), self.grace_hours)
         append_batch(dated.where(is_late).drop("date"), self.path("late"), batch)
-        with cached(record_counts(dated.where(~is_late))) as added:
+        with temporary_table(record_counts(dated.where(~is_late))) as added:
             self.on_time_counts(records.sparkSession).merge(batch, added, add_counts)
 
     def read(self, spark: SparkSession) -> DataFrame:

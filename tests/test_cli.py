@@ -1,3 +1,4 @@
+import os
 from datetime import date
 
 import pytest
@@ -7,7 +8,16 @@ from newstide.jobs.counts import merged_counts
 from newstide.jobs.refresh import published_lists
 from newstide.sources.results import read_results
 from newstide.streaming.alerts import TopicAlerts
-from tests.support import line, names, record, records_frame, rows_of, write_archive, write_file
+from tests.support import (
+    line,
+    names,
+    record,
+    records_frame,
+    rows_of,
+    utc,
+    write_archive,
+    write_file,
+)
 
 DAY = date(2020, 1, 1)
 
@@ -40,8 +50,15 @@ def test_a_table_job(spark, run):
 def test_watching_raw_files(spark, run):
     out = run("watch top-lists --raw --input-root {files} --output {out}")
     assert rows_of(published_lists(spark, out)) == [(DAY, 1, "A", 1), (DAY, 2, "B", 1)]
-    with pytest.raises(SystemExit, match="arrival times"):
-        run("watch alerts --raw --input-root {files} --output {out}")
+
+
+def test_raw_records_arrive_when_their_file_does(spark, run, tmp_path):
+    arrival = utc("2020-01-01 06:15")
+    os.utime(tmp_path / "files" / "20200101000000.gkg.csv", (0, arrival.timestamp()))
+    out = run("watch alerts --raw --input-root {files} --output {out}/alerts --set thresholds=1")
+    assert rows_of(TopicAlerts(f"{out}/alerts").read(spark))[0] == (DAY, "A", 1, arrival)
+    run("merge-counts --input {files} --raw 202001* --output {out}/counts --batch january")
+    assert rows_of(merged_counts(spark, f"{out}/counts").read())[1] == (DAY, "B", 1, 1, arrival)
 
 
 def test_a_named_query(spark, run):

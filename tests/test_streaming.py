@@ -1,19 +1,31 @@
 """The stream jobs, fed deliveries that are cut and ordered to be awkward."""
 
 import os
+import random
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from newstide.operators.records import records_of_lines
+from newstide.plans import streams
 from newstide.sinks import tables
-from newstide.sources.streams import watch_lines, watch_records
+from newstide.sources.streams import watch_files, watch_records
 from newstide.streaming.alerts import TopicAlerts
 from newstide.streaming.counts import ClosedCounts, CorrectedCounts, DailyCounts
 from newstide.streaming.episodes import TopicEpisodes
 from newstide.streaming.top_lists import DailyTopLists, SlidingTopLists
-from tests.support import line, names, record, records_frame, rows_of, utc, write_file
+from tests.odd_archive import odd_records
+from tests.support import (
+    assert_matches_sql,
+    line,
+    names,
+    record,
+    records_frame,
+    rows_of,
+    utc,
+    write_archive,
+    write_file,
+)
 
 ONE, TWO = date(2020, 1, 1), date(2020, 1, 2)
 
@@ -38,6 +50,24 @@ def stop_after_write(patch, number):
     patch.setattr(tables, "write_partitioned", write_and_stop)
 
 
+@pytest.mark.parametrize(
+    ("kind", "sql"),
+    [
+        (DailyCounts, streams.TIMED_COUNTS_SQL),
+        (CorrectedCounts, streams.CORRECTED_COUNTS_SQL),
+        (SlidingTopLists, streams.SLIDING_TOP_SQL),
+        (TopicEpisodes, streams.EPISODES_SQL),
+    ],
+    ids=["counts", "corrected", "sliding", "episodes"],
+)
+def test_records_may_come_in_any_order(spark, tmp_path, kind, sql):
+    rows, job = odd_records(200, seed=7), kind(str(tmp_path / "out"))
+    random.Random(0).shuffle(rows)
+    for number in range(4):
+        job.apply_batch(records_frame(spark, rows[number::4]).select(*job.columns), str(number))
+    assert_matches_sql(job.read(spark), sql, write_archive(tmp_path / "all", news_records=rows))
+
+
 def test_a_failed_batch_is_resumed_without_loss_or_double_counting(spark, tmp_path, monkeypatch):
     inbox, job = str(tmp_path / "in"), DailyCounts(str(tmp_path / "out"))
     for hour in ("12", "03", "20"):
@@ -57,7 +87,7 @@ def test_an_old_file_that_appears_late_lifts_a_topic_into_the_list(spark, tmp_pa
     inbox, job = tmp_path / "in", DailyTopLists(str(tmp_path / "out"), length=1)
 
     def catch_up():
-        job.start(records_of_lines(watch_lines(spark, str(inbox)))).awaitTermination()
+        job.start(watch_files(spark, str(inbox))).awaitTermination()
         return rows_of(job.read(spark))
 
     write_file(inbox, "2", [line("20200101000000", names("A", "B"))])
