@@ -7,7 +7,7 @@ plans short and lets a job carry on after losing executors.
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,15 +50,10 @@ def _nodes(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
 
-def _simple(links: DataFrame) -> DataFrame:
-    ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
-
-
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the one of least hash among itself and its neighbours, as ``group``."""
     draws = [F.xxhash64(end, F.lit(seed)) for end in ("a", "b")]
-    offers = links.select(
+    offers = links.where("a != b").select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(draws[0] < draws[1], F.col("a")).otherwise(F.col("b")).alias("offer"),
         F.least(*draws).alias("draw"),
@@ -75,12 +70,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     for a long chain.
     """
     with scratch_folder(links.sparkSession) as scratch:
-        remaining, contractions = materialize(_simple(links), scratch), []
-        while not contractions or not remaining.isEmpty():
-            pointers = lookup_table(_least_neighbours(remaining, seed=len(contractions)), scratch)
-            contractions.append(lookup_table(_follow(*[pointers] * _POINTER_STEPS), scratch))
-            remaining = materialize(_simple(_contract(remaining, contractions[-1])), scratch)
-        return materialize(_follow(*contractions).toDF("node", "component"))
+        links = materialize(links.select("a", "b"), scratch)
+        groups = pointers = lookup_table(_least_neighbours(links, seed=0), scratch)
+        for seed in count(1):
+            groups = lookup_table(_follow(groups, *[pointers] * _POINTER_STEPS), scratch)
+            pointers = lookup_table(_least_neighbours(_contract(links, groups), seed), scratch)
+            if pointers.isEmpty():
+                break
+        return materialize(groups.toDF("node", "component"))
 
 
 def _slices() -> Column:
