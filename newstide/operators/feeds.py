@@ -11,6 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newstide.functions.fields import evaluated_once
 from newstide.functions.json_text import STORED_ENTRY, entry_count, parse_document
 from newstide.functions.times import iso_day
 from newstide.operators.timeline import timeline_columns, topic_at
@@ -113,7 +114,7 @@ def axis_ticks(feeds: DataFrame, ticks: int = 10) -> DataFrame:
     ]
     return (
         _feed_calendar(feeds)
-        .withColumn("step_days", F.coalesce(*nearest, F.lit(max(TICK_STEPS))))
+        .withColumn("step_days", evaluated_once(F.coalesce(*nearest, F.lit(max(TICK_STEPS)))))
         .where(F.coalesce(*on_tick))
         .select("feed_id", "date", "step_days", topic_at(F.col("result"), 0).alias("top_topic"))
     )

@@ -59,18 +59,26 @@ def top_levels(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 def top_with_ties(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each date's topics of rank k or better, where tied topics share a rank.
 
-    Any number of topics can tie, so the ranks are settled on the k highest counts alone and then
-    joined back. Both sides read the same shuffle of the counts. A null date is a date like others.
+    Each task first keeps its own best, which as a rule leaves next to nothing. But any number of
+    topics can tie, so the ranks are settled on the k highest counts alone and then joined back.
+    A null date is a date like others.
     """
+    in_task = Window.partitionBy("date", "task").orderBy(F.desc("count"))
+    contenders = (
+        counts.withColumn("task", F.spark_partition_id())
+        .withColumn("rank", F.rank().over(in_task))
+        .where(F.col("rank") <= k)
+        .drop("task", "rank")
+    )
     ranks = (
-        first_rows(counts, ["date"], [F.desc("count")], k)
+        top_topics(contenders, k)
         .groupBy(F.col("date").alias("ranked_date"), F.col("count").alias("ranked_count"))
         .agg(F.min("rank").alias("rank"))
     )
     same_level = F.col("date").eqNullSafe(F.col("ranked_date")) & (
         F.col("count") == F.col("ranked_count")
     )
-    return counts.join(ranks, same_level).select("date", "topic", "count", "rank")
+    return contenders.join(ranks, same_level).select("date", "topic", "count", "rank")
 
 
 def listed_per_date(lists: DataFrame) -> DataFrame:

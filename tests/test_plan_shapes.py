@@ -44,6 +44,7 @@ def test_keeping_ties_reads_two_fields_of_the_files_once(spread_spark, root):
     plan = final_plan(top_with_ties(counts))
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
     assert "ReadSchema: struct<date_text:string,all_names:string>" in plan
+    assert re.search(r"WindowGroupLimit \[date#\d+, task#\d+\].* Partial", plan)
 
 
 def test_a_zoomed_range_reaches_the_scan(spark, archive):

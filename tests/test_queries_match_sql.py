@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is held to that SQL."""
 
+import re
+
 import pytest
 
 from newstide.plans import (
@@ -96,7 +98,10 @@ def odd_archive(spark, tmp_path_factory):
 
 @each_query
 def test_on_the_sample_archive(spark, archive, query):
-    assert_matches_sql(query(spark, archive), STATED_BY[query], archive)
+    result = query(spark, archive)
+    assert_matches_sql(result, STATED_BY[query], archive)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @each_query

@@ -35,6 +35,15 @@ def test_all_ties_at_the_cut_can_be_kept(counts):
     assert ranked(ranking.top_with_ties(counts, 5)) == [*expected, (5, "d")]
 
 
+def test_ties_are_ranked_across_tasks(spark):
+    counts = spark.range(3000, numPartitions=7).selectExpr(
+        "CAST(NULL AS DATE) AS date", "string(id) AS topic", "if(id % 1000 = 0, id + 2, 1) AS count"
+    )
+    for k, expected in {3: [], 4: [(4, 2997)]}.items():
+        ranks = ranking.top_with_ties(counts, k).groupBy("rank").count()
+        assert rows_of(ranks) == [(1, 1), (2, 1), (3, 1), *expected]
+
+
 def test_levels_keep_one_topic_per_count(counts):
     assert ranked(ranking.top_levels(counts, 3)) == [(1, "a"), (2, "c"), (3, "d")]
 
