@@ -19,7 +19,7 @@ def rebuild_counts(records: DataFrame, output: str) -> DataFrame:
 def rebuild_sketches(records: DataFrame, output: str) -> DataFrame:
     """Replace ``<output>/sketches``, one summary of each day's distinct topics, and return it.
 
-    A summary takes at most 16 KB, and any range of days can be estimated from the summaries alone.
+    A summary takes about 16 KB, and any range of days can be estimated from the summaries alone.
     """
     return replace_table(daily_topic_sketches(with_date(records)), join_path(output, "sketches"))
 

@@ -5,14 +5,8 @@ from pyspark.sql import functions as F
 
 
 def nest_lists(lists: DataFrame, field: str = "result") -> DataFrame:
-    """One row per date with its list as an array of ``{topic, count}``, best first.
-
-    The published layout has 32-bit counts. A larger count fails the job rather than wrap around.
-    """
-    count = F.coalesce(
-        F.col("count").try_cast("int"), F.raise_error("a count does not fit the result layout")
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "topic", count.alias("count"))))
+    """One row per date with its list as an array of ``{topic, count}``, best first."""
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "topic", "count")))
     entries = F.transform(ranked, lambda entry: entry.dropFields("rank"))
     return lists.groupBy("date").agg(entries.alias(field))
 
@@ -20,10 +14,7 @@ def nest_lists(lists: DataFrame, field: str = "result") -> DataFrame:
 def flatten_results(results: DataFrame, field: str = "result") -> DataFrame:
     """One row per entry of a nested result, with its place from 1 as ``rank``."""
     return results.select("date", F.posexplode(field).alias("index", "entry")).select(
-        "date",
-        (F.col("index") + 1).alias("rank"),
-        "entry.topic",
-        F.col("entry.count").cast("bigint").alias("count"),
+        "date", (F.col("index") + 1).alias("rank"), "entry.topic", "entry.count"
     )
 
 

@@ -1,12 +1,12 @@
 """Estimates from summaries of fixed size, for when a known error is worth a cheaper run.
 
-Each task builds its own summaries and only those are shuffled, so a hot day or topic costs no
-more than a quiet one.
+Each task builds its own summaries and only those are shuffled. A day can be in any number of
+tasks, so its summaries are merged in two stages and no task has to take in them all.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from newstide.functions.fields import non_empty, outlet_name
@@ -26,6 +26,13 @@ REGISTER_BITS = 14
 # Quantiles are within 1 / 2,000 of the asked rank.
 QUANTILE_ACCURACY = 2000
 
+TASKS_PER_MERGE = 256
+
+
+def _by_date_and_merge(rows: DataFrame) -> GroupedData:
+    merge = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+    return rows.withColumn("merge", merge).groupBy("date", "merge")
+
 
 def heavy_topics(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each date's k most mentioned topics, each ``estimate`` within ``total / 1000``.
@@ -35,17 +42,20 @@ def heavy_topics(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """
     mentions = dated.select("date", F.explode(named_topics(F.col("all_names"))).alias("topic"))
     mentions = mentions.withColumn("hash_class", F.pmod(F.hash("topic"), k))
-    stand_ins = [
-        F.struct(
-            F.min(F.when(F.col("hash_class") == index, F.col("topic"))).alias("item"),
-            F.lit(1).cast("bigint").alias("count"),
-        )
-        for index in range(k)
-    ]
-    heavy = F.call_function("approx_top_k", F.col("topic"), F.lit(k), F.lit(TRACKED_TOPICS))
+    stand_ins = [f"stand_in_{index}" for index in range(k)]
+    partly_merged = _by_date_and_merge(mentions).agg(
+        F.expr(f"approx_top_k_accumulate(topic, {TRACKED_TOPICS}) AS sketch"),
+        F.count("*").alias("total"),
+        *[
+            F.expr(f"min(topic) FILTER (WHERE hash_class = {index}) AS {name}")
+            for index, name in enumerate(stand_ins)
+        ],
+    )
+    heavy = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_TOPICS}), {k})")
+    fillers = F.array(*[F.expr(f"struct(min({name}) AS item, 1L AS count)") for name in stand_ins])
     estimates = (
-        mentions.groupBy("date")
-        .agg(F.concat(heavy, F.array(*stand_ins)).alias("found"), F.count("*").alias("total"))
+        partly_merged.groupBy("date")
+        .agg(F.concat(heavy, fillers).alias("found"), F.sum("total").alias("total"))
         .select("date", "total", F.inline("found"))
         .where(F.col("item").isNotNull())
         .groupBy("date", F.col("item").alias("topic"))
@@ -57,7 +67,8 @@ def heavy_topics(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 def daily_topic_sketches(dated: DataFrame) -> DataFrame:
     """One mergeable ``sketch`` of the distinct topics of each date."""
     sketch = F.hll_sketch_agg("topic", REGISTER_BITS).alias("sketch")
-    return record_topics(dated, "date").groupBy("date").agg(sketch)
+    partly_merged = _by_date_and_merge(record_topics(dated, "date")).agg(sketch)
+    return partly_merged.groupBy("date").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def distinct_topics_by_period(

@@ -13,7 +13,7 @@ from newstide.operators.records import typed_records
 from newstide.operators.results import flatten_results
 from newstide.plans.inputs import archived_files
 from newstide.plans.sql import ENTRY_LIST_SQL, WITH_LINES_SQL, place_sql
-from newstide.schema import ENCODED_RESULT, LEVEL_RESULT, RECORD_FIELDS
+from newstide.schema import ENCODED_RESULT, NARROW_ENTRIES, RECORD_FIELDS
 from newstide.sources.record_files import read_records
 from newstide.sources.results import read_results
 from newstide.sources.tables import read_table
@@ -26,7 +26,7 @@ def daily_top_mentions_job(spark: SparkSession, table_dir: str) -> DataFrame:
     output = new_path(spark)
     with archived_files(spark, table_dir) as root:
         run_top_mentions(spark, root, "*", output)
-    return read_results(spark, output)
+    return read_results(spark, output, f"date date, result {NARROW_ENTRIES}")
 
 
 DAILY_TOP_MENTIONS_SQL = f"""{WITH_LINES_SQL},
@@ -44,7 +44,7 @@ def daily_top_levels_job(spark: SparkSession, table_dir: str) -> DataFrame:
     output = new_path(spark)
     with archived_files(spark, table_dir) as root:
         run_top_levels(spark, root, "*", "remote", remote_output=output)
-    return read_results(spark, output, LEVEL_RESULT)
+    return read_results(spark, output, f"date string, results {NARROW_ENTRIES}")
 
 
 DAILY_TOP_LEVELS_SQL = f"""{WITH_LINES_SQL},
@@ -66,7 +66,7 @@ def daily_top_ten_job(spark: SparkSession, table_dir: str) -> DataFrame:
     output = new_path(spark)
     with archived_files(spark, table_dir) as root:
         run_top_topics(spark, root, "*", output, length=10)
-    return read_results(spark, output).withColumn("date", F.col("date").cast("string"))
+    return read_results(spark, output, f"date string, result {NARROW_ENTRIES}")
 
 
 DAILY_TOP_TEN_SQL = f"""{WITH_LINES_SQL}
@@ -161,4 +161,4 @@ def quoted_top_mentions_job(spark: SparkSession, table_dir: str) -> DataFrame:
     output = new_path(spark)
     with archived_files(spark, table_dir) as root:
         run_top_mentions(spark, root, "*", output, quoted=True)
-    return read_results(spark, output)
+    return read_results(spark, output, f"date date, result {NARROW_ENTRIES}")

@@ -18,6 +18,7 @@ from newstide.plans.sql import (
     json_count_sql,
     json_list_sql,
 )
+from newstide.schema import NARROW_ENTRIES
 from newstide.sources.results import read_feed
 from newstide.sources.tables import read_table
 from newstide.storage.workspace import new_path
@@ -57,7 +58,8 @@ calendar AS (
 
 def feed_publish_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """All daily top tens, as read back from the one JSON document that the page loads."""
-    return read_feed(spark, publish_feed(news_records(spark, table_dir), new_path(spark)))
+    document = publish_feed(news_records(spark, table_dir), new_path(spark))
+    return read_feed(spark, document, entries=NARROW_ENTRIES)
 
 
 PUBLISHED_FEED_SQL = f"""{WITH_RECORDS_SQL}

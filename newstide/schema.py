@@ -64,8 +64,11 @@ REJECTED_LINE = StructType(
 # How many topics a published list holds unless the caller asks for another length.
 LIST_LENGTH = 10
 
-ENTRIES = "array<struct<topic:string,count:int>>"
+ENTRIES = "array<struct<topic:string,count:bigint>>"
 RESULT = f"date date, result {ENTRIES}"
 ENCODED_RESULT = "date date, result array<string>"
-LEVEL_RESULT = f"date string, results {ENTRIES}"
+
+# Entries as older consumers type them. Reading a count beyond 32 bits this way is an error.
+NARROW_ENTRIES = "array<struct<topic:string,count:int>>"
+
 DAILY_COUNTS = "date date, topic string, count bigint"

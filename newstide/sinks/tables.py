@@ -69,6 +69,7 @@ class StoredTable:
         self._partition = partition
         self._files = Files(spark, path)
         self._current = join_path(path, "_current.json")
+        self._applied = join_path(path, "_applied")
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The committed rows of all or the given partitions. They outlast the next merge."""
@@ -141,9 +142,12 @@ class StoredTable:
         return F.col(self._partition).cast("string")
 
     def _state(self) -> dict:
-        if not self._files.exists(self._current):
-            return {"batch": None, "touched": [], "slots": {}}
-        return json.loads(self._files.read_marker(self._current))
+        if self._files.exists(self._current):
+            return json.loads(self._files.read_marker(self._current))
+        # Where renaming is not atomic, a stop can leave the new file under its draft name only.
+        if self._files.exists(self._applied):
+            raise FileNotFoundError(f"{self._current} is missing; restore it from its draft")
+        return {"batch": None, "touched": [], "slots": {}}
 
     def _touched_by(self, batch: str) -> list[str] | None:
         state, receipt = self._state(), self._receipt(batch)
@@ -152,4 +156,4 @@ class StoredTable:
         return json.loads(self._files.read_marker(receipt)) if self._files.exists(receipt) else None
 
     def _receipt(self, batch: str) -> str:
-        return join_path(self._path, "_applied", batch_name(batch))
+        return join_path(self._applied, batch_name(batch))

@@ -11,9 +11,11 @@ def read_results(spark: SparkSession, folder: str, layout: str = RESULT) -> Data
     return spark.read.json(folder, schema=layout, mode="FAILFAST", recursiveFileLookup=True)
 
 
-def read_feed(spark: SparkSession, path: str, day_field: str = "date") -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, day_field: str = "date", entries: str = ENTRIES
+) -> DataFrame:
     """One row per day of a feed document: its ``position`` from 1, ``date`` and ``result``."""
-    layout = f"array<struct<`{day_field}`:date,result:{ENTRIES}>>"
+    layout = f"array<struct<`{day_field}`:date,result:{entries}>>"
     days = F.from_json("value", layout, {"mode": "FAILFAST"})
     return (
         spark.read.text(path, wholetext=True)

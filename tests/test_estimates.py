@@ -35,6 +35,14 @@ def tables(request, spark, archive, tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("crowded"), news_records=rows)
 
 
+@pytest.fixture(params=["one task", "several merges"])
+def merges(request, monkeypatch):
+    if request.param == "several merges":
+        read = estimates.dated_records
+        monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
+        monkeypatch.setattr(estimates, "dated_records", lambda *place: read(*place).repartition(5))
+
+
 def exact(tables, select):
     return run_sql(f"{WITH_RECORDS_SQL} {select}", tables)[1]
 
@@ -46,7 +54,7 @@ def by_first(rows):
     return groups
 
 
-def test_heavy_topics(spark, tables):
+def test_heavy_topics(spark, tables, merges):
     items = "SELECT date, unnest(topics) AS topic FROM dated"
     mentions = f"SELECT *, count(*) FROM ({items}) WHERE topic <> '' GROUP BY ALL"
     truth = by_first(exact(tables, mentions))

@@ -2,12 +2,14 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from newstide.operators import ranking
 from newstide.operators.results import flatten_results, nest_lists
-from newstide.schema import DAILY_COUNTS
+from newstide.schema import DAILY_COUNTS, NARROW_ENTRIES
+from newstide.sinks.results import write_results
+from newstide.sources.results import read_results
 from tests.support import frame, rows_of
 
 DAY = date(2020, 1, 1)
@@ -72,7 +74,9 @@ def test_nesting_and_flattening_are_a_round_trip(counts):
     assert rows_of(flatten_results(nest_lists(lists))) == rows_of(lists)
 
 
-def test_a_count_beyond_32_bits_is_not_published(spark):
+def test_a_count_beyond_32_bits_is_published_whole_and_never_wraps(spark, tmp_path):
     huge = frame(spark, [(DAY, "a", 2**31)], DAILY_COUNTS)
-    with pytest.raises(PySparkException, match="does not fit"):
-        nest_lists(ranking.top_topics(huge)).collect()
+    write_results(nest_lists(ranking.top_topics(huge)), str(tmp_path), overwrite=True)
+    assert rows_of(read_results(spark, str(tmp_path))) == [(DAY, [("a", 2**31)])]
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        read_results(spark, str(tmp_path), f"result {NARROW_ENTRIES}").collect()

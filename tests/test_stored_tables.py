@@ -76,6 +76,14 @@ def test_a_stopped_merge_is_never_seen(spark, merge, tmp_path, monkeypatch, mome
     assert merge("2", (ONE, "a", 10), (TWO, "a", 10)) == expected
 
 
+def test_a_table_that_lost_its_commit_file_is_not_taken_for_empty(merge, tmp_path):
+    merge("1", (ONE, "a", 1))
+    merge("2", (ONE, "a", 1))
+    (tmp_path / "_current.json").rename(tmp_path / "_current.json.draft")
+    with pytest.raises(FileNotFoundError, match="from its draft"):
+        merge("3", (ONE, "a", 1))
+
+
 def test_a_merge_refuses_rows_outside_its_partitions(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), DAILY_COUNTS)
     with pytest.raises(PySparkException, match="outside of the partitions"):
