@@ -97,6 +97,7 @@ def _add_job(commands, name: str, job: Callable) -> argparse.ArgumentParser:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="newstide", description="Daily topics of a news corpus.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in FILE_JOBS.items():
@@ -132,7 +133,8 @@ def build_parser() -> argparse.ArgumentParser:
             help="change a parameter from its default; lists are separated by commas",
         )
 
-    commands.add_parser("queries", help="List the named queries.")
+    listing = commands.add_parser("queries", help="List the named queries, or describe one.")
+    listing.add_argument("name", nargs="?", choices=named_queries(), metavar="NAME")
     return parser
 
 
@@ -146,11 +148,14 @@ def _parse_like(default: object, text: str) -> object:
     return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
 
 
+def _defaults(target: Callable) -> dict[str, object]:
+    declared = inspect.signature(target).parameters.values()
+    return {item.name: item.default for item in declared if item.default is not item.empty}
+
+
 def _parameters(target: Callable, settings: Sequence[str]) -> dict[str, object]:
     """The keyword arguments that ``NAME=VALUE`` settings give to a query or a stream job."""
-    declared = inspect.signature(target).parameters.values()
-    defaults = {item.name: item.default for item in declared if item.default is not item.empty}
-    parameters = {}
+    defaults, parameters = _defaults(target), {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in defaults:
             raise SystemExit(f"no parameter {name}; there are: {', '.join(defaults) or 'none'}")
@@ -195,11 +200,20 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             result.write.save(args.output, format=args.format)
 
 
+def _describe(wanted: str | None) -> list[str]:
+    queries = named_queries()
+    if wanted is None:
+        return [f"{name:32}{_summary(query)}" for name, query in queries.items()]
+    defaults = _defaults(queries[wanted])
+    settings = [f"--set {name} (default {value})" for name, value in defaults.items()]
+    return [inspect.getdoc(queries[wanted]), *settings]
+
+
 def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line and carry it out in a session of its own."""
     args = build_parser().parse_args(argv)
     if args.command == "queries":
-        for name, query in named_queries().items():
-            print(f"{name:32}{_summary(query)}")
+        print(*_describe(args.name), sep="\n")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("newstide").setLevel(logging.INFO)

@@ -15,7 +15,12 @@ carried AS (
 
 
 def outlet_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each news outlet's top ten topics per month, with their share of its articles."""
+    """Each news outlet's top ten topics per month, with their share of its articles.
+
+    An outlet is a source name in lower case. Articles without one are left out.
+
+    Columns: outlet, month, rank, topic, count, share
+    """
     return outlets.monthly_outlet_lists(dated_records(spark, table_dir))
 
 
@@ -35,7 +40,10 @@ FROM monthly JOIN sizes USING (outlet, month) QUALIFY rank <= 10
 
 
 def daily_top_by_outlets(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each day's top ten by number of outlets, so that one busy source cannot make a trend."""
+    """Each day's top ten by number of outlets, so that one busy source cannot make a trend.
+
+    Columns: date, rank, topic, outlets, count
+    """
     return outlets.top_by_outlets(dated_records(spark, table_dir))
 
 
@@ -50,7 +58,12 @@ FROM reach QUALIFY rank <= 10
 
 
 def topic_spread(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Which outlet had a topic first, and how fast others picked it up."""
+    """Which outlet had a topic first, and how fast others picked it up.
+
+    Only topics that at least five outlets carry are reported.
+
+    Columns: topic, outlets, first_outlet, first_time, seconds_to_fifth, first_day_outlets
+    """
     return outlets.pickup_speed(dated_records(spark, table_dir))
 
 
@@ -68,7 +81,12 @@ FROM pickups GROUP BY topic, first_time HAVING count(*) >= 5
 
 
 def similar_outlets(spark: SparkSession, table_dir: str) -> DataFrame:
-    """For each outlet, the five others whose top ten topics overlap most with its own."""
+    """For each outlet, the five others whose top ten topics overlap most with its own.
+
+    Two outlets must share at least three of their top topics.
+
+    Columns: outlet, rank, other_outlet, shared
+    """
     return outlets.closest_agendas(news_records(spark, table_dir))
 
 
@@ -88,7 +106,12 @@ FROM compared QUALIFY rank <= 5
 
 
 def country_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The weekly top ten in the articles about each country."""
+    """The weekly top ten in the articles about each country.
+
+    An article counts once for each country among its locations.
+
+    Columns: country, week_start, rank, topic, count
+    """
     return breakdowns.top_by_country(dated_records(spark, table_dir))
 
 
@@ -108,7 +131,10 @@ FROM weekly QUALIFY rank <= 10
 
 
 def daily_top_entities(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily top ten persons, organizations and themes."""
+    """The daily top ten persons, organizations and themes.
+
+    Columns: kind, date, rank, name, count
+    """
     return breakdowns.top_entities(dated_records(spark, table_dir))
 
 
@@ -129,7 +155,12 @@ FROM entities QUALIFY rank <= 10
 
 
 def top_topic_tone(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How positive or negative the coverage of each day's top ten is."""
+    """How positive or negative the coverage of each day's top ten is.
+
+    An article is rated if its tone field starts with a plain decimal.
+
+    Columns: date, rank, topic, count, rated, negative, mean_tone
+    """
     return breakdowns.top_with_tone(dated_records(spark, table_dir))
 
 
@@ -147,7 +178,10 @@ FROM top_ten JOIN toned USING (date, topic) GROUP BY date, rank, topic, count
 
 
 def top_topic_articles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """For each daily top topic, the three articles that mention it most."""
+    """For each daily top topic, the three articles that mention it most.
+
+    Columns: date, topic, position, document_identifier, mentions
+    """
     lists = top_topics(daily_counts(spark, table_dir))
     return breakdowns.leading_articles(dated_records(spark, table_dir), lists)
 

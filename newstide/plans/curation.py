@@ -29,7 +29,10 @@ def _curated_names(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def normalized_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily top ten after merging spellings that differ in case, spacing or Unicode form."""
+    """The daily top ten after merging spellings that differ in case, spacing or Unicode form.
+
+    Columns: date, rank, topic, count, spellings
+    """
     return top_topics(normalized_counts(dated_records(spark, table_dir)))
 
 
@@ -45,7 +48,12 @@ SELECT date, {place_sql("date")} AS rank, topic, count, spellings FROM merged QU
 
 
 def curated_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily top ten after merging known aliases and removing the names on the stop list."""
+    """The daily top ten after merging known aliases and removing the names on the stop list.
+
+    A group of aliases goes by its shortest spelling, and an article counts once for it.
+
+    Columns: date, rank, topic, count
+    """
     names = _curated_names(spark, table_dir)
     return top_topics(curated_counts(dated_records(spark, table_dir), names))
 
@@ -64,7 +72,10 @@ SELECT date, {place_sql("date")} AS rank, topic, count FROM merged QUALIFY rank
 
 
 def alias_suggestions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Variant spellings that the alias table does not yet link to their most used form."""
+    """Variant spellings that the alias table does not yet link to their most used form.
+
+    Columns: topic, same_as, records, same_as_records
+    """
     return unlinked_variants(news_records(spark, table_dir), _curated_names(spark, table_dir))
 
 
@@ -81,7 +92,10 @@ SELECT * FROM paired ANTI JOIN reached ON spelling = topic AND other = same_as
 
 
 def stop_topic_suggestions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Names that fill one outlet's articles and are rare elsewhere, as page furniture is."""
+    """Names that fill one outlet's articles and are rare elsewhere, as page furniture is.
+
+    Columns: topic, outlet, count, share, share_elsewhere, is_stopped
+    """
     stop_topics = read_table(spark, table_dir, "stop_topics")
     return page_furniture(news_records(spark, table_dir), stop_topics)
 

@@ -15,7 +15,10 @@ waits AS (
 
 
 def arrival_completeness(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How much of each day had arrived after various waits, for choosing a grace period."""
+    """How much of each day had arrived after various waits, for choosing a grace period.
+
+    Columns: date, grace_hours, records, arrived, share
+    """
     return deliveries.completeness(dated_records(spark, table_dir))
 
 
@@ -27,7 +30,10 @@ FROM dated JOIN waits USING (date) GROUP BY date, grace_hours
 
 
 def top_list_settling(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How close each day's top ten was to its final form after various waits."""
+    """How close each day's top ten was to its final form after various waits.
+
+    Columns: date, grace_hours, listed, found, in_place
+    """
     return deliveries.list_settling(dated_records(spark, table_dir))
 
 
@@ -46,7 +52,10 @@ GROUP BY date, grace_hours
 
 
 def delivery_volume_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Which six-hour deliveries are missing, or far smaller or larger than usual."""
+    """Which six-hour deliveries are missing, or far smaller or larger than usual.
+
+    Columns: period_start, lines, usual, status
+    """
     return deliveries.delivery_volumes(read_table(spark, table_dir, "record_lines"))
 
 

@@ -9,28 +9,51 @@ from newstide.storage.workspace import new_path
 
 
 def approx_daily_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each day's ten most mentioned topics, found with a fixed amount of memory per day."""
+    """Each day's ten most mentioned topics, found with a fixed amount of memory per day.
+
+    An estimate is off by at most a thousandth of the day's total mentions.
+
+    Columns: date, rank, topic, estimate, total
+    """
     return sketches.heavy_topics(dated_records(spark, table_dir))
 
 
 def approx_distinct_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The number of different topics per day, week, month and overall, from stored sketches."""
+    """The number of different topics per day, week, month and overall, from stored sketches.
+
+    The standard error is about 1%.
+
+    Columns: grain, period_start, days, topics
+    """
     stored = rebuild_sketches(news_records(spark, table_dir), new_path(spark))
     return sketches.distinct_topics_by_period(stored)
 
 
 def approx_topic_reach(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How many different articles and outlets each topic has reached."""
+    """How many different articles and outlets each topic has reached.
+
+    The number of records is exact; the other two have a standard error of about 1%.
+
+    Columns: topic, records, articles, outlets
+    """
     return sketches.topic_reach(news_records(spark, table_dir))
 
 
 def approx_count_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How topic counts are distributed on each day, for setting cut-offs of lists and alerts."""
+    """How topic counts are distributed on each day, for setting cut-offs of lists and alerts.
+
+    Columns: date, percent, topics, value
+    """
     return sketches.count_quantiles(daily_counts(spark, table_dir))
 
 
 def sampled_top_topics(
     spark: SparkSession, table_dir: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """A preview of each month's top ten from a random share of the records."""
+    """A preview of each month's top ten from a random share of the records.
+
+    An estimate is the count in the sample divided by the fraction.
+
+    Columns: month, rank, topic, estimate
+    """
     return sketches.sampled_monthly_top(news_records(spark, table_dir), fraction, seed)

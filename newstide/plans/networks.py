@@ -15,7 +15,10 @@ paired AS (
 
 
 def daily_top_topic_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each day's ten pairs of topics that are most often named in the same article."""
+    """Each day's ten pairs of topics that are most often named in the same article.
+
+    Columns: date, rank, topic_a, topic_b, count
+    """
     return associations.top_pairs(dated_records(spark, table_dir))
 
 
@@ -30,7 +33,13 @@ FROM pairs QUALIFY rank <= 10
 
 
 def related_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """For every topic, the five topics most closely tied to it."""
+    """For every topic, the five topics most closely tied to it.
+
+    Similarity is the articles that name both over those that name either. At least three must name
+    both.
+
+    Columns: topic, rank, related, together, similarity
+    """
     return associations.closest_partners(news_records(spark, table_dir))
 
 
@@ -48,7 +57,12 @@ FROM scored QUALIFY rank <= 5
 
 
 def frequent_topic_sets(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The sets of two or three topics that keep appearing together, and how far above chance."""
+    """The sets of two or three topics that keep appearing together, and how far above chance.
+
+    A set needs five articles and a thousandth of all those with a topic.
+
+    Columns: topics, size, count, lift
+    """
     return associations.frequent_sets(news_records(spark, table_dir))
 
 
@@ -72,7 +86,13 @@ GROUP BY members, total HAVING count(*) >= 5 AND count(*) * 1000 >= total
 
 
 def weekly_story_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each week's topics grouped into stories by following strong ties."""
+    """Each week's topics grouped into stories by following strong ties.
+
+    A tie is strong if three articles or more name both topics, and they are a fifth of those that
+    name either.
+
+    Columns: week_start, topic, story, story_size
+    """
     return networks.weekly_stories(dated_records(spark, table_dir))
 
 
@@ -97,10 +117,20 @@ FROM reached GROUP BY week, topic
 
 
 def topic_centrality(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How central each topic is in the network of topics named together, by PageRank."""
+    """How central each topic is in the network of topics named together, by PageRank.
+
+    Topics are linked if three articles name both. The scores add up to 1.
+
+    Columns: topic, links, score
+    """
     return networks.central_topics(news_records(spark, table_dir))
 
 
 def topic_communities(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The network of topics named together, divided into communities such as news beats."""
+    """The network of topics named together, divided into communities such as news beats.
+
+    Topics are linked if three articles name both. A community goes by its best-known topic.
+
+    Columns: topic, records, community, community_size
+    """
     return networks.news_beats(news_records(spark, table_dir))

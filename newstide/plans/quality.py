@@ -13,7 +13,14 @@ from newstide.storage.workspace import materialize
 
 
 def line_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per input file, how many lines the jobs would drop, misread or count twice."""
+    """Per input file, how many lines the jobs would drop, misread or count twice.
+
+    By their number of fields, lines are too short (under 24), incomplete (under 27), complete or
+    too long.
+
+    Columns: file_name, lines, too_short, incomplete, complete, too_long, bad_time, no_names,
+    leading_quote, repeats
+    """
     return line_quality(read_table(spark, table_dir, "record_lines"))
 
 
@@ -35,7 +42,12 @@ FROM measured GROUP BY file_name
 
 
 def date_reading_audit(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Where cutting the day out by position disagrees with parsing the time."""
+    """Where cutting the day out by position disagrees with parsing the time.
+
+    The verdict is missing, too_short, valid, day_only (a real day in a bad time) or no_day.
+
+    Columns: cut_date, verdict, parsed_date, records
+    """
     return date_readings(news_records(spark, table_dir))
 
 
@@ -55,7 +67,10 @@ FROM parsed GROUP BY 1, 2, 3
 
 
 def name_list_audit(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per day, the defects of the name lists that set mention and article counts apart."""
+    """Per day, the defects of the name lists that set mention and article counts apart.
+
+    Columns: date, records, no_list, items, empty_topics, repeats, no_number, longest_list
+    """
     return name_list_defects(dated_records(spark, table_dir))
 
 
@@ -76,7 +91,10 @@ FROM dated LEFT JOIN items USING (row_id) GROUP BY date
 
 
 def top_list_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Which topics the mentions job and the levels job each list per day, with both counts."""
+    """Which topics the mentions job and the levels job each list per day, with both counts.
+
+    Columns: date, topic, mentions, records, in_mention_list, in_level_list
+    """
     dated = with_date(records_of_lines(read_table(spark, table_dir, "record_lines")))
     return compare_rules(materialize(both_counts(dated, keep_empty_topic=True)))
 

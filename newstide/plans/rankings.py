@@ -20,7 +20,12 @@ from newstide.storage.workspace import materialize
 
 
 def topic_mention_index(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per mention of a topic in a record: the flat table behind topic search."""
+    """One row per mention of a topic in a record: the flat table behind topic search.
+
+    The position counts empty items too, and ``is_first`` marks a topic's first mention in a record.
+
+    Columns: record_id, date, position, topic, number, is_first
+    """
     return mention_index(news_records(spark, table_dir))
 
 
@@ -38,7 +43,10 @@ FROM items WHERE topic <> ''
 
 
 def topic_counts_sorted(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All daily counts of the whole history in one order, biggest first."""
+    """All daily counts of the whole history in one order, biggest first.
+
+    Columns: position, date, topic, count
+    """
     return sorted_counts(daily_counts(spark, table_dir))
 
 
@@ -48,7 +56,13 @@ SELECT row_number() OVER (ORDER BY count DESC, date, topic) AS position, * FROM
 
 
 def daily_full_ranking(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every topic of every day, ranked under all three tie rules."""
+    """Every topic of every day, ranked under all three tie rules.
+
+    Tied topics share a rank, which leaves gaps, and a level, which leaves none. The position breaks
+    ties by topic.
+
+    Columns: date, topic, count, rank, level, position, leads_level
+    """
     return full_ranking(daily_counts(spark, table_dir))
 
 
@@ -61,7 +75,10 @@ FROM daily WINDOW by_count AS (PARTITION BY date ORDER BY count DESC)
 
 
 def daily_top_records_with_ties(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily top ten by number of articles, with every topic that ties at the cut."""
+    """The daily top ten by number of articles, with every topic that ties at the cut.
+
+    Columns: date, topic, count, rank
+    """
     return top_with_ties(daily_counts(spark, table_dir))
 
 
@@ -72,7 +89,12 @@ FROM daily QUALIFY rank <= 10
 
 
 def period_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The top ten of every week, month and year, and of the whole history."""
+    """The top ten of every week, month and year, and of the whole history.
+
+    A period counts all of its articles, not only its daily lists. Weeks start on Monday.
+
+    Columns: grain, period_start, rank, topic, count
+    """
     return top_by_period(materialize(daily_counts(spark, table_dir)))
 
 
@@ -88,7 +110,10 @@ FROM (SELECT *, count(*) AS count FROM periods GROUP BY ALL) QUALIFY rank <= 10
 
 
 def rolling_week_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """For every day, the top ten of the seven days that end on it."""
+    """For every day, the top ten of the seven days that end on it.
+
+    Columns: end_date, rank, topic, count
+    """
     return rolling_top(materialize(daily_counts(spark, table_dir)), days=7)
 
 
@@ -103,7 +128,12 @@ SELECT end_date, {place_sql("end_date")} AS rank, topic, count FROM weeks QUALIF
 
 
 def corrected_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily top ten with each record counted once, in its latest version."""
+    """The daily top ten with each record counted once, in its latest version.
+
+    Rows without a record id cannot be matched, so each of them counts.
+
+    Columns: date, rank, topic, count
+    """
     return top_topics(record_counts(with_date(current_records(news_records(spark, table_dir)))))
 
 

@@ -22,7 +22,12 @@ from newstide.storage.workspace import materialize, new_path
 
 
 def daily_top_mentions_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each day's ten most mentioned topics with all ties, as written to nested JSON."""
+    """Each day's ten most mentioned topics with all ties, as written to nested JSON.
+
+    Empty items count for the topic ``''``, and lines without a real time share a null date.
+
+    Columns: date, result
+    """
     output = new_path(spark)
     with archived_files(spark, table_dir) as root:
         run_top_mentions(spark, root, "*", output)
@@ -40,7 +45,12 @@ SELECT date, {ENTRY_LIST_SQL} AS result FROM kept GROUP BY date
 
 
 def daily_top_levels_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each day's ten highest distinct article counts, one topic each, under unchecked dates."""
+    """Each day's ten highest distinct article counts, one topic each, under unchecked dates.
+
+    The date is text cut from the time field, so an impossible one such as 2020-99-99 is kept.
+
+    Columns: date, results
+    """
     output = new_path(spark)
     with archived_files(spark, table_dir) as root:
         run_top_levels(spark, root, "*", "remote", remote_output=output)
@@ -62,7 +72,10 @@ SELECT date, {ENTRY_LIST_SQL} AS results FROM kept GROUP BY date
 
 
 def daily_top_ten_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Exactly ten topics per day by number of articles, with the date as the JSON spells it."""
+    """Exactly ten topics per day by number of articles, with the date as the JSON spells it.
+
+    Columns: date, result
+    """
     output = new_path(spark)
     with archived_files(spark, table_dir) as root:
         run_top_topics(spark, root, "*", output, length=10)
@@ -75,7 +88,10 @@ SELECT CAST(date AS VARCHAR) AS date, {ENTRY_LIST_SQL} AS result FROM top_ten GR
 
 
 def encoded_results_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily top ten in the older layout, in which each entry is a string of JSON."""
+    """The daily top ten in the older layout, in which each entry is a string of JSON.
+
+    Columns: date, result
+    """
     output = new_path(spark)
     with archived_files(spark, table_dir) as root:
         run_top_topics(spark, root, "*", output, encoded=True)
@@ -94,7 +110,12 @@ def selected_files_job(
     table_dir: str,
     selectors: Sequence[str] = ("20200123120000", "202001*", "2019*"),
 ) -> DataFrame:
-    """The daily top ten of one file, one month and one year of files, each in a run of its own."""
+    """The daily top ten of one file, one month and one year of files, each in a run of its own.
+
+    Files are chosen by name alone, so late records bring in dates from before the period.
+
+    Columns: selector, date, rank, topic, count
+    """
     outputs = {selector: new_path(spark) for selector in selectors}
     with archived_files(spark, table_dir, named=True) as root:
         for selector, output in outputs.items():
@@ -119,7 +140,12 @@ FROM selected QUALIFY rank <= 10
 
 
 def monthly_backfill_resume(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily top ten of all files, from a backfill that stops after a month and resumes."""
+    """The daily top ten of all files, from a backfill that stops after a month and resumes.
+
+    The result is that of one run without a stop.
+
+    Columns: date, rank, topic, count
+    """
     lines, output = read_table(spark, table_dir, "record_lines"), new_path(spark)
     months = months_of(lines)
     backfill_months(lines, months, output, max_months=1)
@@ -131,7 +157,15 @@ TOP_TEN_OF_LINES_SQL = f"{WITH_LINES_SQL} SELECT * FROM top_ten"
 
 
 def record_ingest_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The lines that fit the 27-field schema, as loaded into a typed table stored by day."""
+    """The lines that fit the 27-field schema, as loaded into a typed table stored by day.
+
+    Repeated lines all stay, and empty fields are null.
+
+    Columns: record_id, date, source_collection, source_common_name, document_identifier, counts,
+    v2_counts, themes, v2_themes, locations, v2_locations, persons, v2_persons, organizations,
+    v2_organizations, v2_tone, dates, gcam, sharing_image, related_images, social_image_embeds,
+    social_video_embeds, quotations, all_names, amounts, translation_info, extras
+    """
     with archived_files(spark, table_dir) as root:
         return run_ingest(spark, root, "*", new_path(spark))
 
@@ -151,13 +185,24 @@ WHERE len(fields) = 27 AND (
 
 
 def quoted_record_scan(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The typed 27 fields of every line that is not blank, read with double quotes honoured."""
+    """The typed 27 fields of every line that is not blank, read with double quotes honoured.
+
+    A quote that is never closed swallows the rest of its line, whose fields are then null.
+
+    Columns: record_id, date, source_collection, source_common_name, document_identifier, counts,
+    v2_counts, themes, v2_themes, locations, v2_locations, persons, v2_persons, organizations,
+    v2_organizations, v2_tone, dates, gcam, sharing_image, related_images, social_image_embeds,
+    social_video_embeds, quotations, all_names, amounts, translation_info, extras
+    """
     with archived_files(spark, table_dir) as root:
         return materialize(typed_records(read_records(spark, root, quoted=True)))
 
 
 def quoted_top_mentions_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The most mentioned topics per day as old runs found them, with double quotes honoured."""
+    """The most mentioned topics per day as old runs found them, with double quotes honoured.
+
+    Columns: date, result
+    """
     output = new_path(spark)
     with archived_files(spark, table_dir) as root:
         run_top_mentions(spark, root, "*", output, quoted=True)

@@ -31,7 +31,10 @@ def _replay_records(spark: SparkSession, table_dir: str, job: StreamJob) -> Data
 
 
 def stream_daily_top_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The published daily top tens, kept current as record files appear in a folder."""
+    """The published daily top tens, kept current as record files appear in a folder.
+
+    Columns: date, rank, topic, count
+    """
     job = DailyTopLists(new_path(spark))
     with scratch_folder(spark) as scratch:
         inbox = join_path(scratch, "inbox")
@@ -42,7 +45,10 @@ def stream_daily_top_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stream_daily_topic_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The count of articles per day and topic, maintained from a stream of records."""
+    """The count of articles per day and topic, maintained from a stream of records.
+
+    Columns: date, topic, count, first_time, last_time
+    """
     return _replay_records(spark, table_dir, DailyCounts(new_path(spark)))
 
 
@@ -53,7 +59,10 @@ FROM dated_named GROUP BY date, topic
 
 
 def stream_corrected_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Daily counts from a stream that repeats and corrects records; only current versions count."""
+    """Daily counts from a stream that repeats and corrects records; only current versions count.
+
+    Columns: date, topic, count
+    """
     return _replay_records(spark, table_dir, CorrectedCounts(new_path(spark)))
 
 
@@ -63,7 +72,10 @@ WITH source AS ({LATEST_RECORDS_SQL}), {DAILY_STEPS_SQL} SELECT * FROM daily
 
 
 def stream_late_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Daily counts that close 48 hours after the day, beside the late articles that they miss."""
+    """Daily counts that close 48 hours after the day, beside the late articles that they miss.
+
+    Columns: date, topic, on_time, late
+    """
     return _replay_records(spark, table_dir, ClosedCounts(new_path(spark)))
 
 
@@ -75,7 +87,12 @@ FROM dated_named GROUP BY date, topic
 
 
 def stream_sliding_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The top ten of every 24-hour window, renewed every six hours from a stream."""
+    """The top ten of every 24-hour window, renewed every six hours from a stream.
+
+    Windows start at 00:00, 06:00, 12:00 and 18:00 UTC.
+
+    Columns: window_start, rank, topic, count
+    """
     return _replay_records(spark, table_dir, SlidingTopLists(new_path(spark)))
 
 
@@ -91,7 +108,10 @@ FROM windows QUALIFY rank <= 10
 
 
 def stream_topic_episodes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Episodes of at least three articles on a topic; over six silent hours end an episode."""
+    """Episodes of at least three articles on a topic; over six silent hours end an episode.
+
+    Columns: topic, first_time, last_time, count
+    """
     return _replay_records(spark, table_dir, TopicEpisodes(new_path(spark)))
 
 
@@ -111,7 +131,12 @@ FROM numbered GROUP BY topic, episode HAVING count(*) >= 3
 
 
 def stream_topic_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One alert each time a topic's count for a day reaches 5, 50 or 500 articles."""
+    """One alert each time a topic's count for a day reaches 5, 50 or 500 articles.
+
+    An alert carries the arrival time of the article that reached the threshold.
+
+    Columns: date, topic, threshold, reached_at
+    """
     return _replay_records(spark, table_dir, TopicAlerts(new_path(spark)))
 
 

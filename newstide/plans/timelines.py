@@ -57,7 +57,10 @@ calendar AS (
 
 
 def feed_publish_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All daily top tens, as read back from the one JSON document that the page loads."""
+    """All daily top tens, as read back from the one JSON document that the page loads.
+
+    Columns: position, date, result
+    """
     document = publish_feed(news_records(spark, table_dir), new_path(spark))
     return read_feed(spark, document, entries=NARROW_ENTRIES)
 
@@ -70,7 +73,10 @@ FROM top_ten GROUP BY date
 
 
 def lines_to_timeline_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """A timeline without gaps, by way of record files, daily JSON results and the page's feed."""
+    """A timeline without gaps, by way of record files, daily JSON results and the page's feed.
+
+    Columns: date, label, t1, t2, t3, t4, t5, t6, t7, t8, t9, t10
+    """
     with archived_files(spark, table_dir) as root:
         return run_timeline(spark, root, "*", new_path(spark))
 
@@ -89,7 +95,12 @@ def timeline_zoom_window(
     last_day: date = date(2020, 2, 18),
     step_days: int = 2,
 ) -> DataFrame:
-    """A zoomed view of the timeline: ten positions for each shown day of a visible range."""
+    """A zoomed view of the timeline: ten positions for each shown day of a visible range.
+
+    A position that a day does not fill has the topic ``''`` and no count.
+
+    Columns: date, position, label, topic, count
+    """
     return zoom_window(news_records(spark, table_dir), first_day, last_day, step_days)
 
 
@@ -102,7 +113,10 @@ FROM grid LEFT JOIN top_ten USING (date, rank)
 
 
 def feed_timeline_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """For every stored feed, each calendar day of its range with its ten topics."""
+    """For every stored feed, each calendar day of its range with its ten topics.
+
+    Columns: feed_id, date, label, t1, t2, t3, t4, t5, t6, t7, t8, t9, t10
+    """
     return feed_timelines(read_table(spark, table_dir, "archive_feeds"))
 
 
@@ -113,7 +127,12 @@ FROM calendar LEFT JOIN days USING (feed_id, date)
 
 
 def feed_entries(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored feeds as a flat table of days, topics and counts."""
+    """The stored feeds as a flat table of days, topics and counts.
+
+    Where a feed repeats a day its last object wins. Entries keep their stored order.
+
+    Columns: feed_id, date, position, topic, count
+    """
     return flat_entries(read_table(spark, table_dir, "archive_feeds"))
 
 
@@ -125,7 +144,13 @@ FROM days
 
 
 def feed_validation(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each stored feed checked against what the page expects, with its date range."""
+    """Each stored feed checked against what the page expects, with its date range.
+
+    The figures count a feed's objects, and are all null if it is unreadable.
+
+    Columns: feed_id, readable, objects, named_data, bad_days, no_result, unsorted, repeated_days,
+    first_day, last_day
+    """
     return validate_feeds(read_table(spark, table_dir, "archive_feeds"))
 
 
@@ -148,7 +173,10 @@ FROM archive_feeds LEFT JOIN checked USING (feed_id)
 
 
 def feed_axis_ticks(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each stored feed's opening view: about ten dates, each with its leading topic."""
+    """Each stored feed's opening view: about ten dates, each with its leading topic.
+
+    Columns: feed_id, date, step_days, top_topic
+    """
     return axis_ticks(read_table(spark, table_dir, "archive_feeds"))
 
 
@@ -170,5 +198,8 @@ WHERE CASE step_days
 
 
 def feed_repair_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every readable stored feed, rewritten in the one layout that the timeline page can draw."""
+    """Every readable stored feed, rewritten in the one layout that the timeline page can draw.
+
+    Columns: feed_id, body
+    """
     return repair_feeds(read_table(spark, table_dir, "archive_feeds"), new_path(spark))

@@ -10,7 +10,12 @@ from newstide.storage.workspace import materialize
 
 
 def top_ten_movement(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Who entered, rose, fell or dropped out from one top ten to the next."""
+    """Who entered, rose, fell or dropped out from one top ten to the next.
+
+    Each list is compared with the latest earlier one, however many days lie between.
+
+    Columns: date, topic, previous_date, rank, previous_rank, movement
+    """
     return trends.list_movement(materialize(top_topics(daily_counts(spark, table_dir))))
 
 
@@ -33,7 +38,12 @@ FROM compared
 
 
 def top_ten_streaks(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How long topics stay in the daily top ten without a break."""
+    """How long topics stay in the daily top ten without a break.
+
+    One row per streak. A day without articles ends every streak.
+
+    Columns: topic, first_date, last_date, days, best_rank, total
+    """
     return trends.list_streaks(top_topics(daily_counts(spark, table_dir)))
 
 
@@ -52,7 +62,10 @@ FROM streaks GROUP BY topic, first_date
 
 
 def rising_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each day's ten biggest gainers and ten biggest losers against the day before."""
+    """Each day's ten biggest gainers and ten biggest losers against the day before.
+
+    Columns: date, direction, rank, topic, count, previous_count, change
+    """
     return trends.biggest_changes(materialize(daily_counts(spark, table_dir)))
 
 
@@ -75,7 +88,10 @@ FROM changes QUALIFY rank <= 10
 
 
 def topic_bursts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Days on which a topic takes at least three times its share of the two weeks before."""
+    """Days on which a topic takes at least three times its share of the two weeks before.
+
+    Columns: date, topic, count, expected
+    """
     totals = materialize(daily_totals(spark, table_dir))
     return trends.bursts(daily_counts(spark, table_dir), totals)
 
@@ -95,7 +111,12 @@ FROM compared WHERE count * baseline_records >= 3 * baseline_count * records
 
 
 def distinctive_daily_topics(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ten topics most typical of each day, which pushes down names that lead every day."""
+    """The ten topics most typical of each day, which pushes down names that lead every day.
+
+    The score is the day's count squared over the topic's total.
+
+    Columns: date, rank, topic, count, total, score
+    """
     return trends.distinctive_topics(daily_counts(spark, table_dir))
 
 
@@ -111,7 +132,12 @@ FROM scored QUALIFY rank <= 10
 
 
 def topic_lifetimes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """A catalogue of all topics: when each first and last appeared, how often, and its peak."""
+    """A catalogue of all topics: when each first and last appeared, how often, and its peak.
+
+    The longest gap is the most days in a row without the topic between two days that have it.
+
+    Columns: topic, first_date, last_date, active_days, total, peak_date, peak_count, longest_gap
+    """
     return trends.lifetimes(daily_counts(spark, table_dir))
 
 
@@ -126,7 +152,10 @@ GROUP BY topic
 
 
 def top_topic_series(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Daily series without gaps, with share and weekly mean, of every topic ever listed."""
+    """Daily series without gaps, with share and weekly mean, of every topic ever listed.
+
+    Columns: topic, date, count, share, week_mean
+    """
     return trends.leader_series(
         materialize(daily_counts(spark, table_dir)), materialize(daily_totals(spark, table_dir))
     )
@@ -146,7 +175,10 @@ FROM filled
 
 
 def daily_attention_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How large, new and concentrated each day's news is, and how much the top ten covers."""
+    """How large, new and concentrated each day's news is, and how much the top ten covers.
+
+    Columns: date, records, topics, new_topics, single_topics, top_ten_share, effective_topics
+    """
     counts = materialize(daily_counts(spark, table_dir))
     return trends.attention_summary(counts, daily_totals(spark, table_dir))
 

@@ -26,7 +26,10 @@ from newstide.storage.workspace import materialize, new_path
 
 
 def daily_topic_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The full table of mentions and articles per day and topic, as written."""
+    """The full table of mentions and articles per day and topic, as written.
+
+    Columns: date, topic, mentions, records
+    """
     return rebuild_counts(news_records(spark, table_dir), new_path(spark))
 
 
@@ -38,7 +41,10 @@ WHERE topic <> '' GROUP BY date, topic
 
 
 def topic_counts_incremental_merge(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The daily counts merged month by month, with the last delivery offered again as a retry."""
+    """The daily counts merged month by month, with the last delivery offered again as a retry.
+
+    Columns: date, topic, count, batches, last_arrival
+    """
     output = new_path(spark)
     deliveries = list(monthly_deliveries(news_records(spark, table_dir)).items())
     for month, records in deliveries + deliveries[-1:]:
@@ -57,7 +63,12 @@ FROM dated_named GROUP BY date, topic
 def top_lists_late_refresh(
     spark: SparkSession, table_dir: str, first_run: datetime = datetime(2020, 2, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """The top tens published at one moment and then refreshed, showing what the refresh changed."""
+    """The top tens published at one moment and then refreshed, showing what the refresh changed.
+
+    Records that arrived before ``first_run`` give the earlier rank; the rest make up the refresh.
+
+    Columns: date, rank, topic, count, earlier_rank, rewritten
+    """
     records, output = news_records(spark, table_dir), new_path(spark)
     refresh_lists(records.where(F.col("arrived_at") < first_run), output, "first-run")
     earlier = materialize(
@@ -86,7 +97,12 @@ FROM top_ten LEFT JOIN earlier USING (date, topic)
 
 
 def latest_records_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current version of each record after upserting the deliveries month by month."""
+    """The current version of each record after upserting the deliveries month by month.
+
+    The latest arrival wins and replaces the whole record, nulls included.
+
+    Columns: record_id, arrived_at, date_text, all_names, deliveries
+    """
     output = new_path(spark)
     for month, records in monthly_deliveries(news_records(spark, table_dir)).items():
         upsert_records(records, output, month)
@@ -103,7 +119,10 @@ QUALIFY {place_sql("record_id", NEWEST_FIRST_SQL)} = 1
 
 
 def archive_consolidation(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Old runs' JSON lines merged into one flat history, in which each day's newest run wins."""
+    """Old runs' JSON lines merged into one flat history, in which each day's newest run wins.
+
+    Columns: date, position, topic, count, run_id
+    """
     return consolidate_archive(read_table(spark, table_dir, "archive_lines"), new_path(spark))
 
 
@@ -132,7 +151,10 @@ FROM entries
 
 
 def archive_run_agreement(spark: SparkSession, table_dir: str) -> DataFrame:
-    """For each archived day and topic, how many old runs listed it and how their counts differ."""
+    """For each archived day and topic, how many old runs listed it and how their counts differ.
+
+    Columns: date, topic, runs, day_runs, lowest_count, highest_count
+    """
     return run_agreement(check_archive_lines(read_table(spark, table_dir, "archive_lines")))
 
 

@@ -90,6 +90,12 @@ def test_listing_the_queries(capsys):
     assert "daily_counts" not in listed
 
 
+def test_describing_a_query(capsys):
+    cli.main(["queries", "sampled_top_topics"])
+    described = capsys.readouterr().out
+    assert "Columns: month, rank" in described and "--set fraction (default 0.1)" in described
+
+
 def test_a_missing_option_is_reported(capsys):
     with pytest.raises(SystemExit):
         cli.main(["top-mentions", "--selector", "*"])

@@ -1,5 +1,7 @@
 """A new archive has no rows yet, and every query must run on it all the same."""
 
+import re
+
 import pytest
 
 from newstide.plans.catalog import named_queries
@@ -12,6 +14,9 @@ def empty_archive(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_a_query_gives_no_rows(spark, empty_archive, name):
+def test_a_query_gives_its_documented_columns_and_no_rows(spark, empty_archive, name):
+    query = named_queries()[name]
+    result = query(spark, empty_archive)
+    assert result.columns == re.findall(r"\w+", query.__doc__.partition("Columns:")[2])
     blank_positions = 150 if name == "timeline_zoom_window" else 0
-    assert len(named_queries()[name](spark, empty_archive).collect()) == blank_positions
+    assert len(result.collect()) == blank_positions
