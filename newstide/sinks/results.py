@@ -28,7 +28,7 @@ def publish_dates(lists: DataFrame, folder: str, file_format: str = "json") -> N
         lists.repartition(writers, "date")
         .withColumn("day", F.col("date"))
         .write.partitionBy("day")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "DYNAMIC")
         .save(folder, format=file_format, mode="overwrite")
     )
 

@@ -23,7 +23,7 @@ def batch_name(batch: str) -> str:
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a table with the rows as they are distributed now, and return the stored table."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = rows.write.option("partitionOverwriteMode", "STATIC")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -35,7 +35,7 @@ def write_partitioned(rows: DataFrame, path: str, *columns: str, keep_others: bo
     """
     (
         rows.hint("rebalance", *columns)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .write.option("partitionOverwriteMode", "DYNAMIC" if keep_others else "STATIC")
         .parquet(path, mode="overwrite", partitionBy=list(columns))
     )
 

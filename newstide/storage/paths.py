@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +24,8 @@ class Files:
         system = self._path(str(location)).getFileSystem(self._settings)
         self._is_local = system.getUri().getScheme() == "file"
         # The raw local file system leaves no checksum file beside each file.
-        self._system = system.getRawFileSystem() if self._is_local else system
+        has_checksums = is_instance_of(self._gateway, system, self._hadoop.LocalFileSystem)
+        self._system = system.getRawFileSystem() if has_checksums else system
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
