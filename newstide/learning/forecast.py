@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newstide.operators.ranking import top_topics
+from newstide.operators.timeline import date_range
 from newstide.operators.trends import filled_series
 from newstide.storage.workspace import materialize
 
@@ -34,17 +35,18 @@ def _expected_volumes(totals: DataFrame) -> DataFrame:
 
 def _with_features(series: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the count that each span's share predicts. An empty span falls back on the longer one."""
-    in_order = Window.partitionBy("topic").orderBy("date")
+    in_order = Window.partitionBy("topic").orderBy(F.unix_date("date"))
     features, share = {}, F.lit(0.0)
     for name, span in zip(_FEATURES, SPANS, strict=True):
-        before = in_order.rowsBetween(-span, -1)
+        before = in_order.rangeBetween(-span, -1)
         recent = F.try_divide(F.sum("count").over(before), F.sum("records").over(before))
         share = F.coalesce(recent, share)
         features[name] = share * F.coalesce("volume", F.lit(0.0))
+    previous = F.coalesce(F.sum("count").over(in_order.rangeBetween(-1, -1)), F.lit(0))
     return (
         series.join(totals, "date", "left")
         .join(_expected_volumes(totals), "date", "left")
-        .withColumns({**features, "previous": F.lag("count", 1, 0).over(in_order)})
+        .withColumns({**features, "previous": previous})
     )
 
 
@@ -79,11 +81,9 @@ def forecast_counts(
     uses no date from its own day on.
     """
     is_history = F.col("date") < first_day
-    extent = totals.agg(
-        F.least(F.min("date"), F.lit(first_day)).alias("first_day"),
-        F.lit(last_day).alias("last_day"),
-    )
-    series = filled_series(counts, top_topics(counts.where(is_history)), extent)
+    dates = totals.select("date").union(date_range(counts.sparkSession, first_day, last_day))
+    listed = top_topics(counts.where(is_history))
+    series = filled_series(counts, listed, dates.where(F.col("date") <= last_day))
     days = materialize(_with_features(series, totals))
     mean = F.greatest(_fit_blend(days.where(is_history)), F.lit(0.0))
     # The median has the least absolute error; that of a Poisson count is about floor(mean + 1/3).

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.times import day_label
@@ -22,6 +22,12 @@ def calendar(rows: DataFrame) -> DataFrame:
     return date_extent(rows).select(F.explode(F.sequence("first_day", "last_day")).alias("date"))
 
 
+def date_range(spark: SparkSession, first_day: date, last_day: date, step: int = 1) -> DataFrame:
+    """``date``: the first day of a range and every ``step``-th day after it."""
+    offsets = spark.range(0, (last_day - first_day).days + 1, step, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date"))
+
+
 def topic_at(entries: Column, index: int) -> Column:
     """The topic at a position from 0, or ``''`` where the list, entry or topic is missing."""
     return F.coalesce(F.get(entries, index)["topic"], F.lit(""))
@@ -52,11 +58,8 @@ def zoom_window(
     visible = records.where(F.col("date_text").between(first_text, last_text + "235959"))
     shown = with_date(visible).where(F.datediff("date", F.lit(first_day)) % step_days == 0)
     lists = top_topics(record_counts(shown), k).withColumnRenamed("rank", "position")
-    offsets = records.sparkSession.range(0, (last_day - first_day).days + 1, step_days)
-    grid = offsets.select(
-        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date"),
-        F.explode(F.sequence(F.lit(1), F.lit(k))).alias("position"),
-    )
+    days = date_range(records.sparkSession, first_day, last_day, step_days)
+    grid = days.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(k))))
     return grid.join(lists, ["date", "position"], "left").select(
         "date",
         "position",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newstide.operators.partitioning import spread
 from newstide.operators.ranking import first_rows, top_topics
-from newstide.operators.timeline import date_extent
+from newstide.operators.timeline import calendar
 from newstide.schema import LIST_LENGTH
 from newstide.storage.workspace import lookup_table
 
@@ -140,10 +140,10 @@ def lifetimes(counts: DataFrame) -> DataFrame:
     )
 
 
-def filled_series(counts: DataFrame, topics: DataFrame, extent: DataFrame) -> DataFrame:
-    """``topic, date, count`` for the given topics on every day of an extent, with 0 for absence."""
+def filled_series(counts: DataFrame, topics: DataFrame, dates: DataFrame) -> DataFrame:
+    """``topic, date, count`` for the given topics on all the given dates, with 0 for absence."""
     topics = lookup_table(topics.select("topic").distinct())
-    days = extent.select(F.sequence("first_day", "last_day")).scalar()
+    days = dates.agg(F.collect_set("date")).scalar()
     grid = spread(topics, "topic").withColumn("days", days)
     return (
         grid.select("topic", F.explode("days").alias("date"))
@@ -158,7 +158,7 @@ def leader_series(
     """A daily series without gaps for every topic that was ever listed, from stored counts."""
     trailing = Window.partitionBy("topic").orderBy("date").rowsBetween(1 - mean_days, 0)
     return (
-        filled_series(counts, top_topics(counts, k), date_extent(totals))
+        filled_series(counts, top_topics(counts, k), calendar(totals))
         .withColumn("week_mean", F.avg("count").over(trailing))
         .join(totals, "date", "left")
         .withColumn("share", F.col("count") / F.col("records"))

@@ -184,3 +184,19 @@ def write_odd_archive(folder: Path) -> str:
         ],
         stop_topics=[("Furniture", None), ("NULL", "a"), ("NULL", "b"), (None, "c"), ("Hot ", "d")],
     )
+
+
+def write_tied_archive(folder: Path) -> str:
+    """An archive in which no topic stands out, so that ties decide and little can be pruned."""
+    draw, rows = random.Random(4), []
+    topics = [f"{draw.choice('aBé ～')}{number}" for number in range(150)]
+    for _ in range(500):
+        size = draw.choices([0, 2, 5, 9, 100], [10, 30, 30, 30, 1])[0]
+        row = record(
+            f"2020010{draw.choice([1, 2, 9])}000000",
+            names(*draw.sample(topics, size)),
+            source_common_name=f"{draw.randrange(60)}.example",
+        )
+        rows += [row] * (1 if size > 9 else draw.choice([1, 1, 1, 3]))
+    aliases = [tuple(draw.sample(topics, 2)) for _ in range(70)]
+    return write_archive(folder, news_records=rows, topic_aliases=aliases)

@@ -17,7 +17,7 @@ from newstide.plans import (
     trends,
     upkeep,
 )
-from tests.odd_archive import write_odd_archive
+from tests.odd_archive import write_odd_archive, write_tied_archive
 from tests.support import assert_matches_sql
 
 STATED_BY = {
@@ -107,3 +107,20 @@ def test_on_the_sample_archive(spark, archive, query):
 @each_query
 def test_on_damaged_rows_in_another_time_zone_without_broadcasts(spread_spark, odd_archive, query):
     assert_matches_sql(query(spread_spark, odd_archive), STATED_BY[query], odd_archive)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        networks.daily_top_topic_pairs,
+        networks.related_topics,
+        networks.frequent_topic_sets,
+        networks.weekly_story_clusters,
+        breakdowns.similar_outlets,
+        curation.curated_top_topics,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_pruning_is_exact_when_nearly_everything_ties(spark, tmp_path, query):
+    tied = write_tied_archive(tmp_path)
+    assert_matches_sql(query(spark, tied), STATED_BY[query], tied)
