@@ -23,8 +23,8 @@ def named_by_either() -> Column:
     return F.col("count_a") + F.col("count_b") - F.col("together")
 
 
-def _best_pairs(lists: DataFrame, k: int) -> DataFrame:
-    pairs = count_pairs(lists, ["date"]).toDF("date", "topic_a", "topic_b", "count")
+def _best_pairs(counted: DataFrame, k: int) -> DataFrame:
+    pairs = counted.toDF("date", "topic_a", "topic_b", "count")
     ranked = first_rows(pairs, ["date"], [F.desc("count"), "topic_a", "topic_b"], k)
     return ranked.select("date", "rank", "topic_a", "topic_b", "count")
 
@@ -37,7 +37,7 @@ def _pairs_among_leaders(dated: DataFrame, leaders: DataFrame, k: int) -> DataFr
         .select("date", evaluated_once(items).alias("items"), F.lit(1).alias("copies"))
         .where(F.size("items") > 1)
     )
-    return _best_pairs(lists, k)
+    return _best_pairs(count_pairs(lists, ["date"], all_short=True), k)
 
 
 def _pairs_among_contenders(dated: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
@@ -49,7 +49,7 @@ def _pairs_among_contenders(dated: DataFrame, contenders: DataFrame, k: int) ->
     vocabulary = contenders.select("date", "topic", F.struct("topic", "recurs").alias("item"))
     lists = trimmed_lists(list_members(dated, ["date"]), lookup_table(vocabulary), ["date"])
     can_win = F.filter("items", lambda item, index: item["recurs"] | (index <= k))
-    return _best_pairs(lists.withColumn("items", can_win["topic"]), k)
+    return _best_pairs(count_pairs(lists.withColumn("items", can_win["topic"]), ["date"]), k)
 
 
 def top_pairs(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

@@ -56,20 +56,27 @@ def trimmed_lists(members: DataFrame, vocabulary: DataFrame, by: Keys = ()) -> D
     )
 
 
-def count_pairs(lists: DataFrame, by: Keys = ()) -> DataFrame:
-    """``a, b, together`` for the items that share a list, with ``a < b``."""
+def _tiles(lists: DataFrame, by: Keys) -> DataFrame:
+    """Each ``left`` slice of a list with each later one as ``right``, and once with none."""
 
-    def tile_starts(first: Column) -> Column:
+    def starts(first: Column) -> Column:
         return F.explode(F.sequence(first, F.size("items"), F.lit(TILE_SIZE)))
 
+    left = F.slice("items", "row", TILE_SIZE)
     right = F.when(F.col("column") > F.col("row"), F.slice("items", "column", TILE_SIZE))
-    tiles = (
-        lists.withColumn("row", tile_starts(F.lit(1)))
-        .withColumn("column", tile_starts(F.col("row")))
-        .withColumns({"left": F.slice("items", "row", TILE_SIZE), "right": right})
+    return (
+        lists.withColumn("row", starts(F.lit(1)))
+        .withColumn("column", starts(F.col("row")))
+        .select(*by, left.alias("left"), right.alias("right"), "copies")
     )
-    keys = (*by, "left", "right")
-    tiles = spread(tiles, *keys).groupBy(*keys).agg(F.sum("copies").alias("copies"))
+
+
+def count_pairs(lists: DataFrame, by: Keys = (), all_short: bool = False) -> DataFrame:
+    """``a, b, together`` for the items that share a list, with ``a < b``.
+
+    Lists that are known to be ``all_short`` are paired where they are, without spreading them.
+    """
+    tiles = _tiles(lists, by) if all_short else spread(_tiles(lists, by))
     later = F.coalesce("right", F.slice("left", F.col("index") + 2, TILE_SIZE))
     return (
         tiles.select("*", F.posexplode_outer("left").alias("index", "a"))

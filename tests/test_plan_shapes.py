@@ -70,7 +70,7 @@ def test_the_tiles_of_one_long_list_are_not_merged_back_into_one_task(spark):
     lists = spark.range(1).selectExpr("sequence(id, 300) AS items", "1L AS copies")
     plan = final_plan(count_pairs(lists).where("together > 1"))
     feeding_the_tiles = plan.partition("posexplode")[2]
-    assert "REPARTITION_BY_NUM" in feeding_the_tiles and "coalesced" not in feeding_the_tiles
+    assert "RoundRobinPartitioning" in feeding_the_tiles and "coalesced" not in feeding_the_tiles
 
 
 def test_a_small_lookup_is_broadcast_and_a_large_one_has_its_hot_key_split(spark):
