@@ -22,7 +22,7 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 
 def with_date(records: DataFrame, keep_undated: bool = False) -> DataFrame:
     """Add the ``date`` of each record. Those without a real time are dropped, or get null."""
-    dated = records.withColumn("date", record_day(F.col("date_text")))
+    dated = records.withColumn("date", evaluated_once(record_day(F.col("date_text"))))
     return dated if keep_undated else dated.where(F.col("date").isNotNull())
 
 
