@@ -1,5 +1,7 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
 
 import pytest
@@ -44,3 +46,27 @@ def spread_spark(spark: SparkSession) -> SparkSession:
 def archive() -> str:
     """The folder with the sample archive."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes) -> Callable[[Callable], None]:
+    """Run a check for all selected cases of a parametrized test at once; each reports its own.
+
+    A query on small data spends most of its time being planned, on one core.
+    """
+
+    def report(check: Callable) -> None:
+        if request.node.nodeid not in outcomes:
+            with ThreadPoolExecutor(4) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        run, parameters = copy_context().run, case.callspec.params
+                        outcomes[case.nodeid] = pool.submit(run, check, **parameters)
+        outcomes[request.node.nodeid].result()
+
+    return report

@@ -1,6 +1,7 @@
 """A new archive has no rows yet, and every query must run on it all the same."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -13,10 +14,14 @@ def empty_archive(spark, tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_a_query_gives_its_documented_columns_and_no_rows(spark, empty_archive, name):
+def check(spark, empty_archive, name):
     query = named_queries()[name]
     result = query(spark, empty_archive)
     assert result.columns == re.findall(r"\w+", query.__doc__.partition("Columns:")[2])
     blank_positions = 150 if name == "timeline_zoom_window" else 0
     assert len(result.collect()) == blank_positions
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_a_query_gives_its_documented_columns_and_no_rows(side_by_side, spark, empty_archive, name):
+    side_by_side(partial(check, spark, empty_archive))

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state is held to that SQL."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -96,17 +97,28 @@ def odd_archive(spark, tmp_path_factory):
     return write_odd_archive(tmp_path_factory.mktemp("odd"))
 
 
-@each_query
-def test_on_the_sample_archive(spark, archive, query):
-    result = query(spark, archive)
-    assert_matches_sql(result, STATED_BY[query], archive)
+@pytest.fixture(scope="module")
+def tied_archive(spark, tmp_path_factory):
+    return write_tied_archive(tmp_path_factory.mktemp("tied"))
+
+
+def check(spark, table_dir, query):
+    result = query(spark, table_dir)
+    assert_matches_sql(result, STATED_BY[query], table_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @each_query
-def test_on_damaged_rows_in_another_time_zone_without_broadcasts(spread_spark, odd_archive, query):
-    assert_matches_sql(query(spread_spark, odd_archive), STATED_BY[query], odd_archive)
+def test_on_the_sample_archive(side_by_side, spark, archive, query):
+    side_by_side(partial(check, spark, archive))
+
+
+@each_query
+def test_on_damaged_rows_in_another_time_zone_without_broadcasts(
+    side_by_side, spread_spark, odd_archive, query
+):
+    side_by_side(partial(check, spread_spark, odd_archive))
 
 
 @pytest.mark.parametrize(
@@ -121,6 +133,5 @@ def test_on_damaged_rows_in_another_time_zone_without_broadcasts(spread_spark, o
     ],
     ids=lambda query: query.__name__,
 )
-def test_pruning_is_exact_when_nearly_everything_ties(spark, tmp_path, query):
-    tied = write_tied_archive(tmp_path)
-    assert_matches_sql(query(spark, tied), STATED_BY[query], tied)
+def test_pruning_is_exact_when_nearly_everything_ties(side_by_side, spark, tied_archive, query):
+    side_by_side(partial(check, spark, tied_archive))

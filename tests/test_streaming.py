@@ -97,6 +97,22 @@ def test_an_old_file_that_appears_late_lifts_a_topic_into_the_list(spark, tmp_pa
     assert catch_up() == [(ONE, 1, "B", 2)]
 
 
+def test_a_running_stream_publishes_as_files_are_moved_in(spark, tmp_path):
+    inbox, job = tmp_path / "in", DailyTopLists(str(tmp_path / "out"))
+    inbox.mkdir()
+    stream = job.start(watch_files(spark, str(inbox)), interval="200 milliseconds")
+    try:
+        for number in (1, 2):
+            write_file(tmp_path, "next", [line("20200101000000", names("A"))])
+            (tmp_path / "next.gkg.csv").rename(inbox / f"{number}.gkg.csv")
+            # The first wait can end on a listing that began before the file was there.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert rows_of(job.read(spark)) == [(ONE, 1, "A", number)]
+    finally:
+        stream.stop()
+
+
 FIRST_VERSION = record("20200101000000", names("A"), record_id="x")
 CORRECTION = record("20200102000000", names("B"), record_id="x", arrived_at=utc("2020-01-05"))
 
