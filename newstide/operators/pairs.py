@@ -1,10 +1,11 @@
 """Counting how often two topics are named in the same record.
 
-A list of n names holds n(n-1)/2 pairs, and lists count in full however long they are. Three exact
+A list of n names holds n(n-1)/2 pairs, and lists count in full however long they are. Four exact
 steps keep that affordable:
 
 * A list is first trimmed to the topics that can still be part of an answer.
 * Equal lists are folded into one with a weight, so copies cost nothing.
+* Where a few huge lists would make most of the pairs, they are searched instead of paired up.
 * A long list is cut into tiles that go to different tasks, so no row expands without bound.
 """
 
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from newstide.functions.fields import fingerprint
 from newstide.operators.counting import Keys, record_counts, record_topics
+from newstide.operators.graphs import both_ways
 from newstide.operators.partitioning import spread
-from newstide.storage.workspace import lookup_table
+from newstide.storage.workspace import lookup_table, materialize
 
 TILE_SIZE = 64
+HUGE_LIST = 256
 
 
 class Network(NamedTuple):
@@ -86,6 +89,42 @@ def count_pairs(lists: DataFrame, by: Keys = (), all_short: bool = False) -> Dat
     )
 
 
+def _pairs_around(short: DataFrame, huge: DataFrame, min_together: int) -> DataFrame:
+    """Full counts of every pair that can reach ``min_together``, with huge lists left unpaired.
+
+    Only items that huge lists name that often can get there by those lists alone; they are the
+    core of such a list and are paired. Any other pair must also be in a short list. It is found
+    there, and then looked up in the few huge lists of its item outside the core.
+    """
+    members = huge.select("list", "copies", F.explode("items").alias("item"))
+    support = members.groupBy("item").agg((F.sum("copies") >= min_together).alias("in_core"))
+    members = lookup_table(members.join(lookup_table(support), "item"))
+    core_items = F.sort_array(F.collect_list("item")).alias("items")
+    cores = members.where("in_core").groupBy("list", "copies").agg(core_items)
+    found = materialize(count_pairs(short.unionByName(cores)))
+    looked_up = (
+        both_ways(found)
+        .join(members.where("NOT in_core").selectExpr("item AS a", "list", "copies"), "a")
+        .join(members.selectExpr("item AS b", "list", "in_core"), ["b", "list"])
+        .where("in_core OR a < b")
+        .select(F.least("a", "b"), F.greatest("a", "b"), "copies")
+    )
+    return found.union(looked_up).groupBy("a", "b").agg(F.sum("together").alias("together"))
+
+
+def frequent_pairs(lists: DataFrame, min_together: int) -> DataFrame:
+    """``a, b, together`` for the items that share at least ``min_together`` copies of lists."""
+    lists = materialize(
+        lists.select("items", "copies", F.monotonically_increasing_id().alias("list"))
+    )
+    is_huge, work = F.size("items") > HUGE_LIST, F.pow(F.size("items"), 2)
+    if lists.agg(F.sum(F.when(is_huge, work)) > F.sum(work) / 2).first()[0]:
+        pairs = _pairs_around(lists.where(~is_huge), lists.where(is_huge), min_together)
+    else:
+        pairs = count_pairs(lists)
+    return pairs.where(F.col("together") >= min_together)
+
+
 def topic_network(records: DataFrame, min_together: int, by: Keys = ()) -> Network:
     """Link the topics that at least ``min_together`` records name together.
 
@@ -96,4 +135,4 @@ def topic_network(records: DataFrame, min_together: int, by: Keys = ()) -> Netwo
     common = record_counts(records, by).where(F.col("count") >= min_together)
     topics = lookup_table(common.withColumn("node", F.monotonically_increasing_id()))
     lists = trimmed_lists(list_members(records, by), topics.withColumnRenamed("node", "item"), by)
-    return Network(topics, count_pairs(lists).where(F.col("together") >= min_together))
+    return Network(topics, frequent_pairs(lists, min_together))
