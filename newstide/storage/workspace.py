@@ -20,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.newstide.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+_AT_FULL_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _temporary_workspace: ContextVar[str | None] = ContextVar("temporary_workspace", default=None)
 
 
@@ -71,8 +73,8 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
             _temporary_workspace.reset(token)
 
 
-def _write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(path, compression=compression)
+def _write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -91,12 +93,13 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
 def lookup_table(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Materialize the side of a join that has few rows per key; the other may have hot keys.
 
-    The table is stored uncompressed, and broadcast only if that size is within the limit. A larger
-    one is joined by sort and merge; as a stored table it then has a shuffle of its own, which
-    adaptive execution needs in order to split the hot keys.
+    The table is stored with every value written out, so that its size on disk reflects its size in
+    memory, and is broadcast only if that is within the limit. A larger one is joined by sort and
+    merge; as a stored table it then has a shuffle of its own, which adaptive execution needs in
+    order to split the hot keys.
     """
     spark = rows.sparkSession
     path = new_path(spark, within)
-    table = _write_and_read(rows, path, compression="none")
+    table = _write_and_read(rows, path, **_AT_FULL_SIZE)
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return table.hint("broadcast" if Files(spark, path).size(path) <= limit else "merge")

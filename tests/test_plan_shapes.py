@@ -85,3 +85,10 @@ def test_a_small_lookup_is_broadcast_and_a_large_one_has_its_hot_key_split(spark
     assert "BroadcastHashJoin" in final_plan(facts.join(lookup_table(keys), "key"))
     session.conf.set(BROADCAST_LIMIT_SETTING, "100")
     assert "SortMergeJoin(skew=true)" in final_plan(facts.join(lookup_table(keys), "key"))
+
+
+def test_a_lookup_that_merely_compresses_well_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "100000")
+    repetitive = session.range(1000).withColumn("text", F.repeat(F.lit("x"), 1000))
+    assert "Broadcast" not in final_plan(session.range(10).join(lookup_table(repetitive), "id"))

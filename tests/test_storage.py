@@ -17,7 +17,10 @@ def local(uri):
 
 def session_on(master, settings):
     """A stand-in for a session, since a test cannot start a cluster."""
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -28,6 +31,12 @@ def test_a_cluster_must_name_its_shared_folder():
             shared_folder(session_on(master, {}))
 
 
+def test_one_machine_gets_a_folder_of_its_own_once():
+    session = session_on("local[2]", {})
+    folder = shared_folder(session)
+    assert Path(folder).is_dir() and shared_folder(session) == folder
+
+
 def test_a_temporary_workspace_removes_its_own_tables_only(spark):
     kept = local(materialize(spark.range(1)).inputFiles()[0])
     with temporary_workspace(spark):
