@@ -12,7 +12,8 @@ from itertools import count, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.storage.workspace import lookup_table, materialize, scratch_folder
+from newstide.operators.lookups import Lookup
+from newstide.storage.workspace import materialize, scratch_folder
 
 LINKS_PER_SLICE = 100_000
 _POINTER_STEPS = 4
@@ -27,20 +28,20 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(ends), *[name for name in links.columns if name not in ("a", "b")])
 
 
-def _contract(links: DataFrame, groups: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, groups: Lookup) -> DataFrame:
     """Replace both ends of each link by their ``group``."""
     for end in ("a", "b"):
-        of_end = groups.select(F.col("node").alias(end), "group")
-        links = links.join(of_end, end).withColumn(end, F.col("group")).drop("group")
+        links = groups.select(f"node AS {end}", "group").join(links, end)
+        links = links.withColumn(end, F.col("group")).drop("group")
     return links
 
 
-def _follow(first: DataFrame, *later: DataFrame) -> DataFrame:
+def _follow(first: Lookup, *later: Lookup) -> DataFrame:
     """Chain tables of ``node, group``. A group that a later table omits stays as it is."""
-    followed = first.select("node", "group")
+    followed = first.table.select("node", "group")
     for groups in later:
-        onward = groups.selectExpr("node AS group", "group AS next_group")
-        followed = followed.join(onward, "group", "left").selectExpr(
+        onward = groups.select("node AS group", "group AS next_group")
+        followed = onward.join(followed, "group", "left").selectExpr(
             "node", "coalesce(next_group, group) AS group"
         )
     return followed
@@ -67,17 +68,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node points to its neighbour of least hash and follows those pointers for a
     few steps. Nodes that end up together are contracted (Bögeholz, Brand and Todor, 2020). With a
     new hash each time, the number of passes grows with the logarithm of a component's size, even
-    for a long chain.
+    for a long chain. Only the distinct links between groups go on, so each pass is smaller.
     """
     with scratch_folder(links.sparkSession) as scratch:
-        links = materialize(links.select("a", "b"), scratch)
-        groups = pointers = lookup_table(_least_neighbours(links, seed=0), scratch)
-        for seed in count(1):
-            groups = lookup_table(_follow(groups, *[pointers] * _POINTER_STEPS), scratch)
-            pointers = lookup_table(_least_neighbours(_contract(links, groups), seed), scratch)
-            if pointers.isEmpty():
-                break
-        return materialize(groups.toDF("node", "component"))
+        links, passes = materialize(links.select("a", "b"), scratch), []
+        for seed in count():
+            pointers = Lookup.of(_least_neighbours(links, seed), scratch)
+            passes.append(Lookup.of(_follow(*[pointers] * _POINTER_STEPS), scratch))
+            between = _contract(links, passes[-1]).where("a != b")
+            between = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            links = materialize(between.distinct(), scratch)
+            if links.isEmpty():
+                return materialize(_follow(*passes).toDF("node", "component"))
 
 
 def _slices() -> Column:
@@ -217,10 +219,10 @@ def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFram
         edges = materialize(edges, scratch)
         contractions, quality, gain = [], -1.0, 1.0
         while gain >= min_gain:
-            members = lookup_table(_singletons(edges), scratch)
+            members = Lookup.of(_singletons(edges), scratch)
             for sweep in range(_SWEEPS_PER_LEVEL):
-                moved = _sweep(edges, members, total, upwards=sweep % 2 == 0)
-                members = lookup_table(moved, scratch)
+                moved = _sweep(edges, members.table, total, upwards=sweep % 2 == 0)
+                members = Lookup.of(moved, scratch)
             merged = _contract(edges, members).groupBy("a", "b")
             edges = materialize(merged.agg(F.sum("weight").alias("weight")), scratch)
             gain = _modularity(edges, total) - quality

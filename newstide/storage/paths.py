@@ -60,16 +60,20 @@ class Files:
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(source_path, target_path, options)
 
-    def write_marker(self, path: str, text: str = "") -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a small file so that a reader sees all of it or none."""
         draft = f"{path}.draft"
         stream = self._system.create(self._path(draft), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
 
+    def write_marker(self, path: str, text: str = "") -> None:
+        """Write a small text file in one step."""
+        self.write_bytes(path, text.encode())
+
     def read_marker(self, path: str) -> str:
         """The text of a small file."""
         stream = self._system.open(self._path(path))

@@ -5,12 +5,14 @@ its true size.
 """
 
 import atexit
+import os
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,13 @@ _AT_FULL_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
 _temporary_workspace: ContextVar[str | None] = ContextVar("temporary_workspace", default=None)
 
 
+@cache
+def _one_machine_folder() -> str:
+    own = tempfile.mkdtemp(prefix="newstide-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    return f"file:{os.path.realpath(own)}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a one-machine session may leave it unset."""
     context = spark.sparkContext
@@ -33,10 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    own = tempfile.mkdtemp(prefix="newstide-")
-    atexit.register(shutil.rmtree, own, ignore_errors=True)
-    context.setCheckpointDir(own)
-    return context.getCheckpointDir()
+    return _one_machine_folder()
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -90,16 +96,20 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield materialize(rows, scratch)
 
 
-def lookup_table(rows: DataFrame, within: str | None = None) -> DataFrame:
-    """Materialize the side of a join that has few rows per key; the other may have hot keys.
+def measured_table(rows: DataFrame, within: str | None = None) -> tuple[DataFrame, bool]:
+    """Materialize the rows, and say whether the table is within the limit for broadcasts.
 
     The table is stored with every value written out, so that its size on disk reflects its size in
-    memory, and is broadcast only if that is within the limit. A larger one is joined by sort and
-    merge; as a stored table it then has a shuffle of its own, which adaptive execution needs in
-    order to split the hot keys.
+    memory.
     """
     spark = rows.sparkSession
     path = new_path(spark, within)
     table = _write_and_read(rows, path, **_AT_FULL_SIZE)
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return table.hint("broadcast" if Files(spark, path).size(path) <= limit else "merge")
+    return table, Files(spark, path).size(path) <= limit
+
+
+def lookup_table(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Materialize one side of a join: broadcast if it measures small, else sorted and merged."""
+    table, is_small = measured_table(rows, within)
+    return table.hint("broadcast" if is_small else "merge")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from newstide.operators.lookups import ROWS_PER_SLICE_SETTING
 from newstide.session import build_session
 from newstide.storage.workspace import BROADCAST_LIMIT_SETTING, temporary_workspace
 
@@ -31,7 +32,7 @@ def spark() -> Iterator[SparkSession]:
 def spread_spark(spark: SparkSession) -> SparkSession:
     """A session far from UTC that plans small data as if it were large.
 
-    Nothing is broadcast and shuffle partitions are not merged.
+    No table is broadcast, hot keys are salted early and shuffle partitions are not merged.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
@@ -39,12 +40,15 @@ def spread_spark(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set(ROWS_PER_SLICE_SETTING, "50")
     return session
 
 
 @pytest.fixture(scope="session")
 def archive() -> str:
     """The folder with the sample archive."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
