@@ -1,33 +1,65 @@
-"""Strict reading of JSON text that may be damaged."""
+"""Strict reading of JSON text that may be damaged, one level at a time.
+
+Spark can return the parts of an array or object as text, but then a string looks like any other
+value with the same characters. So every string first gets a tag as its first character. A *value*
+here is the tagged content of a string, the JSON of anything else, or null. Where an object repeats
+a key the last one wins, as it does in a browser. No session setting or size limit is involved.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A list entry as stored. The count is read as text so that 1.5 or true is not taken for 1.
-STORED_ENTRY = "struct<topic:string,count:string>"
+from newstide.functions.fields import let
 
+_TAG = "s"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
 
-def parse_document(text: Column, layout: str) -> Column:
-    """Read a text that is exactly one JSON value as ``layout``; any other text gives null.
 
-    Parts of the value that do not fit the layout become null one by one. An object that repeats a
-    key counts as damaged.
-    """
-    # Spark's parsers stop after the first value and accept whatever follows it. Here the text is
+def json_value(text: Column) -> Column:
+    """The value of a text that is exactly one JSON value; any other text gives null."""
+    # Spark's parser stops after the first value and accepts whatever follows it. Here the text is
     # parsed inside an array that ends with its own hash, which comes second only if nothing does.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
+    seal = F.xxhash64(text).cast("string")
+    tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_TAG}$1')
+    sealed = F.from_json(F.format_string("[%s,%s]", tagged, seal), "array<string>", _STRICT)
+    return let(sealed, lambda parts: F.when(F.get(parts, 1) == seal, F.get(parts, 0)))
+
+
+def json_source(value: Column) -> Column:
+    """An array or object as plain JSON again."""
+    return F.regexp_replace(value, f'"{_TAG}?{_REST_OF_STRING}', '"$1')
+
+
+def json_elements(value: Column) -> Column:
+    """The values in an array; null for anything else."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>", _STRICT))
+
+
+def json_fields(value: Column, *names: str) -> Column:
+    """A struct with the values that an object has under these names; null for anything else."""
+    tagged, plain = (",".join(f"`{tag}{name}`:string" for name in names) for tag in (_TAG, ""))
+    fields = F.from_json(value, f"struct<{tagged}>", _STRICT).cast(f"struct<{plain}>")
+    return F.when(value.startswith("{"), fields)
+
+
+def json_string(value: Column) -> Column:
+    """The text of a string; null for anything else."""
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
 
-    def unseal(value: Column) -> Column:
-        whole = F.try_variant_get(value, "$[1]", "bigint") == seal
-        return F.when(whole, F.try_variant_get(value, "$[0]", layout))
 
-    # Going through a lambda parses the text once for both lookups.
-    return F.get(F.transform(F.array(sealed), unseal), 0)
+def list_entry(value: Column) -> Column:
+    """The ``topic`` of a stored list entry if it is a string, and its ``count`` if an integer."""
 
+    def read(entry: Column) -> Column:
+        count = F.coalesce(json_string(entry["count"]), entry["count"]).try_cast("bigint")
+        return F.struct(json_string(entry["topic"]).alias("topic"), count.alias("count"))
 
-def entry_count(entry: Column) -> Column:
-    """The integer count of a stored entry, else null."""
-    return entry["count"].try_cast("bigint")
+    return let(json_fields(value, "topic", "count"), read)

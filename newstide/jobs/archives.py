@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from newstide.operators.archives import check_archive_lines, newest_history
 from newstide.operators.feeds import repaired_feeds
-from newstide.schema import LIST_LENGTH
 from newstide.sinks.tables import replace_table
 from newstide.storage.paths import join_path
+from newstide.storage.workspace import temporary_table
 
 
 def consolidate_archive(lines: DataFrame, output: str) -> DataFrame:
@@ -21,15 +21,14 @@ def consolidate_archive(lines: DataFrame, output: str) -> DataFrame:
     return replace_table(newest_history(checked), join_path(output, "history"))
 
 
-def repair_feeds(
-    feeds: DataFrame, output: str, day_field: str = "data", length: int = LIST_LENGTH
-) -> DataFrame:
+def repair_feeds(feeds: DataFrame, output: str, day_field: str = "data") -> DataFrame:
     """Rewrite stored feeds in the layout that the timeline page draws, and return them.
 
-    They go to ``<output>/feeds/outcome=repaired``. The ids of the feeds that cannot be read go to
-    ``outcome=unreadable`` beside it.
+    They go to ``<output>/feeds`` with all their entries. Objects with a bad or repeated day and
+    unreadable bodies go to ``<output>/set_aside``, so that nothing is lost.
     """
-    outcome = F.when(F.col("body").isNull(), "unreadable").otherwise("repaired")
-    repaired = repaired_feeds(feeds, day_field, length).withColumn("outcome", outcome)
-    written = replace_table(repaired, join_path(output, "feeds"), "outcome")
-    return written.where(F.col("outcome") == "repaired").drop("outcome")
+    with temporary_table(repaired_feeds(feeds, day_field)) as repaired:
+        set_aside = repaired.select("feed_id", F.inline("set_aside"))
+        replace_table(set_aside, join_path(output, "set_aside"))
+        readable = repaired.where(F.col("body").isNotNull()).drop("set_aside")
+        return replace_table(readable, join_path(output, "feeds"))

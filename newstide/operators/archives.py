@@ -4,48 +4,51 @@ Three layouts occur: a list named ``result``, a list named ``results``, and a li
 that hold the entries as JSON.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.fields import evaluated_once
-from newstide.functions.json_text import STORED_ENTRY, entry_count, parse_document
+from newstide.functions.fields import evaluated_once, let
+from newstide.functions.json_text import (
+    json_elements,
+    json_fields,
+    json_string,
+    json_value,
+    list_entry,
+)
 from newstide.functions.times import iso_day
+from newstide.operators.lookups import Lookup
 from newstide.operators.ranking import first_rows
-from newstide.storage.workspace import lookup_table, materialize
+from newstide.storage.workspace import materialize
 
 
-def _parse_line(element_type: str) -> Column:
-    entries = f"array<{element_type}>"
-    layout = f"struct<date:string,result:{entries},results:{entries}>"
-    return parse_document(F.col("line_text"), layout)
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Add the fields of each ``line`` that is a JSON object, and the ``elements`` of its list."""
+    value = json_value(F.col("line_text"))
+    line = let(value, lambda stored: json_fields(stored, "date", "result", "results"))
+    elements = F.coalesce(json_elements(F.col("line.result")), json_elements(F.col("line.results")))
+    return lines.withColumn("line", evaluated_once(line)).withColumn("elements", elements)
 
 
 def check_archive_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``date`` and, if the line cannot be used, the ``reason``."""
-    parsed = lines.withColumn("line", evaluated_once(_parse_line("variant")))
     reason = (
         F.when(F.col("line").isNull(), "not_a_json_object")
         .when(F.col("date").isNull(), "bad_date")
-        .when(F.coalesce("line.result", "line.results").isNull(), "no_list")
+        .when(F.col("elements").isNull(), "no_list")
     )
-    dated = parsed.withColumn("date", iso_day(F.col("line.date")))
-    return dated.withColumn("reason", reason).drop("line")
+    dated = _parsed(lines).withColumn("date", iso_day(json_string(F.col("line.date"))))
+    return dated.withColumn("reason", reason).drop("line", "elements")
 
 
 def _entries(usable: DataFrame) -> DataFrame:
     """One row per list element of each line. An empty list gives a row with no ``position``."""
-    # Read as text, an object gives its JSON and a string its content, so all layouts look alike.
-    elements = usable.withColumn("line", _parse_line("string")).select(
-        "date",
-        "run_id",
-        F.posexplode_outer(F.coalesce("line.result", "line.results")).alias("index", "element"),
+    elements = _parsed(usable).select(
+        "date", "run_id", F.posexplode_outer("elements").alias("index", "element")
     )
-    return elements.withColumn("entry", parse_document(F.col("element"), STORED_ENTRY)).select(
-        "date",
-        (F.col("index") + 1).alias("position"),
-        "entry.topic",
-        entry_count(F.col("entry")).alias("count"),
-        "run_id",
+    encoded = json_string(F.col("element"))
+    decoded = F.when(encoded.isNull(), F.col("element")).otherwise(json_value(encoded))
+    return elements.withColumn("entry", evaluated_once(let(decoded, list_entry))).select(
+        "date", (F.col("index") + 1).alias("position"), "entry.topic", "entry.count", "run_id"
     )
 
 
@@ -60,7 +63,7 @@ def run_agreement(checked: DataFrame) -> DataFrame:
     """Per date and topic, how many ``runs`` of the ``day_runs`` list it, and with what counts."""
     entries = materialize(_entries(checked.where(F.col("reason").isNull())))
     days = entries.groupBy("date").agg(F.count_distinct("run_id").alias("day_runs"))
-    return (
+    topics = (
         entries.where(F.col("topic").isNotNull())
         .groupBy("date", "topic")
         .agg(
@@ -68,6 +71,6 @@ def run_agreement(checked: DataFrame) -> DataFrame:
             F.min("count").alias("lowest_count"),
             F.max("count").alias("highest_count"),
         )
-        .join(lookup_table(days), "date")
-        .select("date", "topic", "runs", "day_runs", "lowest_count", "highest_count")
     )
+    compared = Lookup.of(days).join(topics, "date")
+    return compared.select("date", "topic", "runs", "day_runs", "lowest_count", "highest_count")

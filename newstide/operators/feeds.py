@@ -6,13 +6,21 @@ work here stays inside that row and nothing is shuffled.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.fields import evaluated_once
-from newstide.functions.json_text import STORED_ENTRY, entry_count, parse_document
+from newstide.functions.fields import evaluated_once, let
+from newstide.functions.json_text import (
+    json_elements,
+    json_fields,
+    json_source,
+    json_string,
+    json_value,
+    list_entry,
+)
 from newstide.functions.times import iso_day
 from newstide.operators.timeline import timeline_columns, topic_at
 from newstide.schema import LIST_LENGTH
@@ -29,25 +37,30 @@ TICK_STEPS = {
 
 
 def _feed_objects(feeds: DataFrame, lists: Sequence[str] = ("result",)) -> DataFrame:
-    """``feed_id`` and the feed's ``objects`` with their checked dates; null if unreadable.
+    """Each feed with its ``objects`` with their checked dates; null if unreadable.
 
     An object's ``result`` is the first list that it has under one of the names in ``lists``.
     """
-    fields = ",".join(f"{name}:array<{STORED_ENTRY}>" for name in lists)
-    layout = f"array<struct<date:string,data:string,{fields}>>"
-
-    def describe(stored: Column, index: Column) -> Column:
-        return F.struct(
-            iso_day(F.coalesce(stored["date"], stored["data"])).alias("date"),
-            index.alias("index"),
-            (stored["date"].isNull() & stored["data"].isNotNull()).alias("named_data"),
-            F.coalesce(*[stored[name] for name in lists]).alias("result"),
-        )
 
-    parsed = feeds.select("feed_id", parse_document(F.col("body"), layout).alias("stored"))
-    readable = F.forall("stored", lambda stored: stored.isNotNull())
-    objects = F.when(readable, F.transform("stored", describe))
-    return parsed.select("feed_id", objects.alias("objects"))
+    def describe(source: Column, index: Column) -> Column:
+        def of_fields(stored: Column) -> Column:
+            entries = F.coalesce(*[json_elements(stored[name]) for name in lists])
+            return F.struct(
+                iso_day(json_string(F.coalesce(stored["date"], stored["data"]))).alias("date"),
+                index.alias("index"),
+                (stored["date"].isNull() & stored["data"].isNotNull()).alias("named_data"),
+                F.transform(entries, list_entry).alias("result"),
+                source.alias("source"),
+            )
+
+        return let(json_fields(source, "date", "data", *lists), of_fields)
+
+    def objects(elements: Column) -> Column:
+        readable = F.forall(elements, lambda element: element.startswith("{"))
+        return F.when(readable, F.transform(elements, describe))
+
+    parsed = let(let(json_value(F.col("body")), json_elements), objects)
+    return feeds.select("feed_id", "body", evaluated_once(parsed).alias("objects"))
 
 
 def feed_days(feeds: DataFrame) -> DataFrame:
@@ -94,7 +107,7 @@ def flat_entries(feeds: DataFrame) -> DataFrame:
         "date",
         (F.col("index") + 1).alias("position"),
         "entry.topic",
-        entry_count(F.col("entry")).alias("count"),
+        "entry.count",
     )
 
 
@@ -103,28 +116,93 @@ def feed_timelines(feeds: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return _feed_calendar(feeds).select("feed_id", *timeline_columns(F.col("result"), k))
 
 
+def _tick_step(visible_days: Column, ticks: int) -> Column:
+    """The step that is nearest, by ratio, to giving a range this many ticks."""
+    # Of two neighbouring steps, the shorter is nearer below their geometric mean.
+    wanted = visible_days / ticks
+    nearest = [F.when(wanted * wanted < low * high, low) for low, high in pairwise(TICK_STEPS)]
+    return F.coalesce(*nearest, F.lit(max(TICK_STEPS)))
+
+
+def _is_tick(day: Column, step: Column) -> Column:
+    return F.coalesce(*[F.when(step == days, test(day)) for days, test in TICK_STEPS.items()])
+
+
 def axis_ticks(feeds: DataFrame, ticks: int = 10) -> DataFrame:
     """About ``ticks`` evenly spaced dates over each feed's range, with their leading topics."""
-    # Of two neighbouring steps, the shorter is nearer by ratio below their geometric mean.
-    wanted = F.col("span") / ticks
-    nearest = [F.when(wanted * wanted < low * high, low) for low, high in pairwise(TICK_STEPS)]
-    on_tick = [
-        F.when(F.col("step_days") == step, is_tick(F.col("date")))
-        for step, is_tick in TICK_STEPS.items()
-    ]
     return (
         _feed_calendar(feeds)
-        .withColumn("step_days", evaluated_once(F.coalesce(*nearest, F.lit(max(TICK_STEPS)))))
-        .where(F.coalesce(*on_tick))
+        .withColumn("step_days", evaluated_once(_tick_step(F.col("span"), ticks)))
+        .where(_is_tick(F.col("date"), F.col("step_days")))
         .select("feed_id", "date", "step_days", topic_at(F.col("result"), 0).alias("top_topic"))
     )
 
 
+def _view(start: Column, end: Column, ticks: int, k: int) -> Column:
+    """``date, step_days, topics`` for each tick of a range given in days since 1970."""
+
+    def with_step(step: Column) -> Column:
+        def shown(day: Column) -> Column:
+            of_day = F.filter("objects", lambda item: item["date"] == day)
+            last = F.try_element_at(of_day, F.lit(-1))
+            topics = let(last["result"], lambda own: F.array(*[topic_at(own, n) for n in range(k)]))
+            return F.struct(day.alias("date"), step.alias("step_days"), topics.alias("topics"))
+
+        numbers = F.filter(F.sequence(F.floor(start), F.floor(end)), lambda day: day >= start)
+        days = F.transform(numbers, lambda day: F.date_from_unix_date(day.cast("int")))
+        return F.transform(F.filter(days, lambda day: _is_tick(day, step)), shown)
+
+    return let(_tick_step(end - start, ticks), with_step)
+
+
+def _day_number(moment: date | datetime) -> float:
+    if not isinstance(moment, datetime):
+        moment = datetime.combine(moment, time.min)
+    return (moment.replace(tzinfo=None) - datetime(1970, 1, 1)) / timedelta(days=1)
+
+
+def zoomed_view(
+    feeds: DataFrame,
+    first: date | datetime,
+    last: date | datetime,
+    ticks: int = 10,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """``feed_id, date, step_days, topics``: what the page shows of each feed in a visible range.
+
+    The step is chosen for about ``ticks`` ticks. A tick on a day that the feed lacks is blank.
+    """
+    start, end = _day_number(first), _day_number(last)
+    if end < start:
+        raise ValueError("the range must not end before it starts")
+    readable = _feed_objects(feeds).where(F.col("objects").isNotNull())
+    return readable.select("feed_id", F.inline(_view(F.lit(start), F.lit(end), ticks, k)))
+
+
+def zoom_panes(
+    feeds: DataFrame, zooms: Sequence[int] = (2, 4, 8), ticks: int = 10, k: int = LIST_LENGTH
+) -> DataFrame:
+    """The view of each ``pane`` when a feed's own range is cut into ``zoom`` equal ones."""
+    first, last = (F.unix_date(end("objects.date")) for end in (F.array_min, F.array_max))
+
+    def panes(zoom: Column) -> Column:
+        def pane(number: Column) -> Column:
+            start, end = (first + (last - first) * n / zoom for n in (number - 1, number))
+            view = _view(start, end, ticks, k)
+            return F.struct(zoom.alias("zoom"), number.alias("pane"), view.alias("view"))
+
+        return F.transform(F.sequence(F.lit(1), zoom), pane)
+
+    views = F.inline(F.flatten(F.transform(F.lit(list(zooms)), panes)))
+    by_pane = _feed_objects(feeds).select("feed_id", views)
+    return by_pane.select("feed_id", "zoom", "pane", F.inline("view"))
+
+
 def _has_rising_count(entries: Column) -> Column:
     rises = F.zip_with(
         entries,
         F.slice(entries, 2, F.array_size(entries)),
-        lambda entry, following: entry_count(following) > entry_count(entry),
+        lambda entry, following: following["count"] > entry["count"],
     )
     return F.array_contains(rises, True)
 
@@ -150,42 +228,59 @@ def validate_feeds(feeds: DataFrame) -> DataFrame:
     )
 
 
-def _best_entries(entries: Column, k: int) -> Column:
-    """The k entries of highest count among those with a topic and a count; ties stay in order."""
+def _by_count(entries: Column) -> Column:
+    """All entries, highest count first. Ties stay in order, and entries without one in place."""
 
     def keyed(entry: Column, index: Column) -> Column:
-        count = entry_count(entry).alias("count")
-        return F.struct(count, (-index).alias("earliness"), entry["topic"].alias("topic"))
+        topic = F.coalesce(entry["topic"], F.lit("")).alias("topic")
+        whole = F.struct(topic, entry["count"].alias("count")).alias("entry")
+        return F.struct(entry["count"].alias("count"), (-index).alias("earliness"), whole)
 
-    whole = F.filter(
-        F.transform(entries, keyed),
-        lambda entry: entry["topic"].isNotNull() & entry["count"].isNotNull(),
-    )
-    best = F.transform(
-        F.slice(F.sort_array(whole, asc=False), 1, k),
-        lambda entry: F.struct(entry["topic"].alias("topic"), entry["count"].alias("count")),
-    )
-    return F.coalesce(best, F.array())
+    def placed(place: Column, item: Column) -> Column:
+        return F.struct(place["earliness"].alias("earliness"), item["entry"].alias("entry"))
+
+    def reordered(items: Column) -> Column:
+        counted = F.filter(items, lambda item: item["count"].isNotNull())
+        others = F.filter(items, lambda item: item["count"].isNull())
+        moved = F.zip_with(counted, F.sort_array(counted, asc=False), placed)
+        return F.sort_array(F.concat(moved, F.zip_with(others, others, placed)), asc=False)["entry"]
+
+    return F.coalesce(let(F.transform(entries, keyed), reordered), F.array())
 
 
-def repaired_feeds(feeds: DataFrame, day_field: str = "data", k: int = LIST_LENGTH) -> DataFrame:
-    """``feed_id`` and a ``body`` that the page can draw, or null if the feed is unreadable.
+def repaired_feeds(feeds: DataFrame, day_field: str = "data") -> DataFrame:
+    """``feed_id``, a ``body`` that the page can draw or null, and what was ``set_aside``.
 
-    It has each real day once, in ascending order and under ``day_field``. The day's list, whether
-    it was stored as ``result`` or ``results``, is sorted by count and cut to k whole entries.
+    The body has each real day once, in ascending order and under ``day_field``. The day's list,
+    whether it was stored as ``result`` or ``results``, keeps every entry and is sorted by count; a
+    missing topic becomes ``''``. Each object that is left out, or the body of an unreadable feed,
+    is set aside as ``position, reason, text``.
     """
 
-    def is_last_of_its_day(day: Column, index: Column) -> Column:
-        return ~day["date"].eqNullSafe(F.get("days", index + 1)["date"])
+    def flaw(day: Column, index: Column) -> Column:
+        is_repeated = day["date"] == F.get("days", index + 1)["date"]
+        return F.when(day["date"].isNull(), "bad_day").when(is_repeated, "repeated_day")
 
     def rewritten(day: Column) -> Column:
-        entries = _best_entries(day["result"], k)
-        return F.struct(day["date"].alias(day_field), entries.alias("result"))
+        return F.struct(day["date"].alias(day_field), _by_count(day["result"]).alias("result"))
 
-    dated = F.filter("objects", lambda item: item["date"].isNotNull())
-    body = F.to_json(F.transform(F.filter("days", is_last_of_its_day), rewritten))
+    def note(position: Column, reason: Column, text: Column) -> Column:
+        return F.struct(position.alias("position"), reason.alias("reason"), text.alias("text"))
+
+    def dropped(day: Column, index: Column) -> Column:
+        reason, text = flaw(day, index), json_source(day["source"])
+        return F.when(reason.isNotNull(), note(day["index"] + 1, reason, text))
+
+    kept = F.filter("days", lambda day, index: flaw(day, index).isNull())
+    left_out = F.array_compact(F.transform("days", dropped))
+    unreadable = F.array(note(F.lit(None).cast("int"), F.lit("unreadable"), F.col("body")))
+    ordered = evaluated_once(F.sort_array("objects"))
     return (
         _feed_objects(feeds, ("result", "results"))
-        .select("feed_id", F.sort_array(dated).alias("days"))
-        .select("feed_id", body.alias("body"))
+        .withColumn("days", ordered)
+        .select(
+            "feed_id",
+            F.to_json(F.transform(kept, rewritten), {"ignoreNullFields": "true"}).alias("body"),
+            F.coalesce(left_out, unreadable).alias("set_aside"),
+        )
     )

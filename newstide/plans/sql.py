@@ -22,6 +22,11 @@ def json_list_sql(value: str) -> str:
     return f"CASE WHEN json_type({value}) = 'ARRAY' THEN json_extract({value}, '$[*]') END"
 
 
+def json_topic_sql(entry: str) -> str:
+    """SQL for the topic of a JSON list entry if it is a string."""
+    return f"CASE WHEN json_type({entry}, '$.topic') = 'VARCHAR' THEN {entry} ->> 'topic' END"
+
+
 def json_count_sql(entry: str) -> str:
     """SQL for the integer count of a JSON list entry."""
     return f"TRY_CAST(regexp_extract({entry} ->> 'count', '^-?[0-9]+$') AS BIGINT)"
@@ -57,6 +62,11 @@ LINES_SQL = """
 SELECT file_name, fields, fields[2] AS date_text, nullif(fields[24], '') AS all_names
 FROM (SELECT file_name, string_split(line_text, chr(9)) AS fields FROM record_lines)"""
 
+FITS_SCHEMA_SQL = """len(fields) = 27 AND (
+    fields[3] = ''
+    OR regexp_full_match(fields[3], '[+-]?[0-9]+') AND TRY_CAST(fields[3] AS INTEGER) IS NOT NULL
+)"""
+
 WITH_RECORDS_SQL = f"WITH RECURSIVE source AS ({RECORDS_SQL}), {DAILY_STEPS_SQL}"
 WITH_LINES_SQL = f"WITH source AS ({LINES_SQL}), {DAILY_STEPS_SQL}"
 

@@ -18,6 +18,7 @@ from newstide.plans.sql import (
     iso_day_sql,
     json_count_sql,
     json_list_sql,
+    json_topic_sql,
     place_sql,
 )
 from newstide.sources.replay import monthly_deliveries
@@ -145,7 +146,8 @@ entries AS (
            TRY_CAST(unnest(list) ->> '$' AS JSON) AS entry
     FROM winners
 )
-SELECT date, position, entry ->> 'topic' AS topic, {json_count_sql("entry")} AS count, run_id
+SELECT date, position, {json_topic_sql("entry")} AS topic,
+       {json_count_sql("entry")} AS count, run_id
 FROM entries
 """
 
@@ -161,7 +163,7 @@ def archive_run_agreement(spark: SparkSession, table_dir: str) -> DataFrame:
 RUN_AGREEMENT_SQL = f"""{_WITH_ARCHIVE_SQL},
 days AS (SELECT date, count(DISTINCT run_id) AS day_runs FROM usable GROUP BY date),
 entries AS (
-    SELECT date, run_id, entry ->> 'topic' AS topic, {json_count_sql("entry")} AS count
+    SELECT date, run_id, {json_topic_sql("entry")} AS topic, {json_count_sql("entry")} AS count
     FROM (SELECT date, run_id, TRY_CAST(unnest(list) ->> '$' AS JSON) AS entry FROM usable)
 )
 SELECT date, topic, count(DISTINCT run_id) AS runs, day_runs, min(count) AS lowest_count,

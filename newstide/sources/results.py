@@ -11,6 +11,12 @@ def read_results(spark: SparkSession, folder: str, layout: str = RESULT) -> Data
     return spark.read.json(folder, schema=layout, mode="FAILFAST", recursiveFileLookup=True)
 
 
+def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Published feeds as ``feed_id, body``, like stored ones. The id is the path."""
+    documents = spark.read.text(path, wholetext=True)
+    return documents.selectExpr("_metadata.file_path AS feed_id", "value AS body")
+
+
 def read_feed(
     spark: SparkSession, path: str, day_field: str = "date", entries: str = ENTRIES
 ) -> DataFrame:

@@ -20,8 +20,15 @@ def is_real_day(value):
         return False
 
 
-def is_whole(entry):
-    return isinstance(entry, dict) and "topic" in entry and isinstance(entry.get("count"), int)
+def mended(entry):
+    kinds, stored = {"topic": str, "count": int}, entry if isinstance(entry, dict) else {}
+    usable = {key: stored[key] for key in kinds if type(stored.get(key)) is kinds[key]}
+    return {"topic": ""} | usable
+
+
+def by_count(entries):
+    counted = iter(sorted((e for e in entries if "count" in e), key=lambda entry: -entry["count"]))
+    return [next(counted) if "count" in entry else entry for entry in entries]
 
 
 def repaired_by_hand(body):
@@ -36,8 +43,7 @@ def repaired_by_hand(body):
         day = item.get("data") if item.get("date") is None else item["date"]
         lists = [item[name] for name in ("result", "results") if isinstance(item.get(name), list)]
         if is_real_day(day):
-            entries = filter(is_whole, lists[0] if lists else [])
-            days[day] = sorted(entries, key=lambda entry: -entry["count"])[:10]
+            days[day] = by_count([mended(entry) for entry in (lists[0] if lists else [])])
     return [{"data": day, "result": days[day]} for day in sorted(days)]
 
 
@@ -50,12 +56,20 @@ def test_feeds_are_repaired_and_then_stay_as_they_are(spark, archive, tmp_path,
     assert [(feed_id, json.loads(body)) for feed_id, body in rows_of(repaired)] == [
         (feed_id, days) for feed_id, days in expected if days is not None
     ]
-    assert rows_of(repaired_feeds(repaired)) == rows_of(repaired)
+    assert rows_of(repaired_feeds(repaired)) == [(*feed, []) for feed in rows_of(repaired)]
 
 
-def test_unreadable_feeds_are_listed_apart(spark, tmp_path):
+def test_nothing_is_lost(spark, tmp_path):
     # Made-up bodies, the second cut off on purpose.
-    feeds = frame(spark, [(1, '[{"data":"2020-01-01"}]'), (2, "[{")], "feed_id bigint, body string")
-    repaired = repair_feeds(feeds, str(tmp_path), day_field="date")
-    assert rows_of(repaired) == [(1, '[{"date":"2020-01-01","result":[]}]')]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/feeds/outcome=unreadable")) == [(2, None)]
+    entries = [{"topic": "No count"}] + [{"topic": f"T{n}", "count": n} for n in range(12)]
+    undated, older = '{"result":["s"],"note":"é"}', '{"date":"2020-01-01","result":[]}'
+    body = f"[{undated},{older},{json.dumps({'data': '2020-01-01', 'results': entries})}]"
+    feeds = frame(spark, [(1, body), (2, "[{")], "feed_id bigint, body string")
+    ((feed_id, repaired),) = rows_of(repair_feeds(feeds, str(tmp_path), day_field="date"))
+    expected = [{"date": "2020-01-01", "result": entries[:1] + entries[:0:-1]}]
+    assert (feed_id, json.loads(repaired)) == (1, expected)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/set_aside")) == [
+        (1, 1, "bad_day", undated),
+        (1, 2, "repeated_day", older),
+        (2, None, "unreadable", "[{"),
+    ]
