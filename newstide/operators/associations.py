@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from newstide.functions.fields import evaluated_once
 from newstide.functions.names import distinct_topics
 from newstide.operators.counting import record_topics
-from newstide.operators.graphs import both_ways
-from newstide.operators.pairs import count_pairs, list_members, topic_network, trimmed_lists
+from newstide.operators.lists import trimmed_lists
+from newstide.operators.lookups import Lookup
+from newstide.operators.pairs import count_pairs, frequent_pairs, topic_network
 from newstide.operators.ranking import first_rows, listed_per_date, top_topics
 from newstide.schema import LIST_LENGTH
-from newstide.storage.workspace import lookup_table, materialize
+from newstide.storage.workspace import materialize
 
 _LEADERS_PER_PAIR = 5
 
@@ -33,7 +34,8 @@ def _pairs_among_leaders(dated: DataFrame, leaders: DataFrame, k: int) -> DataFr
     """Each date's best pairs among a few topics, which are picked out of a list inside its row."""
     items = F.sort_array(F.array_intersect("listed", distinct_topics(F.col("all_names"))))
     lists = (
-        dated.join(lookup_table(listed_per_date(leaders)), "date")
+        Lookup.of(listed_per_date(leaders))
+        .join(dated.select("date", "all_names"), "date")
         .select("date", evaluated_once(items).alias("items"), F.lit(1).alias("copies"))
         .where(F.size("items") > 1)
     )
@@ -43,13 +45,13 @@ def _pairs_among_leaders(dated: DataFrame, leaders: DataFrame, k: int) -> DataFr
 def _pairs_among_contenders(dated: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
     """Each date's best pairs among any number of topics.
 
-    A topic that does not recur in another list can win only from among its list's first k + 1
-    topics, since every earlier pair of that list is at least as frequent.
+    Topics that occur in exactly the same lists, and so have the same sum of list hashes, have the
+    same count with any partner. Only the first k + 1 of them can be in a winning pair.
     """
-    vocabulary = contenders.select("date", "topic", F.struct("topic", "recurs").alias("item"))
-    lists = trimmed_lists(list_members(dated, ["date"]), lookup_table(vocabulary), ["date"])
-    can_win = F.filter("items", lambda item, index: item["recurs"] | (index <= k))
-    return _best_pairs(count_pairs(lists.withColumn("items", can_win["topic"]), ["date"]), k)
+    alike = first_rows(contenders, ["date", "count", "lists"], ["topic"], k + 1)
+    vocabulary = Lookup.of(alike.selectExpr("date", "topic", "topic AS item"))
+    lists = materialize(trimmed_lists(dated, vocabulary, ["date"]))
+    return _best_pairs(count_pairs(lists, ["date"]), k)
 
 
 def top_pairs(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -63,34 +65,29 @@ def top_pairs(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     counts = materialize(
         record_topics(dated, "date", F.xxhash64("all_names").alias("list"))
         .groupBy("date", "topic")
-        .agg(F.count("*").alias("count"), (F.min("list") != F.max("list")).alias("recurs"))
+        .agg(F.count("*").alias("count"), F.sum(F.col("list").cast("decimal(20)")).alias("lists"))
     )
     leading = materialize(_pairs_among_leaders(dated, top_topics(counts, leaders), k))
     floors = leading.where(F.col("rank") == k).select("date", F.col("count").alias("floor"))
     reaches_floor = F.col("count") >= F.coalesce("floor", F.lit(1))
     contenders = counts.join(floors, "date", "left").where(reaches_floor)
-    unsettled = lookup_table(
+    unsettled = Lookup.of(
         contenders.groupBy("date").count().where(F.col("count") > leaders).select("date")
     )
-    recounted = _pairs_among_contenders(
-        dated.join(unsettled, "date"), contenders.join(unsettled, "date"), k
-    )
-    return leading.join(unsettled, "date", "left_anti").unionByName(recounted)
+    if unsettled.table.isEmpty():
+        return leading
+    again = unsettled.join(dated.select("date", "all_names"), "date")
+    recounted = _pairs_among_contenders(again, unsettled.join(contenders, "date"), k)
+    return unsettled.join(leading, "date", "left_anti").unionByName(recounted)
 
 
 def closest_partners(records: DataFrame, partners: int = 5, min_together: int = 3) -> DataFrame:
     """Each topic's first partners by the share of their records that name both (Jaccard)."""
-    network = topic_network(records, min_together)
-    scored = (
-        both_ways(network.links)
-        .join(network.end("a"), "a")
-        .join(network.end("b"), "b")
-        .select(
-            F.col("topic_a").alias("topic"),
-            F.col("topic_b").alias("related"),
-            "together",
-            (F.col("together") / named_by_either()).alias("similarity"),
-        )
+    links = topic_network(records, min_together).with_ends()
+    scored = links.select(
+        F.expr("stack(2, topic_a, topic_b, topic_b, topic_a) AS (topic, related)"),
+        "together",
+        (F.col("together") / named_by_either()).alias("similarity"),
     )
     order = [F.desc("similarity"), F.desc("together"), "related"]
     ranked = first_rows(scored, ["topic"], order, partners)
@@ -102,12 +99,12 @@ def _triples(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     later = pairs.groupBy(F.col("a").alias("head")).agg(F.collect_list("b").alias("partners"))
     tail = F.sort_array(F.array_intersect("partners", "items"))
     tails = (
-        lists.withColumn("head", F.explode("items"))
-        .join(lookup_table(later.where(F.size("partners") > 1)), "head")
+        Lookup.of(later.where(F.size("partners") > 1))
+        .join(lists.withColumn("head", F.explode("items")), "head")
         .select("head", evaluated_once(tail).alias("items"), "copies")
         .where(F.size("items") > 1)
     )
-    return count_pairs(tails, ["head"])
+    return count_pairs(materialize(tails), ["head"])
 
 
 def frequent_sets(
@@ -128,7 +125,7 @@ def frequent_sets(
     total = counts.agg(F.sum("opens")).first()[0] or 1
     support = max(min_count, math.ceil(total * min_share))
     # Numbering the rarest topics first leaves the commonest with few later partners.
-    vocabulary = lookup_table(
+    vocabulary = Lookup.of(
         counts.where(F.col("count") >= support)
         .orderBy("count", "topic")
         .select(
@@ -137,15 +134,14 @@ def frequent_sets(
             F.monotonically_increasing_id().alias("item"),
         )
     )
-    lists = materialize(trimmed_lists(list_members(records), vocabulary))
-    pairs = materialize(count_pairs(lists).where(F.col("together") >= support))
+    lists = materialize(trimmed_lists(records, vocabulary))
+    pairs = frequent_pairs(lists, support)
     triples = _triples(lists, pairs).where(F.col("together") >= support)
     sets = pairs.select(F.array("a", "b").alias("items"), "together").union(
         triples.select(F.array("head", "a", "b"), "together")
     )
     return (
-        sets.withColumn("item", F.explode("items"))
-        .join(vocabulary, "item")
+        vocabulary.join(sets.withColumn("item", F.explode("items")), "item")
         .groupBy("items", F.col("together").alias("count"))
         .agg(
             F.sort_array(F.collect_list("topic")).alias("topics"),

@@ -9,17 +9,16 @@ plans short and lets a job carry on after losing executors.
 from collections.abc import Iterator
 from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newstide.operators.lookups import Lookup
+from newstide.operators.lookups import HotKeys, Lookup
 from newstide.storage.workspace import materialize, scratch_folder
 
 LINKS_PER_SLICE = 100_000
 _POINTER_STEPS = 4
 _STEPS_PER_CHECK = 5
 _MAX_CHECKS = 100
-_SWEEPS_PER_LEVEL = 4
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -136,17 +135,19 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     """``node, links, score``: weighted PageRank, every score within ``tolerance`` of the true one.
 
     The walk on an undirected graph has real eigenvalues, so Chebyshev extrapolation applies and
-    needs about a third of the steps of plain iteration. A hub's links are salted into slices.
+    needs about a third of the steps of plain iteration. A hub's links are salted into slices. The
+    links are read twice, so they should be stored.
     """
     with scratch_folder(links.sparkSession) as scratch:
-        edges = both_ways(materialize(links, scratch))
-        nodes = materialize(
+        edges = both_ways(links)
+        degrees = Lookup.of(
             edges.groupBy("a").agg(F.count("*").alias("links"), F.sum("weight").alias("strength")),
             scratch,
         )
+        nodes = degrees.table
         size, total = nodes.agg(F.count("*"), F.sum("strength")).first()
         base = (1 - damping) / max(size, 1)
-        outward = edges.join(nodes, "a").select(
+        outward = degrees.join(edges, "a").select(
             "a",
             "b",
             F.pmod(F.xxhash64("b"), _slices()).alias("slice"),
@@ -166,18 +167,21 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     raise RuntimeError(f"PageRank did not come within a tolerance of {tolerance}")
 
 
-def _sweep(edges: DataFrame, members: DataFrame, total: int, upwards: bool) -> DataFrame:
+def _sweep(
+    edges: DataFrame, hubs: HotKeys, members: Lookup, total: int, upwards: bool
+) -> DataFrame:
     """Move every node to the neighbouring group that adds most to modularity, or leave it.
 
     All nodes move at once, so two could swap for ever. A sweep therefore allows moves one way
-    only: towards groups of larger ``volume`` (summed strength), or towards smaller ones.
+    only: towards groups of larger ``volume`` (summed strength), or towards smaller ones. The column
+    ``before`` adds up to the modularity that the sweep started from, less a constant.
     """
-    offers = members.selectExpr("node AS b", "group AS offer", "volume AS offered")
+    own = members.select("node AS a", "strength", "group", "volume")
+    offers = members.select("node AS b", "group AS offer", "volume AS offered")
     allowed = f"(offered, offer) {'>=' if upwards else '<='} (volume, group)"
     by_chance = f"strength / {total} * (offered - if(offer = group, strength, 0))"
-    moved = (
-        edges.join(members.withColumnRenamed("node", "a"), "a")
-        .join(offers, "b")
+    return (
+        offers.join(own.join(edges, "a", hot=hubs), "b", hot=hubs)
         .where(allowed)
         .groupBy("a", "strength", "offer")
         .agg(
@@ -185,12 +189,36 @@ def _sweep(edges: DataFrame, members: DataFrame, total: int, upwards: bool) -> D
             F.expr("max(offer = group) AS stays"),
         )
         .groupBy("a", "strength")
-        .agg(F.expr("max(struct(gain, stays, offer)).offer AS group"))
+        .agg(
+            F.expr("max(struct(gain, stays, offer)).offer AS group"),
+            F.expr(f"sum(if(stays, gain, 0)) / {total} AS before"),
+        )
         .withColumnRenamed("a", "node")
     )
-    volumes = moved.groupBy("group").agg(F.sum("strength").alias("volume"))
-    # Rebalanced, the volumes get their own shuffle, without which a hot group cannot be split.
-    return moved.join(volumes.hint("rebalance"), "group")
+
+
+def _with_volumes(moved: DataFrame, is_small: bool, scratch: str) -> Lookup:
+    """Add each group's ``volume``. A window takes a group whole, so it serves small tables only."""
+    if is_small:
+        volume = F.sum("strength").over(Window.partitionBy("group"))
+        return Lookup.of(moved.withColumn("volume", volume), scratch)
+    moved = materialize(moved, scratch)
+    volumes = Lookup.of(moved.groupBy("group").agg(F.sum("strength").alias("volume")), scratch)
+    return Lookup.of(volumes.join(moved, "group"), scratch)
+
+
+def _settle(edges: DataFrame, total: int, tolerance: float, scratch: str) -> Lookup:
+    """Sweep up and down until a pair of sweeps adds less than ``tolerance`` to modularity."""
+    best = members = Lookup.of(_singletons(edges), scratch)
+    hubs, quality = HotKeys(edges, "a"), 0.0
+    while True:
+        for upwards in (True, False):
+            moved = _sweep(edges, hubs, members, total, upwards)
+            measured, members = members, _with_volumes(moved, members.is_small, scratch)
+        gain = (members.table.agg(F.sum("before")).first()[0] or 0.0) - quality
+        if gain < tolerance:
+            return measured if gain > 0 else best
+        best, quality = measured, quality + gain
 
 
 def _singletons(edges: DataFrame) -> DataFrame:
@@ -205,11 +233,11 @@ def _modularity(edges: DataFrame, total: int) -> float:
     return terms.agg(F.sum("term")).first()[0] or 0.0
 
 
-def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def modularity_communities(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """``node, community`` by the Louvain method (Blondel et al., 2008), for integer nodes.
 
-    A level moves nodes between groups for a few sweeps and then contracts each group to one node.
-    The last level is the one that adds less than ``min_gain`` to modularity.
+    A level moves nodes between groups until they settle and then contracts each group to one node.
+    The last level is the one that adds less than ``tolerance`` to modularity.
     """
     with scratch_folder(links.sparkSession) as scratch:
         links = materialize(links.select("a", "b", "weight"), scratch)
@@ -218,11 +246,8 @@ def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFram
         edges = both_ways(links).union(_nodes(links).select("node", "node", F.lit(0)))
         edges = materialize(edges, scratch)
         contractions, quality, gain = [], -1.0, 1.0
-        while gain >= min_gain:
-            members = Lookup.of(_singletons(edges), scratch)
-            for sweep in range(_SWEEPS_PER_LEVEL):
-                moved = _sweep(edges, members.table, total, upwards=sweep % 2 == 0)
-                members = Lookup.of(moved, scratch)
+        while gain >= tolerance:
+            members = _settle(edges, total, tolerance, scratch)
             merged = _contract(edges, members).groupBy("a", "b")
             edges = materialize(merged.agg(F.sum("weight").alias("weight")), scratch)
             gain = _modularity(edges, total) - quality

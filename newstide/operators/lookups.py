@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -24,18 +25,26 @@ def hashable_columns(rows: DataFrame) -> list[Column]:
     ]
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The ``_slices`` that each crowded key needs, by the ``_key`` hash; None if no key is."""
-    spark = rows.sparkSession
-    per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") > per_slice)
-    crowded = counts.orderBy(F.desc("count")).limit(_SPLIT_KEYS).collect()
-    values = ", ".join(f"({key}L, {-(-size // per_slice)})" for key, size in crowded)
-    return spark.sql(f"VALUES {values} AS hot(_key, _slices)") if crowded else None
+class HotKeys:
+    """The crowded keys of some rows, counted once and only if a join needs them."""
 
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows, self._keys = rows, keys
 
-def _with_slices(rows: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
+    @cached_property
+    def slices(self) -> DataFrame | None:
+        """The ``_slices`` that each needs, by the ``_key`` hash; None if no key is crowded."""
+        spark = self._rows.sparkSession
+        per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+        counts = self._rows.groupBy(F.xxhash64(*self._keys)).count()
+        crowded = counts.where(F.col("count") > per_slice).orderBy(F.desc("count"))
+        found = crowded.limit(_SPLIT_KEYS).collect()
+        values = ", ".join(f"({key}L, {-(-size // per_slice)})" for key, size in found)
+        return spark.sql(f"VALUES {values} AS hot(_key, _slices)") if found else None
+
+
+def _with_slices(rows: DataFrame, keys: list[str], slices: DataFrame) -> DataFrame:
+    marked = rows.join(F.broadcast(slices), F.xxhash64(*keys) == F.col("_key"), "left")
     return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_key")
 
 
@@ -63,16 +72,55 @@ class Lookup:
         """The same table with fewer rows."""
         return replace(self, table=self.table.where(condition))
 
-    def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """``rows.join(table, on, how)``, for an inner, left, semi or anti join."""
+    def join(
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        hot: HotKeys | None = None,
+    ) -> DataFrame:
+        """``rows.join(table, on, how)``, for an inner, left, semi or anti join.
+
+        A loop that joins the same rows again and again can pass their ``hot`` keys.
+        """
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
-        hot = _hot_keys(rows, keys)
-        if hot is None:
+        slices = (hot or HotKeys(rows, *keys)).slices
+        if slices is None:
             return rows.join(self.table.hint("merge"), keys, how)
         own_slice = F.pmod(F.hash(*hashable_columns(rows)), F.col("_slices"))
         every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        salted = _with_slices(rows, keys, hot).withColumn("_slices", own_slice)
-        repeated = _with_slices(self.table, keys, hot).withColumn("_slices", every_slice)
+        salted = _with_slices(rows, keys, slices).withColumn("_slices", own_slice)
+        repeated = _with_slices(self.table, keys, slices).withColumn("_slices", every_slice)
         return salted.join(repeated.hint("merge"), [*keys, "_slices"], how).drop("_slices")
+
+    def translate(self, rows: DataFrame, array: str) -> DataFrame:
+        """Replace each element of an array column inside its row; the table must be small.
+
+        The table's last two columns are an element and its replacement, and any before them must
+        equal the row's. An element that the table lacks becomes null. Spark searches a map entry
+        by entry, so the table goes to the tasks as an array of hash buckets.
+        """
+        if not self.is_small:
+            raise ValueError("only a table within the broadcast limit can be searched in the row")
+        *scope, key, value = self.table.columns
+        count = self.table.count() + 1
+        entry = F.struct(*scope, F.col(key).alias("key"), F.col(value).alias("value"))
+        number = F.pmod(F.xxhash64(*scope, key), count)
+        placed = self.table.select(number.alias("id"), entry.alias("entry"))
+        buckets = (
+            placed.unionByName(rows.sparkSession.range(0, count, 1, 1), allowMissingColumns=True)
+            .groupBy("id")
+            .agg(F.collect_list("entry").alias("entries"))
+            .agg(F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"])
+        )
+
+        def replacement(element: Column) -> Column:
+            bucket = F.col("_buckets")[F.pmod(F.xxhash64(*scope, element), count)]
+            wanted = F.struct(*scope, element.alias("key"))
+            found = F.filter(bucket, lambda entry: entry.dropFields("value") == wanted)
+            return F.get(found, 0)["value"]
+
+        with_table = rows.withColumn("_buckets", buckets.scalar())
+        return with_table.withColumn(array, F.transform(array, replacement)).drop("_buckets")

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from newstide.operators.associations import named_by_either
 from newstide.operators.graphs import connected_components, modularity_communities, page_rank
+from newstide.operators.lists import set_members, topic_sets
+from newstide.operators.lookups import Lookup
 from newstide.operators.pairs import topic_network
-from newstide.storage.workspace import lookup_table
+from newstide.storage.workspace import materialize, scratch_folder
 
 
 def central_topics(records: DataFrame, min_together: int = 3) -> DataFrame:
     """Each linked topic's number of ``links`` and its weighted PageRank ``score``."""
     network = topic_network(records, min_together)
     ranks = page_rank(network.links.withColumnRenamed("together", "weight"))
-    return ranks.join(network.topics, "node").select("topic", "links", "score")
+    return network.topics.join(ranks, "node").select("topic", "links", "score")
 
 
 def weekly_stories(dated: DataFrame, min_together: int = 3, min_overlap: float = 0.2) -> DataFrame:
@@ -24,32 +26,69 @@ def weekly_stories(dated: DataFrame, min_together: int = 3, min_overlap: float =
     """
     weekly = dated.withColumn("week_start", F.trunc("date", "week"))
     network = topic_network(weekly, min_together, ["week_start"])
-    ties = (
-        network.links.join(network.end("a"), "a")
-        .join(network.end("b"), "b")
-        .where(F.col("together") / named_by_either() >= min_overlap)
-    )
-    members = connected_components(ties).join(network.topics, "node")
+    ties = network.with_ends().where(F.col("together") / named_by_either() >= min_overlap)
+    members = network.topics.join(connected_components(ties), "node")
     stories = members.groupBy("component").agg(
         F.min("topic").alias("story"), F.count("*").alias("story_size")
     )
-    named = members.join(lookup_table(stories), "component")
+    named = Lookup.of(stories).join(members, "component")
     return named.select("week_start", "topic", "story", "story_size")
 
 
-def news_beats(records: DataFrame, min_together: int = 3) -> DataFrame:
-    """Divide the linked topics into densely linked communities.
+def _majority(votes: DataFrame, voter: str) -> DataFrame:
+    """The ``community`` with the most ``copies`` for each ``voter``; ties go to the first."""
+    tally = votes.groupBy(voter, "community").agg(F.sum("copies").alias("votes"))
+    return tally.groupBy(voter).agg(F.expr("min(struct(-votes, community)).community AS community"))
+
+
+def _place_the_rest(members: DataFrame, core: Lookup, scratch: str) -> DataFrame:
+    """``topic, community`` for all members of lists, given those of the ``core``.
 
-    One row per topic, with its number of ``records``, its ``community``, named by the member that
-    the most records name, and the ``community_size``.
+    A list belongs to the community of most of its placed topics, and a topic goes where most of its
+    lists belong. Topics that are still left form groups through their lists; each group joins a
+    community in the same way or, if it touches none, is one of its own.
     """
-    network = topic_network(records, min_together)
-    weighted = network.links.withColumnRenamed("together", "weight")
-    members = modularity_communities(weighted).join(network.topics, "node")
-    best_known = F.min(F.struct((-F.col("count")).alias("order"), "topic"))["topic"]
+
+    def unplaced(rows: DataFrame, placed: Lookup) -> DataFrame:
+        lists = _majority(placed.join(rows, "topic"), "list")
+        others = placed.join(rows, "topic", "left_anti")
+        return materialize(others.join(lists, "list", "left"), scratch)
+
+    outer = unplaced(members, core)
+    near = Lookup.of(_majority(outer.where("community IS NOT NULL"), "topic"), scratch)
+    remote = unplaced(outer.where("community IS NULL").drop("community"), near)
+    firsts = remote.groupBy("list").agg(F.min("topic").alias("b"))
+    groups = connected_components(remote.join(firsts, "list").withColumnRenamed("topic", "a"))
+    remote = Lookup.of(groups.toDF("topic", "group"), scratch).join(remote, "topic", "left")
+    remote = remote.withColumn("group", F.coalesce("group", "topic"))
+    homes = Lookup.of(_majority(remote.where("community IS NOT NULL"), "group"), scratch)
+    far = homes.join(remote.select("topic", "group").distinct(), "group", "left")
+    return core.table.union(near.table).union(far.select("topic", F.coalesce("community", "group")))
+
+
+def _named(members: DataFrame) -> DataFrame:
+    """``topic, count, community`` with each community named by its best-known topic, and sized."""
     beats = members.groupBy("community").agg(
-        best_known.alias("name"), F.count("*").alias("community_size")
-    )
-    return members.join(lookup_table(beats), "community").select(
-        "topic", F.col("count").alias("records"), F.col("name").alias("community"), "community_size"
+        F.expr("min(struct(-count, topic)).topic AS name"), F.count("*").alias("community_size")
     )
+    named = Lookup.of(beats).join(members, "community")
+    return named.selectExpr("topic", "count AS records", "name AS community", "community_size")
+
+
+def news_beats(records: DataFrame, min_together: int = 3) -> DataFrame:
+    """Divide all topics that are ever named with another into densely linked communities.
+
+    The Louvain method divides the strong links, which ``min_together`` records make. Every other
+    topic is then placed through the lists that name it, without forming its pairs. One row per
+    topic, with its number of ``records``, its ``community``, named by the member that the most
+    records name, and the ``community_size``.
+    """
+    network = topic_network(records, min_together)
+    strong = modularity_communities(network.links.withColumnRenamed("together", "weight"))
+    with scratch_folder(records.sparkSession) as scratch:
+        core = _named(network.topics.join(strong, "node")).select("topic", "community")
+        sets = materialize(topic_sets(records), scratch)
+        in_company = set_members(sets.where(F.size("topics") > 1))
+        placed = _place_the_rest(in_company, Lookup.of(core, scratch), scratch)
+        counts = set_members(sets).groupBy("topic").agg(F.sum("copies").alias("count"))
+        return _named(materialize(placed.join(counts, "topic")))

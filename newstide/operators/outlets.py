@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from newstide.functions.fields import outlet_name
 from newstide.functions.times import DAY_SECONDS, record_time
 from newstide.operators.counting import record_counts, record_topics, record_totals
+from newstide.operators.lookups import Lookup
 from newstide.operators.partitioning import spread
 from newstide.operators.ranking import first_rows, top_topics
 from newstide.schema import LIST_LENGTH
-from newstide.storage.workspace import lookup_table, materialize
+from newstide.storage.workspace import materialize
 
 # The two halves of the 128-bit digest that stands for a set of topics.
 _SUBSET = ["high", "low"]
@@ -64,7 +65,8 @@ def pickup_speed(dated: DataFrame) -> DataFrame:
     )
     on_first_day = F.col("second") < F.col("first_second") + DAY_SECONDS
     return (
-        pickups.join(lookup_table(starts), "topic")
+        Lookup.of(starts)
+        .join(pickups, "topic")
         .groupBy(*starts.columns)
         .agg(F.count("*").alias("outlets"), F.count_if(on_first_day).alias("first_day_outlets"))
         .select(
@@ -89,7 +91,7 @@ def _agenda_subsets(agendas: DataFrame, min_shared: int) -> DataFrame:
     common = agendas.groupBy("topic").count().where(F.col("count") > 1)
     hashes = [F.collect_list(F.xxhash64(F.lit(half), "topic")).alias(half) for half in _SUBSET]
     hashed = (
-        spread(agendas.join(lookup_table(common), "topic"), "outlet")
+        spread(Lookup.of(common).join(agendas, "topic"), "outlet")
         .groupBy("outlet")
         .agg(F.pow(2, F.count("*")).cast("int").alias("masks"), *hashes)
     )
@@ -118,7 +120,8 @@ def closest_agendas(records: DataFrame, partners: int = 5, min_shared: int = 3)
         .select(*_SUBSET, F.col("outlet").alias("other_outlet"))
     )
     overlaps = (
-        subsets.join(lookup_table(firsts), _SUBSET)
+        Lookup.of(firsts)
+        .join(subsets, _SUBSET)
         .where(F.col("outlet") != F.col("other_outlet"))
         .groupBy("outlet", "other_outlet")
         .agg(F.max("shared").alias("shared"))

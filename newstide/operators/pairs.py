@@ -9,54 +9,37 @@ steps keep that affordable:
 * A long list is cut into tiles that go to different tasks, so no row expands without bound.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.fields import fingerprint
-from newstide.operators.counting import Keys, record_counts, record_topics
+from newstide.operators.counting import Keys, record_counts
 from newstide.operators.graphs import both_ways
+from newstide.operators.lists import trimmed_lists
+from newstide.operators.lookups import Lookup
 from newstide.operators.partitioning import spread
-from newstide.storage.workspace import lookup_table, materialize
+from newstide.storage.workspace import materialize
 
 TILE_SIZE = 64
 HUGE_LIST = 256
+PAIRS_PER_TASK = 20_000_000
 
 
 class Network(NamedTuple):
-    """``topics`` is a lookup table with ``topic, node, count``; ``links`` is ``a, b, together``."""
+    """``topics`` has ``topic, node, count``, and ``links`` has ``a, b, together``."""
 
-    topics: DataFrame
+    topics: Lookup
     links: DataFrame
 
-    def end(self, side: str) -> DataFrame:
-        """The topics as one end of a link: keyed by ``a`` or ``b``, other columns suffixed."""
-        names = {name: f"{name}_{side}" for name in self.topics.columns}
-        return self.topics.withColumnsRenamed({**names, "node": side})
-
-
-def list_members(records: DataFrame, by: Keys = ()) -> DataFrame:
-    """One row per record and topic, with a ``list_key`` that equal name lists share.
-
-    A key taken from the content stays the same when a lost task is run again; a generated row
-    number would not.
-    """
-    return record_topics(records, *by, fingerprint(F.col("all_names")).alias("list_key"))
-
-
-def trimmed_lists(members: DataFrame, vocabulary: DataFrame, by: Keys = ()) -> DataFrame:
-    """Each distinct list as the sorted ``items`` that the vocabulary has for it, with ``copies``.
-
-    ``vocabulary`` is a lookup table that gives every wanted topic its own ``item``.
-    """
-    return (
-        members.join(vocabulary.select(*by, "topic", "item"), [*by, "topic"])
-        .groupBy(*by, "list_key")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"), F.count("*").alias("members"))
-        .select(*by, "items", F.expr("members div size(items)").alias("copies"))
-        .where(F.size("items") > 1)
-    )
+    def with_ends(self) -> DataFrame:
+        """The links with the columns of both ends' topics, suffixed ``_a`` and ``_b``."""
+        links, names = self.links, self.topics.table.drop("node").columns
+        for end in ("a", "b"):
+            own = [f"{name} AS {name}_{end}" for name in names]
+            links = self.topics.select(f"node AS {end}", *own).join(links, end)
+        return links
 
 
 def _tiles(lists: DataFrame, by: Keys) -> DataFrame:
@@ -74,12 +57,20 @@ def _tiles(lists: DataFrame, by: Keys) -> DataFrame:
     )
 
 
+def _pair_work() -> Column:
+    return F.pow(F.size("items"), 2) / 2
+
+
 def count_pairs(lists: DataFrame, by: Keys = (), all_short: bool = False) -> DataFrame:
-    """``a, b, together`` for the items that share a list, with ``a < b``.
+    """``a, b, together`` for the items that share one of the stored lists, with ``a < b``.
 
-    Lists that are known to be ``all_short`` are paired where they are, without spreading them.
+    The tiles are dealt out over as many tasks as their pairs call for. Lists that are known to be
+    ``all_short`` are paired where they are, and need not be stored.
     """
-    tiles = _tiles(lists, by) if all_short else spread(_tiles(lists, by))
+    tiles = _tiles(lists, by)
+    if not all_short:
+        pairs = lists.agg(F.sum(_pair_work())).first()[0] or 0
+        tiles = spread(tiles, tasks=math.ceil(pairs / PAIRS_PER_TASK))
     later = F.coalesce("right", F.slice("left", F.col("index") + 2, TILE_SIZE))
     return (
         tiles.select("*", F.posexplode_outer("left").alias("index", "a"))
@@ -98,14 +89,14 @@ def _pairs_around(short: DataFrame, huge: DataFrame, min_together: int) -> DataF
     """
     members = huge.select("list", "copies", F.explode("items").alias("item"))
     support = members.groupBy("item").agg((F.sum("copies") >= min_together).alias("in_core"))
-    members = lookup_table(members.join(lookup_table(support), "item"))
+    members = Lookup.of(Lookup.of(support).join(members, "item"))
     core_items = F.sort_array(F.collect_list("item")).alias("items")
-    cores = members.where("in_core").groupBy("list", "copies").agg(core_items)
-    found = materialize(count_pairs(short.unionByName(cores)))
+    cores = members.table.where("in_core").groupBy("list", "copies").agg(core_items)
+    found = materialize(count_pairs(short.unionByName(materialize(cores))))
+    outside = members.where("NOT in_core").select("item AS a", "list", "copies")
     looked_up = (
-        both_ways(found)
-        .join(members.where("NOT in_core").selectExpr("item AS a", "list", "copies"), "a")
-        .join(members.selectExpr("item AS b", "list", "in_core"), ["b", "list"])
+        members.select("item AS b", "list", "in_core")
+        .join(outside.join(both_ways(found), "a"), ["b", "list"])
         .where("in_core OR a < b")
         .select(F.least("a", "b"), F.greatest("a", "b"), "copies")
     )
@@ -117,12 +108,12 @@ def frequent_pairs(lists: DataFrame, min_together: int) -> DataFrame:
     lists = materialize(
         lists.select("items", "copies", F.monotonically_increasing_id().alias("list"))
     )
-    is_huge, work = F.size("items") > HUGE_LIST, F.pow(F.size("items"), 2)
+    is_huge, work = F.size("items") > HUGE_LIST, _pair_work()
     if lists.agg(F.sum(F.when(is_huge, work)) > F.sum(work) / 2).first()[0]:
         pairs = _pairs_around(lists.where(~is_huge), lists.where(is_huge), min_together)
     else:
         pairs = count_pairs(lists)
-    return pairs.where(F.col("together") >= min_together)
+    return materialize(pairs.where(F.col("together") >= min_together))
 
 
 def topic_network(records: DataFrame, min_together: int, by: Keys = ()) -> Network:
@@ -133,6 +124,6 @@ def topic_network(records: DataFrame, min_together: int, by: Keys = ()) -> Netwo
     node in each group, so groups never mix.
     """
     common = record_counts(records, by).where(F.col("count") >= min_together)
-    topics = lookup_table(common.withColumn("node", F.monotonically_increasing_id()))
-    lists = trimmed_lists(list_members(records, by), topics.withColumnRenamed("node", "item"), by)
+    topics = Lookup.of(common.withColumn("node", F.monotonically_increasing_id()))
+    lists = trimmed_lists(records, topics.select("*", "node AS item"), by)
     return Network(topics, frequent_pairs(lists, min_together))

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newstide.operators.counting import Keys
+from newstide.operators.lookups import Lookup
 from newstide.schema import LIST_LENGTH
-from newstide.storage.workspace import lookup_table, materialize
+from newstide.storage.workspace import materialize
 
 Order = Sequence[str | Column]
 
@@ -130,7 +131,8 @@ def full_ranking(counts: DataFrame) -> DataFrame:
             }
         )
     )
-    return numbered.join(lookup_table(levels), ["date", "count"]).select(
+    levelled = Lookup.of(levels).join(numbered, ["date", "count"])
+    return levelled.select(
         "date",
         "topic",
         "count",
@@ -152,7 +154,8 @@ def compare_rules(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     by_records = counts.where(F.col("records") > 0).withColumnRenamed("records", "count")
     leaders = listed_per_date(top_levels(by_records, k))
     return (
-        counts.join(lookup_table(cuts.join(leaders, "date", "left")), "date")
+        Lookup.of(cuts.join(leaders, "date", "left"))
+        .join(counts, "date")
         .select(
             *counts.columns,
             (F.col("mentions") >= F.col("fewest_mentions")).alias("in_mention_list"),

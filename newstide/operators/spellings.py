@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.names import distinct_topics, normalized_topics
-from newstide.operators.counting import add_counts, flag_first_mentions
+from newstide.operators.counting import flag_first_mentions
 from newstide.operators.graphs import connected_components
-from newstide.operators.pairs import list_members
-from newstide.storage.workspace import lookup_table
+from newstide.operators.lists import translated_lists
+from newstide.operators.lookups import Lookup
 
 
 def normalized_counts(dated: DataFrame) -> DataFrame:
@@ -52,22 +52,14 @@ def curated_names(aliases: DataFrame, stop_topics: DataFrame) -> DataFrame:
 def curated_counts(dated: DataFrame, names: DataFrame) -> DataFrame:
     """Daily counts under the curated ``names``, without the stopped ones.
 
-    Two spellings in one record must count once. Only mentions with an alias keep their list's key
-    to settle that; all others are combined before the first shuffle.
+    Each list is renamed before it is unpacked, so two spellings in one record count once and the
+    counts still combine before their shuffle.
     """
-    mentions = (
-        list_members(dated, ["date"])
-        .withColumnRenamed("topic", "spelling")
-        .join(lookup_table(names), "spelling", "left")
-        .where(~F.col("is_stopped").eqNullSafe(True))
-        .withColumn("topic", F.coalesce("name", "spelling"))
-        .withColumn("list_key", F.when(F.col("name").isNotNull(), F.col("list_key")))
-    )
-    # Every spelling in a list has that list's number of copies, so the largest counts them once.
-    per_list = (
-        mentions.groupBy("date", "topic", "list_key", "spelling")
-        .count()
-        .groupBy("date", "topic", "list_key")
-        .agg(F.max("count").alias("count"))
+    vocabulary = names.selectExpr("spelling AS topic", "if(is_stopped, '', name) AS item")
+    return (
+        translated_lists(dated, Lookup.of(vocabulary), ["date"], keep_unknown=True)
+        .select("date", F.explode("items").alias("topic"), "copies")
+        .where(F.col("topic") != "")
+        .groupBy("date", "topic")
+        .agg(F.sum("copies").alias("count"))
     )
-    return add_counts(per_list)

@@ -129,7 +129,7 @@ def topic_centrality(spark: SparkSession, table_dir: str) -> DataFrame:
 def topic_communities(spark: SparkSession, table_dir: str) -> DataFrame:
     """The network of topics named together, divided into communities such as news beats.
 
-    Topics are linked if three articles name both. A community goes by its best-known topic.
+    Every topic that is ever named with another is in a community, named by its best-known topic.
 
     Columns: topic, records, community, community_size
     """
