@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newstide.operators.counting import record_counts
-from newstide.storage.workspace import lookup_table, materialize
+from newstide.operators.lookups import Lookup
+from newstide.storage.workspace import materialize
 
 _ATTEMPTS = 5
 
@@ -30,7 +31,8 @@ def weekly_profiles(dated: DataFrame, min_total: int) -> DataFrame:
         F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT())
     )
     return (
-        weekly.join(lookup_table(weeks), "week")
+        Lookup.of(weeks)
+        .join(weekly, "week")
         .groupBy("topic", "size")
         .agg(
             F.sum("count").alias("total"),
@@ -49,8 +51,8 @@ def _fit(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
         )
         model = means.fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+            return model
+    raise RuntimeError(f"k-means left a cluster empty in {_ATTEMPTS} starts; try another seed")
 
 
 def cluster_shapes(

@@ -3,25 +3,24 @@
 An article names only a handful of topics, too few to tell a blend of subjects apart, so the model
 gives each article one subject (a mixture of unigrams; Nigam et al., 2000). It is fitted by tempered
 expectation maximization: each pass spreads every article over the subjects that its names point
-to, and then recounts the names of each subject.
+to, and then recounts the names of each subject. The counts are a table with a row per name, so the
+vocabulary can be of any size.
 """
 
-import math
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newstide.functions.fields import evaluated_once
-from newstide.functions.names import distinct_topics
+from newstide.functions.fields import evaluated_once, let
+from newstide.learning.vectors import unit_vector, vector_sum
+from newstide.operators.lists import set_members, topic_sets
+from newstide.operators.lookups import HotKeys, Lookup
 from newstide.operators.ranking import first_rows
 from newstide.storage.workspace import materialize, scratch_folder
 
-# Names are hashed into this many cells: every name takes part, and the model has a fixed size.
-NAME_CELLS = 1 << 16
+log = logging.getLogger(__name__)
 
 # A name says little about its subject until about this many articles have it.
 _SMOOTHING = 15.0
@@ -30,92 +29,67 @@ _SMOOTHING = 15.0
 # early, which would trap the model near its random start.
 _EVIDENCE = 1.5
 
-SUMS_PER_TASK = 16
-_TOTALS = "totals binary"
 
+def _shares(members: DataFrame, hot: HotKeys, counts: Lookup, sizes: Sequence[float]) -> DataFrame:
+    """Each topic set with its ``shares`` of the subjects, as if all of those were of one size."""
+    scales = [sum(sizes) / size / _SMOOTHING for size in sizes]
+    terms = ", ".join(f"log1p(counts[{i}] * {scale}D)" for i, scale in enumerate(scales))
+    mean = F.expr(" + ".join(f"scores[{i}]" for i in range(len(sizes)))) / len(sizes)
+    centred = let(mean, lambda centre: F.transform("scores", lambda score: score - centre))
 
-def _shares_under(model: Broadcast) -> Callable[[pa.ListArray], np.ndarray]:
-    """A task-side function from non-empty lists of cells to shares by subject and article."""
+    def normalized(odds: Column) -> Column:
+        total = F.aggregate(odds, F.lit(0.0), lambda so_far, value: so_far + value)
+        return let(total, lambda by: F.transform(odds, lambda value: value / by))
 
-    def shares(cells: pa.ListArray) -> np.ndarray:
-        flat, offsets = cells.flatten().to_numpy(), cells.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        scores = np.stack([np.add.reduceat(weights[flat], starts) for weights in model.value])
-        scores -= scores.mean(axis=0)
-        odds = np.exp(_EVIDENCE * scores / np.maximum(np.linalg.norm(scores, axis=0), 1e-12))
-        return odds / odds.sum(axis=0)
-
-    return shares
-
-
-def _tree_sum(totals: DataFrame, tasks: int) -> np.ndarray:
-    """Add up one array per task, in stages, so that nothing has to take in more than a few."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = [value for batch in batches for value in batch["totals"].to_pylist()]
-        if arrays:
-            summed = sum(np.frombuffer(array, np.float32) for array in arrays)
-            yield pa.record_batch({"totals": [summed.tobytes()]})
-
-    while tasks > SUMS_PER_TASK:
-        tasks = math.ceil(tasks / SUMS_PER_TASK)
-        totals = totals.repartition(tasks).mapInArrow(merge, _TOTALS)
-    return sum(np.frombuffer(row.totals, np.float32) for row in totals.collect())
-
-
-def _recount(articles: DataFrame, tasks: int, weights: np.ndarray) -> np.ndarray:
-    """One pass over all articles. Each task adds up its own, so no article is shuffled."""
-    model = articles.sparkSession.sparkContext.broadcast(weights)
-    shares, shape = _shares_under(model), weights.shape
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape, np.float32)
-        for batch in batches:
-            cells = batch["cells"]
-            flat, lengths = cells.flatten().to_numpy(), cells.value_lengths().to_numpy()
-            for total, share in zip(totals, shares(cells), strict=True):
-                total += np.bincount(flat, np.repeat(share, lengths), len(total))
-        yield pa.record_batch({"totals": [totals.tobytes()]})
-
-    counts = _tree_sum(articles.select("cells").mapInArrow(add_up, _TOTALS), tasks)
-    model.destroy()
-    return counts.reshape(shape)
-
-
-def _log_weights(counts: np.ndarray) -> np.ndarray:
-    """How strongly each cell points to each subject, as if all subjects were of one size."""
-    sizes = counts.sum(axis=1, keepdims=True) / counts.sum()
-    return np.log1p(counts / sizes / _SMOOTHING).astype(np.float32)
+    odds = F.transform(unit_vector(centred), lambda score: F.exp(_EVIDENCE * score))
+    return (
+        counts.select("topic", f"array({terms}) AS weights")
+        .join(members, "topic", hot=hot)
+        .groupBy("list", "date", "copies")
+        .agg(
+            F.collect_list("topic").alias("topics"),
+            vector_sum("weights[{i}]", len(sizes)).alias("scores"),
+        )
+        .select("date", "copies", "topics", evaluated_once(let(odds, normalized)).alias("shares"))
+    )
 
 
 def assign_subjects(
-    dated: DataFrame, subjects: int = 12, passes: int = 16, seed: int = 0
+    dated: DataFrame, subjects: int = 12, tolerance: float = 0.01, seed: int = 0
 ) -> DataFrame:
-    """``date, topics, subject`` for every article with a topic, under its likeliest subject."""
-    articles = (
-        dated.select("date", evaluated_once(distinct_topics(F.col("all_names"))).alias("topics"))
-        .where(F.size("topics") > 0)
-        .withColumn("cells", F.transform("topics", lambda name: F.pmod(F.hash(name), NAME_CELLS)))
-    )
+    """``date, topics, copies, subject``: each day's distinct topic sets, by likeliest subject.
+
+    Passes go on until the names' concentration on subjects, beyond an even spread, has twice failed
+    to rise above its best so far by the share ``tolerance``.
+    """
+    draws = [F.abs(F.xxhash64("topic", F.lit(seed), F.lit(i)) / 2.0**63) for i in range(subjects)]
+    parts = [f"counts[{i}]" for i in range(subjects)]
+    total, squares = " + ".join(parts), " + ".join(f"{part} * {part}" for part in parts)
+    concentration = F.expr(f"{subjects} * sum(({squares}) / ({total})) / sum({total}) - 1")
+    subject_sizes = vector_sum("counts[{i}]", subjects)
     with scratch_folder(dated.sparkSession) as scratch:
-        articles = materialize(articles, scratch)
-        tasks = articles.rdd.getNumPartitions()
-        weights = np.random.default_rng(seed).standard_normal((subjects, NAME_CELLS), np.float32)
-        for _ in range(0 if articles.isEmpty() else passes):
-            weights = _log_weights(_recount(articles, tasks, weights))
-        shares = _shares_under(dated.sparkSession.sparkContext.broadcast(weights))
-
-        @F.arrow_udf("int")
-        def likeliest(cells: pa.Array) -> pa.Array:
-            return pa.array(shares(cells).argmax(axis=0), pa.int32())
-
-        return materialize(articles.select("date", "topics", likeliest("cells").alias("subject")))
+        members = set_members(materialize(topic_sets(dated, ["date"]), scratch))
+        hot = HotKeys(members, "topic")
+        start = members.select("topic").distinct().withColumn("counts", F.array(*draws))
+        shared = _shares(members, hot, Lookup.of(start, scratch), [1.0] * subjects)
+        best, stalls = 0.0, 0
+        while stalls < 2:
+            recount = vector_sum("copies * shares[{i}]", subjects).alias("counts")
+            counts = Lookup.of(set_members(shared).groupBy("topic").agg(recount), scratch)
+            sizes, fit = counts.table.agg(subject_sizes, concentration).first()
+            if fit is None:
+                break
+            log.info("subjects have a concentration of %.4f", fit)
+            best, stalls = max(best, fit), 0 if fit > best * (1 + tolerance) else stalls + 1
+            shared = _shares(members, hot, counts, sizes)
+        likeliest = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
+        topics = F.sort_array("topics").alias("topics")
+        return materialize(shared.select("date", topics, "copies", likeliest.alias("subject")))
 
 
 def subject_labels(assigned: DataFrame, names: int = 3) -> DataFrame:
     """Label each subject with the names that are both common in it and particular to it."""
-    counts = assigned.select("subject", F.explode("topics").alias("topic"))
-    counts = counts.groupBy("subject", "topic").count()
+    counts = set_members(assigned).groupBy("subject", "topic").agg(F.sum("copies").alias("count"))
     scored = counts.withColumn(
         "score", F.pow("count", 2) / F.sum("count").over(Window.partitionBy("topic"))
     )
@@ -132,7 +106,7 @@ def daily_subjects(assigned: DataFrame) -> DataFrame:
     of_date = Window.partitionBy("date")
     return (
         assigned.groupBy("date", "subject")
-        .count()
+        .agg(F.sum("copies").alias("count"))
         .join(subject_labels(assigned), "subject")
         .select(
             "date",

@@ -2,12 +2,14 @@
 
 import io
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 import newstide
 from newstide.storage.paths import Files, join_path
@@ -40,3 +42,15 @@ def ship_library(spark: SparkSession) -> None:
         files.write_bytes(path, _zipped(package))
         context.addPyFile(files.qualified(path))
         _shipped_to.add(context)
+
+
+def for_each_group(
+    groups: GroupedData, work: Callable[[pa.Table], pa.Table], returns: str
+) -> DataFrame:
+    """``applyInArrow`` for any callable of the library. The groups must be of bounded size."""
+    ship_library(groups.session)
+
+    def on_table(group: pa.Table) -> pa.Table:
+        return work(group)
+
+    return groups.applyInArrow(on_table, returns)

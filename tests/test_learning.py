@@ -13,11 +13,13 @@ from newstide.learning import neighbours, subjects
 from newstide.learning.forecast import forecast_counts
 from newstide.learning.shapes import cluster_shapes
 from newstide.learning.staying import predict_staying
+from newstide.learning.vectors import topic_vectors
 from newstide.operators.ranking import top_topics
 from newstide.operators.records import with_date
 from newstide.plans import models
 from newstide.plans.inputs import daily_counts, daily_totals, dated_records
 from newstide.plans.sql import WITH_RECORDS_SQL
+from newstide.storage.workspace import materialize
 from tests.support import frame, names, record, records_frame, rows_of, run_sql, write_archive
 
 DAY = timedelta(1)
@@ -134,11 +136,25 @@ def test_subjects_follow_the_planted_beats(spark, beats):
         assert sum(share for *_, label, _, share in of_day if f"{beat}-" in label) > 0.75
 
 
-def test_subjects_are_the_same_when_their_sums_are_merged_in_stages(spark, beats, monkeypatch):
-    dated = dated_records(spark, beats)
-    in_one_task = rows_of(subjects.assign_subjects(dated, passes=2))
-    monkeypatch.setattr(subjects, "SUMS_PER_TASK", 2)
-    assert rows_of(subjects.assign_subjects(dated.repartition(3), passes=2)) == in_one_task
+def test_subjects_are_the_same_when_their_table_is_not_broadcast(spark, spread_spark, beats):
+    small, large = (
+        rows_of(subjects.assign_subjects(dated_records(session, beats), tolerance=100))
+        for session in (spark, spread_spark)
+    )
+    assert small == large
+
+
+def test_planted_subjects_are_found_in_a_vocabulary_of_any_size(spark):
+    beat = "concat(id % 3, '-', pmod(xxhash64(id, n), 40))"
+    topics = f"transform(sequence(1, 12), n -> if(n <= 4, {beat}, concat('Once ', id, ' ', n)))"
+    dated = spark.range(9000).selectExpr(
+        "date_add(DATE '2020-01-01', int(id % 3)) AS date",
+        f"array_join({topics}, ';') AS all_names",
+    )
+    assigned = subjects.assign_subjects(dated, subjects=6, tolerance=0.05)
+    assert assigned.select(F.explode("topics")).distinct().count() > 72_000
+    table = assigned.crosstab("date", "subject").toPandas().iloc[:, 1:].to_numpy()
+    assert table.max(axis=0).sum() >= 0.99 * 9000
 
 
 def test_subjects_recover_the_sections_that_articles_were_filed_under(spark, archive):
@@ -147,7 +163,8 @@ def test_subjects_recover_the_sections_that_articles_were_filed_under(spark, arc
         distinct_topics(F.col("all_names")).alias("topics"),
         F.split_part("document_identifier", F.lit("/"), F.lit(4)).alias("section"),
     )
-    judged = sections.join(subjects.assign_subjects(dated).drop("date").distinct(), "topics")
+    assigned = subjects.assign_subjects(dated).select("topics", "subject").distinct()
+    judged = sections.join(assigned, "topics")
     table = judged.crosstab("section", "subject").toPandas().iloc[:, 1:].to_numpy()
     purity, without_a_model = table.max(axis=0).sum(), table.sum(axis=1).max()
     assert purity > 3 * without_a_model
@@ -159,19 +176,30 @@ def test_neighbours_come_from_the_same_beat(spark, beats):
     assert all(topic[0] == other[0] for topic, _, other, _ in rows if topic != "Everywhere")
 
 
-@pytest.mark.parametrize(("probes", "recall"), [(40, 1.0), (8, 0.95)])
-def test_the_neighbour_search_against_brute_force(spread_spark, monkeypatch, probes, recall):
-    monkeypatch.setattr(neighbours, "TILE_ROWS", 100)
+def test_every_topic_with_company_gets_a_unit_vector(spread_spark):
+    rows = [record(None, text) for text in ("A;B", "Alias;B", "C;D;E", "Alone", None)]
+    vectors = dict(rows_of(topic_vectors(records_frame(spread_spark, rows))))
+    assert list(vectors) == ["A", "Alias", "B", "C", "D", "E"]
+    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
+    assert vectors["A"] == pytest.approx(vectors["Alias"], abs=1e-5)
+
+
+@pytest.mark.parametrize(("count", "bucket_size", "block"), [(600, 40, 100), (70_000, 600, 1536)])
+def test_the_recall_of_the_search_holds_at_any_size(spark, monkeypatch, count, bucket_size, block):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block)
     draw = np.random.default_rng(0)
-    points = draw.normal(size=(20, 16))[draw.integers(20, size=600)]
-    points += draw.normal(size=(600, 16)) / 2
+    points = draw.normal(size=(count // 10, 24)).repeat(10, axis=0)
+    points += draw.normal(size=points.shape) / 4
     points[:200] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    scores = points @ points.T - 9 * np.eye(600)
-    rows = [(f"{number:03}", list(point)) for number, point in enumerate(points)]
-    vectors = frame(spread_spark, rows, "topic string, vector array<float>")
-    found = rows_of(neighbours.nearest_topics(vectors, cell_size=15, probes=probes))
+    rows = [(f"{number:05}", point) for number, point in enumerate(points.tolist())]
+    vectors = materialize(frame(spark, rows, "topic string, vector array<float>"))
+    found = neighbours.nearest_topics(vectors, similarity=0.92, bucket_size=bucket_size)
+    assert found.count() == 5 * count
+
+    scores, found = points[:600] @ points.T, rows_of(found.where("topic < '00600'"))
+    np.fill_diagonal(scores, -9)
     reported = np.array([similarity for *_, similarity in found])
     assert reported == pytest.approx([scores[int(a), int(b)] for a, _, b, _ in found], abs=1e-4)
-    best = -np.sort(-scores, axis=1)[:, :5].ravel()
-    assert np.mean(np.abs(reported - best) < 1e-4) >= recall
+    scores.partition(-5, axis=1)
+    assert np.mean(reported > scores[:, -5].repeat(5) - 1e-4) >= 0.95
