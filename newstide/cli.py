@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,10 @@ from newstide.jobs.archives import consolidate_archive, repair_feeds
 from newstide.jobs.backfill import run_backfill
 from newstide.jobs.counts import merge_counts, rebuild_counts, rebuild_sketches
 from newstide.jobs.daily_top import run_top_levels, run_top_mentions, run_top_topics
-from newstide.jobs.ingest import run_ingest
-from newstide.jobs.publish import publish_feed, run_timeline
+from newstide.jobs.ingest import run_ingest, stored_records
+from newstide.jobs.publish import publish_feed, publish_page, run_timeline, run_zoom
 from newstide.jobs.refresh import refresh_lists
+from newstide.jobs.repack import run_repack
 from newstide.jobs.upsert import upsert_records
 from newstide.plans.catalog import named_queries
 from newstide.schema import LIST_LENGTH
@@ -31,7 +33,7 @@ from newstide.streaming.top_lists import DailyTopLists, SlidingTopLists
 
 log = logging.getLogger(__name__)
 
-# Jobs that read raw record files.
+# Jobs that read files: raw records, or a published feed.
 FILE_JOBS = {
     "top-mentions": run_top_mentions,
     "top-levels": run_top_levels,
@@ -39,11 +41,14 @@ FILE_JOBS = {
     "timeline": run_timeline,
     "ingest": run_ingest,
     "backfill": run_backfill,
+    "repack": run_repack,
+    "zoom": run_zoom,
 }
 
 # Jobs that take a DataFrame, each with the table whose schema it must have.
 TABLE_JOBS = {
     "publish-feed": (publish_feed, "news_records"),
+    "publish-page": (publish_page, "news_records"),
     "rebuild-counts": (rebuild_counts, "news_records"),
     "rebuild-sketches": (rebuild_sketches, "news_records"),
     "merge-counts": (merge_counts, "news_records"),
@@ -77,6 +82,12 @@ OPTIONS = {
     "max_months": {"type": int, "help": "stop after this many months"},
     "day_field": {"help": "name of the day in each object of the feed"},
     "batch": {"help": "name of this delivery; a name is applied only once"},
+    "any_line_end": {"action": "store_true", "help": "let CRLF and CR end a line too"},
+    "target_bytes": {"type": int, "help": "size that an output file should have"},
+    "feed": {"help": "path or URI of a published feed document"},
+    "first": {"type": datetime.fromisoformat, "help": "start of the visible range"},
+    "last": {"type": datetime.fromisoformat, "help": "end of the visible range"},
+    "ticks": {"type": int, "help": "about how many dates to show"},
 }
 
 
@@ -109,12 +120,14 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--raw", metavar="SELECTOR", help="read these record files from --input instead"
             )
+            command.add_argument("--any-line-end", **OPTIONS["any_line_end"])
 
     watch = commands.add_parser("watch", help="Keep a result current as files appear in a folder.")
     watch.add_argument("job", choices=STREAM_JOBS)
     watch.add_argument("--input-root", required=True, help="folder to watch")
     watch.add_argument("--output", required=True, help="folder for the tables and saved progress")
     watch.add_argument("--raw", action="store_true", help="read raw record files, not Parquet")
+    watch.add_argument("--any-line-end", **OPTIONS["any_line_end"])
     watch.add_argument("--interval", help="such as '15 minutes'; without it, catch up and stop")
     watch.add_argument("--files-per-batch", type=int, help="most files to take into one batch")
 
@@ -173,14 +186,17 @@ def _run_job(job: Callable, source: SparkSession | DataFrame, args: argparse.Nam
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     kind = STREAM_JOBS[args.job]
     job = kind(args.output, **_parameters(kind, args.set))
-    watch = watch_files if args.raw else watch_records
+    watch = partial(watch_files, any_line_end=args.any_line_end) if args.raw else watch_records
     stream = watch(spark, args.input_root, args.files_per_batch)
     job.start(stream, args.interval).awaitTermination()
 
 
 def _table_input(spark: SparkSession, table: str, args: argparse.Namespace) -> DataFrame:
     if selector := getattr(args, "raw", None):
-        return with_arrival(read_records(spark, args.input, selector))
+        records = read_records(spark, args.input, selector, any_line_end=args.any_line_end)
+        return with_arrival(records)
+    if table == "news_records":
+        return stored_records(spark, args.input)
     return read_table_at(spark, args.input, table)
 
 

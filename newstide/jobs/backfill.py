@@ -1,7 +1,9 @@
 """Working through a long file history one month at a time, so that a stop costs one month."""
 
+import json
 import logging
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,48 +30,54 @@ def run_backfill(
     output: str,
     max_months: int | None = None,
     length: int = LIST_LENGTH,
+    any_line_end: bool = False,
 ) -> list[str]:
     """Count all record files month by month, skipping the months that an earlier run finished.
 
     The months come from the listing, so the files of a finished month are not even opened.
     """
-    lines = read_lines(spark, input_root)
-    months = {name[:_MONTH_LENGTH] for name in file_names(lines)}
-    return backfill_months(lines, months, output, max_months, length)
+    lines = read_lines(spark, input_root, any_line_end=any_line_end)
+    return backfill_months(lines, file_names(lines), output, max_months, length)
 
 
-def months_of(lines: DataFrame) -> list[str]:
-    """The months of a table of lines, from its ``file_name`` column alone."""
-    months = lines.select(F.col("file_name").substr(1, _MONTH_LENGTH)).distinct()
-    return [row[0] for row in months.collect()]
+def files_by_month(names: Iterable[str]) -> dict[str, list[str]]:
+    """The sorted file names under each month, oldest first."""
+    months = groupby(sorted(names), lambda name: name[:_MONTH_LENGTH])
+    return {month: list(own) for month, own in months}
 
 
 def backfill_months(
     lines: DataFrame,
-    months: Iterable[str],
+    names: Iterable[str],
     output: str,
     max_months: int | None = None,
     length: int = LIST_LENGTH,
 ) -> list[str]:
-    """Count the unfinished months, oldest first, and return the months done in this run.
+    """Count the unfinished months of the named files, oldest first, and return those done now.
 
     A month's full counts go to ``<output>/counts``, because late lines put a date into several
-    months. Only then is it marked in ``<output>/finished``; what an unmarked month left behind is
-    overwritten. The run stops after ``max_months``. The run that finds every month finished
-    writes the daily lists to ``<output>/lists``.
+    months. Only then is it marked in ``<output>/finished`` with the list of its files; what an
+    unmarked month left behind is overwritten, and a month whose list has changed is counted again.
+    The run stops after ``max_months``. The run that finds every month finished writes the daily
+    lists to ``<output>/lists``.
     """
-    spark, months = lines.sparkSession, sorted(months)
+    spark = lines.sparkSession
+    months = {month: json.dumps(own) for month, own in files_by_month(names).items()}
     files = Files(spark, output)
     folders = {month: join_path(output, "counts", batch_name(month)) for month in months}
     markers = {month: join_path(output, "finished", batch_name(month)) for month in months}
-    unfinished = [month for month in months if not files.exists(markers[month])]
+    unfinished = [
+        month
+        for month, marker in markers.items()
+        if not files.exists(marker) or files.read_marker(marker) != months[month]
+    ]
 
     log.info("%d of %d months are unfinished", len(unfinished), len(months))
     taken = unfinished[:max_months]
     for month in taken:
         counts = record_counts(with_date(records_of_lines(_lines_of(lines, month))))
         counts.write.parquet(folders[month], mode="overwrite")
-        files.write_marker(markers[month])
+        files.write_marker(markers[month], months[month])
         log.info("finished month %s", month)
 
     if taken == unfinished:

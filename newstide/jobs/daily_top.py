@@ -32,9 +32,11 @@ def run_top_mentions(
     output: str,
     length: int = LIST_LENGTH,
     quoted: bool = False,
+    any_line_end: bool = False,
 ) -> None:
     """Write each day's most mentioned topics, ties kept. The output folder must not exist."""
-    dated = with_date(read_records(spark, input_root, selector, quoted), keep_undated=True)
+    records = read_records(spark, input_root, selector, quoted, any_line_end)
+    dated = with_date(records, keep_undated=True)
     write_results(nest_lists(top_with_ties(mention_counts(dated), length)), output)
 
 
@@ -46,6 +48,7 @@ def run_top_levels(
     local_output: str = "json",
     remote_output: str | None = None,
     length: int = LIST_LENGTH,
+    any_line_end: bool = False,
 ) -> None:
     """Write each day's highest distinct article counts, one topic each, as ``results``.
 
@@ -56,7 +59,7 @@ def run_top_levels(
     if not output:
         raise ValueError(f"no output folder is given for the destination {destination!r}")
     ensure_outside(spark, input_root, output)
-    dated = with_cut_date(records_of_lines(read_lines(spark, input_root, selector)))
+    dated = with_cut_date(records_of_lines(read_lines(spark, input_root, selector, any_line_end)))
     results = nest_lists(top_levels(record_counts(dated), length), field="results")
     write_results(results, output, overwrite=True)
 
@@ -68,12 +71,13 @@ def run_top_topics(
     output: str,
     length: int = LIST_LENGTH,
     encoded: bool = False,
+    any_line_end: bool = False,
 ) -> None:
     """Write exactly ``length`` topics per day by number of articles.
 
     With ``encoded``, each entry is written as a string that holds its JSON, for older consumers.
     """
     ensure_outside(spark, input_root, output)
-    dated = with_date(records_of_lines(read_lines(spark, input_root, selector)))
+    dated = with_date(records_of_lines(read_lines(spark, input_root, selector, any_line_end)))
     results = nest_lists(top_topics(record_counts(dated), length))
     write_results(encode_entries(results) if encoded else results, output, overwrite=True)

@@ -1,47 +1,83 @@
 """Loading raw record files into a typed table, so that later jobs read only what they need."""
 
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from newstide.operators.lookups import Lookup
 from newstide.operators.records import validate_lines
 from newstide.schema import REJECTED_LINE, TYPED_RECORD
-from newstide.sinks.tables import write_partitioned
-from newstide.sources.record_files import read_lines
-from newstide.storage.paths import Files, ensure_outside, join_path
+from newstide.sinks.tables import StoredTable
+from newstide.sources.record_files import file_names, read_lines
+from newstide.sources.tables import read_table_at
+from newstide.storage.paths import ensure_outside, join_path
+from newstide.storage.workspace import materialize, scratch_folder
+
+_RECORDS, _QUARANTINE = "records", "quarantine"
 
-_ACCEPTED, _QUARANTINED = "accepted", "quarantined"
 
+def _records(spark: SparkSession, output: str) -> StoredTable:
+    schema = StructType([*TYPED_RECORD]).add("file_name", "string").add("load", "string")
+    return StoredTable(spark, join_path(output, _RECORDS), schema)
 
-def _folder(output: str, outcome: str) -> str:
-    return join_path(output, "records", f"outcome={outcome}")
 
+def _quarantine(spark: SparkSession, output: str) -> StoredTable:
+    schema = StructType([*REJECTED_LINE]).add("load", "string").add("month", "string")
+    return StoredTable(spark, join_path(output, _QUARANTINE), schema, partition="month")
 
-def run_ingest(spark: SparkSession, input_root: str, selector: str, output: str) -> DataFrame:
-    """Load the selected files into a table stored by date, and return that table.
 
-    The table is ``<output>/records/outcome=accepted``. Every line that does not fit the schema goes
-    to ``outcome=quarantined`` beside it in the same write, so the files are read once and the two
-    always add up. A run replaces both whole: late records sit in later files, so the selected files
-    never hold all of a date.
+def run_ingest(
+    spark: SparkSession, input_root: str, selector: str, output: str, any_line_end: bool = False
+) -> DataFrame:
+    """Load the selected files into a table stored by date, and return the whole table.
+
+    Lines that do not fit the schema go to a quarantine beside it. A load replaces the rows of the
+    files that it reads and keeps all others. It rewrites only the dates that those files have or
+    had, and readers see a load whole or not at all.
     """
-    table = join_path(output, "records")
-    ensure_outside(spark, input_root, table)
-    checked = validate_lines(read_lines(spark, input_root, selector))
-    outcome = F.when(F.col("reason").isNull(), _ACCEPTED).otherwise(_QUARANTINED)
-    write_partitioned(checked.withColumn("outcome", outcome), table, "outcome", "date")
-    files = Files(spark, output)
-    for name in (_ACCEPTED, _QUARANTINED):
-        files.make_folder(_folder(output, name))
+    for name in (_RECORDS, _QUARANTINE):
+        ensure_outside(spark, input_root, join_path(output, name))
+    lines, load = read_lines(spark, input_root, selector, any_line_end), uuid.uuid4().hex
+    names = sorted(set(file_names(lines))) or [""]
+    # This test reaches the scan, which skips the row groups of files from other periods.
+    in_range = F.col("file_name").between(names[0], names[-1])
+    month = F.concat(F.lit("m"), F.regexp_extract("file_name", r"\A[0-9]{6}", 0))
+    with scratch_folder(spark) as scratch:
+        selected = Lookup.of(spark.createDataFrame(pa.table({"file_name": names})), scratch)
+        checked = validate_lines(lines).withColumns({"load": F.lit(load), "month": month})
+        checked = materialize(checked, scratch)
+
+        def without_replaced(rows: DataFrame) -> DataFrame:
+            marked = selected.select("*", "true AS selected").join(rows, "file_name", "left")
+            return marked.where(F.col("selected").isNull() | (F.col("load") == load))
+
+        for table, rows in (
+            (_quarantine(spark, output), checked.where(F.col("reason").isNotNull())),
+            (_records(spark, output), checked.where(F.col("reason").isNull())),
+        ):
+            stored = table.read()
+            loaded = rows.select(stored.columns)
+            replaced = selected.join(stored.where(in_range), "file_name", "left_semi")
+            touched = table.partitions_of(loaded.unionByName(replaced))
+            table.merge(load, loaded, without_replaced, touched)
     return ingested_records(spark, output)
 
 
 def ingested_records(spark: SparkSession, output: str) -> DataFrame:
     """The 27 typed fields of the accepted lines. A filter on ``date`` skips the other days."""
-    table = spark.read.schema(TYPED_RECORD).parquet(_folder(output, _ACCEPTED))
-    return table.selectExpr(*TYPED_RECORD.names)
+    return _records(spark, output).read().selectExpr(*TYPED_RECORD.names)
 
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
     """The ``file_name``, ``line_text`` and ``reason`` of every line that was set aside."""
-    reader = spark.read.schema(REJECTED_LINE)
-    return reader.parquet(_folder(output, _QUARANTINED), recursiveFileLookup=True)
+    return _quarantine(spark, output).read().selectExpr(*REJECTED_LINE.names)
+
+
+def stored_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records at a path, which is the output of ``run_ingest`` or plain Parquet data."""
+    if _records(spark, path).exists():
+        return ingested_records(spark, path)
+    return read_table_at(spark, path, "news_records")

@@ -1,19 +1,25 @@
 """What the timeline page needs: its feed document, and the table that it draws."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.jobs.daily_top import run_top_topics
-from newstide.operators.counting import record_counts
+from newstide.operators.counting import record_counts, record_totals
+from newstide.operators.feeds import zoomed_view
 from newstide.operators.ranking import top_topics
 from newstide.operators.records import with_date
 from newstide.operators.results import nest_lists
-from newstide.operators.timeline import timeline
+from newstide.operators.timeline import calendar, timeline
 from newstide.schema import LIST_LENGTH
-from newstide.sinks.results import write_feed
+from newstide.sinks.results import write_feed, write_results
 from newstide.sinks.tables import replace_table
-from newstide.sources.results import read_feed, read_results
+from newstide.sources.results import read_feed, read_feed_documents, read_results
 from newstide.storage.paths import join_path
 
+# The name under which the timeline page looks for an object's day.
+PAGE_DAY_FIELD = "data"
+
 
 def publish_feed(
     records: DataFrame, output: str, day_field: str = "date", length: int = LIST_LENGTH
@@ -27,14 +33,44 @@ def publish_feed(
 
 
 def run_timeline(
-    spark: SparkSession, input_root: str, selector: str, output: str, length: int = LIST_LENGTH
+    spark: SparkSession,
+    input_root: str,
+    selector: str,
+    output: str,
+    length: int = LIST_LENGTH,
+    day_field: str = "date",
+    any_line_end: bool = False,
 ) -> DataFrame:
     """Turn record files into ``results``, ``feed`` and ``timeline`` under one output root.
 
     Each step reads what the one before it wrote, so the returned timeline shows exactly what was
-    published.
+    published. The page can draw the feed if ``day_field`` is ``data``.
     """
     results, feed, table = (join_path(output, name) for name in ("results", "feed", "timeline"))
-    run_top_topics(spark, input_root, selector, results, length)
-    document = write_feed(read_results(spark, results), feed)
-    return replace_table(timeline(read_feed(spark, document), length), table)
+    run_top_topics(spark, input_root, selector, results, length, any_line_end=any_line_end)
+    document = write_feed(read_results(spark, results), feed, day_field)
+    return replace_table(timeline(read_feed(spark, document, day_field), length), table)
+
+
+def publish_page(records: DataFrame, output: str, length: int = LIST_LENGTH) -> DataFrame:
+    """Write a ``feed`` that the page can draw as it is, and the ``timeline`` that it shows.
+
+    The timeline, which is returned, has every day in the range of the written feed, with its number
+    of ``records`` and its ``result``.
+    """
+    document = publish_feed(records, join_path(output, "feed"), PAGE_DAY_FIELD, length)
+    published = read_feed(records.sparkSession, document, PAGE_DAY_FIELD)
+    days = (
+        calendar(published)
+        .join(published, "date", "left")
+        .join(record_totals(with_date(records)), "date", "left")
+        .selectExpr("date", "nvl(records, 0) AS records", "nvl(result, array()) AS result")
+    )
+    return replace_table(days, join_path(output, "timeline"))
+
+
+def run_zoom(
+    spark: SparkSession, feed: str, first: datetime, last: datetime, output: str, ticks: int = 10
+) -> None:
+    """Write the ticks and topics that a published feed shows in a visible range, as JSON lines."""
+    write_results(zoomed_view(read_feed_documents(spark, feed), first, last, ticks), output)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.fields import evaluated_once, line_fields, strict_integer
 from newstide.functions.times import cut_day, record_day
-from newstide.schema import COLLECTION_INDEX, NAMES_INDEX, RECORD_FIELDS, REJECTED_LINE, TIME_INDEX
+from newstide.schema import COLLECTION_INDEX, NAMES_INDEX, RECORD_FIELDS, TIME_INDEX
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
@@ -21,8 +21,13 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_date(records: DataFrame, keep_undated: bool = False) -> DataFrame:
-    """Add the ``date`` of each record. Those without a real time are dropped, or get null."""
-    dated = records.withColumn("date", evaluated_once(record_day(F.col("date_text"))))
+    """Add the ``date`` of each record. Those without a real time are dropped, or get null.
+
+    Typed records have a date in place of their time, and keep it.
+    """
+    is_typed = ("date", "date") in records.dtypes and "date_text" not in records.columns
+    day = evaluated_once(record_day(F.col("date_text")))
+    dated = records if is_typed else records.withColumn("date", day)
     return dated if keep_undated else dated.where(F.col("date").isNotNull())
 
 
@@ -49,7 +54,7 @@ def _rejection(fields: Column) -> Column:
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """One row per line: its typed fields if it fits, else its file, its text and the ``reason``.
+    """One row per line with its file: its typed fields if it fits, else its text and ``reason``.
 
     A line fits if it has exactly 27 fields, a real time, and an empty or integer third field.
     """
@@ -60,7 +65,9 @@ def validate_lines(lines: DataFrame) -> DataFrame:
             f"if(reason IS NULL, nullif(get(fields, {index}), ''), NULL) AS {name}"
             for index, name in enumerate(RECORD_FIELDS)
         ],
-        *[f"if(reason IS NULL, NULL, {name}) AS {name}" for name in REJECTED_LINE.names],
+        "file_name",
+        "if(reason IS NULL, NULL, line_text) AS line_text",
+        "reason",
     )
     collection = F.col("source_collection").try_cast("int")
     return typed_records(values.withColumn("source_collection", collection))

@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.jobs.backfill import backfill_months, months_of
+from newstide.jobs.backfill import backfill_months
 from newstide.jobs.daily_top import run_top_levels, run_top_mentions, run_top_topics
 from newstide.jobs.ingest import run_ingest
 from newstide.operators.records import typed_records
 from newstide.operators.results import flatten_results
 from newstide.plans.inputs import archived_files
-from newstide.plans.sql import ENTRY_LIST_SQL, WITH_LINES_SQL, place_sql
+from newstide.plans.sql import ENTRY_LIST_SQL, FITS_SCHEMA_SQL, WITH_LINES_SQL, place_sql
 from newstide.schema import ENCODED_RESULT, NARROW_ENTRIES, RECORD_FIELDS
 from newstide.sources.record_files import read_records
 from newstide.sources.results import read_results
@@ -147,9 +147,9 @@ def monthly_backfill_resume(spark: SparkSession, table_dir: str) -> DataFrame:
     Columns: date, rank, topic, count
     """
     lines, output = read_table(spark, table_dir, "record_lines"), new_path(spark)
-    months = months_of(lines)
-    backfill_months(lines, months, output, max_months=1)
-    backfill_months(lines, months, output)
+    names = [name for (name,) in lines.select("file_name").distinct().collect()]
+    backfill_months(lines, names, output, max_months=1)
+    backfill_months(lines, names, output)
     return flatten_results(read_results(spark, join_path(output, "lists")))
 
 
@@ -176,11 +176,7 @@ _TEXT_FIELDS_SQL = ", ".join(
 ACCEPTED_RECORDS_SQL = f"""{WITH_LINES_SQL}
 SELECT nullif(fields[1], '') AS record_id, date,
        TRY_CAST(fields[3] AS INTEGER) AS source_collection, {_TEXT_FIELDS_SQL}
-FROM dated
-WHERE len(fields) = 27 AND (
-    fields[3] = ''
-    OR regexp_full_match(fields[3], '[+-]?[0-9]+') AND TRY_CAST(fields[3] AS INTEGER) IS NOT NULL
-)
+FROM dated WHERE {FITS_SCHEMA_SQL}
 """
 
 

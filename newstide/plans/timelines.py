@@ -1,30 +1,55 @@
 """The timeline page's data: publishing its feed, reading stored feeds and laying out days."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.jobs.archives import repair_feeds
-from newstide.jobs.publish import publish_feed, run_timeline
-from newstide.operators.feeds import axis_ticks, feed_timelines, flat_entries, validate_feeds
+from newstide.jobs.backfill import files_by_month
+from newstide.jobs.ingest import ingested_records, run_ingest
+from newstide.jobs.publish import publish_feed, publish_page, run_timeline
+from newstide.operators.feeds import (
+    axis_ticks,
+    feed_timelines,
+    flat_entries,
+    validate_feeds,
+    zoom_panes,
+)
 from newstide.operators.timeline import zoom_window
 from newstide.plans.inputs import archived_files, news_records
 from newstide.plans.sql import (
+    DAILY_STEPS_SQL,
     ENTRY_LIST_SQL,
+    FITS_SCHEMA_SQL,
+    LINES_SQL,
     WITH_LINES_SQL,
     WITH_RECORDS_SQL,
     days_sql,
     iso_day_sql,
     json_count_sql,
     json_list_sql,
+    json_topic_sql,
 )
 from newstide.schema import NARROW_ENTRIES
+from newstide.sources.record_files import file_names, read_lines
+from newstide.sources.replay import as_record_files, restore_files
 from newstide.sources.results import read_feed
 from newstide.sources.tables import read_table
-from newstide.storage.workspace import new_path
+from newstide.storage.workspace import new_path, scratch_folder
 
 _LABEL_SQL = "lpad(CAST(day(date) AS VARCHAR), 2, ' ') || strftime(date, ' %b %Y') AS label"
 _POSITIONS_SQL = ", ".join(f"coalesce(topics[{place}], '') AS t{place}" for place in range(1, 11))
+_STEPS_SQL = "(VALUES (1), (2), (7), (30), (90), (365)) AS choices(step)"
+_IS_TICK_SQL = """CASE step_days
+    WHEN 1 THEN true
+    WHEN 2 THEN day(date) % 2 = 1
+    WHEN 7 THEN dayname(date) = 'Sunday'
+    WHEN 30 THEN day(date) = 1
+    WHEN 90 THEN day(date) = 1 AND month(date) IN (1, 4, 7, 10)
+    ELSE dayofyear(date) = 1 END"""
 
 _WITH_FEEDS_SQL = f"""
 WITH arrays AS (
@@ -39,7 +64,7 @@ objects AS (
     SELECT feed_id, place, {iso_day_sql("coalesce(item ->> 'date', item ->> 'data')")} AS date,
            (item ->> 'date') IS NULL AND (item ->> 'data') IS NOT NULL AS named_data,
            {json_list_sql("item -> 'result'")} AS entries,
-           list_transform(entries, lambda e: e ->> 'topic') AS topics,
+           list_transform(entries, lambda e: {json_topic_sql("e")}) AS topics,
            list_transform(entries, lambda e: {json_count_sql("e")}) AS counts
     FROM (
         SELECT feed_id, unnest(elements) AS item, generate_subscripts(elements, 1) AS place
@@ -88,6 +113,32 @@ SELECT date, {_LABEL_SQL}, {_POSITIONS_SQL} FROM calendar LEFT JOIN lists USING
 """
 
 
+def ingest_to_page_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The page's timeline, published from a typed table that was loaded month by month.
+
+    The first month is loaded a second time at the end, which changes nothing.
+
+    Columns: date, records, result
+    """
+    with scratch_folder(spark) as scratch:
+        root, table = new_path(spark, scratch), new_path(spark, scratch)
+        restore_files(as_record_files(read_table(spark, table_dir, "record_lines")), root)
+        months = list(files_by_month(map(unquote, file_names(read_lines(spark, root)))))
+        for month in months + months[:1]:
+            run_ingest(spark, root, re.escape(month) + "*", table)
+        days = publish_page(ingested_records(spark, table), new_path(spark))
+    return days.withColumn("result", days["result"].cast(NARROW_ENTRIES))
+
+
+PAGE_OF_ACCEPTED_LINES_SQL = f"""
+WITH source AS (SELECT * FROM ({LINES_SQL}) WHERE {FITS_SCHEMA_SQL}), {DAILY_STEPS_SQL},
+lists AS (SELECT date, {ENTRY_LIST_SQL} AS result FROM top_ten GROUP BY date),
+calendar AS (SELECT {days_sql("min(date)", "max(date)")} AS date FROM lists)
+SELECT date, coalesce(records, 0) AS records, coalesce(result, []) AS result
+FROM calendar LEFT JOIN lists USING (date) LEFT JOIN totals USING (date)
+"""
+
+
 def timeline_zoom_window(
     spark: SparkSession,
     table_dir: str,
@@ -183,17 +234,37 @@ def feed_axis_ticks(spark: SparkSession, table_dir: str) -> DataFrame:
 AXIS_TICKS_SQL = f"""{_WITH_FEEDS_SQL},
 steps AS (
     SELECT feed_id, arg_min(step, abs(ln(greatest(span, 1) / 10 / step))) AS step_days
-    FROM calendar, (VALUES (1), (2), (7), (30), (90), (365)) AS choices(step) GROUP BY feed_id
+    FROM calendar, {_STEPS_SQL} GROUP BY feed_id
 )
 SELECT feed_id, date, step_days, coalesce(topics[1], '') AS top_topic
 FROM calendar JOIN steps USING (feed_id) LEFT JOIN days USING (feed_id, date)
-WHERE CASE step_days
-    WHEN 1 THEN true
-    WHEN 2 THEN day(date) % 2 = 1
-    WHEN 7 THEN dayname(date) = 'Sunday'
-    WHEN 30 THEN day(date) = 1
-    WHEN 90 THEN day(date) = 1 AND month(date) IN (1, 4, 7, 10)
-    ELSE dayofyear(date) = 1 END
+WHERE {_IS_TICK_SQL}
+"""
+
+
+def feed_zoom_views(
+    spark: SparkSession, table_dir: str, zooms: Sequence[int] = (2, 4, 8)
+) -> DataFrame:
+    """Each stored feed zoomed into equal panes, each with its own ticks and their ten topics.
+
+    Columns: feed_id, zoom, pane, date, step_days, topics
+    """
+    return zoom_panes(read_table(spark, table_dir, "archive_feeds"), zooms)
+
+
+ZOOM_PANES_SQL = f"""{_WITH_FEEDS_SQL},
+panes AS (
+    SELECT feed_id, zoom, CAST(unnest(range(1, zoom + 1)) AS INTEGER) AS pane, first_day, step_days
+    FROM (
+        SELECT feed_id, zoom, min(date) AS first_day,
+               arg_min(step, abs(ln(greatest(span, 1) / zoom / 10 / step))) AS step_days
+        FROM calendar, {_STEPS_SQL}, (VALUES (2), (4), (8)) AS zooms(zoom) GROUP BY feed_id, zoom
+    )
+)
+SELECT feed_id, zoom, pane, date, step_days,
+       list_transform(range(1, 11), lambda n: coalesce(days.topics[n], '')) AS topics
+FROM calendar JOIN panes USING (feed_id) LEFT JOIN days USING (feed_id, date)
+WHERE (date - first_day) * zoom BETWEEN (pane - 1) * span AND pane * span AND {_IS_TICK_SQL}
 """
 
 

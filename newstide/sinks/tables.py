@@ -83,6 +83,10 @@ class StoredTable:
             reader = reader.option("basePath", self._path)
         return reader.parquet(*folders).where("filler IS NULL").selectExpr(*self._schema.names)
 
+    def exists(self) -> bool:
+        """Whether any batch has been committed."""
+        return self._state()["batch"] is not None
+
     def partitions(self) -> list[str]:
         """The names of the partitions that the table has."""
         return sorted(self._state()["slots"])

@@ -6,6 +6,7 @@ kept in tables. Every row is passed on exactly once and unchanged.
 
 import uuid
 from collections import Counter
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -26,20 +27,30 @@ def export_lines(lines: DataFrame, root: str) -> None:
             files.move(part, join_path(root, uuid.uuid4().hex + RECORD_FILE_SUFFIX))
 
 
-def restore_files(lines: DataFrame, root: str) -> None:
-    """Write the ``line_text`` values to files that carry their ``file_name``.
+def as_record_files(lines: DataFrame) -> DataFrame:
+    """The lines with the record suffix added to any ``file_name`` that lacks it."""
+    name = F.col("file_name")
+    missing = F.when(name.endswith(RECORD_FILE_SUFFIX), "").otherwise(RECORD_FILE_SUFFIX)
+    return lines.withColumn("file_name", F.concat(name, missing))
+
+
+def restore_files(
+    lines: DataFrame, root: str, line_end: str = "\n", order: Sequence[str] = ()
+) -> None:
+    """Write the ``line_text`` values to files that carry their ``file_name``, by ``order``.
 
     A very large file is written by several tasks; its further pieces keep the name and go to
     subfolders. Characters that a path cannot hold are percent-encoded, and a name that readers
     would take for a hidden file is prefixed with ``~``.
     """
     named = lines.select(
-        F.regexp_replace("file_name", r"\A(?=[._]|\z)", "~").alias("name"), "line_text"
+        F.regexp_replace("file_name", r"\A(?=[._]|\z)", "~").alias("name"), "line_text", *order
     )
     files = Files(lines.sparkSession, root)
     with files.temporary_folder(root) as scratch:
         draft = join_path(scratch, "lines")
-        named.hint("rebalance", "name").write.partitionBy("name").text(draft, compression="none")
+        by_file = named.hint("rebalance", "name").sortWithinPartitions("name", *order).drop(*order)
+        by_file.write.partitionBy("name").text(draft, compression="none", lineSep=line_end)
         pieces = Counter()
         for part in files.matching(join_path(draft, "name=*", "part-*")):
             name = part.split("/")[-2].removeprefix("name=")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from newstide.schema import DELIVERED_RECORD, RECORD
-from newstide.sources.record_files import record_options, with_arrival
+from newstide.schema import DELIVERED_RECORD
+from newstide.sources.record_files import declared_fields, file_options, with_arrival
 
 # By default Spark skips a file that was last changed a week before the newest one it has seen.
 # A late file that is moved in keeps its old time, and must still be read.
@@ -17,11 +17,15 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 
 def watch_files(
-    spark: SparkSession, root: str, files_per_batch: int | None = None, selector: str = "*"
+    spark: SparkSession,
+    root: str,
+    files_per_batch: int | None = None,
+    selector: str = "*",
+    any_line_end: bool = False,
 ) -> DataFrame:
     """A stream of records with ``arrived_at`` from the raw files that appear under ``root``."""
-    reader = _reader(spark, files_per_batch).options(**record_options(selector))
-    return with_arrival(reader.schema(RECORD).csv(root))
+    reader = _reader(spark, files_per_batch).options(**file_options(selector, any_line_end))
+    return with_arrival(declared_fields(reader.text(root)))
 
 
 def watch_records(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

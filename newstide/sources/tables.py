@@ -1,6 +1,7 @@
 """The Parquet tables of a news archive, each stored as ``<table_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from newstide.schema import DELIVERED_RECORD
 from newstide.storage.paths import join_path
@@ -16,10 +17,23 @@ TABLE_SCHEMAS = {
 
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet data at any path with the declared schema of the named table."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    """Read Parquet data at any path, with the declared types of the named table.
+
+    A declared column that the data lacks stays absent, so that a job which needs it fails before
+    it writes anything, instead of reading nulls.
+    """
+    layout = TABLE_SCHEMAS[name]
+    declared = StructType.fromDDL(layout) if isinstance(layout, str) else layout
+    stored = spark.read.parquet(path).schema
+    fields = [declared[field.name] if field.name in declared.names else field for field in stored]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
+def table_path(table_dir: str, name: str) -> str:
+    """Where an archive keeps a table."""
+    return join_path(table_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read one table of an archive."""
-    return read_table_at(spark, join_path(table_dir, f"{name}.parquet"), name)
+    return read_table_at(spark, table_path(table_dir, name), name)

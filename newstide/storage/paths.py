@@ -93,10 +93,13 @@ class Files:
             self._system.delete(self._path(folder), True)
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is a folder itself or lies below it."""
+    inner, outer = (join_path(Files(spark, own).qualified(str(own)), "") for own in (path, folder))
+    return inner.startswith(outer)
+
+
 def ensure_outside(spark: SparkSession, input_root: str, replaced: str) -> None:
     """Refuse to go on if replacing a folder would take a job's own input with it."""
-    inner, outer = (
-        join_path(Files(spark, path).qualified(str(path)), "") for path in (input_root, replaced)
-    )
-    if inner.startswith(outer):
+    if is_inside(spark, input_root, replaced):
         raise ValueError(f"{replaced} would be replaced, but holds the input {input_root}")

@@ -1,7 +1,10 @@
+import json
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from newstide import cli
 from newstide.jobs.counts import merged_counts
@@ -47,6 +50,34 @@ def test_a_table_job(spark, run):
     assert [row[:4] for row in rows_of(merged_counts(spark, out).read())] == [(DAY, "A", 1, 1)]
 
 
+def test_the_ingested_table_gives_the_same_feed_as_the_files(run):
+    out = run("ingest --input-root {files} --selector * --output {out}/table")
+    run("publish-feed --input {out}/table --output {out}/typed")
+    run("publish-feed --input {files} --raw * --output {out}/raw")
+    typed, raw = (Path(out, name, "output.json").read_text() for name in ("typed", "raw"))
+    assert typed == raw and len(json.loads(typed)) == 1
+
+
+def test_a_table_that_lacks_a_column_leaves_the_live_feed_alone(spark, run):
+    out = run("publish-page --input {tables}/news_records.parquet --output {out}")
+    live = Path(out, "feed", "output.json").read_text()
+    assert json.loads(live) == [{"data": "2020-01-01", "result": [{"topic": "A", "count": 1}]}]
+    spark.sql("SELECT 'A' AS all_names").write.parquet(f"{out}/timeless")
+    with pytest.raises(AnalysisException, match="date_text"):
+        run("publish-page --input {out}/timeless --output {out}")
+    assert Path(out, "feed", "output.json").read_text() == live
+
+
+def test_a_timeline_can_publish_for_the_page_and_be_zoomed(spark, run):
+    out = run("timeline --input-root {files} --selector * --output {out} --day-field data")
+    assert json.loads(Path(out, "feed", "output.json").read_text())[0]["data"] == "2020-01-01"
+    visible = "--first 2019-12-29T06:00 --last 2020-01-20"
+    run("zoom --feed {out}/feed/output.json --output {out}/view " + visible)
+    view = rows_of(spark.read.json(f"{out}/view").selectExpr("date", "step_days", "topics[1]"))
+    assert view[:3] == [("2019-12-31", 2, ""), ("2020-01-01", 2, "B"), ("2020-01-03", 2, "")]
+    assert len(view) == 11
+
+
 def test_watching_raw_files(spark, run):
     out = run("watch top-lists --raw --input-root {files} --output {out}")
     assert rows_of(published_lists(spark, out)) == [(DAY, 1, "A", 1), (DAY, 2, "B", 1)]

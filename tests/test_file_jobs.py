@@ -10,10 +10,13 @@ from newstide.jobs.backfill import run_backfill
 from newstide.jobs.daily_top import run_top_levels, run_top_mentions, run_top_topics
 from newstide.jobs.ingest import quarantined_lines, run_ingest
 from newstide.jobs.publish import publish_feed, run_timeline
+from newstide.jobs.repack import run_repack
 from newstide.plans.record_files import quoted_record_scan, quoted_top_mentions_job
 from newstide.sources.record_files import read_lines, read_records
 from newstide.sources.replay import restore_files
 from newstide.sources.results import read_feed
+from newstide.sources.streams import watch_files
+from newstide.streaming.top_lists import DailyTopLists
 from tests.support import (
     frame,
     line,
@@ -150,8 +153,68 @@ def test_ingest_accounts_for_every_line_also_on_a_rerun(spark, root, output):
             (LINES[6], "bad_source_collection"),
             (LINES[7], "too_many_fields"),
         ]
-    days = sorted(path.name for path in Path(output, "records/outcome=accepted").glob("date=*"))
-    assert days == ["date=2015-02-18", "date=2015-02-19"]
+    days = {path.name for path in Path(output, "records").glob("*/date=*")}
+    assert days == {"date=2015-02-18", "date=2015-02-19"}
+
+
+def test_a_load_replaces_the_rows_of_its_own_files_only(spark, tmp_path, output):
+    def load(selector):
+        return rows_of(run_ingest(spark, str(root), selector, output).select("all_names"))
+
+    root = tmp_path / "in"
+    write_file(root, "20200131000000", [line("20200130000000", "Old"), "bad"])
+    write_file(root, "20200201000000", [line("20200130000000", "Late"), "worse"])
+    assert load("202001*") == [("Old",)]
+    assert load("202002*") == [("Late",), ("Old",)]
+    write_file(root, "20200131000000", [line("20200131000000", "New")])
+    assert load("202001*") == [("Late",), ("New",)]
+    assert rows_of(quarantined_lines(spark, output).select("line_text")) == [("worse",)]
+
+
+def test_a_line_of_any_width_counts_in_the_job_and_in_the_stream(spark, tmp_path, output):
+    root = tmp_path / "in"
+    write_file(root, "1", [line("20200101000000", "Wide,1", width=21_000)])
+    run_top_mentions(spark, str(root), "*", output)
+    assert lists_in(output) == {"2020-01-01": [("Wide", 1)]}
+    job = DailyTopLists(str(tmp_path / "stream"))
+    job.start(watch_files(spark, str(root))).awaitTermination()
+    assert rows_of(job.read(spark)) == [(date(2020, 1, 1), 1, "Wide", 1)]
+
+
+@pytest.mark.parametrize(("any_line_end", "topic"), [(False, "Last\r"), (True, "Last")])
+@pytest.mark.parametrize("job", [run_top_mentions, run_top_topics])
+def test_carriage_returns_end_lines_on_request(spark, tmp_path, output, job, any_line_end, topic):
+    write_file(tmp_path / "in", "1", [line("20200101000000", "Last\r", width=24)])
+    job(spark, str(tmp_path / "in"), "*", output, any_line_end=any_line_end)
+    assert lists_in(output) == {"2020-01-01": [(topic, 1)]}
+
+
+def test_repacking_sizes_files_and_replaces_only_its_days(spark, tmp_path, output):
+    def sizes(day):
+        return [path.stat().st_size for path in Path(output).rglob(f"{day}*.gkg.csv")]
+
+    root = tmp_path / "in"
+    write_file(root, "20200101000000", ["the same line"] * 2000)
+    (root / "20200102000000.gkg.csv").write_bytes(b'a\r\n\r\n "b \r')
+    (root / "20200102060000.gkg.csv").write_bytes(b"c\r\ra")
+    run_repack(spark, str(root), "*", output, target_bytes=7000)
+    assert sizes("20200101") == pytest.approx([7000] * 4, rel=0.15)
+    run_repack(spark, str(root), "20200101*", output)
+    assert (sizes("20200101"), sizes("20200102")) == ([28_000], [13])
+    second_day = read_lines(spark, output, "20200102*").select("line_text")
+    assert [text for (text,) in rows_of(second_day)] == ["", "", ' "b ', "a", "a", "c"]
+    with pytest.raises(ValueError, match="read as input"):
+        run_repack(spark, str(root), "*", str(root / "packed"))
+
+
+def test_a_backfill_counts_a_file_that_is_added_to_a_finished_month(spark, tmp_path, output):
+    root = tmp_path / "in"
+    for name in ("20200101000000", "20200201000000"):
+        write_file(root, name, [line("20200101000000", "A")])
+    assert run_backfill(spark, str(root), output) == ["202001", "202002"]
+    write_file(root, "20200115000000", [line("20200101000000", "A")])
+    assert run_backfill(spark, str(root), output) == ["202001"]
+    assert lists_in(f"{output}/lists") == {"2020-01-01": [("A", 3)]}
 
 
 def test_a_backfill_skips_finished_months_and_ignores_leftovers(spark, tmp_path, output):
