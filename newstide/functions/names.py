@@ -6,6 +6,13 @@ An item's *topic* is its text before the first comma. Topics are compared exactl
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Latin, Greek, Cyrillic, Arabic letters, kana, ideographs and Hangul syllables: a text made only of
+# these is in NFC form already.
+_COMPOSED = (
+    r"\x00-\u02FF\u0388-\u03CE\u0400-\u0482\u0621-\u064A"
+    r"\u3041-\u3096\u30A1-\u30FC\u4E00-\u9FFF\uAC00-\uD7A3"
+)
+
 
 def list_items(names: Column) -> Column:
     """The items of a list, empty and trailing ones included."""
@@ -36,13 +43,14 @@ def item_number(item: Column) -> Column:
 def normalized_topic(spelling: Column) -> Column:
     """A spelling in Unicode NFC form and lower case, with white space collapsed and trimmed.
 
-    Spark has no normalizing function, so text beyond ASCII goes to the ICU library that ships
-    with it. Lowering under the UNICODE collation keeps the JVM's locale out of the result.
+    Spark has no normalizing function, so the rare text that may need it goes to the ICU library
+    that ships with it. Lowering under the UNICODE collation keeps the JVM's locale out of it.
     """
     composed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), spelling, F.lit(False)
     )
     beyond_ascii = F.octet_length(spelling) > F.length(spelling)
+    composed = F.when(spelling.rlike(f"[^{_COMPOSED}]"), composed).otherwise(spelling)
     folded = F.lower(F.collate(composed, "UNICODE")).cast("binary").cast("string")
     lowered = F.when(beyond_ascii, folded).otherwise(F.lower(spelling))
     return F.trim(F.regexp_replace(lowered, r"\p{IsWhite_Space}+", " "))

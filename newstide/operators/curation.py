@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from newstide.functions.fields import evaluated_once
 from newstide.functions.names import normalized_topic
+from newstide.functions.times import record_day
 from newstide.operators.counting import record_counts, record_totals
+from newstide.operators.lookups import Lookup
 from newstide.operators.outlets import with_outlet
 from newstide.operators.ranking import top_topics
-from newstide.storage.workspace import lookup_table, materialize
+from newstide.storage.workspace import materialize
 
 
 def unlinked_variants(records: DataFrame, names: DataFrame) -> DataFrame:
@@ -18,10 +20,10 @@ def unlinked_variants(records: DataFrame, names: DataFrame) -> DataFrame:
     every other one. ``names`` holds the curated name of each spelling that is already known.
     """
     spellings = materialize(
-        record_counts(records, by=())
+        Lookup.of(names.selectExpr("spelling AS topic", "name"))
+        .join(record_counts(records, by=()), "topic", "left")
         .withColumn("form", evaluated_once(normalized_topic(F.col("topic"))))
         .where(F.col("form") != "")
-        .join(lookup_table(names.select(F.col("spelling").alias("topic"), "name")), "topic", "left")
         .withColumn("name", F.coalesce("name", "topic"))
     )
     usual = top_topics(spellings, 1, ["form"]).select(
@@ -31,7 +33,8 @@ def unlinked_variants(records: DataFrame, names: DataFrame) -> DataFrame:
         F.col("name").alias("usual_name"),
     )
     return (
-        spellings.join(lookup_table(usual), "form")
+        Lookup.of(usual)
+        .join(spellings, "form")
         .where(F.col("name") != F.col("usual_name"))
         .select("topic", "same_as", F.col("count").alias("records"), "same_as_records")
     )
@@ -42,34 +45,46 @@ def page_furniture(
     stop_topics: DataFrame,
     min_count: int = 10,
     min_share: float = 0.25,
-    min_factor: int = 5,
+    min_week_share: float = 0.5,
+    max_share_elsewhere: float = 0.01,
 ) -> DataFrame:
     """Names that look like part of an outlet's pages and not of its news.
 
-    Such a name is in ``min_share`` of the outlet's articles, and ``min_factor`` times as common
-    there as at all other outlets together. ``is_stopped`` tells whether the stop list has it.
+    Such a name is in ``min_share`` of the outlet's articles and ``min_week_share`` of the weeks in
+    which it publishes, but in at most ``max_share_elsewhere`` of all other outlets' articles. That
+    spares passing stories, and popular names that a small outlet happens to favour. ``is_stopped``
+    tells whether the stop list has it.
     """
-    carried = with_outlet(records)
-    counts = materialize(record_counts(carried, ["outlet"]))
-    sizes = lookup_table(record_totals(carried, ["outlet"]))
-    all_records = sizes.agg(F.sum("records")).first()[0] or 0
-    suspects = lookup_table(
-        counts.where(F.col("count") >= min_count)
-        .join(sizes, "outlet")
+    week = F.trunc(record_day(F.col("date_text")), "week")
+    carried = with_outlet(records).withColumn("week", week)
+    counts = materialize(
+        record_counts(carried, ["outlet", "week"])
+        .groupBy("outlet", "topic")
+        .agg(F.sum("count").alias("count"), F.count("week").alias("weeks"))
+    )
+    sizes = Lookup.of(
+        record_totals(carried, ["outlet", "week"])
+        .groupBy("outlet")
+        .agg(F.sum("records").alias("records"), F.count("week").alias("outlet_weeks"))
+    )
+    all_records = sizes.table.agg(F.sum("records")).first()[0] or 0
+    suspects = Lookup.of(
+        sizes.join(counts.where(F.col("count") >= min_count), "outlet")
         .withColumn("share", F.col("count") / F.col("records"))
         .where(F.col("share") >= min_share)
+        .where(F.col("weeks") >= min_week_share * F.col("outlet_weeks"))
     )
     totals = (
-        counts.join(suspects, "topic", "left_semi")
+        suspects.join(counts, "topic", "left_semi")
         .groupBy("topic")
         .agg(F.sum("count").alias("total"))
     )
     elsewhere = F.try_divide(F.col("total") - F.col("count"), all_records - F.col("records"))
     stopped = stop_topics.select("topic", F.lit(True).alias("is_stopped")).distinct()
     return (
-        suspects.join(totals.join(stopped, "topic", "left"), "topic")
+        suspects.table.join(totals.join(stopped, "topic", "left"), "topic")
         .withColumn("share_elsewhere", elsewhere)
         .fillna({"share_elsewhere": 0.0, "is_stopped": False})
-        .where(F.col("share") >= F.col("share_elsewhere") * min_factor)
+        .where(F.col("share_elsewhere") <= max_share_elsewhere)
         .select("topic", "outlet", "count", "share", "share_elsewhere", "is_stopped")
     )

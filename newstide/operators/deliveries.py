@@ -94,9 +94,9 @@ def delivery_volumes(
 ) -> DataFrame:
     """Every delivery period from the first file to the last, with its ``lines`` and ``status``.
 
-    ``usual`` is the mean of the same time of day on the days before. A period is ``missing``
-    without lines, and ``thin`` or a ``flood`` if it is off the usual by more than ``factor``.
-    Files that are not named after a real time belong to no period.
+    ``usual`` is the median of what was delivered at the same time on the days before, and null if
+    nothing was. A period is ``missing`` without lines, and ``thin`` or a ``flood`` if it is off the
+    usual by more than ``factor``. Files that are not named after a real time belong to no period.
     """
     seconds = period_hours * HOUR_SECONDS
     if seconds <= 0 or DAY_SECONDS % seconds:
@@ -125,8 +125,8 @@ def delivery_volumes(
     )
     return (
         periods.join(delivered, "period", "left")
+        .withColumn("usual", F.percentile("lines", 0.5).over(days_before))
         .fillna({"lines": 0})
-        .withColumn("usual", F.avg("lines").over(days_before))
         .select(
             F.timestamp_seconds(F.col("period") * seconds).alias("period_start"),
             "lines",

@@ -16,6 +16,7 @@ from newstide.operators.periods import PERIOD, first_day_of, with_periods
 from newstide.operators.ranking import top_topics
 from newstide.operators.records import with_date
 from newstide.schema import LIST_LENGTH
+from newstide.storage.paths import Files
 
 # 8,192 counters, three quarters of them in use: an error of at most 3.5 / 8,192 of the mentions.
 TRACKED_TOPICS = 6144
@@ -122,23 +123,26 @@ def count_quantiles(counts: DataFrame, percents: Sequence[int] = (50, 75, 90, 95
     )
 
 
-def _drawn(fraction: float, seed: int) -> Column:
-    """Whether a row of a Parquet table is in the sample, by a hash of where it is stored."""
-    place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *place), 11) < round(fraction * 2**53)
+def _drawn(root: str, fraction: float, seed: int) -> Column:
+    """Whether a row is in the sample, by a hash of its file's path below ``root`` and its index."""
+    depth = len([name for name in root.split("/") if name])
+    file = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/*+){{{depth}}}", "")
+    draw = F.xxhash64(F.lit(seed), file, "_metadata.row_index")
+    return F.shiftrightunsigned(draw, 11) < round(fraction * 2**53)
 
 
 def sampled_monthly_top(
-    records: DataFrame, fraction: float = 0.1, seed: int = 0, k: int = LIST_LENGTH
+    records: DataFrame, path: str, fraction: float = 0.1, seed: int = 0, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each month's first k topics in a random sample of a Parquet table, with counts scaled up.
+    """Each month's first k topics in a sample of the Parquet table at ``path``, counts scaled up.
 
     Rows are drawn independently, copies too. The same seed and files give the same sample on a
     cluster of any size, which ``DataFrame.sample`` does not: its draws follow the file splits.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1, not {fraction}")
-    drawn = with_date(records.where(_drawn(fraction, seed)))
+    root = Files(records.sparkSession, path).qualified(path)
+    drawn = with_date(records.where(_drawn(root, fraction, seed)))
     counts = record_counts(drawn.withColumn("month", F.trunc("date", "month")), ["month"])
     estimate = F.round(F.col("count") / fraction).cast("bigint").alias("estimate")
     return top_topics(counts, k, ["month"]).select("month", "rank", "topic", estimate)

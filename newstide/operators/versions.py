@@ -44,7 +44,11 @@ def current_versions(versions: DataFrame, summed: tuple[str, ...] = ()) -> DataF
     )
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """The time and names of each record's current version. Rows without an id all stay."""
+def current_records(records: DataFrame, keep_unidentified: bool = False) -> DataFrame:
+    """The time and names of each record's current version.
+
+    Copies of a row without an id cannot be recognized, so such rows are skipped unless asked for.
+    """
     versions = records.select("record_id", *VERSION_ORDER)
-    return current_versions(versions.where(has_record_id())).union(versions.where(~has_record_id()))
+    current = current_versions(versions.where(has_record_id()))
+    return current.union(versions.where(~has_record_id())) if keep_unidentified else current

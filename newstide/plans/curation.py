@@ -103,17 +103,19 @@ def stop_topic_suggestions(spark: SparkSession, table_dir: str) -> DataFrame:
 PAGE_FURNITURE_SQL = f"""{WITH_RECORDS_SQL},
 sizes AS (
     SELECT lower(source_common_name) AS outlet, count(*) AS records,
-           sum(count(*)) OVER () - count(*) AS other_records
+           sum(count(*)) OVER () - count(*) AS other_records,
+           count(DISTINCT date_trunc('week', time)) AS outlet_weeks
     FROM parsed WHERE source_common_name <> '' GROUP BY 1
 ),
 carried AS (
     SELECT lower(source_common_name) AS outlet, topic, count(*) AS count,
-           sum(count(*)) OVER (PARTITION BY topic) - count(*) AS other_count
+           sum(count(*)) OVER (PARTITION BY topic) - count(*) AS other_count,
+           count(DISTINCT date_trunc('week', time)) AS weeks
     FROM named WHERE source_common_name <> '' GROUP BY 1, 2
 )
 SELECT topic, outlet, count, count / records AS share,
        coalesce(other_count / nullif(other_records, 0), 0) AS share_elsewhere,
        EXISTS (FROM stop_topics WHERE stop_topics.topic = carried.topic) AS is_stopped
 FROM carried JOIN sizes USING (outlet)
-WHERE count >= 10 AND share >= 0.25 AND share >= 5 * share_elsewhere
+WHERE count >= 10 AND share >= 0.25 AND 2 * weeks >= outlet_weeks AND share_elsewhere <= 0.01
 """

@@ -70,7 +70,7 @@ periods AS (
 ),
 measured AS (
     SELECT period_start, count(period) AS lines,
-           avg(count(period)) OVER (
+           median(nullif(count(period), 0)) OVER (
                PARTITION BY hour(period_start) ORDER BY period_start
                ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
            ) AS usual

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newstide.jobs.counts import rebuild_sketches
 from newstide.operators import sketches
 from newstide.plans.inputs import daily_counts, dated_records, news_records
+from newstide.sources.tables import table_path
 from newstide.storage.workspace import new_path
 
 
@@ -56,4 +57,5 @@ def sampled_top_topics(
 
     Columns: month, rank, topic, estimate
     """
-    return sketches.sampled_monthly_top(news_records(spark, table_dir), fraction, seed)
+    path = table_path(table_dir, "news_records")
+    return sketches.sampled_monthly_top(news_records(spark, table_dir), path, fraction, seed)

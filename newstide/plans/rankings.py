@@ -130,7 +130,7 @@ SELECT end_date, {place_sql("end_date")} AS rank, topic, count FROM weeks QUALIF
 def corrected_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
     """The daily top ten with each record counted once, in its latest version.
 
-    Rows without a record id cannot be matched, so each of them counts.
+    Rows without a record id are skipped, as they are by the stream of corrected counts.
 
     Columns: date, rank, topic, count
     """
@@ -140,7 +140,7 @@ def corrected_top_topics(spark: SparkSession, table_dir: str) -> DataFrame:
 CORRECTED_TOP_SQL = f"""
 WITH source AS (
     SELECT * FROM ({RECORDS_SQL})
-    QUALIFY coalesce(record_id, '') = '' OR {place_sql("record_id", NEWEST_FIRST_SQL)} = 1
+    WHERE record_id <> '' QUALIFY {place_sql("record_id", NEWEST_FIRST_SQL)} = 1
 ),
 {DAILY_STEPS_SQL}
 SELECT * FROM top_ten

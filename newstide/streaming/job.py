@@ -1,6 +1,7 @@
 """What all stream jobs share."""
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from newstide.storage.paths import join_path
+from newstide.storage.workspace import temporary_table
 
 
 def nearby_days(days: list[str], before: int = 0, after: int = 0) -> list[str]:
@@ -37,6 +39,9 @@ class StreamJob(ABC):
     # Spark cannot prune columns across a batch handler, so each job names those that it reads.
     columns: ClassVar[tuple[str, ...]] = ("date_text", "all_names")
 
+    # A job that looks at a batch several times gets it as a stored table, parsed only once.
+    rereads_batch: ClassVar[bool] = True
+
     @abstractmethod
     def apply_batch(self, records: DataFrame, batch: str) -> None:
         """Take in one batch. Doing so again, wholly or after a failure, must change nothing."""
@@ -50,11 +55,15 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             records.select(*self.columns)
-            .writeStream.foreachBatch(lambda rows, number: self.apply_batch(rows, str(number)))
+            .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", self.path("progress"))
             .trigger(**trigger)
             .start()
         )
 
+    def _take(self, records: DataFrame, number: int) -> None:
+        with temporary_table(records) if self.rereads_batch else nullcontext(records) as batch:
+            self.apply_batch(batch, str(number))
+
     def path(self, name: str) -> str:
         return join_path(self.output, name)

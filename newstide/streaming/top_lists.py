@@ -23,6 +23,8 @@ class DailyTopLists(StreamJob):
 
     length: int = LIST_LENGTH
 
+    rereads_batch = False
+
     def apply_batch(self, records: DataFrame, batch: str) -> None:
         refresh_lists(records, self.output, batch, self.length)
 

@@ -138,6 +138,18 @@ def test_a_sample_does_not_depend_on_how_the_files_are_split(spark, tmp_path):
     assert found[0][3] == pytest.approx(5000, rel=0.2)
 
 
+def test_equal_files_in_different_folders_are_sampled_independently(spark, tmp_path):
+    copies = arrow_table([record("20200101000000", names("A"))] * 5, DELIVERED_RECORD)
+    for tables in ("here", "moved/to there"):
+        for number in range(200):
+            folder = tmp_path / tables / f"news_records.parquet/a={number % 20}/b={number // 20}"
+            folder.mkdir(parents=True)
+            pq.write_table(copies, folder / "data.parquet")
+    (found,) = rows_of(estimates.sampled_top_topics(spark, str(tmp_path / "here")))
+    assert found[3] == pytest.approx(1000, rel=0.3)
+    assert rows_of(estimates.sampled_top_topics(spark, str(tmp_path / "moved/to there"))) == [found]
+
+
 def test_a_sample_needs_a_real_fraction(spark):
     with pytest.raises(ValueError, match="fraction"):
-        sketches.sampled_monthly_top(spark.range(1).select(F.lit("")), fraction=0)
+        sketches.sampled_monthly_top(spark.range(1).select(F.lit("")), "unread", fraction=0)

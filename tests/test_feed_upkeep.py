@@ -9,6 +9,8 @@ from newstide.operators.deliveries import completeness, delivery_volumes, list_s
 from newstide.operators.quality import name_list_defects
 from newstide.operators.records import with_date
 from newstide.plans.curation import alias_suggestions
+from newstide.plans.rankings import corrected_top_topics
+from newstide.plans.streams import stream_corrected_counts
 from tests.support import frame, record, records_frame, rows_of, utc, write_archive
 
 DAY = date(2020, 1, 1)
@@ -23,19 +25,47 @@ def test_a_list_settles_once_the_late_records_are_in(spark):
 
 
 def test_deliveries_are_judged_against_the_days_before(spark):
-    sizes = {"20200101000000": 10, "20200102000000": 2, "20200104000000": 17, "notes": 1}
+    sizes = {"20200101000000": 10, "20200102000000": 2, "20200104000000": 25, "notes": 1}
     files = [(f"{stem}.gkg.csv",) for stem, size in sizes.items() for _ in range(size)]
     lines = frame(spark, files, "file_name string")
     assert [row[1:] for row in rows_of(delivery_volumes(lines, period_hours=24))] == [
         (10, None, "normal"),
         (2, 10.0, "thin"),
         (0, 6.0, "missing"),
-        (17, 4.0, "flood"),
+        (25, 6.0, "flood"),
     ]
     with pytest.raises(ValueError, match="whole number"):
         delivery_volumes(lines, period_hours=5)
 
 
+def test_an_ordinary_delivery_after_an_outage_is_normal(spark):
+    files = [(f"202001{day:02}000000.gkg.csv",) for day in (1, 9, 10, 11)] * 100
+    found = rows_of(delivery_volumes(frame(spark, files, "file_name string"), period_hours=24))
+    assert [row[3] for row in found] == ["normal"] + ["missing"] * 7 + ["normal"] * 3
+    assert [row[2] for row in found[-3:]] == [None, 100.0, 100.0]
+
+
+def test_neither_a_popular_name_nor_a_passing_story_is_furniture(spark):
+    def articles(outlet, day, text, count):
+        return [record(f"202001{day:02}000000", text, source_common_name=outlet)] * count
+
+    rows = articles("big.example", 1, "Famous", 5) + articles("big.example", 1, None, 95)
+    rows += articles("small.example", 1, "Famous;Sign In;Village Fair", 12)
+    for day in (8, 15):
+        rows += articles("small.example", day, "Famous;Sign In", 2)
+    found = page_furniture(records_frame(spark, rows), frame(spark, [], "topic string"))
+    assert rows_of(found) == [("Sign In", "small.example", 16, 1.0, 0.0, False)]
+
+
+def test_corrected_lists_agree_with_the_stream_of_corrected_counts(spark, tmp_path):
+    rows = [record("20200101000000", "A;B", record_id=own) for own in ("1", "1", "2", None, "")]
+    rows.append(record("20200101000000", "A;C", record_id="2", arrived_at=utc("2020-02-01")))
+    tables = write_archive(tmp_path, news_records=rows)
+    expected = [(DAY, "A", 2), (DAY, "B", 1), (DAY, "C", 1)]
+    assert rows_of(corrected_top_topics(spark, tables).drop("rank")) == expected
+    assert rows_of(stream_corrected_counts(spark, tables)) == expected
+
+
 def test_furniture_belongs_to_one_outlet_and_news_to_all(spark):
     rows = [record(None, "Sign In;Share;Storm", source_common_name="A.example")] * 10
     rows += [record(None, "Storm", source_common_name="b.example")] * 10

@@ -1,3 +1,5 @@
+import re
+import unicodedata
 from datetime import date
 
 import pytest
@@ -103,4 +105,29 @@ def test_a_document_is_exactly_one_json_value(spark):
     # Damaged on purpose.
     damaged = dict.fromkeys(["", "[1", "[1] x", "[1][2]", "[1],[2]", "[1]]", "['1']", "[1,]", "{}"])
     expected = {" [1,\n 2] ": [1, 2], '[1, "x"]': [1, None], "[]": [], **damaged}
-    check(spark, lambda text: json_text.parse_document(text, "array<int>"), expected)
+
+    def integers(text):
+        return json_text.json_elements(json_text.json_value(text)).try_cast("array<int>")
+
+    check(spark, integers, expected)
+
+
+def test_only_strings_are_topics_and_the_last_of_a_repeated_key_wins(spark):
+    expected = {
+        '{"topic":"A","count":1,"topic":"B","count":2}': ("B", 2),
+        '{"topic":"A","topic":{"x":1},"count":1,"count":[1]}': (None, None),
+        '{"topic":["a"],"count":1.5}': (None, None),
+        '{"topic":true,"count":"7"}': (None, 7),
+        r'{"t\u006fpic":"{\"x\":1}\\","count":null}': ('{"x":1}\\', None),
+        '{"topic":""}': ("", None),
+        '"topic"': (None, None),
+    }
+    check(spark, lambda text: json_text.list_entry(json_text.json_value(text)), expected)
+
+
+def test_characters_that_skip_normalization_are_unchanged_by_it_in_any_company():
+    skipped = re.findall(f"[{names._COMPOSED}]", "".join(map(chr, range(0xD800))))
+    seconds = {unicodedata.normalize("NFD", chr(point))[1:] for point in range(0xD800)}
+    assert all(unicodedata.is_normalized("NFC", letter) for letter in skipped)
+    assert not any(map(unicodedata.combining, skipped))
+    assert not set(skipped) & set("".join(seconds))

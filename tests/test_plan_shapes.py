@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from newstide.operators.counting import mention_counts, record_counts
+from newstide.operators.lookups import ROWS_PER_SLICE_SETTING, Lookup
 from newstide.operators.pairs import count_pairs
 from newstide.operators.ranking import top_topics, top_with_ties
 from newstide.operators.records import records_of_lines, with_date
 from newstide.operators.results import nest_lists
 from newstide.plans import rankings, timelines
+from newstide.plans.curation import curated_top_topics
 from newstide.sources.record_files import read_lines, read_records
+from newstide.sources.streams import watch_files
 from newstide.storage.workspace import BROADCAST_LIMIT_SETTING, lookup_table
+from newstide.streaming.counts import CorrectedCounts
 from tests.support import line, names, write_file
 
 
@@ -27,7 +31,7 @@ def shuffles(plan):
 
 @pytest.fixture
 def root(tmp_path):
-    write_file(tmp_path, "1", [line("20200101000000", names("A", "B"))])
+    write_file(tmp_path, "1", [line("20200101000000", names("A", "B"), record_id="1")])
     return str(tmp_path)
 
 
@@ -43,7 +47,7 @@ def test_keeping_ties_reads_two_fields_of_the_files_once(spread_spark, root):
     counts = mention_counts(with_date(read_records(spread_spark, root), keep_undated=True))
     plan = final_plan(top_with_ties(counts))
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
-    assert "ReadSchema: struct<date_text:string,all_names:string>" in plan
+    assert set(re.findall(r"fields#\d+\[(\d+)\]", plan)) == {"1", "23"}
     assert re.search(r"WindowGroupLimit \[date#\d+, task#\d+\].* Partial", plan)
 
 
@@ -60,6 +64,7 @@ def test_a_zoomed_range_reaches_the_scan(spark, archive):
         timelines.feed_entries,
         timelines.feed_validation,
         timelines.feed_axis_ticks,
+        timelines.feed_zoom_views,
     ],
 )
 def test_work_within_a_row_is_not_shuffled(spark, archive, query):
@@ -73,6 +78,40 @@ def test_the_tiles_of_one_long_list_are_not_merged_back_into_one_task(spark):
     assert "RoundRobinPartitioning" in feeding_the_tiles and "coalesced" not in feeding_the_tiles
 
 
+def test_the_number_of_pairing_tasks_follows_the_work(spark):
+    lists = spark.range(100).selectExpr("sequence(1, 20000) AS items", "1L AS copies")
+    plan = count_pairs(lists)._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning(1000)" in plan
+
+
+def test_aliases_are_merged_in_the_row_before_the_usual_two_shuffles(spark, archive):
+    plan = curated_top_topics(spark, archive)._jdf.queryExecution().executedPlan().initialPlan()
+    over_records = []
+    while plan.children().size():
+        over_records.append(plan.nodeName())
+        assert "_buckets" not in plan.schema().simpleString()
+        plan = plan.children().head()
+    assert over_records.count("Exchange") == 2 and "Join" not in "".join(over_records)
+
+
+def test_a_large_lookup_salts_a_hot_key_without_help_from_the_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set(ROWS_PER_SLICE_SETTING, "500")
+    facts = session.range(40_000).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
+    joined = Lookup.of(session.range(20_000).selectExpr("id AS key", "id AS value"))
+    joined = joined.join(facts, "key", "left").withColumn("task", F.spark_partition_id()).toPandas()
+    assert (len(joined), joined["value"].count()) == (40_000, 38_000)
+    assert joined["task"].value_counts().max() < 10_000
+
+
+def test_a_stream_batch_is_parsed_once(spark, root, tmp_path_factory):
+    query = CorrectedCounts(str(tmp_path_factory.mktemp("stream"))).start(watch_files(spark, root))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 1
+
+
 def test_a_small_lookup_is_broadcast_and_a_large_one_has_its_hot_key_split(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
