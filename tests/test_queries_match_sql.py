@@ -10,6 +10,7 @@ from newstide.plans import (
     curation,
     deliveries,
     networks,
+    profiles,
     quality,
     rankings,
     record_files,
@@ -18,6 +19,7 @@ from newstide.plans import (
     trends,
     upkeep,
 )
+from newstide.storage.workspace import materialize
 from tests.odd_archive import write_odd_archive, write_tied_archive
 from tests.support import assert_matches_sql
 
@@ -54,6 +56,10 @@ STATED_BY = {
     timelines.feed_entries: timelines.FEED_ENTRIES_SQL,
     timelines.feed_validation: timelines.FEED_VALIDATION_SQL,
     timelines.feed_axis_ticks: timelines.AXIS_TICKS_SQL,
+    timelines.feed_zoom_views: timelines.ZOOM_PANES_SQL,
+    timelines.ingest_to_page_job: timelines.PAGE_OF_ACCEPTED_LINES_SQL,
+    profiles.record_field_profile: profiles.FIELD_PROFILE_SQL,
+    profiles.daily_content_scores: profiles.CONTENT_SCORES_SQL,
     upkeep.daily_topic_counts: upkeep.DAILY_TOPIC_COUNTS_SQL,
     upkeep.topic_counts_incremental_merge: upkeep.MERGED_COUNTS_SQL,
     upkeep.top_lists_late_refresh: upkeep.REFRESHED_LISTS_SQL,
@@ -102,11 +108,35 @@ def tied_archive(spark, tmp_path_factory):
     return write_tied_archive(tmp_path_factory.mktemp("tied"))
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes(spark):
+    """A job's result is a bare scan of what it wrote, so the plan of every write is checked too."""
+    frames = type(spark.range(0))
+    write = frames.write.fget
+
+    def checked_write(rows):
+        assert_scalable(rows)
+        return write(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(checked_write))
+        yield
+
+
+def test_a_cross_join_behind_a_stored_table_is_noticed(spark):
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def check(spark, table_dir, query):
     result = query(spark, table_dir)
     assert_matches_sql(result, STATED_BY[query], table_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert_scalable(result)
 
 
 @each_query
