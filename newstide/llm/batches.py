@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.storage.shipping import ship_library
@@ -54,18 +54,6 @@ def text_function(
     return lambda text: by_slab(whole_text(text))
 
 
-def for_each_group(
-    groups: GroupedData, work: Callable[[pa.Table], pa.Table], returns: str
-) -> DataFrame:
-    """``applyInArrow`` for any callable of the library. The groups must be of bounded size."""
-    ship_library(groups.session)
-
-    def on_table(group: pa.Table) -> pa.Table:
-        return work(group)
-
-    return groups.applyInArrow(on_table, returns)
-
-
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -1,7 +1,5 @@
 """Small column expressions that several operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,11 +9,6 @@ def digest(*values: Column | str) -> Column:
     return F.struct(*[F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value worked out once, even where lambdas in the body use it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def tiles_of(is_row: Column, draw: Column, rows: Column, columns: Column) -> Column:
     """Generate the tiles that an item goes to when two sides are compared block by block.
 

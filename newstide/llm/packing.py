@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstide.llm.batches import for_each_group
 from newstide.operators.lookups import hashable_columns
+from newstide.storage.shipping import for_each_group
 from newstide.storage.workspace import materialize, scratch_folder
 
 PIECES_PER_PARTITION = 1 << 16

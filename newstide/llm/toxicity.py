@@ -227,8 +227,10 @@ def train_toxicity(
             _BAG_SLAB_BYTES,
         )
         order = F.xxhash64("text", "toxic").alias("order")
-        examples = sample.select(order, bag_of(F.col("text")).alias("bag"), "toxic").toArrow()
-    return _fit(subwords, examples.sort_by("order"), dimensions, epochs, seed)
+        examples = sample.select(order, bag_of(F.col("text")).alias("bag"), "toxic")
+        # The limit keeps the sample within its bound even if ids repeat with different texts.
+        examples = examples.orderBy("order").limit(2 * per_class).toArrow()
+    return _fit(subwords, examples, dimensions, epochs, seed)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.llm.batches import for_each_group
-from newstide.llm.columns import digest, let, tiles_of
+from newstide.functions.fields import let
+from newstide.llm.columns import digest, tiles_of
 from newstide.llm.cover_tree import SLACK, CoverTree, chords, close_nodes
 from newstide.llm.groups import name_groups
 from newstide.operators.graphs import connected_components
 from newstide.operators.lookups import Lookup
+from newstide.storage.shipping import for_each_group
 from newstide.storage.workspace import materialize, scratch_folder
 
 VECTORS_PER_BLOCK = 2048
