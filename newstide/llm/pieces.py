@@ -24,8 +24,8 @@ from newstide.llm.batches import (
 from newstide.llm.transducer import is_plain_byte_bpe
 from newstide.storage.shipping import ship_library
 
-# The larger a slab, the smaller the share of its words that are distinct.
-_WORD_SLAB_BYTES = 6 * SLAB_BYTES
+_WORD_SLAB_BYTES = 2 * SLAB_BYTES
+_REMEMBERED_BYTES = 6 << 20
 _BYTES_PER_CALL = 1 << 18
 _WORDS_PER_STRING = 256
 
@@ -49,6 +49,7 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._by_word = is_plain_byte_bpe(json.loads(definition))
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -85,7 +86,8 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds of the texts in them.
 
-        Byte-level BPE never looks across words, so for it each distinct word is encoded once.
+        Byte-level BPE never looks across words, so for it a word is encoded once and remembered.
+        When that memory is full its later half goes, which holds the rarer words.
         """
         if not self._by_word:
             return self._encode_each(texts)
@@ -93,8 +95,12 @@ class Encoder:
         breaks = _word_breaks(data)
         breaks[bounds] = True
         cuts = np.flatnonzero(breaks)
-        words = pc.dictionary_encode(binary_array(data, cuts))
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        known = len(self._words)
+        words = pc.dictionary_encode(pa.concat_arrays([self._words, binary_array(data, cuts)]))
+        by_word = pa.concat_arrays([self._ids, self._encode_words(words.dictionary[known:])])
+        kept = len(by_word) // (1 + words.dictionary.nbytes // _REMEMBERED_BYTES)
+        self._words, self._ids = words.dictionary[:kept], by_word[:kept]
+        ids = by_word.take(words.indices[known:])
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
 

@@ -45,12 +45,15 @@ def count_gapless_sequences(rows, capacity):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_the_encoder_equals_the_library(name):
+def test_the_encoder_equals_the_library_whatever_it_remembers(name, monkeypatch):
+    monkeypatch.setattr("newstide.llm.pieces._REMEMBERED_BYTES", 20_000)
     definition, chance = read_tokenizer(name), random.Random(1)
+    encode, library = Encoder(definition), Tokenizer.from_str(definition)
     texts = ["".join(chance.choices(TRICKY_FRAGMENTS, k=chance.randrange(14))) for _ in range(3000)]
-    ids, bounds = Encoder(definition)(pa.array(texts))
-    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [e.ids for e in expected]
+    for some in ([""], texts[:100], texts[:100], texts, texts[::-1]):
+        ids, bounds = encode(pa.array(some))
+        expected = library.encode_batch(some, add_special_tokens=False)
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [e.ids for e in expected]
 
 
 def test_best_fit_takes_the_fullest_bin_with_room():
