@@ -3,7 +3,6 @@
 import re
 from collections.abc import Sequence
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +32,7 @@ from newstide.plans.sql import (
     json_list_sql,
     json_topic_sql,
 )
-from newstide.schema import NARROW_ENTRIES
+from newstide.schema import NARROW_ENTRIES, RECORD_FILE_SUFFIX
 from newstide.sources.record_files import file_names, read_lines
 from newstide.sources.replay import as_record_files, restore_files
 from newstide.sources.results import read_feed
@@ -123,7 +122,8 @@ def ingest_to_page_job(spark: SparkSession, table_dir: str) -> DataFrame:
     with scratch_folder(spark) as scratch:
         root, table = new_path(spark, scratch), new_path(spark, scratch)
         restore_files(as_record_files(read_table(spark, table_dir, "record_lines")), root)
-        months = list(files_by_month(map(unquote, file_names(read_lines(spark, root)))))
+        names = file_names(read_lines(spark, root))
+        months = list(files_by_month(name.removesuffix(RECORD_FILE_SUFFIX) for name in names))
         for month in months + months[:1]:
             run_ingest(spark, root, re.escape(month) + "*", table)
         days = publish_page(ingested_records(spark, table), new_path(spark))
