@@ -78,11 +78,11 @@ def language_model(spark: SparkSession, table_dir: str) -> LanguageModel:
     return train_languages(documents.where(~_held_out_for_language()))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def document_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' ids in pieces that fit a sequence, each with its checksum ``ids_crc32``."""
     tokenizer = read_tokenizer(TOKENIZER_FILE)
     pieces = cut_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -109,7 +109,8 @@ def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Columns: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset, partition, gap``.
     """
-    return packing_plan(read_corpus_table(spark, table_dir, "documents"))
+    pieces = document_pieces(read_corpus_table(spark, table_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
