@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from newstide.llm.decontamination import drop_contaminated
 from newstide.llm.language import keep_known_languages
 from newstide.llm.near_duplicates import drop_near_duplicates
-from newstide.llm.queries import language_model, packing_plan, read_corpus_table, toxicity_model
+from newstide.llm.packing import pack_pieces
+from newstide.llm.queries import (
+    SEQUENCE_TOKENS,
+    document_pieces,
+    language_model,
+    read_corpus_table,
+    toxicity_model,
+)
 from newstide.llm.toxicity import drop_toxic
 from newstide.storage.workspace import materialize
 
@@ -36,8 +43,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every text in a sequence; a null text counts as empty."""
-    return packing_plan(docs)
+    """Every piece of every text with its place in a sequence and its ids. Null is empty."""
+    packed = pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
