@@ -5,9 +5,9 @@ expanded into its pairs, however large:
 
 1. Texts with equal sets are folded into one node.
 2. Each node is compared with the most typical member of its buckets, which settles near copies.
-3. Where a bucket still holds several groups, a node can overlap another group only in the shingles
-   that occur outside its own. That exact bound rules out texts that merely share a passage. The
-   rest are compared with the whole of the groups they might still join, tile by tile.
+3. Nodes whose buckets still hold several groups can link only through one of their rarest shingles
+   (prefix filtering; Xiao et al., 2008). That exact test rules out texts that merely share a
+   passage. The rest are compared with the whole of the groups they might join, tile by tile.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newstide.llm.batches import bounds_of, text_function
@@ -41,7 +41,7 @@ def _suffices(overlap: Numbers, both_sizes: Numbers, similarity: Fraction) -> Nu
 
 
 def _bucket_members(nodes: DataFrame, scratch: str) -> DataFrame:
-    """``bucket, node, leader`` for every member of a bucket but its leader.
+    """``bucket, node, leader`` for every member of a bucket that has several.
 
     A key can be shared only if both its halves are, so most texts form no key at all. The leader
     is the member whose halves are the commonest. Of buckets with the same members one is kept.
@@ -72,7 +72,7 @@ def _bucket_members(nodes: DataFrame, scratch: str) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
     )
     members = Lookup.of(buckets.select("bucket", "leader"), scratch).join(keys, "bucket")
-    return materialize(members.where("node != leader").drop("typical"), scratch)
+    return materialize(members.drop("typical"), scratch)
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -103,12 +103,11 @@ def _compare(similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterato
             yield pa.record_batch({"a": linked, "b": [group] * len(linked)})
 
 
-def _confirm(
-    probes: DataFrame, members: DataFrame, sets: DataFrame, similarity: Fraction, scratch: str
-) -> DataFrame:
-    """As links ``a, b``, the probes ``node, group`` that are similar to a member of that group."""
-    sides = probes.withColumn("is_probe", F.lit(True))
-    sides = materialize(sides.union(members.select("*", F.lit(False))).distinct(), scratch)
+def _confirm(sides: DataFrame, sets: DataFrame, similarity: Fraction, scratch: str) -> DataFrame:
+    """As links ``a, b``, each probe and its group if it is similar to a member of that group.
+
+    ``sides`` is a stored table of ``node, group, is_probe``.
+    """
     blocks = sides.groupBy("group").agg(
         F.ceil(F.count_if("is_probe") / SETS_PER_TILE).alias("rows"),
         F.ceil(F.count_if(~F.col("is_probe")) / SETS_PER_TILE).alias("columns"),
@@ -122,40 +121,42 @@ def _confirm(
 
 
 def _spanning_groups(rows: DataFrame, key: str, scratch: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one ``group``."""
-    spans = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("spans"))
-    return Lookup.of(spans.where("spans").select(key), scratch).join(rows, key)
+    """The rows whose ``key`` occurs in more than one ``group``, with its ``count``."""
+    spans = (F.min("group") < F.max("group")).alias("spans")
+    keys = rows.groupBy(key).agg(F.count("*").alias("count"), spans)
+    return Lookup.of(keys.where("spans").drop("spans"), scratch).join(rows, key)
 
 
-def _remaining_links(
-    unsettled: DataFrame, sets: DataFrame, similarity: Fraction, scratch: str
-) -> DataFrame:
-    """The links between different groups inside the buckets of ``bucket, node, group``.
+def _remaining_candidates(unsettled: DataFrame, similarity: Fraction, scratch: str) -> DataFrame:
+    """Probes and members for every link between different groups of ``node, group, shingles``.
 
-    A node's ``reach`` is the most that it can overlap with any node of another group. A pair is
-    looked for from its larger set; the smaller must have the reach to match one of its own size.
+    A shingle's ``reach`` is the most that its node can overlap with another group if that is the
+    rarest shingle they share. A link is looked for from its larger set; the smaller one needs the
+    reach to match a set of its own size. Offers are pooled by group, so near copies make just one.
     """
-    nodes = Lookup.of(unsettled.select("node", "group").distinct(), scratch).join(sets, "node")
-    shingles = nodes.selectExpr(
-        "node", "group", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
-    )
     size, reach = F.col("size"), F.col("reach")
-    reaches = _spanning_groups(shingles, "shingle", scratch).groupBy("node", "size")
-    reaches = reaches.agg(F.count("*").alias("reach"))
-    reaches = Lookup.of(reaches.where(_suffices(reach, size + reach, similarity)), scratch)
-    larger = reaches.join(unsettled, "node")
+    sized = unsettled.withColumn("size", F.size("shingles").cast("long"))
+    shingles = sized.select("node", "group", size, F.explode("shingles").alias("shingle"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    larger = materialize(
+        _spanning_groups(shingles, "shingle", scratch)
+        .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+        .where(_suffices(reach, size + reach, similarity)),
+        scratch,
+    )
     smaller = larger.where(_suffices(reach, 2 * size, similarity))
-    offers = smaller.groupBy("bucket", F.col("group").alias("other")).agg(
+    offers = smaller.groupBy("shingle", F.col("group").alias("other")).agg(
         F.min(size).alias("least_size"), F.max(reach).alias("most_reach")
     )
     probes = (
         Lookup.of(offers, scratch)
-        .join(larger, "bucket")
+        .join(larger, "shingle")
         .where("other != group AND least_size <= size")
         .where(_suffices(F.least(reach, "most_reach"), size + F.col("least_size"), similarity))
-        .selectExpr("node", "other AS group")
+        .selectExpr("node", "other AS group", "true AS is_probe")
     )
-    return _confirm(probes, smaller.select("node", "group"), sets, similarity, scratch)
+    members = smaller.selectExpr("node", "group", "false")
+    return materialize(probes.union(members).distinct(), scratch)
 
 
 def _components(
@@ -164,22 +165,23 @@ def _components(
     """``node, component`` for the linked nodes. Only texts that share a bucket get a full set."""
     with scratch_folder(texts.sparkSession) as scratch:
         members = _bucket_members(nodes, scratch)
-        involved = members.selectExpr("explode(array(node, leader)) AS node").distinct()
-        wanted = Lookup.of(nodes.select("node", "row").join(involved, "node"), scratch)
+        stars = members.selectExpr("node", "leader AS group", "node != leader AS is_probe")
+        stars = materialize(stars.distinct(), scratch)
+        wanted = Lookup.of(nodes.select("node", "row").join(stars, "node", "left_semi"), scratch)
         set_of = text_function(texts.sparkSession, banding.sets, "array<long>")
         sets = wanted.join(texts, "row").dropDuplicates(["node"])
         sets = materialize(sets.select("node", set_of(F.col("text")).alias("shingles")), scratch)
+        components = Lookup.of(connected_components(_confirm(stars, sets, similarity, scratch)))
 
-        stars = members.selectExpr("node", "leader AS group")
-        links = _confirm(stars, stars.select("group", "group"), sets, similarity, scratch)
-        components = Lookup.of(connected_components(links))
-        placed = components.join(members, "node", "left").selectExpr(
+        placed = components.join(members.where("node != leader"), "node", "left").selectExpr(
             "bucket", "node", "coalesce(component, node) AS group"
         )
-        unsettled = materialize(_spanning_groups(placed, "bucket", scratch), scratch)
-        if unsettled.isEmpty():
+        unsettled = _spanning_groups(placed, "bucket", scratch).select("node", "group")
+        unsettled = Lookup.of(unsettled.distinct(), scratch)
+        if unsettled.table.isEmpty():
             return components
-        more = _remaining_links(unsettled, sets, similarity, scratch)
+        sides = _remaining_candidates(unsettled.join(sets, "node"), similarity, scratch)
+        more = _confirm(sides, sets, similarity, scratch)
         if more.isEmpty():
             return components
         return Lookup.of(connected_components(more.union(components.table)))
@@ -198,6 +200,7 @@ def _groups(documents: DataFrame, banding: TensoredBanding, similarity: Fraction
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("least_id"),
+            F.count("*").alias("copies"),
             F.min("row").alias("row"),
             F.first("halves").alias("halves"),
         )
@@ -233,5 +236,7 @@ def drop_near_duplicates(
     verdicts = _groups(documents, banding, similarity).groupBy("row", "kept").count()
     marks = Lookup.of(verdicts.where("NOT kept OR count > 1").drop("count"))
     rows = documents.select(F.struct("*").alias("record"), digest("doc_id", "text").alias("row"))
-    repeated = marks.where("kept").join(rows, "row", "left_semi").dropDuplicates(["row"])
-    return marks.join(rows, "row", "left_anti").union(repeated).select("record.*")
+    kept, repeats = marks.join(rows, "row", "left_anti"), marks.where("kept")
+    if not repeats.table.isEmpty():
+        kept = kept.union(repeats.join(rows, "row", "left_semi").dropDuplicates(["row"]))
+    return kept.select("record.*")

@@ -55,8 +55,7 @@ def test_members_that_miss_their_leader_are_still_linked(spark, monkeypatch):
     """With all texts in one bucket, nearly every link is left to the exact search."""
 
     def one_bucket(nodes, _):
-        members = nodes.selectExpr("0L AS bucket", "node", f"{nodes.first().node}L AS leader")
-        return members.where("node != leader")
+        return nodes.selectExpr("0L AS bucket", "node", f"{nodes.first().node}L AS leader")
 
     monkeypatch.setattr(near_duplicates, "_bucket_members", one_bucket)
     monkeypatch.setattr(near_duplicates, "SETS_PER_TILE", 16)
