@@ -9,10 +9,12 @@ from newstide.operators.lookups import Lookup
 def name_groups(rows: DataFrame, id_column: str, nodes: DataFrame, components: Lookup) -> DataFrame:
     """The rows with their ``component_id`` and whether they are ``kept``, in place of ``digest``.
 
-    ``nodes`` has one ``digest, node, least_id`` for each class of exact copies, and ``components``
-    gives linked nodes a ``component``. A row whose digest is of no node is a group by itself.
+    ``nodes`` has one ``digest, node, least_id, copies`` for each class of exact copies, and
+    ``components`` gives linked nodes a ``component``. Only duplicates are looked up; any other row
+    is a group by itself.
     """
-    nodes = components.join(nodes.select("digest", "node", "least_id"), "node", "left")
+    nodes = components.join(nodes.select("digest", "node", "least_id", "copies"), "node", "left")
+    nodes = nodes.where("component IS NOT NULL OR copies > 1")
     names = nodes.where("component IS NOT NULL").groupBy("component")
     names = Lookup.of(names.agg(F.min("least_id").alias("name")))
     classes = names.join(nodes, "component", "left").selectExpr(
