@@ -51,14 +51,20 @@ def _nodes(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the one of least hash among itself and its neighbours, as ``group``."""
-    draws = [F.xxhash64(end, F.lit(seed)) for end in ("a", "b")]
-    offers = links.where("a != b").select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(draws[0] < draws[1], F.col("a")).otherwise(F.col("b")).alias("offer"),
-        F.least(*draws).alias("draw"),
-    )
-    return offers.groupBy("node").agg(F.min_by("offer", "draw").alias("group"))
+    """For each ``node``, its neighbour of least hash, as ``group``."""
+    offers = both_ways(links.where("a != b")).groupBy(F.col("a").alias("node"))
+    return offers.agg(F.min_by("b", F.xxhash64("b", F.lit(seed))).alias("group"))
+
+
+def _walk(pointers: Lookup) -> DataFrame:
+    """Follow the pointers for a few steps.
+
+    Every walk ends up going to and fro between two nodes, and is named by the smaller of its last
+    two. A star of any size therefore collapses in one pass.
+    """
+    last_step = pointers.select("node AS group", "group AS next_group")
+    walked = last_step.join(_follow(*[pointers] * (_POINTER_STEPS - 1)), "group")
+    return walked.selectExpr("node", "least(group, next_group) AS group")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, passes = materialize(links.select("a", "b"), scratch), []
         for seed in count():
             pointers = Lookup.of(_least_neighbours(links, seed), scratch)
-            passes.append(Lookup.of(_follow(*[pointers] * _POINTER_STEPS), scratch))
+            passes.append(Lookup.of(_walk(pointers), scratch))
             between = _contract(links, passes[-1]).where("a != b")
             between = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             links = materialize(between.distinct(), scratch)
