@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from newstide.llm.batches import ranges
+from newstide.llm.batches import bounds_of, ranges
 
 # Far above the rounding error of a chord: bounds this close to the threshold decide nothing.
 SLACK = 1e-6
@@ -54,9 +54,9 @@ class CoverTree:
     children: np.ndarray
 
     @classmethod
-    def of(cls, points: np.ndarray) -> "CoverTree":
-        """Split each node by a net of half its level's radius, a power of two."""
-        order, nodes, radii, children = np.arange(len(points)), [(0, len(points))], [], [1]
+    def of(cls, points: np.ndarray, numbers: np.ndarray) -> "CoverTree":
+        """The tree of the points with these numbers: each level is a net of half the radius."""
+        order, nodes, radii, children = numbers.copy(), [(0, len(numbers))], [], [1]
         for start, size in nodes:
             own = order[start : start + size]
             radii.append(chords(points[own] @ points[own[0]]).max() if size > 1 else 0.0)
@@ -83,6 +83,11 @@ class CoverTree:
         """The numbers of the nodes' points, node after node."""
         return self.order[ranges(self.starts[nodes], self.sizes[nodes])]
 
+    def totals(self, weights: np.ndarray) -> np.ndarray:
+        """The summed weights of the points of every node."""
+        running = bounds_of(weights[self.order])
+        return running[self.starts + self.sizes] - running[self.starts]
+
 
 def close_nodes(
     left: CoverTree, right: CoverTree, threshold: float
@@ -107,3 +112,36 @@ def close_nodes(
         yield rows[close], columns[close]
         unsure = ~close & ~are_points
         pending += zip(map(left.below, rows[unsure]), map(right.below, columns[unsure]))
+
+
+def _connect(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Each point's root, the first point that it is connected with, after adding some edges."""
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def count_and_connect(
+    left: CoverTree, right: CoverTree, weights: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the weight close to it in the other tree, and a root it is connected to.
+
+    The trees are over one array of points, and may be the same tree. Pairs are used as they come.
+    """
+    left_totals, right_totals = left.totals(weights), right.totals(weights)
+    gains = np.zeros_like(left_totals), np.zeros_like(right_totals)
+    roots = np.arange(len(weights))
+    for rows, columns in close_nodes(left, right, threshold):
+        np.add.at(gains[0], rows, right_totals[columns])
+        np.add.at(gains[1], columns, left_totals[rows])
+        roots = _connect(roots, left.centres(rows), right.centres(columns))
+    reaches = np.zeros_like(weights)
+    for tree, gain in zip([left] if left is right else [left, right], gains):
+        linked = np.flatnonzero(gain)
+        members, sizes = tree.members(linked), tree.sizes[linked]
+        np.add.at(reaches, members, gain[linked].repeat(sizes))
+        roots = _connect(roots, members, tree.centres(linked).repeat(sizes))
+    return reaches, roots

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.fields import let
 from newstide.llm.columns import digest, tiles_of
-from newstide.llm.cover_tree import SLACK, CoverTree, chords, close_nodes
+from newstide.llm.cover_tree import SLACK, CoverTree, chords, count_and_connect
 from newstide.llm.groups import name_groups
 from newstide.operators.graphs import connected_components
 from newstide.operators.lookups import Lookup
@@ -85,44 +85,19 @@ def _meetings(cells: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _least_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ``size`` points, the first one that the edges connect it with."""
-    roots = np.arange(size)
-    while len(one):
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        apart = roots[one] != roots[other]
-        one, other = roots[one[apart]], roots[other[apart]]
-    return roots
-
-
 def _traverse(threshold: float, tile: pa.Table) -> pa.Table:
     """For each linked node of a tile, the copies it ``reaches`` and a ``root`` it is connected to.
 
-    A tile with rows only compares a block with itself, where each node also reaches its own copies.
+    A block that is ``alone`` is compared with itself, and each node then reaches its own copies.
     """
-    tile = tile.sort_by([("is_row", "descending"), ("node", "ascending")])
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     points = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    rows, alone = int(tile["is_row"].to_numpy().sum()), tile["alone"][0].as_py()
-    reaches, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    if alone or 0 < rows < len(tile):
-        left = (CoverTree.of(points[:rows]), 0)
-        sides = [left, left if alone else (CoverTree.of(points[rows:]), rows)]
-        found = list(map(np.concatenate, zip(*close_nodes(left[0], sides[1][0], threshold))))
-        edges = [[shift + tree.centres(own) for (tree, shift), own in zip(sides, found)]]
-        for side in range(1 if alone else 2):
-            (tree, shift), (other, other_shift) = sides[side], sides[1 - side]
-            running = np.append(0, np.cumsum(copies[other_shift + other.order]))
-            weights = running[other.starts + other.sizes] - running[other.starts]
-            linked, which = np.unique(found[side], return_inverse=True)
-            gains = np.bincount(which, weights[found[1 - side]]).astype(np.int64)
-            members, sizes = shift + tree.members(linked), tree.sizes[linked]
-            np.add.at(reaches, members, np.repeat(gains, sizes))
-            edges.append([members, np.repeat(shift + tree.centres(linked), sizes)])
-        roots = _least_reachable(len(tile), *map(np.concatenate, zip(*edges)))
-    return pa.table({"node": nodes, "reaches": reaches, "root": nodes[roots]}).filter(reaches > 0)
+    is_row, copies = tile["is_row"].to_numpy(), tile["copies"].to_numpy()
+    trees = [CoverTree.of(points, np.flatnonzero(side)) for side in (is_row, ~is_row) if side.any()]
+    reaches, roots = np.zeros_like(copies), np.arange(len(tile))
+    if len(trees) == 2 or tile["alone"][0].as_py():
+        reaches, roots = count_and_connect(trees[0], trees[-1], copies, threshold)
+    found = pa.table({"node": tile["node"], "reaches": reaches, "root": tile["node"].take(roots)})
+    return found.filter(reaches > 0)
 
 
 def _links(nodes: DataFrame, threshold: float, block: int, scratch: str) -> DataFrame:

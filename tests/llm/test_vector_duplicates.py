@@ -31,7 +31,7 @@ def brute_force(rows):
 
 def test_levels_are_nested_and_their_radii_halve():
     points = clustered(800, 5, seed=0)
-    tree = CoverTree.of(points)
+    tree = CoverTree.of(points, np.arange(800))
     for node in np.flatnonzero(tree.sizes > 1):
         children, members = tree.below(node), tree.members(np.array([node]))
         centres = points[tree.centres(children)]
@@ -47,7 +47,7 @@ def test_levels_are_nested_and_their_radii_halve():
 @pytest.mark.parametrize("dimensions", [2, 6, 64])
 def test_the_traversal_gives_each_close_pair_once_and_prunes(dimensions):
     points = clustered(900, dimensions, seed=1)
-    left, right = CoverTree.of(points[:500]), CoverTree.of(points[500:])
+    left, right = CoverTree.of(points, np.arange(500)), CoverTree.of(points[500:], np.arange(400))
     found, node_pairs = np.zeros((500, 400), int), 0
     for rows, columns in close_nodes(left, right, 0.93):
         node_pairs += len(rows)
