@@ -17,12 +17,24 @@ from newstide.storage.shipping import ship_library
 
 SLAB_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BOUNDARY = ord(" ")
 
 TextFunction = Callable[[Column], Column]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and let texts reach them in small batches.
+
+    Both the JVM and the worker hold several copies of a batch. The limit is a setting of the
+    session, and is left alone if the session has one of its own.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLAB_BYTES)
+
+
 def whole_text(text: Column) -> Column:
     """The text as tasks get it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -43,7 +55,7 @@ def text_function(
     slab_bytes: int = SLAB_BYTES,
 ) -> TextFunction:
     """A column function that gives slabs of texts to ``work``, broadcast along with its model."""
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(work)
 
     @F.arrow_udf(returns)

@@ -21,13 +21,13 @@ from newstide.llm.batches import (
     TextFunction,
     bounds_of,
     list_array,
+    prepare_workers,
     run_sums,
     slab_bounds,
     split_words,
     text_function,
     whole_text,
 )
-from newstide.storage.shipping import ship_library
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = range(1, 5)
@@ -168,7 +168,7 @@ def train_languages(documents: DataFrame) -> LanguageModel:
     Rows with a null language or without letters teach nothing. The model takes half a megabyte per
     language whatever the corpus; more than ``MAX_LANGUAGES`` languages are refused.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     labelled = documents.where(F.col("lang").isNotNull())
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the column lang holds more than {MAX_LANGUAGES} languages")

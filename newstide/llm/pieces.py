@@ -1,6 +1,7 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -16,13 +17,13 @@ from newstide.llm.batches import (
     binary_array,
     bounds_of,
     list_array,
+    prepare_workers,
     ranges,
     slab_bounds,
     utf8_bytes,
     whole_text,
 )
 from newstide.llm.transducer import is_plain_byte_bpe
-from newstide.storage.shipping import ship_library
 
 _WORD_SLAB_BYTES = 2 * SLAB_BYTES
 _REMEMBERED_BYTES = 6 << 20
@@ -128,10 +129,12 @@ def cut_into_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id:
     its id is null or repeats. Other columns are ignored, and nothing is shuffled.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(Encoder(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and the library's thread pool would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
             for part in slab_bounds(batch["text"], _WORD_SLAB_BYTES):
                 ids, bounds = encoder.value(batch["text"][part])

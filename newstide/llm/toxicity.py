@@ -24,6 +24,7 @@ from newstide.llm.batches import (
     Words,
     bounds_of,
     list_array,
+    prepare_workers,
     ranges,
     run_sums,
     slab_bounds,
@@ -31,7 +32,6 @@ from newstide.llm.batches import (
     text_function,
     whole_text,
 )
-from newstide.storage.shipping import ship_library
 from newstide.storage.workspace import temporary_table
 
 NGRAM_LENGTHS = range(3, 8)
@@ -142,7 +142,7 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
     """The buckets whose use speaks most for either class, by a likelihood-ratio test."""
-    ship_library(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
     counted = (
         sample.mapInArrow(_count_uses, "bucket long, clean int, toxic int")
         .groupBy("bucket")
