@@ -83,23 +83,27 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*keys, sets)
 
 
-def _compare(similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream each tile's probes past its members, which come first."""
-    for (group, _, is_probe), rows in groupby(_set_rows(batches), itemgetter(0, 1, 2)):
+def _linked_probes(tile: Iterator[tuple], similarity: Fraction) -> Iterator[int]:
+    """Stream a tile's probes past its members, which come first."""
+    members, known = [], None
+    for *_, is_probe, node, shingles in tile:
         if not is_probe:
-            members = [row[-1] for row in rows]
-            sizes = np.array([len(member) for member in members])
-            known, codes = np.unique(np.concatenate(members), return_inverse=True)
-            continue
-        linked = []
-        for *_, node, probe in rows:
-            places = np.searchsorted(known, probe) % len(known)
+            members.append(shingles)
+        elif members:
+            if known is None:
+                sizes = np.array([len(member) for member in members])
+                known, codes = np.unique(np.concatenate(members), return_inverse=True)
+            places = np.searchsorted(known, shingles) % len(known)
             in_probe = np.zeros(len(known), np.int32)
-            in_probe[places[known[places] == probe]] = 1
+            in_probe[places[known[places] == shingles]] = 1
             overlaps = np.add.reduceat(in_probe[codes], bounds_of(sizes)[:-1])
-            if _suffices(overlaps, sizes + len(probe), similarity).any():
-                linked.append(node)
-        if linked:
+            if _suffices(overlaps, sizes + len(shingles), similarity).any():
+                yield node
+
+
+def _compare(similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (group, _), tile in groupby(_set_rows(batches), itemgetter(0, 1)):
+        if linked := list(_linked_probes(tile, similarity)):
             yield pa.record_batch({"a": linked, "b": [group] * len(linked)})
 
 

@@ -46,6 +46,7 @@ _SCALE = 100.0
 _MIN_EVIDENCE = 10.83
 _MIN_ODDS_RATIO = 4
 _BAG_SLAB_BYTES = 1 << 18
+_WORDS_AT_ONCE = 1 << 17
 _WEIGHT_DECAY = 3e-4
 
 
@@ -77,9 +78,18 @@ def _bags(
         owners, buckets = owners[wanted], buckets[wanted]
     sizes = np.bincount(owners, minlength=len(words.distinct))
     by_word = buckets[np.argsort(owners, kind="stable")]
-    used = by_word[ranges(bounds_of(sizes)[words.codes], sizes[words.codes])]
-    keys = np.repeat(words.owners() << BUCKET_BITS, sizes[words.codes]) | used
-    keys, counts = np.unique(keys, return_counts=True)
+    starts, texts_of = bounds_of(sizes), words.owners() << BUCKET_BITS
+    # A very long text is expanded into its n-grams a part at a time.
+    parts = []
+    for first in range(0, len(words.codes) + 1, _WORDS_AT_ONCE):
+        part = slice(first, first + _WORDS_AT_ONCE)
+        codes = words.codes[part]
+        keys = texts_of[part].repeat(sizes[codes]) | by_word[ranges(starts[codes], sizes[codes])]
+        parts.append(np.unique(keys, return_counts=True))
+    keys, counts = map(np.concatenate, zip(*parts))
+    if len(parts) > 1:
+        keys, which = np.unique(keys, return_inverse=True)
+        counts = np.bincount(which, counts)
     rows, buckets = np.divmod(keys, 1 << BUCKET_BITS)
     return rows, buckets, counts * _word_weights(words)[rows]
 
