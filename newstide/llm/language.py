@@ -6,7 +6,7 @@ the best likelihood after a penalty for each member. One more component, under w
 are alike, takes the words of languages that the model has not learned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -200,10 +200,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({name: found[name] for name in names})
 
 
-def keep_known_languages(
-    documents: DataFrame, model: LanguageModel, min_share: float = 0.5
+def keep_languages(
+    documents: DataFrame,
+    model: LanguageModel,
+    wanted: Collection[str] | None = None,
+    min_score: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, that have at least ``min_share`` of their words in learned languages."""
-    shares = model.identifier(documents.sparkSession)(F.col("text"))["languages"]["share"]
-    known = F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
-    return documents.where(known >= min_share)
+    """The rows, unchanged, with ``min_score`` of their words in one ``wanted`` language.
+
+    By default every learned language is wanted.
+    """
+    found = model.identifier(documents.sparkSession)(F.col("text"))
+    is_wanted = found["lang_pred"].isin(list(model.languages if wanted is None else wanted))
+    return documents.where(is_wanted & (found["score"] >= min_score))

@@ -7,7 +7,7 @@ import pytest
 from newstide.llm.language import (
     fit_mixtures,
     identify_languages,
-    keep_known_languages,
+    keep_languages,
     train_languages,
 )
 from newstide.llm.queries import language_mixtures, read_corpus_table
@@ -73,10 +73,20 @@ def test_odd_rows(spark, model):
     assert by_id[1] == by_id[2] == by_id[3] == ("und", 0.0)
     assert by_id[4][0] in model.languages and by_id[4][1] == 0.0
     assert by_id[None] == ("aa", 1.0)
-    kept = keep_known_languages(documents, model)
+    kept = keep_languages(documents, model)
+    assert plan_of(kept).count("by_slab(") == 1
     assert tuples(kept) == tuples(documents.where("doc_id IS NULL"))
 
 
+def test_a_kept_text_is_mainly_in_one_wanted_language(spark, model):
+    chance = random.Random(5)
+    blends = [["aa", "aa", "bb"], ["aa", "bb", "cc"], ["cc"]]
+    texts = [" ".join(prose(chance, 50, lang) for lang in blend) for blend in blends]
+    documents = table(spark, list(enumerate(texts)))
+    assert tuples(keep_languages(documents, model).select("doc_id")) == [(0,), (2,)]
+    assert tuples(keep_languages(documents, model, ["cc"]).select("doc_id")) == [(2,)]
+
+
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     twins = train_languages(table(spark, [("y", "kalo mi"), ("x", "kalo mi")], LABELLED))
     assert mixture(twins, "kalo") == {"x": 1.0}
