@@ -8,7 +8,7 @@ keep, unchanged.
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.llm.decontamination import drop_contaminated
-from newstide.llm.language import keep_known_languages
+from newstide.llm.language import keep_languages
 from newstide.llm.near_duplicates import drop_near_duplicates
 from newstide.llm.packing import pack_pieces
 from newstide.llm.queries import (
@@ -23,8 +23,8 @@ from newstide.storage.workspace import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are mostly in no language of the corpus."""
-    return keep_known_languages(docs, language_model(spark, sf_dir))
+    """Drop texts that are null, have no letter, or have no language for half their words."""
+    return keep_languages(docs, language_model(spark, sf_dir))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
