@@ -10,7 +10,7 @@ vocabulary can be of any size.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from newstide.functions.fields import evaluated_once, let
@@ -32,8 +32,9 @@ _EVIDENCE = 1.5
 
 def _shares(members: DataFrame, hot: HotKeys, counts: Lookup, sizes: Sequence[float]) -> DataFrame:
     """Each topic set with its ``shares`` of the subjects, as if all of those were of one size."""
-    scales = [sum(sizes) / size / _SMOOTHING for size in sizes]
-    terms = ", ".join(f"log1p(counts[{i}] * {scale}D)" for i, scale in enumerate(scales))
+    # As an array, the scales stay out of the generated code, which every pass can then reuse.
+    scales = ", ".join(f"{sum(sizes) / size / _SMOOTHING}D" for size in sizes)
+    weights = f"zip_with(counts, array({scales}), (n, scale) -> log1p(n * scale)) AS weights"
     mean = F.expr(" + ".join(f"scores[{i}]" for i in range(len(sizes)))) / len(sizes)
     centred = let(mean, lambda centre: F.transform("scores", lambda score: score - centre))
 
@@ -43,7 +44,7 @@ def _shares(members: DataFrame, hot: HotKeys, counts: Lookup, sizes: Sequence[fl
 
     odds = F.transform(unit_vector(centred), lambda score: F.exp(_EVIDENCE * score))
     return (
-        counts.select("topic", f"array({terms}) AS weights")
+        counts.select("topic", weights)
         .join(members, "topic", hot=hot)
         .groupBy("list", "date", "copies")
         .agg(
@@ -65,20 +66,19 @@ def assign_subjects(
     draws = [F.abs(F.xxhash64("topic", F.lit(seed), F.lit(i)) / 2.0**63) for i in range(subjects)]
     parts = [f"counts[{i}]" for i in range(subjects)]
     total, squares = " + ".join(parts), " + ".join(f"{part} * {part}" for part in parts)
-    concentration = F.expr(f"{subjects} * sum(({squares}) / ({total})) / sum({total}) - 1")
-    subject_sizes = vector_sum("counts[{i}]", subjects)
+    concentration = F.expr(f"{subjects} * sum(({squares}) / ({total})) / sum({total}) - 1 AS fit")
+    subject_sizes = vector_sum("counts[{i}]", subjects).alias("sizes")
     with scratch_folder(dated.sparkSession) as scratch:
         members = set_members(materialize(topic_sets(dated, ["date"]), scratch))
         hot = HotKeys(members, "topic")
         start = members.select("topic").distinct().withColumn("counts", F.array(*draws))
         shared = _shares(members, hot, Lookup.of(start, scratch), [1.0] * subjects)
-        best, stalls = 0.0, 0
-        while stalls < 2:
+        best, stalls, has_articles = 0.0, 0, not members.isEmpty()
+        while has_articles and stalls < 2:
             recount = vector_sum("copies * shares[{i}]", subjects).alias("counts")
-            counts = Lookup.of(set_members(shared).groupBy("topic").agg(recount), scratch)
-            sizes, fit = counts.table.agg(subject_sizes, concentration).first()
-            if fit is None:
-                break
+            recounted, summary = set_members(shared).groupBy("topic").agg(recount), Observation()
+            counts = Lookup.of(recounted.observe(summary, subject_sizes, concentration), scratch)
+            sizes, fit = summary.get["sizes"], summary.get["fit"]
             log.info("subjects have a concentration of %.4f", fit)
             best, stalls = max(best, fit), 0 if fit > best * (1 + tolerance) else stalls + 1
             shared = _shares(members, hot, counts, sizes)

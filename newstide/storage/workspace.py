@@ -5,7 +5,6 @@ its true size.
 """
 
 import atexit
-import os
 import shutil
 import tempfile
 import uuid
@@ -23,6 +22,8 @@ BROADCAST_LIMIT_SETTING = "spark.newstide.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _AT_FULL_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+# What a row takes in a broadcast hash table beside its values, and the least it takes in a file.
+_BYTES_PER_ROW, _SMALLEST_ROW = 32, 4
 
 _temporary_workspace: ContextVar[str | None] = ContextVar("temporary_workspace", default=None)
 
@@ -31,7 +32,7 @@ _temporary_workspace: ContextVar[str | None] = ContextVar("temporary_workspace",
 def _one_machine_folder() -> str:
     own = tempfile.mkdtemp(prefix="newstide-")
     atexit.register(shutil.rmtree, own, ignore_errors=True)
-    return f"file:{os.path.realpath(own)}"
+    return own
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -100,13 +101,16 @@ def measured_table(rows: DataFrame, within: str | None = None) -> tuple[DataFram
     """Materialize the rows, and say whether the table is within the limit for broadcasts.
 
     The table is stored with every value written out, so that its size on disk reflects its size in
-    memory.
+    memory. Where the rows' own overhead could tip the balance, they are counted too.
     """
     spark = rows.sparkSession
     path = new_path(spark, within)
     table = _write_and_read(rows, path, **_AT_FULL_SIZE)
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return table, Files(spark, path).size(path) <= limit
+    size = Files(spark, path).size(path)
+    if size <= limit < size * (1 + _BYTES_PER_ROW // _SMALLEST_ROW):
+        size += _BYTES_PER_ROW * table.count()
+    return table, size <= limit
 
 
 def lookup_table(rows: DataFrame, within: str | None = None) -> DataFrame:

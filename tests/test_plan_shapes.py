@@ -126,6 +126,13 @@ def test_a_small_lookup_is_broadcast_and_a_large_one_has_its_hot_key_split(spark
     assert "SortMergeJoin(skew=true)" in final_plan(facts.join(lookup_table(keys), "key"))
 
 
+def test_the_overhead_of_narrow_rows_counts_towards_the_broadcast_limit(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "200000")
+    assert Lookup.of(session.range(4000)).is_small
+    assert not Lookup.of(session.range(10_000)).is_small
+
+
 def test_a_lookup_that_merely_compresses_well_is_not_broadcast(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "100000")
