@@ -23,7 +23,7 @@ from newstide.llm.templates import (
     ItemWindows,
     SuspectWindows,
 )
-from newstide.operators.lookups import Lookup
+from newstide.operators.lookups import HotKeys, Lookup
 from newstide.storage.workspace import materialize
 
 
@@ -132,6 +132,7 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows, unchanged, that hold no item of the benchmark."""
-    _, findings = _scan(documents, benchmark, rule)
+    scanned, findings = _scan(documents, benchmark, rule)
     rows = documents.select(F.struct("*").alias("record"), digest("text").alias("content"))
-    return findings.select("content").join(rows, "content", "left_anti").select("record.*")
+    clean = findings.join(rows, "content", "left_anti", HotKeys(scanned, "content"))
+    return clean.select("record.*")

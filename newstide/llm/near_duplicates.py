@@ -26,7 +26,7 @@ from newstide.llm.columns import digest, tiles_of
 from newstide.llm.groups import name_groups
 from newstide.llm.shingles import TensoredBanding
 from newstide.operators.graphs import connected_components
-from newstide.operators.lookups import Lookup
+from newstide.operators.lookups import HotKeys, Lookup
 from newstide.storage.workspace import materialize, scratch_folder
 
 SIMILARITY = Fraction(3, 4)
@@ -164,7 +164,7 @@ def _remaining_candidates(unsettled: DataFrame, similarity: Fraction, scratch: s
 
 
 def _components(
-    texts: DataFrame, nodes: DataFrame, banding: TensoredBanding, similarity: Fraction
+    texts: DataFrame, hot: HotKeys, nodes: DataFrame, banding: TensoredBanding, similarity: Fraction
 ) -> Lookup:
     """``node, component`` for the linked nodes. Only texts that share a bucket get a full set."""
     with scratch_folder(texts.sparkSession) as scratch:
@@ -173,7 +173,7 @@ def _components(
         stars = materialize(stars.distinct(), scratch)
         wanted = Lookup.of(nodes.select("node", "row").join(stars, "node", "left_semi"), scratch)
         set_of = text_function(texts.sparkSession, banding.sets, "array<long>")
-        sets = wanted.join(texts, "row").dropDuplicates(["node"])
+        sets = wanted.join(texts, "row", hot=hot).dropDuplicates(["node"])
         sets = materialize(sets.select("node", set_of(F.col("text")).alias("shingles")), scratch)
         components = Lookup.of(connected_components(_confirm(stars, sets, similarity, scratch)))
 
@@ -210,7 +210,8 @@ def _groups(documents: DataFrame, banding: TensoredBanding, similarity: Fraction
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _components(texts.drop("doc_id"), nodes, banding, similarity)
+    hot = HotKeys(sketches, "row")
+    components = _components(texts.drop("doc_id"), hot, nodes, banding, similarity)
     rows = sketches.selectExpr("doc_id", "size AS n_shingles", "row", "digest")
     return name_groups(rows, "doc_id", nodes, components)
 
@@ -237,10 +238,11 @@ def drop_near_duplicates(
     similarity: Fraction = SIMILARITY,
 ) -> DataFrame:
     """The kept rows, unchanged. Of rows that repeat both id and text, one stays."""
-    verdicts = _groups(documents, banding, similarity).groupBy("row", "kept").count()
-    marks = Lookup.of(verdicts.where("NOT kept OR count > 1").drop("count"))
+    groups = _groups(documents, banding, similarity)
+    decisions, hot = groups.groupBy("row", "kept").count(), HotKeys(groups, "row")
+    marks = Lookup.of(decisions.where("NOT kept OR count > 1").drop("count"))
     rows = documents.select(F.struct("*").alias("record"), digest("doc_id", "text").alias("row"))
-    kept, repeats = marks.join(rows, "row", "left_anti"), marks.where("kept")
+    kept, repeats = marks.join(rows, "row", "left_anti", hot), marks.where("kept")
     if not repeats.table.isEmpty():
-        kept = kept.union(repeats.join(rows, "row", "left_semi").dropDuplicates(["row"]))
+        kept = kept.union(repeats.join(rows, "row", "left_semi", hot).dropDuplicates(["row"]))
     return kept.select("record.*")

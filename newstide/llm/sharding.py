@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.fields import let
 from newstide.llm.columns import digest
-from newstide.operators.lookups import Lookup, hashable_columns
+from newstide.operators.lookups import HotKeys, Lookup, hashable_columns
 from newstide.storage.workspace import materialize, scratch_folder
 
 BUCKET_BYTES = 2 << 20
@@ -139,11 +139,13 @@ def shuffle_into_shards(
         count = math.ceil(total_bytes / bucket_bytes)
         bucket = F.pmod(draw, F.lit(count)).alias("bucket")
         repeats = Lookup.of(census.where("copies > 1").drop("bytes"))
-        keys = census.where("copies = 1").select("key", only_copy).union(_each_copy(repeats.table))
+        copies = _each_copy(repeats.table)
+        keys = census.where("copies = 1").select("key", only_copy).union(copies)
         starts = materialize(_bucket_starts(keys.select(bucket), count))
 
-    single = repeats.join(records, "key", "left_anti").select("*", only_copy)
-    repeated = _each_copy(repeats.join(records, "key").dropDuplicates(["key"]))
+    hot = HotKeys(copies, "key")
+    single = repeats.join(records, "key", "left_anti", hot).select("*", only_copy)
+    repeated = _each_copy(repeats.join(records, "key", hot=hot).dropDuplicates(["key"]))
     entry = F.struct(draw.alias("draw"), "record").alias("entry")
     # Each bucket's start travels through the records' shuffle as one more row, which saves a join.
     scattered = single.unionByName(repeated).select(bucket, entry)

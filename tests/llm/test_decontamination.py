@@ -58,7 +58,9 @@ def test_planted_questions(findings, case):
     assert findings[case][1:] == (item is not None, int(item is not None), item, verbatim)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("session", ["spark", "spread_spark"])
+def test_odd_rows(request, session):
+    spark = request.getfixturevalue(session)
     start, end = SHORT_ITEM.split(" green ")
     long = f"{prose(random.Random(2), 200_000)} {ORIGINAL} {SHORT_ITEM}"
     clean = [(1, None), (2, ""), (3, start + " green"), (4, end), (None, "no id"), (2, "")]

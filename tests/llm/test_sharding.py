@@ -54,10 +54,10 @@ def test_the_order_depends_on_contents_and_seed_only(spark, spread_spark):
     assert len(set(shuffled(spark, 1, seed=2).collect()) & set(rows)) < 10
 
 
-def test_repeated_rows_are_scattered_and_odd_rows_stay(spark):
+def test_repeated_rows_are_scattered_and_odd_rows_stay(spread_spark):
     rows = [(1, "same")] * 9000 + [(n, "") for n in range(9000)]
     rows += [(None, None), (None, None), (None, "5"), (5, None), (6, "long " * 1_000_000)]
-    documents = with_clashing(table(spark, rows), "key", "record", "bucket", "slot", "a.b")
+    documents = with_clashing(table(spread_spark, rows), "key", "record", "bucket", "slot", "a.b")
     documents = documents.withColumn("tags", F.create_map(F.lit("k"), "doc_id"))
     shuffled = shuffle_into_shards(documents, 4, bucket_bytes=100_000).collect()
     assert_even_and_gapless(shuffled, 4)
