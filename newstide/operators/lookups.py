@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.storage.workspace import measured_table
@@ -25,6 +25,11 @@ def hashable_columns(rows: DataFrame) -> list[Column]:
     ]
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one key may go to one task."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
 class HotKeys:
     """The crowded keys of some rows, counted once and only if a join needs them."""
 
@@ -35,7 +40,7 @@ class HotKeys:
     def slices(self) -> DataFrame | None:
         """The ``_slices`` that each needs, by the ``_key`` hash; None if no key is crowded."""
         spark = self._rows.sparkSession
-        per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+        per_slice = rows_per_slice(spark)
         counts = self._rows.groupBy(F.xxhash64(*self._keys)).count()
         crowded = counts.where(F.col("count") > per_slice).orderBy(F.desc("count"))
         found = crowded.limit(_SPLIT_KEYS).collect()
