@@ -35,22 +35,22 @@ def weekly_stories(dated: DataFrame, min_together: int = 3, min_overlap: float =
     return named.select("week_start", "topic", "story", "story_size")
 
 
-def _majority(votes: DataFrame, voter: str) -> DataFrame:
-    """The ``community`` with the most ``copies`` for each ``voter``; ties go to the first."""
-    tally = votes.groupBy(voter, "community").agg(F.sum("copies").alias("votes"))
+def _majority(votes: DataFrame, voter: str, weight: str = "copies") -> DataFrame:
+    """The ``community`` with the most ``weight`` for each ``voter``; ties go to the first."""
+    tally = votes.groupBy(voter, "community").agg(F.sum(weight).alias("votes"))
     return tally.groupBy(voter).agg(F.expr("min(struct(-votes, community)).community AS community"))
 
 
 def _place_the_rest(members: DataFrame, core: Lookup, scratch: str) -> DataFrame:
     """``topic, community`` for all members of lists, given those of the ``core``.
 
-    A list belongs to the community of most of its placed topics, and a topic goes where most of its
-    lists belong. Topics that are still left form groups through their lists; each group joins a
-    community in the same way or, if it touches none, is one of its own.
+    A list belongs to the community that has the most ``say`` among its placed topics, and a topic
+    goes where most of its lists belong. Topics that are still left form groups through their lists;
+    each group joins a community in the same way or, if it touches none, is one of its own.
     """
 
     def unplaced(rows: DataFrame, placed: Lookup) -> DataFrame:
-        lists = _majority(placed.join(rows, "topic"), "list")
+        lists = _majority(placed.join(rows, "topic"), "list", "say")
         others = placed.join(rows, "topic", "left_anti")
         return materialize(others.join(lists, "list", "left"), scratch)
 
@@ -88,7 +88,10 @@ def news_beats(records: DataFrame, min_together: int = 3) -> DataFrame:
     with scratch_folder(records.sparkSession) as scratch:
         core = _named(network.topics.join(strong, "node")).select("topic", "community")
         sets = materialize(topic_sets(records), scratch)
-        in_company = set_members(sets.where(F.size("topics") > 1))
-        placed = _place_the_rest(in_company, Lookup.of(core, scratch), scratch)
         counts = set_members(sets).groupBy("topic").agg(F.sum("copies").alias("count"))
-        return _named(materialize(placed.join(counts, "topic")))
+        counts = Lookup.of(counts, scratch)
+        in_company = counts.join(set_members(sets.where(F.size("topics") > 1)), "topic")
+        # A topic's say is shared among its records, or the few hubs would draw in every list.
+        in_company = in_company.withColumn("say", F.expr(f"{1 << 40} div count"))
+        placed = _place_the_rest(in_company, Lookup.of(core, scratch), scratch)
+        return _named(materialize(counts.join(placed, "topic")))
