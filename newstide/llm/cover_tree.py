@@ -17,6 +17,8 @@ SLACK = 1e-6
 _LEAF_SIZE = 16
 _CENTRES_AT_ONCE = 128
 
+NodePairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def chords(cosines: np.ndarray | float) -> np.ndarray:
     """The distances between unit vectors that have these cosines."""
@@ -70,10 +72,11 @@ class CoverTree:
             children.append(len(nodes))
         return cls(points, order, *np.array(nodes).T, np.array(radii), np.array(children))
 
-    def below(self, node: int) -> np.ndarray:
-        """A node's children; a single point stands for itself."""
-        found = np.arange(self.children[node], self.children[node + 1])
-        return found if len(found) else np.array([node])
+    def below(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes' children, and the place of each one's parent. A point stands for itself."""
+        counts = self.children[nodes + 1] - self.children[nodes]
+        firsts, counts = np.where(counts > 0, self.children[nodes], nodes), np.maximum(counts, 1)
+        return ranges(firsts, counts), np.arange(len(nodes)).repeat(counts)
 
     def centres(self, nodes: np.ndarray) -> np.ndarray:
         """The number of each node's central point."""
@@ -89,29 +92,37 @@ class CoverTree:
         return running[self.starts + self.sizes] - running[self.starts]
 
 
-def close_nodes(
-    left: CoverTree, right: CoverTree, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> NodePairs:
     """Pairs of nodes that together hold each pair of points with cosine >= ``threshold`` once.
 
     Two nodes are dropped if their centres are further apart than the threshold and both radii, and
     accepted whole if they are nearer than the threshold less both radii. Otherwise both descend.
+    Neighbouring nodes descend together, so that each step is one matrix product.
     """
-    reach, pending = chords(threshold), [(np.array([0]), np.array([0]))]
-    while pending:
-        rows, columns = pending.pop()
-        if len(rows) > _CENTRES_AT_ONCE:
-            pending.append((rows[_CENTRES_AT_ONCE:], columns))
-            rows = rows[:_CENTRES_AT_ONCE]
+    reach = chords(threshold)
+
+    def visit(rows: np.ndarray, columns: np.ndarray, is_open: np.ndarray) -> NodePairs:
         cosines = left.points[left.centres(rows)] @ right.points[right.centres(columns)].T
-        margins = left.radii[rows, None] + right.radii[columns] + SLACK
-        near = np.nonzero(cosines >= 1 - (reach + margins) ** 2 / 2)
-        rows, columns, cosines = rows[near[0]], columns[near[1]], cosines[near]
-        are_points = (left.sizes[rows] == 1) & (right.sizes[columns] == 1)
-        close = np.where(are_points, cosines >= threshold, chords(cosines) + margins[near] < reach)
-        yield rows[close], columns[close]
-        unsure = ~close & ~are_points
-        pending += zip(map(left.below, rows[unsure]), map(right.below, columns[unsure]))
+        margins = (left.radii[rows, None] + SLACK) + right.radii[columns]
+        are_points = (left.sizes[rows, None] == 1) & (right.sizes[columns] == 1)
+        near = np.nonzero(is_open & (cosines >= threshold))
+        whole = are_points[near] | (chords(cosines[near]) + margins[near] < reach)
+        close = near[0][whole], near[1][whole]
+        yield rows[close[0]], columns[close[1]]
+        if are_points.all():
+            return
+        is_open = is_open & ~are_points & (2 - 2 * cosines <= (reach + margins) ** 2)
+        is_open[close] = False
+        open_rows = np.flatnonzero(is_open.any(axis=1))
+        children, parents = left.below(rows[open_rows])
+        for first in range(0, len(children), _CENTRES_AT_ONCE):
+            some = slice(first, first + _CENTRES_AT_ONCE)
+            inherited = is_open[open_rows[parents[some]]]
+            open_columns = np.flatnonzero(inherited.any(axis=0))
+            others, their_parents = right.below(columns[open_columns])
+            yield from visit(children[some], others, inherited.take(open_columns[their_parents], 1))
+
+    return visit(np.array([0]), np.array([0]), np.array([[True]]))
 
 
 def _connect(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

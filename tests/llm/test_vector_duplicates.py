@@ -33,7 +33,7 @@ def test_levels_are_nested_and_their_radii_halve():
     points = clustered(800, 5, seed=0)
     tree = CoverTree.of(points, np.arange(800))
     for node in np.flatnonzero(tree.sizes > 1):
-        children, members = tree.below(node), tree.members(np.array([node]))
+        (children, _), members = tree.below(np.array([node])), tree.members(np.array([node]))
         centres = points[tree.centres(children)]
         assert tree.centres(children)[0] == tree.centres(node)
         assert tree.members(children).tolist() == members.tolist()
