@@ -5,6 +5,9 @@ corpus tables, from which it reads labels and benchmarks. All but the last retur
 keep, unchanged.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.llm.decontamination import drop_contaminated
@@ -19,7 +22,8 @@ from newstide.llm.queries import (
     toxicity_model,
 )
 from newstide.llm.toxicity import drop_toxic
-from newstide.storage.workspace import materialize
+from newstide.session import build_session
+from newstide.storage.workspace import materialize, temporary_workspace
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("--tables", required=True, help="folder that holds the corpus tables")
+    parser.add_argument("--output", required=True, help="folder to write; it must not exist")
+    args = parser.parse_args(argv)
+    spark = build_session("newstide corpus pipeline")
+    with temporary_workspace(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
