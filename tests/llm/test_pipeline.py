@@ -75,6 +75,7 @@ def test_all_that_is_left_is_packed_once(stage_results, library_ids):
     assert dict(packed) == {row.doc_id: len(library_ids(row.text)) + 1 for row in texts}
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_from_the_command_line(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    corpus_pipeline.main(["--tables", str(tmp_path), "--output", str(tmp_path / "packed")])
+    assert spark.read.parquet(str(tmp_path / "packed")).select("sequence_id", "ids").count() == 0
