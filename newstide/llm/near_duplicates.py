@@ -26,7 +26,7 @@ from newstide.llm.columns import digest, tiles_of
 from newstide.llm.groups import name_groups
 from newstide.llm.shingles import TensoredBanding
 from newstide.operators.graphs import connected_components
-from newstide.operators.lookups import HotKeys, Lookup
+from newstide.operators.lookups import HotKeys, Lookup, rows_per_slice
 from newstide.storage.workspace import materialize, scratch_folder
 
 SIMILARITY = Fraction(3, 4)
@@ -40,39 +40,46 @@ def _suffices(overlap: Numbers, both_sizes: Numbers, similarity: Fraction) -> Nu
     return overlap * similarity.denominator >= (both_sizes - overlap) * similarity.numerator
 
 
-def _bucket_members(nodes: DataFrame, scratch: str) -> DataFrame:
-    """``bucket, node, leader`` for every member of a bucket that has several.
+def _shared_halves(nodes: DataFrame, scratch: str) -> DataFrame:
+    """The nodes that share two or more ``halves`` with others, each half with its ``count``.
 
-    A key can be shared only if both its halves are, so most texts form no key at all. The leader
-    is the member whose halves are the commonest. Of buckets with the same members one is kept.
+    A key can be shared only if both its halves are, so most texts need no key at all. The commoner
+    its halves, the more ``typical`` a node is of those around it.
     """
     halves = nodes.select("node", F.explode("halves").alias("half"))
     shared = Lookup.of(halves.groupBy("half").count().where("count > 1"), scratch)
-    typical = F.sum("count") + F.xxhash64("node") / 2.0**64
-    sharing = (
-        shared.join(halves, "half")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"), typical.alias("typical"))
-    )
-    keys = (
-        materialize(sharing.where("size(halves) > 1"), scratch)
-        .selectExpr("*", "posexplode(halves) AS (place, first)")
-        .selectExpr("*", "explode(slice(halves, place + 2, size(halves))) AS second")
-        .selectExpr("xxhash64(first, second) AS bucket", "node", "typical")
-    )
-    buckets = (
-        keys.groupBy("bucket")
-        .agg(
-            F.max_by("node", "typical").alias("leader"),
-            F.bit_xor(F.xxhash64("node")).alias("members"),
-            F.count("*").alias("size"),
+    own = F.sort_array(F.collect_list(F.struct("half", "count"))).alias("halves")
+    typical = (F.sum("count") + F.xxhash64("node") / 2.0**64).alias("typical")
+    sharing = shared.join(halves, "half").groupBy("node").agg(own, typical)
+    return materialize(sharing.where("size(halves) > 1"), scratch)
+
+
+def _table_keys(sharing: DataFrame) -> DataFrame:
+    """Each node in the ``bucket`` of every pair of its halves, with a bound on its size."""
+    return (
+        sharing.selectExpr("*", "posexplode(halves) AS (place, one)")
+        .selectExpr("*", "explode(slice(halves, place + 2, size(halves))) AS other")
+        .selectExpr(
+            *sharing.drop("halves").columns,
+            "xxhash64(one.half, other.half) AS bucket",
+            "least(one.count, other.count) AS at_most",
         )
-        .where("size > 1")
-        .groupBy("leader", "members", "size")
-        .agg(F.min("bucket").alias("bucket"))
     )
-    members = Lookup.of(buckets.select("bucket", "leader"), scratch).join(keys, "bucket")
-    return materialize(members.drop("typical"), scratch)
+
+
+def _in_buckets(sharing: DataFrame, scratch: str, **figures: Column) -> DataFrame:
+    """Each node in each of its buckets, with the bucket's ``members`` and other aggregates.
+
+    A bucket that is known to be small goes through a window. One that may be crowded is summed up
+    before its shuffle, and the result is joined back.
+    """
+    figures, limit = {"members": F.count("*"), **figures}, rows_per_slice(sharing.sparkSession)
+    whole = Window.partitionBy("bucket")
+    small = _table_keys(sharing).where(F.col("at_most") <= limit)
+    small = small.withColumns({name: figure.over(whole) for name, figure in figures.items()})
+    crowded = _table_keys(sharing.where(F.col("typical") > limit)).where(F.col("at_most") > limit)
+    sums = crowded.groupBy("bucket").agg(*[figure.alias(name) for name, figure in figures.items()])
+    return small.unionByName(Lookup.of(sums, scratch).join(crowded, "bucket"))
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -124,13 +131,6 @@ def _confirm(sides: DataFrame, sets: DataFrame, similarity: Fraction, scratch: s
     return materialize(tiles.mapInArrow(partial(_compare, similarity), "a long, b long"), scratch)
 
 
-def _spanning_groups(rows: DataFrame, key: str, scratch: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one ``group``, with its ``count``."""
-    spans = (F.min("group") < F.max("group")).alias("spans")
-    keys = rows.groupBy(key).agg(F.count("*").alias("count"), spans)
-    return Lookup.of(keys.where("spans").drop("spans"), scratch).join(rows, key)
-
-
 def _remaining_candidates(unsettled: DataFrame, similarity: Fraction, scratch: str) -> DataFrame:
     """Probes and members for every link between different groups of ``node, group, shingles``.
 
@@ -141,9 +141,12 @@ def _remaining_candidates(unsettled: DataFrame, similarity: Fraction, scratch: s
     size, reach = F.col("size"), F.col("reach")
     sized = unsettled.withColumn("size", F.size("shingles").cast("long"))
     shingles = sized.select("node", "group", size, F.explode("shingles").alias("shingle"))
+    spans = (F.min("group") < F.max("group")).alias("spans")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("count"), spans)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     larger = materialize(
-        _spanning_groups(shingles, "shingle", scratch)
+        Lookup.of(counts.where("spans").drop("spans"), scratch)
+        .join(shingles, "shingle")
         .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
         .where(_suffices(reach, size + reach, similarity)),
         scratch,
@@ -168,8 +171,9 @@ def _components(
 ) -> Lookup:
     """``node, component`` for the linked nodes. Only texts that share a bucket get a full set."""
     with scratch_folder(texts.sparkSession) as scratch:
-        members = _bucket_members(nodes, scratch)
-        stars = members.selectExpr("node", "leader AS group", "node != leader AS is_probe")
+        sharing = _shared_halves(nodes, scratch)
+        led = _in_buckets(sharing, scratch, leader=F.max_by("node", "typical")).where("members > 1")
+        stars = led.selectExpr("node", "leader AS group", "node != leader AS is_probe")
         stars = materialize(stars.distinct(), scratch)
         wanted = Lookup.of(nodes.select("node", "row").join(stars, "node", "left_semi"), scratch)
         set_of = text_function(texts.sparkSession, banding.sets, "array<long>")
@@ -177,11 +181,13 @@ def _components(
         sets = materialize(sets.select("node", set_of(F.col("text")).alias("shingles")), scratch)
         components = Lookup.of(connected_components(_confirm(stars, sets, similarity, scratch)))
 
-        placed = components.join(members.where("node != leader"), "node", "left").selectExpr(
-            "bucket", "node", "coalesce(component, node) AS group"
+        placed = components.join(sharing, "node", "left").selectExpr(
+            *sharing.columns, "coalesce(component, node) AS group"
         )
-        unsettled = _spanning_groups(placed, "bucket", scratch).select("node", "group")
-        unsettled = Lookup.of(unsettled.distinct(), scratch)
+        # In a bucket of two, the only pair has been compared already.
+        mixed = _in_buckets(placed, scratch, low=F.min("group"), high=F.max("group"))
+        mixed = mixed.where("members > 2 AND low < high")
+        unsettled = Lookup.of(mixed.select("node", "group").distinct(), scratch)
         if unsettled.table.isEmpty():
             return components
         sides = _remaining_candidates(unsettled.join(sets, "node"), similarity, scratch)

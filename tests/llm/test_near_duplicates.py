@@ -54,10 +54,10 @@ def test_crowded_buckets_lose_no_link(spread_spark, monkeypatch):
 def test_members_that_miss_their_leader_are_still_linked(spark, monkeypatch):
     """With all texts in one bucket, nearly every link is left to the exact search."""
 
-    def one_bucket(nodes, _):
-        return nodes.selectExpr("0L AS bucket", "node", f"{nodes.first().node}L AS leader")
+    def one_bucket(sharing):
+        return sharing.drop("halves").selectExpr("*", "0L AS bucket", "1 AS at_most")
 
-    monkeypatch.setattr(near_duplicates, "_bucket_members", one_bucket)
+    monkeypatch.setattr(near_duplicates, "_table_keys", one_bucket)
     monkeypatch.setattr(near_duplicates, "SETS_PER_TILE", 16)
     rows = crowded_corpus()
     assert tuples(near_duplicate_groups(table(spark, rows))) == brute_force(rows)
