@@ -22,7 +22,9 @@ from newstide.operators.lookups import Lookup
 from newstide.storage.shipping import for_each_group
 from newstide.storage.workspace import materialize, scratch_folder
 
-VECTORS_PER_BLOCK = 2048
+# A vector is shuffled once per block that it must meet, so blocks are as large as a task allows.
+VECTORS_PER_BLOCK = 8192
+_NUMBERS_PER_BLOCK = 1 << 22
 # The fan-out of the root. It limits no result: a cell holds any number of blocks.
 _CELLS_PER_SPACE = 128
 
@@ -47,7 +49,8 @@ def _chord(one: Column | str, other: Column | str) -> Column:
 
 def _in_cells(nodes: DataFrame, block: int, scratch: str) -> tuple[DataFrame, DataFrame]:
     """Each node in the cell of its nearest centre, and the cells' ``centre, radius, blocks``."""
-    wanted = F.least(F.ceil(F.count("*") / block), F.lit(_CELLS_PER_SPACE)).alias("cells")
+    blocks = F.ceil(F.greatest(F.count("*") / block, F.sum(F.size("vector")) / _NUMBERS_PER_BLOCK))
+    wanted = F.least(blocks, F.lit(_CELLS_PER_SPACE)).alias("cells")
     centres = materialize(
         Lookup.of(nodes.groupBy("space").agg(wanted), scratch)
         .join(nodes, "space")
@@ -65,7 +68,7 @@ def _in_cells(nodes: DataFrame, block: int, scratch: str) -> tuple[DataFrame, Da
     placed = placed.withColumn("nearest", F.array_min(F.transform("all", measured)))
     placed = materialize(placed.select("space", "node", "copies", "vector", "nearest.*"), scratch)
     cells = placed.groupBy("space", "cell").agg(
-        F.max("distance").alias("radius"), F.ceil(F.count("*") / block).alias("blocks")
+        F.max("distance").alias("radius"), blocks.alias("blocks")
     )
     return placed, materialize(cells.join(centres, ["space", "cell"]), scratch)
 
