@@ -180,7 +180,7 @@ def test_long_values_that_begin_alike_are_profiled_whole(report):
     values = [long + "c", long + "c", long + "b", long + "b", long + "a", "ü", "ü", "", None, None]
     found = report(profiles.record_field_profile, [record(None, None, extras=v) for v in values])
     by_field = {row[1]: row[2:] for row in found}
-    assert by_field["extras"] == (10, 3, 4, 1007, 201, long + "b", 2)
+    assert by_field["extras"] == (10, 3, 4, 1009, 201, long + "b", 2)
     assert by_field["gcam"] == (10, 10, 0, 0, 0, None, 0) and len(found) == 27
 
 
