@@ -12,7 +12,7 @@ from newstide.llm.sharding import write_shards
 from newstide.llm.token_counts import count_tokens
 from newstide.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from newstide.llm.transducer import read_tokenizer
-from newstide.llm.urls import apply_rules, judge_urls, train_url_model
+from newstide.llm.urls import apply_rules, judge_urls, label_by_words, train_url_model
 from newstide.llm.vector_duplicates import vector_duplicate_groups
 from newstide.storage.paths import join_path
 from newstide.storage.workspace import materialize, new_path
@@ -116,11 +116,14 @@ def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Whether to allow each page: ``page_id, host, path, rule, verdict, score``.
 
-    The URLs that the rules decide are the labelled examples from which the trees learn.
+    The trees learn from the URLs of three hosts in four. A URL is labelled by its rule or, since
+    the rules alone would teach the trees to block every suffix but one, by the words in its host.
     """
     pages = read_corpus_table(spark, table_dir, "pages")
     ruled = materialize(apply_rules(pages, spark.sql(URL_RULES)))
-    return judge_urls(ruled, train_url_model(ruled))
+    label = F.coalesce("verdict", label_by_words(F.col("host"))).alias("verdict")
+    labelled = ruled.where(F.crc32(F.col("host").cast("binary")) % 4 != 0).select("url", label)
+    return judge_urls(ruled, train_url_model(labelled))
 
 
 def token_counts(spark: SparkSession, table_dir: str) -> DataFrame:

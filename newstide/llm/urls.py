@@ -14,6 +14,14 @@ from newstide.operators.lookups import Lookup
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that mark a host name as gambling, adult content, drug selling, advertising or spam.
+UNWANTED_WORDS = """
+    casino poker bet bets betting slots lottery
+    adult porn xxx escort
+    pills viagra
+    ads adserver tracker spam
+"""
+
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
 # A suffix's block rate is pulled towards the overall one as if by this many more URLs.
@@ -153,6 +161,12 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return ruled.select("page_id", "url", "host", "path", "best.rule", "best.verdict")
 
 
+def label_by_words(host: Column) -> Column:
+    """A weak label: ``block`` if a lower-case host has an unwanted word, else ``allow``."""
+    is_unwanted = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(UNWANTED_WORDS.split()))
+    return F.when(is_unwanted, BLOCK).otherwise(ALLOW)
+
+
 def judge_urls(ruled: DataFrame, model: UrlModel) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for every row that ``apply_rules`` returned.
 
