@@ -4,6 +4,8 @@ Most of a text's words are common ones. The operators therefore split a slab of
 out what they need for each distinct word, and look that up for every occurrence.
 """
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -35,6 +37,13 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLAB_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed memory back at the end of a task; the worker lives on to run other work."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def whole_text(text: Column) -> Column:
     """The text as tasks get it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -59,9 +68,11 @@ def text_function(
     shared = spark.sparkContext.broadcast(work)
 
     @F.arrow_udf(returns)
-    def by_slab(texts: pa.Array) -> pa.Array:
-        parts = [shared.value(texts[rows]) for rows in slab_bounds(texts, slab_bytes)]
-        return pa.concat_arrays(parts)
+    def by_slab(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [shared.value(texts[rows]) for rows in slab_bounds(texts, slab_bytes)]
+            yield pa.concat_arrays(parts)
+        release_memory()
 
     return lambda text: by_slab(whole_text(text))
 

@@ -19,6 +19,7 @@ from newstide.llm.batches import (
     list_array,
     prepare_workers,
     ranges,
+    release_memory,
     slab_bounds,
     utf8_bytes,
     whole_text,
@@ -96,12 +97,14 @@ class Encoder:
         breaks = _word_breaks(data)
         breaks[bounds] = True
         cuts = np.flatnonzero(breaks)
-        known = len(self._words)
-        words = pc.dictionary_encode(pa.concat_arrays([self._words, binary_array(data, cuts)]))
-        by_word = pa.concat_arrays([self._ids, self._encode_words(words.dictionary[known:])])
+        # With the system's allocator, Arrow reuses what NumPy and the tokenizer have freed.
+        known, pool = len(self._words), pa.system_memory_pool()
+        words = pa.concat_arrays([self._words, binary_array(data, cuts)], pool)
+        words = pc.dictionary_encode(words, memory_pool=pool)
+        by_word = pa.concat_arrays([self._ids, self._encode_words(words.dictionary[known:])], pool)
         kept = len(by_word) // (1 + words.dictionary.nbytes // _REMEMBERED_BYTES)
         self._words, self._ids = words.dictionary[:kept], by_word[:kept]
-        ids = by_word.take(words.indices[known:])
+        ids = pc.take(by_word, words.indices[known:], memory_pool=pool)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
 
@@ -141,6 +144,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id:
                 sizes = np.diff(bounds).astype(np.int64) + 1
                 owners, columns = _cut(np.insert(ids, bounds[1:], end_id), sizes, capacity)
                 yield pa.record_batch({"doc_id": batch["doc_id"][part].take(owners), **columns})
+        release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
