@@ -32,7 +32,9 @@ from newstide.llm.batches import (
     text_function,
     whole_text,
 )
-from newstide.storage.workspace import temporary_table
+from newstide.llm.shingles import TensoredBanding
+from newstide.operators.lookups import Lookup
+from newstide.storage.workspace import materialize, temporary_table, temporary_workspace
 
 NGRAM_LENGTHS = range(3, 8)
 BUCKET_BITS = 22
@@ -45,6 +47,8 @@ _SCALE = 100.0
 # The value that the chi-square statistic exceeds by chance once in a thousand times.
 _MIN_EVIDENCE = 10.83
 _MIN_ODDS_RATIO = 4
+# Of their 24 half keys, texts with a similarity of 0.75 share ten on average, and at 0.5 three.
+_HALVES_OF_A_COPY = 6
 _BAG_SLAB_BYTES = 1 << 18
 _WORDS_AT_ONCE = 1 << 17
 _WEIGHT_DECAY = 3e-4
@@ -125,16 +129,45 @@ class ToxicityModel:
         return text_function(spark, self.scores, "double")
 
 
+def _originals(texts: DataFrame) -> DataFrame:
+    """``example, toxic`` for the texts that do not copy earlier ones of their class, by MinHash."""
+    halves = texts.select("example", "toxic", F.explode("halves").alias("half"))
+    halves = halves.select("example", F.xxhash64("half", "toxic").alias("half"))
+    ends = F.min("example").alias("low"), F.max("example").alias("high")
+    copies = (
+        Lookup.of(halves.groupBy("half").agg(*ends).where("low < high").drop("high"))
+        .join(halves, "half")
+        .where("example > low")
+        .groupBy("example")
+        .agg(F.size(F.collect_set("half")).alias("shared"))
+        .where(F.col("shared") >= _HALVES_OF_A_COPY)
+    )
+    return texts.select("example", "toxic").distinct().join(copies, "example", "left_anti")
+
+
 def _labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """``text, toxic`` for the distinct texts of the ids of least hash in each class."""
+    """``text, toxic`` for the original texts of least hash in each class.
+
+    Copies are folded before the draw, so a large group neither outvotes nor crowds out other texts.
+    """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    texts = Lookup.of(verdicts.dropna()).join(documents.select("doc_id", "text"), "doc_id")
+    texts = texts.select(whole_text(F.col("text")).alias("text"), "toxic")
+    sketch_of = text_function(
+        texts.sparkSession,
+        TensoredBanding().sketches,
+        "size long, digest binary, halves array<long>",
+    )
+    # An id may repeat with different texts, so examples are named after their content.
+    keys = {"example": F.xxhash64("text", "toxic"), "halves": sketch_of(F.col("text"))["halves"]}
+    texts = materialize(texts.withColumns(keys))
+    originals = materialize(_originals(texts))
     classes = [
-        verdicts.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(per_class)
+        originals.where(F.col("toxic") == toxic).orderBy(F.xxhash64("example")).limit(per_class)
         for toxic in (0, 1)
     ]
     chosen = F.broadcast(classes[0].union(classes[1]))
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id")
-    return texts.select(whole_text(F.col("text")).alias("text"), "toxic").distinct()
+    return texts.join(chosen, "example", "left_semi").select("text", "toxic").distinct()
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +183,8 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([seen, *uses[seen].T], ["bucket", "clean", "toxic"])
 
 
-def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
-    """The buckets whose use speaks most for either class, by a likelihood-ratio test."""
+def _telling_subwords(sample: DataFrame) -> np.ndarray:
+    """All buckets whose use speaks for either class, by a likelihood-ratio test."""
     prepare_workers(sample.sparkSession)
     counted = (
         sample.mapInArrow(_count_uses, "bucket long, clean int, toxic int")
@@ -163,13 +196,9 @@ def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
         term = "if({0} = 0, 0, 2 * {0} * ln({0} / (clean + toxic) / {1}D))".format
         evidence = F.expr(f"{term('toxic', share)} + {term('clean', 1 - share)}")
         odds_ratio = (F.col("toxic") / share + 1) / (F.col("clean") / (1 - share) + 1)
-        for_toxic, for_clean = (
-            uses.where((evidence >= _MIN_EVIDENCE) & (ratio >= _MIN_ODDS_RATIO))
-            .orderBy(evidence.desc(), "bucket")
-            .limit(limit // 2)
-            for ratio in (odds_ratio, 1 / odds_ratio)
-        )
-        return np.sort(for_toxic.union(for_clean).toArrow()["bucket"].to_numpy())
+        leaning = F.greatest(odds_ratio, 1 / odds_ratio)
+        telling = uses.where((evidence >= _MIN_EVIDENCE) & (leaning >= _MIN_ODDS_RATIO))
+        return np.sort(telling.select("bucket").toArrow()["bucket"].to_numpy())
 
 
 def _bags_of(subwords: np.ndarray, texts: pa.Array) -> pa.Array:
@@ -216,20 +245,20 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     per_class: int = 5000,
-    max_subwords: int = 4096,
     dimensions: int = 16,
     epochs: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``doc_id, text`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    The sample is bounded: the whole texts of at most ``per_class`` ids of each class, each reduced
-    in Spark to the weights of at most ``max_subwords`` n-grams. Rows with a null id or label teach
-    nothing, an id with several labels is toxic if any says so, and equal texts count once. Without
-    any example the model finds everything clean.
+    Exact and near copies count once in each class. The sample is bounded: at most ``per_class``
+    whole texts of each class, each reduced in Spark to the weights of all its n-grams that tell the
+    classes apart. Rows with a null id or label teach nothing, and an id with several labels is
+    toxic if any says so. Without any example the model finds everything clean.
     """
-    with temporary_table(_labelled_sample(documents, labels, per_class)) as sample:
-        subwords = _telling_subwords(sample, max_subwords)
+    with temporary_workspace(documents.sparkSession):
+        sample = materialize(_labelled_sample(documents, labels, per_class))
+        subwords = _telling_subwords(sample)
         bag_of = text_function(
             sample.sparkSession,
             partial(_bags_of, subwords),
@@ -238,8 +267,7 @@ def train_toxicity(
         )
         order = F.xxhash64("text", "toxic").alias("order")
         examples = sample.select(order, bag_of(F.col("text")).alias("bag"), "toxic")
-        # The limit keeps the sample within its bound even if ids repeat with different texts.
-        examples = examples.orderBy("order").limit(2 * per_class).toArrow()
+        examples = examples.toArrow().sort_by("order")
     return _fit(subwords, examples, dimensions, epochs, seed)
 
 
