@@ -19,7 +19,10 @@ from newstide.llm.templates import (
     FILTER_BITS,
     KIND_MASK,
     NAME,
+    NUMBER,
+    UNIT,
     WINDOWS,
+    WORD,
     ItemWindows,
     SuspectWindows,
 )
@@ -31,9 +34,14 @@ from newstide.storage.workspace import materialize
 class LeakRule:
     """When a document holds an item.
 
-    It does if it has ``window`` successive terms of it as written, or ``min_coverage`` of its
-    template windows with consistent slots. A shorter item must be there whole, and an item or
-    template window of fewer than ``min_words`` fixed terms is no evidence.
+    It does if it has ``window`` successive terms of it as written; a shorter item must be there
+    whole, and one of fewer than ``min_words`` terms is no evidence. It also does if it has, with
+    consistent slots, any of these:
+
+    - template windows in one alignment that hold ``window`` fixed terms, whatever the item's size;
+    - ``min_coverage`` of the item's wordy template windows, those with ``min_words`` fixed terms;
+    - the whole template, however dense its slots. Since any capitalised word fits a name, changed
+      names do not count towards its ``min_words`` terms, and some word must be there as written.
     """
 
     window: int = 10
@@ -42,14 +50,33 @@ class LeakRule:
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> Lookup:
-    """Every window of each distinct item, with the item's number of ``templates``."""
+    """Every window of each distinct item, with the item's number of ``templates``.
+
+    ``wordy_templates`` counts those that are evidence by themselves. A window's ``words`` are the
+    places of its fixed terms in the item, and ``measures`` counts its numbers and units.
+    """
+
+    def is_wordy(kinds: Column) -> Column:
+        return F.size(F.filter(kinds, lambda kind: kind == WORD)) >= rule.min_words
+
     cutter = ItemWindows(rule.window, rule.min_words)
     windows = text_function(benchmark.sparkSession, cutter, WINDOWS)(F.col("text"))
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.select("item_id", digest("text").alias("item"), windows.alias("all"))
-    templates = F.size(F.filter("all", lambda window: window["is_template"])).alias("templates")
-    items = materialize(items.select("*", templates))
-    return Lookup.of(items.select("item_id", "item", "templates", F.inline("all")))
+    templates = F.filter("all", lambda window: window["is_template"])
+    counts = {
+        "templates": F.size(templates),
+        "wordy_templates": F.size(F.filter(templates["kinds"], is_wordy)),
+    }
+    items = materialize(items.withColumns(counts))
+    places = F.transform("kinds", lambda kind, step: F.when(kind == WORD, F.col("place") + step))
+    terms = {
+        "is_wordy": is_wordy(F.col("kinds")),
+        "words": F.array_compact(places),
+        "measures": F.size(F.filter("kinds", lambda kind: kind.isin(NUMBER, UNIT))),
+    }
+    windows = items.select("item_id", "item", *counts, F.inline("all"))
+    return Lookup.of(windows.withColumns(terms).drop("kinds"))
 
 
 def _suspects(windows: DataFrame, rule: LeakRule) -> SuspectWindows:
@@ -75,6 +102,39 @@ def _is_consistent(fills: Column) -> Column:
     )
 
 
+def _held_items(matches: DataFrame, rule: LeakRule) -> DataFrame:
+    """The pairs of ``content`` and ``item`` whose matching windows meet the rule, in each form."""
+
+    def union_of(lists: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(lists)))
+
+    # One alignment holds each window of its item at most once, so these lists are small.
+    pair = ["content", "item", "item_id", "templates", "wordy_templates", "is_template"]
+    fills, is_wordy = F.arrays_zip("slots", "filled"), F.col("is_wordy")
+    alignments = matches.groupBy(*pair, F.col("found_at") - F.col("place")).agg(
+        F.count("*").alias("windows"),
+        F.size(union_of(F.col("words"))).alias("words"),
+        F.max("measures").alias("measures"),
+        union_of(fills).alias("fills"),
+        union_of(F.when(is_wordy, fills)).alias("wordy_fills"),
+        F.collect_list(F.when(is_wordy, F.col("place"))).alias("wordy_places"),
+    )
+    names = F.filter("fills", lambda fill: fill["slots"].bitwiseAND(KIND_MASK) == NAME)
+    as_written = F.col("words") + F.size(F.filter(names, lambda f: f["slots"] == f["filled"]))
+    is_telling = (as_written > 0) & (as_written + F.col("measures") >= rule.min_words)
+    is_whole = F.col("windows") == F.col("templates")
+    is_enough = (F.col("words") >= rule.window) | (is_whole & is_telling)
+    is_covered = F.col("covered") >= rule.min_coverage * F.col("wordy_templates")
+    return (
+        alignments.where(_is_consistent(F.col("wordy_fills")))
+        .withColumn("decides", is_enough & _is_consistent(F.col("fills")))
+        .select(*pair, "decides", F.explode_outer("wordy_places").alias("place"))
+        .groupBy(*pair)
+        .agg(F.bool_or("decides").alias("decided"), F.size(F.collect_set("place")).alias("covered"))
+        .where(~F.col("is_template") | F.col("decided") | ((F.col("covered") > 0) & is_covered))
+    )
+
+
 def _scan(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, Lookup]:
     """Each row's ``doc_id, content``, and the findings for each contaminated content."""
     windows = _item_windows(benchmark, rule)
@@ -87,19 +147,7 @@ def _scan(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[D
         .select("content", F.inline("suspects"))
         .selectExpr("content", "key", "place AS found_at", "slots AS filled")
     )
-    # One alignment holds each window of its item at most once, so these lists are small.
-    fills = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "filled"))))
-    pair = ["content", "item", "item_id", "templates", "is_template"]
-    items = (
-        windows.join(suspects, "key")
-        .groupBy(*pair, F.col("found_at") - F.col("place"))
-        .agg(F.collect_list("place").alias("places"), fills.alias("fills"))
-        .where(_is_consistent(F.col("fills")))
-        .select(*pair, F.explode("places").alias("place"))
-        .groupBy(*pair)
-        .agg(F.size(F.collect_set("place")).alias("covered"))
-        .where(~F.col("is_template") | (F.col("covered") >= rule.min_coverage * F.col("templates")))
-    )
+    items = _held_items(windows.join(suspects, "key"), rule)
     findings = items.groupBy("content").agg(
         F.count_distinct("item").alias("n_items"),
         F.min("item_id").alias("first_item"),

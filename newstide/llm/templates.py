@@ -30,7 +30,8 @@ KIND_MASK = 3
 ANY_VALUE = 0
 FILTER_BITS = 26
 WINDOWS = (
-    "array<struct<key: long, place: long, width: int, is_template: boolean, slots: array<long>>>"
+    "array<struct<key: long, place: long, width: int, is_template: boolean, slots: array<long>, "
+    "kinds: array<tinyint>>>"
 )
 
 # English number words, and common units of length, area, mass, volume, time, speed and money.
@@ -116,7 +117,7 @@ def _template(terms: Terms) -> tuple[Terms, np.ndarray]:
 class ItemWindows:
     """Gives all windows of benchmark items. An item shorter than ``width`` is one window.
 
-    A window needs ``min_words`` terms that are no placeholders, or chance would match it.
+    A window needs ``min_words`` terms, placeholders included, or chance would match it.
     """
 
     width: int
@@ -125,10 +126,8 @@ class ItemWindows:
     def _choose(self, terms: Terms, is_template: bool) -> Choices:
         sizes = np.diff(terms.bounds)
         widths = np.minimum(sizes, self.width)
-        words_before = bounds_of(terms.values > KIND_MASK)
         for width in range(self.min_words, self.width + 1):
             starts = ranges(terms.bounds[:-1], np.where(widths == width, sizes - width + 1, 0))
-            starts = starts[words_before[starts + width] - words_before[starts] >= self.min_words]
             yield width, starts, _keys(terms, width, is_template)[starts]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -174,12 +173,14 @@ def _windows(texts: pa.Array, choose: Callable[[Terms, bool], Choices]) -> pa.Ar
             covered = starts[:, None] + np.arange(width)
             is_slot = form.values[covered] <= KIND_MASK
             slots = values[covered[is_slot]].view(np.int64)
+            kinds = np.where(is_slot, form.values[covered], np.uint64(WORD)).astype(np.int8)
             columns = {
                 "key": keys.view(np.int64),
                 "place": starts - form.bounds[owners[-1]],
                 "width": np.full(len(starts), width, np.int32),
                 "is_template": np.full(len(starts), is_template),
                 "slots": list_array(slots, bounds_of(is_slot.sum(axis=1))),
+                "kinds": list_array(kinds.ravel(), np.arange(len(starts) + 1) * width),
             }
             found.append(pa.record_batch(columns).to_struct_array())
     owners = np.concatenate(owners)

@@ -16,6 +16,30 @@ QUESTION = (
 ORIGINAL = QUESTION("Ann", "Joe", 3, 8, "km")
 SHORT_ITEM = "which gas do green leaves give off"
 BENCHMARK = [(7, ORIGINAL), (9, ORIGINAL), (8, SHORT_ITEM), (5, None), (6, ""), (4, "the end")]
+# More made-up items: a question with a long answer, one with a pronoun, and some dense with slots.
+BAKERY = (
+    "{0} bakes {1} loaves every morning and sells {2} of them to {3} before noon, then gives {4} "
+    "to a neighbour, so how many loaves does {0} still have left?"
+).format
+ANSWER = (
+    "we begin with all the bread that came out of the oven, take away what was sold over the "
+    "counter, take away the gift as well, and count what remains on the shelf, which is the answer "
+    "that was asked for, since nothing else was baked or eaten in between"
+)
+SAVINGS = (
+    "{0} saves {1} dollars each week for a new red bike and {2} already has {3} dollars in a jar "
+    "so how long must {0} wait"
+).format
+CONVERT = "Convert {0} {1} to {2} and {3} {4} to {5}".format
+SUM = "Add {0} {3} to {1} {3} and {2} {4}, then {0} {4} to {2} {3} and {1} {4}".format
+BENCHMARK += [
+    (10, f"{BAKERY('Ann', 40, 12, 'Joe', 3)} {ANSWER}"),
+    (11, SAVINGS("Tom", 5, "he", 20)),
+    (12, CONVERT(12, "km", "miles", 3, "hours", "minutes")),
+    (13, SUM(1, 2, 3, "kg", "g")),
+    (14, "Who was the King of France"),
+    (15, "12 km 3 hours 5 kg"),
+]
 
 CASES = {
     "verbatim": (ORIGINAL, 7, True),
@@ -40,6 +64,18 @@ CASES = {
     "a short item": (SHORT_ITEM, 8, True),
     "most of a short item": (SHORT_ITEM.removesuffix(" off"), None, False),
     "an item too short to tell": ("the end", None, False),
+    "a new question without its long answer": (BAKERY("Eve", 9, 4, "Max", 2), 10, False),
+    "that question with one person for two": (BAKERY("Eve", 9, 4, "Eve", 2), None, False),
+    "ten fixed terms of it": (BAKERY("Eve", 9, 4, "Max", 2).split(" noon")[0], 10, False),
+    "nine fixed terms of it": (BAKERY("Eve", 9, 4, "Max", 2).split(" before")[0], None, False),
+    "a pronoun changed with the name": (SAVINGS("Sue", 7, "she", 35), 11, False),
+    "a dense item": (CONVERT(5, "yards", "feet", 2, "days", "seconds"), 12, False),
+    "a long dense item": (SUM(7, 8, 9, "m", "cm"), 13, False),
+    "most of a long dense item": (SUM(7, 8, 9, "m", "cm").removesuffix(" cm"), None, False),
+    "a dense item, one number as two": (SUM(7, 8, 9, "m", "cm").replace("7", "6", 1), None, False),
+    "a short question with a new name": ("Who was the King of Spain", 14, False),
+    "only its small words": ("Lee was the Mayor of Leeds", None, False),
+    "nothing but slots": ("4 miles 2 days 9 pounds", None, False),
 }
 
 
