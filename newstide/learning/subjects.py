@@ -3,22 +3,29 @@
 An article names only a handful of topics, too few to tell a blend of subjects apart, so the model
 gives each article one subject (a mixture of unigrams; Nigam et al., 2000). It is fitted by tempered
 expectation maximization: each pass spreads every article over the subjects that its names point
-to, and then recounts the names of each subject. The counts are a table with a row per name, so the
+to, and then recounts the names of each subject. The counts are a table in shards of names, so the
 vocabulary can be of any size.
 """
 
 import logging
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from newstide.functions.fields import evaluated_once, let
-from newstide.learning.vectors import unit_vector, vector_sum
+from newstide.learning.incidence import Incidence, values_in
+from newstide.learning.packed import unit_rows
+from newstide.learning.vectors import vector_sum
 from newstide.operators.lists import set_members, topic_sets
-from newstide.operators.lookups import HotKeys, Lookup
 from newstide.operators.ranking import first_rows
-from newstide.storage.workspace import materialize, scratch_folder
+from newstide.storage.workspace import (
+    latest_table,
+    materialize,
+    scratch_folder,
+    short_lived_shuffles,
+)
 
 log = logging.getLogger(__name__)
 
@@ -30,29 +37,29 @@ _SMOOTHING = 15.0
 _EVIDENCE = 1.5
 
 
-def _shares(members: DataFrame, hot: HotKeys, counts: Lookup, sizes: Sequence[float]) -> DataFrame:
-    """Each topic set with its ``shares`` of the subjects, as if all of those were of one size."""
-    # As an array, the scales stay out of the generated code, which every pass can then reuse.
-    scales = ", ".join(f"{sum(sizes) / size / _SMOOTHING}D" for size in sizes)
-    weights = f"zip_with(counts, array({scales}), (n, scale) -> log1p(n * scale)) AS weights"
-    mean = F.expr(" + ".join(f"scores[{i}]" for i in range(len(sizes)))) / len(sizes)
-    centred = let(mean, lambda centre: F.transform("scores", lambda score: score - centre))
+def _weights(sizes: np.ndarray, counts: pa.Table) -> np.ndarray:
+    """What each name says for each subject, as if all of those were of one size."""
+    return np.log1p(values_in(counts) * (sizes.sum() / sizes / _SMOOTHING))
 
-    def normalized(odds: Column) -> Column:
-        total = F.aggregate(odds, F.lit(0.0), lambda so_far, value: so_far + value)
-        return let(total, lambda by: F.transform(odds, lambda value: value / by))
 
-    odds = F.transform(unit_vector(centred), lambda score: F.exp(_EVIDENCE * score))
-    return (
-        counts.select("topic", weights)
-        .join(members, "topic", hot=hot)
-        .groupBy("list", "date", "copies")
-        .agg(
-            F.collect_list("topic").alias("topics"),
-            vector_sum("weights[{i}]", len(sizes)).alias("scores"),
-        )
-        .select("date", "copies", "topics", evaluated_once(let(odds, normalized)).alias("shares"))
-    )
+def _shares(scores: np.ndarray, _: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """The articles of each topic set, spread over the subjects."""
+    scores -= scores.mean(axis=1, keepdims=True)
+    odds = unit_rows(scores)
+    odds *= _EVIDENCE
+    np.exp(odds, out=odds)
+    odds *= (copies / odds.sum(axis=1))[:, None]
+    return odds
+
+
+def _likeliest(scores: np.ndarray, *_: np.ndarray) -> np.ndarray:
+    return scores.argmax(axis=1)
+
+
+def _summary(counts: np.ndarray) -> np.ndarray:
+    """The size of each subject, and then how much the names' counts gather on few subjects."""
+    squares = np.einsum("ij,ij->i", counts, counts)
+    return np.append(counts.sum(axis=0), np.sum(squares / counts.sum(axis=1)))
 
 
 def assign_subjects(
@@ -64,27 +71,24 @@ def assign_subjects(
     to rise above its best so far by the share ``tolerance``.
     """
     draws = [F.abs(F.xxhash64("topic", F.lit(seed), F.lit(i)) / 2.0**63) for i in range(subjects)]
-    parts = [f"counts[{i}]" for i in range(subjects)]
-    total, squares = " + ".join(parts), " + ".join(f"{part} * {part}" for part in parts)
-    concentration = F.expr(f"{subjects} * sum(({squares}) / ({total})) / sum({total}) - 1 AS fit")
-    subject_sizes = vector_sum("counts[{i}]", subjects).alias("sizes")
-    with scratch_folder(dated.sparkSession) as scratch:
-        members = set_members(materialize(topic_sets(dated, ["date"]), scratch))
-        hot = HotKeys(members, "topic")
-        start = members.select("topic").distinct().withColumn("counts", F.array(*draws))
-        shared = _shares(members, hot, Lookup.of(start, scratch), [1.0] * subjects)
-        best, stalls, has_articles = 0.0, 0, not members.isEmpty()
+    totals = vector_sum("summary[{i}]", subjects + 1).alias("totals")
+    spark = dated.sparkSession
+    with short_lived_shuffles(spark), scratch_folder(spark) as scratch, latest_table(spark) as keep:
+        sets = materialize(topic_sets(dated, ["date"]), scratch)
+        incidence = Incidence.of(sets, subjects, scratch)
+        counts, sizes = keep(incidence.values_of(F.array(*draws))), np.ones(subjects)
+        best, stalls, has_articles = 0.0, 0, not sets.isEmpty()
         while has_articles and stalls < 2:
-            recount = vector_sum("copies * shares[{i}]", subjects).alias("counts")
-            recounted, summary = set_members(shared).groupBy("topic").agg(recount), Observation()
-            counts = Lookup.of(recounted.observe(summary, subject_sizes, concentration), scratch)
-            sizes, fit = summary.get["sizes"], summary.get["fit"]
+            recounted = incidence.topic_sums(counts, partial(_weights, sizes), _shares, _summary)
+            summary = Observation()
+            counts = keep(recounted.observe(summary, totals))
+            sizes, gathered = np.array(summary.get["totals"][:-1]), summary.get["totals"][-1]
+            fit = subjects * gathered / sizes.sum() - 1
             log.info("subjects have a concentration of %.4f", fit)
             best, stalls = max(best, fit), 0 if fit > best * (1 + tolerance) else stalls + 1
-            shared = _shares(members, hot, counts, sizes)
-        likeliest = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
-        topics = F.sort_array("topics").alias("topics")
-        return materialize(shared.select("date", topics, "copies", likeliest.alias("subject")))
+        labels = incidence.set_labels(counts, partial(_weights, sizes), _likeliest)
+        assigned = sets.join(labels.hint("merge"), "list")
+        return materialize(assigned.selectExpr("date", "topics", "copies", "label AS subject"))
 
 
 def subject_labels(assigned: DataFrame, names: int = 3) -> DataFrame:

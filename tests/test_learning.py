@@ -29,6 +29,16 @@ def exact(archive, select):
     return run_sql(f"{WITH_RECORDS_SQL} {select}", archive)[1]
 
 
+def shuffles(spark):
+    """The rows and bytes that each of the latest stages wrote to a shuffle, by stage number."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    context.listenerBus().waitUntilEmpty()
+    every, quantiles = gateway.jvm.java.util.ArrayList(), gateway.new_array(gateway.jvm.double, 0)
+    stages = context.statusStore().stageList(every, False, False, quantiles, every)
+    latest = (stages.apply(place) for place in range(min(stages.size(), 400)))
+    return {own.stageId(): (own.shuffleWriteRecords(), own.shuffleWriteBytes()) for own in latest}
+
+
 @pytest.fixture(scope="module")
 def beats(spark, tmp_path_factory):
     """Articles that each draw their names from one of three beats; day n mostly covers beat n."""
@@ -170,6 +180,31 @@ def test_subjects_recover_the_sections_that_articles_were_filed_under(spark, arc
     assert purity > 3 * without_a_model
 
 
+def test_subjects_equal_a_fit_on_one_dense_matrix(spread_spark, beats):
+    assigned = subjects.assign_subjects(dated_records(spread_spark, beats), 4, tolerance=100)
+    rows = rows_of(assigned)
+    draws = [F.abs(F.xxhash64("topic", F.lit(0), F.lit(i)) / 2.0**63) for i in range(4)]
+    topics = assigned.select(F.explode("topics").alias("topic")).distinct()
+    start = rows_of(topics.select("topic", *draws))
+    holds = np.array([[topic in row[1] for topic, *_ in start] for row in rows], float)
+    counts, sizes = np.array([row[1:] for row in start]), np.ones(4)
+    for _ in range(4):
+        scores = holds @ np.log1p(counts * sizes.sum() / sizes / 15)
+        scores -= scores.mean(axis=1, keepdims=True)
+        odds = np.exp(1.5 * scores / np.linalg.norm(scores, axis=1, keepdims=True))
+        counts = holds.T * [row[2] for row in rows] @ (odds / odds.sum(axis=1, keepdims=True))
+        sizes = counts.sum(axis=0)
+    assert [row[3] for row in rows] == scores.argmax(axis=1).tolist()
+
+
+def test_a_pass_over_the_subjects_shuffles_no_row_per_article(spark, beats, monkeypatch):
+    written = []
+    monkeypatch.setattr(subjects.log, "info", lambda *_: written.append(shuffles(spark)))
+    subjects.assign_subjects(dated_records(spark, beats), tolerance=100)
+    last_pass = [rows for stage, (rows, _) in written[-1].items() if stage > max(written[-2])]
+    assert 0 < sum(last_pass) < 90
+
+
 def test_neighbours_come_from_the_same_beat(spark, beats):
     rows = rows_of(models.topic_vector_neighbours(spark, beats))
     assert set(Counter(topic for topic, *_ in rows).values()) == {5} and len(rows) == 37 * 5
