@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,12 +15,13 @@ from newstide.learning.forecast import forecast_counts
 from newstide.learning.shapes import cluster_shapes
 from newstide.learning.staying import predict_staying
 from newstide.learning.vectors import topic_vectors
+from newstide.operators.lookups import ROWS_PER_SLICE_SETTING
 from newstide.operators.ranking import top_topics
 from newstide.operators.records import with_date
 from newstide.plans import models
 from newstide.plans.inputs import daily_counts, daily_totals, dated_records
 from newstide.plans.sql import WITH_RECORDS_SQL
-from newstide.storage.workspace import materialize
+from newstide.storage.workspace import BROADCAST_LIMIT_SETTING, materialize
 from tests.support import frame, names, record, records_frame, rows_of, run_sql, write_archive
 
 DAY = timedelta(1)
@@ -238,3 +240,61 @@ def test_the_recall_of_the_search_holds_at_any_size(spark, monkeypatch, count, b
     assert reported == pytest.approx([scores[int(a), int(b)] for a, _, b, _ in found], abs=1e-4)
     scores.partition(-5, axis=1)
     assert np.mean(reported > scores[:, -5].repeat(5) - 1e-4) >= 0.95
+
+
+def test_vectors_summed_in_turns_equal_those_from_one_dense_matrix(spread_spark):
+    draw = random.Random(0)
+    lists = [[f"{n:02}" for n in draw.sample(range(40), draw.randint(2, 8))] for _ in range(240)]
+    records = records_frame(spread_spark, [record(None, names(*own)) for own in lists])
+    rows = rows_of(topic_vectors(records).select("topic", F.xxhash64("topic"), "vector"))
+    holds = np.array([[row[0] in own for row in rows] for own in lists], float)
+    together = holds.T / np.sqrt(holds.sum(axis=1)) @ holds * np.log1p(240 / holds.sum(axis=0))
+    np.fill_diagonal(together, 0)
+
+    def unit(values):
+        return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+    direct = unit(together @ [[2 * (row[1] >> bit & 1) - 1 for bit in range(64)] for row in rows])
+    expected = unit(direct + unit(together @ direct))
+    assert np.array([row[2] for row in rows]) == pytest.approx(expected, abs=1e-6)
+
+
+def test_bands_searched_in_turns_lose_no_pair_and_keep_little_on_disk(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set(ROWS_PER_SLICE_SETTING, "50")
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 20)
+    # Single precision holds the products of such numbers exactly.
+    points = np.random.default_rng(1).integers(-110, 111, size=(300, 256)) / 1024
+    points[:70] = points[0]
+    rows = [(f"{number:03}", point) for number, point in enumerate(points.tolist())]
+    vectors = materialize(frame(session, rows, "topic string, vector array<float>"))
+    disks = session.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {file for disk in disks for file in Path(disk.getPath()).rglob("shuffle_*.data")}
+
+    before, most, search = shuffle_files(), [0], neighbours.for_each_group
+
+    def watched(*arguments):
+        most.append(len({file.name.split("_")[1] for file in shuffle_files() - before}))
+        return search(*arguments)
+
+    monkeypatch.setattr(neighbours, "for_each_group", watched)
+    start = max(shuffles(session))
+    found = neighbours.nearest_topics(vectors, bucket_size=20)
+    written = [size for stage, (_, size) in shuffles(session).items() if stage > start]
+    # The first count, and three jobs that each shuffle both sides of a join and then their tiles.
+    assert max(most) <= 1 + 3 * 3
+    assert max(written) < 3 * points.astype(np.float32).nbytes
+
+    bands, bits = neighbours.hash_shape(300, 20, 0.7, 0.95)
+    sides = points @ np.random.default_rng(0).standard_normal((bands, 256, bits)) > 0
+    meet = (sides[:, :, None] == sides[:, None]).all(axis=3).any(axis=0) & ~np.eye(300, dtype=bool)
+    scores = np.where(meet, np.floor(points @ points.T * 1e5 + 0.5) / 1e5, -9)
+    assert rows_of(found) == [
+        (f"{topic:03}", rank, f"{other:03}", scores[topic, other])
+        for topic in range(300)
+        for rank, other in enumerate(np.argsort(-scores[topic], kind="stable")[:5], 1)
+    ]
