@@ -3,7 +3,7 @@
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,18 @@ def _quarantine(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, join_path(output, _QUARANTINE), schema, partition="month")
 
 
+def _store_checked(checked: DataFrame, scratch: str) -> tuple[DataFrame, list[str], list[str]]:
+    """The stored lines, with the dates of the accepted and the months of the rejected ones.
+
+    Both lists are gathered during the write, so neither takes a scan of its own.
+    """
+    seen = Observation()
+    dates = F.collect_set("date").cast("array<string>").alias("dates")
+    months = F.collect_set(F.when(F.col("reason").isNotNull(), F.col("month"))).alias("months")
+    stored = materialize(checked.observe(seen, dates, months), scratch)
+    return stored, seen.get["dates"], seen.get["months"]
+
+
 def run_ingest(
     spark: SparkSession, input_root: str, selector: str, output: str, any_line_end: bool = False
 ) -> DataFrame:
@@ -48,21 +60,22 @@ def run_ingest(
     with scratch_folder(spark) as scratch:
         selected = Lookup.of(spark.createDataFrame(pa.table({"file_name": names})), scratch)
         checked = validate_lines(lines).withColumns({"load": F.lit(load), "month": month})
-        checked = materialize(checked, scratch)
+        checked, dates, months = _store_checked(checked, scratch)
 
         def without_replaced(rows: DataFrame) -> DataFrame:
             marked = selected.select("*", "true AS selected").join(rows, "file_name", "left")
             return marked.where(F.col("selected").isNull() | (F.col("load") == load))
 
-        for table, rows in (
-            (_quarantine(spark, output), checked.where(F.col("reason").isNotNull())),
-            (_records(spark, output), checked.where(F.col("reason").isNull())),
+        for table, rows, filled in (
+            (_quarantine(spark, output), checked.where(F.col("reason").isNotNull()), months),
+            (_records(spark, output), checked.where(F.col("reason").isNull()), dates),
         ):
             stored = table.read()
             loaded = rows.select(stored.columns)
             replaced = selected.join(stored.where(in_range), "file_name", "left_semi")
-            touched = table.partitions_of(loaded.unionByName(replaced))
-            table.merge(load, loaded, without_replaced, touched)
+            outdated = table.partitions_of(replaced)
+            combine = without_replaced if outdated else lambda merged: merged
+            table.merge(load, loaded, combine, [*filled, *outdated])
     return ingested_records(spark, output)
 
 

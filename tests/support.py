@@ -1,7 +1,8 @@
 """Helpers for building small inputs and for comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -64,6 +65,27 @@ def write_archive(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+def rows_scanned(spark: SparkSession, group: str) -> int:
+    """How many rows the finished jobs of a job group have read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def rows_scanned_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and return how many rows it read from files."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return rows_scanned(spark, group)
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

@@ -24,6 +24,7 @@ from tests.support import (
     record,
     records_frame,
     rows_of,
+    rows_scanned_by,
     write_archive,
     write_file,
 )
@@ -171,6 +172,33 @@ def test_a_load_replaces_the_rows_of_its_own_files_only(spark, tmp_path, output)
     assert rows_of(quarantined_lines(spark, output).select("line_text")) == [("worse",)]
 
 
+def test_a_load_does_not_scan_its_lines_to_find_their_partitions(spark, tmp_path, output):
+    # Made-up lines, a tenth of them damaged on purpose.
+    lines = [line("20200101000000", "A")] * 900 + ["bad"] * 100
+    write_file(tmp_path / "in", "20200101000000", lines)
+    scanned = rows_scanned_by(spark, lambda: run_ingest(spark, str(tmp_path / "in"), "*", output))
+    # Once as text, and once for each of the two tables.
+    assert scanned // len(lines) == 3
+
+
+def test_loads_that_fill_only_one_table_or_neither(spark, tmp_path, output):
+    def load(selector):
+        records = run_ingest(spark, str(root), selector, output).select("date", "all_names")
+        return rows_of(records), rows_of(quarantined_lines(spark, output).select("reason"))
+
+    # Made-up lines: repeated, without names, at the ends of the calendar, blank or without a time.
+    root = tmp_path / "in"
+    write_file(root, "odd", [line("00010101000000", None)] * 2 + [line("99991231235959", "A")])
+    accepted = [(date.min, None), (date.min, None), (date.max, "A")]
+    assert load("absent") == ([], [])
+    assert load("odd") == (accepted, [])
+    assert load("absent") == (accepted, [])
+    write_file(root, "odd", ["", line(None, "A")])
+    assert load("odd") == ([], [("bad_time",), ("too_few_fields",)])
+    write_file(root, "odd", [])
+    assert load("odd") == ([], [])
+
+
 def test_a_line_of_any_width_counts_in_the_job_and_in_the_stream(spark, tmp_path, output):
     root = tmp_path / "in"
     write_file(root, "1", [line("20200101000000", "Wide,1", width=21_000)])
