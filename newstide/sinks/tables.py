stream_late_arrivals: work from one narrow copy of each batch

Symptom: The stream read over ten rows for each record and wrote every record out a second time with all its fields.
Evidence: On 400,000 records, the copies of the batches took 103 MB though only 10,754 late records are needed whole, and 724,660 stored batch counts were read twice and aggregated again.
Fix: ClosedCounts stores one table per batch, with the date and names of on-time records and the late ones whole; it notes the open days while diverting the late records and adds the rest to the stored counts in one aggregation.
Effect: at 1 GB of input CPU 616 -> 514 s, shuffle 0.52 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.29 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1912 -> 1488 s, shuffle 2.47 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 20.40 -> 13.71 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 632 -> 499 s, shuffle 0.52 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.29 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Iterable
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -91,8 +91,19 @@ class StoredTable:
         """The names of the partitions that the table has."""
         return sorted(self._state()["slots"])
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that these rows belong to."""
+    def partitions_of(
+        self, rows: DataFrame, during: Callable[[DataFrame], None] | None = None
+    ) -> list[str]:
+        """The names of the partitions that these rows belong to.
+
+        An action that reads all the rows anyway can be passed as ``during``. It is run on them, and
+        the names are noted on the way instead of in a scan of their own; nulls are passed over.
+        """
+        if during is not None:
+            seen = Observation()
+            values = F.collect_set(self._partition).cast("array<string>")
+            during(rows.observe(seen, values.alias("names")))
+            return sorted(seen.get["names"])
         names = rows.select(self._partition).distinct().select(self._name())
         return sorted(row[0] for row in names.collect())
 

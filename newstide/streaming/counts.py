@@ -93,12 +93,18 @@ class ClosedCounts(StreamJob):
 
     columns = tuple(DELIVERED_RECORD.names)
 
+    # Only late records are needed whole, so the job stores its own, narrower copy of a batch.
+    rereads_batch = False
+
     def apply_batch(self, records: DataFrame, batch: str) -> None:
-        dated = with_date(records)
-        is_late = F.col("arrived_at") >= day_close(F.col("date"), self.grace_hours)
-        append_batch(dated.where(is_late).drop("date"), self.path("late"), batch)
-        with temporary_table(record_counts(dated.where(~is_late))) as added:
-            self.on_time_counts(records.sparkSession).merge(batch, added, add_counts)
+        def divert(rows: DataFrame) -> None:
+            late = rows.where(F.col("late").isNotNull()).select("late.*")
+            append_batch(late, self.path("late"), batch)
+
+        table = self.on_time_counts(records.sparkSession)
+        with temporary_table(self._by_lateness(records)) as arrivals:
+            open_days = table.partitions_of(arrivals, during=divert)
+            table.merge(batch, unit_counts(arrivals), add_counts, open_days)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Per date and topic, the closed ``on_time`` count and the ``late`` articles it misses."""
@@ -118,3 +124,12 @@ class ClosedCounts(StreamJob):
     def late_records(self, spark: SparkSession) -> DataFrame:
         """The diverted records with all their fields."""
         return read_log(spark, self.path("late"), DELIVERED_RECORD)
+
+    def _by_lateness(self, records: DataFrame) -> DataFrame:
+        """``date`` and ``all_names`` of each on-time record, and each ``late`` one whole."""
+        is_late = F.col("arrived_at") >= day_close(F.col("date"), self.grace_hours)
+        return with_date(records).select(
+            F.when(~is_late, F.col("date")).alias("date"),
+            F.when(~is_late, F.col("all_names")).alias("all_names"),
+            F.when(is_late, F.struct(*records.columns)).alias("late"),
+        )

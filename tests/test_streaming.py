@@ -22,6 +22,7 @@ from tests.support import (
     record,
     records_frame,
     rows_of,
+    rows_scanned,
     utc,
     write_archive,
     write_file,
@@ -145,6 +146,33 @@ def test_a_day_closes_exactly_at_the_end_of_its_grace_period(spark, tmp_path):
     assert rows_of(job.late_records(spark)) == rows_of(records_frame(spark, [late]))
 
 
+def test_closing_counts_reads_a_batch_once_and_its_copy_twice(spark, tmp_path):
+    inbox, job = str(tmp_path / "in"), ClosedCounts(str(tmp_path / "out"))
+    rows = [record("20200101000000", names(f"A{n}", f"B{n}")) for n in range(100)]
+    records_frame(spark, rows).write.parquet(inbox)
+    stream = job.start(watch_records(spark, inbox))
+    stream.awaitTermination()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == len(rows)
+    assert rows_scanned(spark, str(stream.runId)) == 3 * len(rows)
+
+
+def test_closed_counts_of_odd_and_repeated_records(spark, tmp_path):
+    # Made-up records: repeated, or without names, a real time or an arrival.
+    on_time = [record("20200102000000", "A,1;A,2;;B", record_id="x")] * 2
+    late = [record("20200101000000", text, arrived_at=utc("2020-02-01")) for text in ("A", None)]
+    uncounted = [
+        record("20200102000000", None),
+        record("20200103000000", "A", arrived_at=None),
+        record("20200230000000", "A", arrived_at=utc("2020-06-01")),
+        record(None, "A"),
+    ]
+    job = ClosedCounts(str(tmp_path))
+    counts = feed(spark, job, [], on_time + late * 2 + uncounted)
+    assert counts == [(ONE, "A", 0, 2), (TWO, "A", 2, 0), (TWO, "B", 2, 0)]
+    assert rows_of(job.late_records(spark)) == rows_of(records_frame(spark, late * 2))
+    assert job.on_time_counts(spark).partitions() == [str(TWO)]
+
+
 def test_a_late_record_renews_windows_that_start_the_day_before(spark, tmp_path):
     job = SlidingTopLists(str(tmp_path), slide_hours=12)
     around = [record("20200101180000", "A"), record("20200103000000", "A")]
