@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from newstide.functions.fields import outlet_name
 from newstide.functions.times import DAY_SECONDS, record_time
-from newstide.operators.counting import record_counts, record_topics, record_totals
+from newstide.operators.counting import (
+    add_counts,
+    record_counts,
+    record_topics,
+    record_totals,
+    unit_counts,
+)
 from newstide.operators.lookups import Lookup
 from newstide.operators.partitioning import spread
 from newstide.operators.ranking import first_rows, top_topics
@@ -15,6 +21,9 @@ from newstide.storage.workspace import materialize
 # The two halves of the 128-bit digest that stands for a set of topics.
 _SUBSET = ["high", "low"]
 
+# Topics on a date's shortlist per place in its list. They bear on the cost, never on the result.
+_SHORTLISTED, _SHORTLISTED_AT_MOST = 10, 100
+
 
 def with_outlet(records: DataFrame) -> DataFrame:
     """Add each record's ``outlet`` and drop the records that name none."""
@@ -34,17 +43,71 @@ def monthly_outlet_lists(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     )
 
 
-def top_by_outlets(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each date's first k topics by the number of different outlets that carry them."""
-    carried = (
-        record_counts(with_outlet(dated), ["date", "outlet"])
-        .groupBy("date", "topic")
-        .agg(F.count("*").alias("outlets"), F.sum("count").alias("count"))
+def _rank_by_outlets(outlet_counts: DataFrame, k: int) -> DataFrame:
+    carried = outlet_counts.groupBy("date", "topic").agg(
+        F.count("*").alias("outlets"), F.sum("count").alias("count")
     )
     ranked = first_rows(carried, ["date"], [F.desc("outlets"), F.desc("count"), "topic"], k)
     return ranked.select("date", "rank", "topic", "outlets", "count")
 
 
+def _shortlists(counts: DataFrame, k: int) -> DataFrame:
+    """Each date's first topics by articles, of those with several. Busy dates get longer lists."""
+    length = _SHORTLISTED * k
+    # A busy topic is a group of its own, so the first cut falls on the others only.
+    busy = F.when(F.col("count") > length, F.col("topic"))
+    repeated = counts.where(F.col("count") > 1).withColumn("busy", busy)
+    kept = top_topics(repeated, length, ["date", "busy"])
+    return top_topics(kept.select(counts.columns), _SHORTLISTED_AT_MOST * k)
+
+
+def _day_numbers(rows: DataFrame) -> list[int]:
+    return [day for (day,) in rows.select(F.unix_date("date")).dropna().collect()]
+
+
+def _is_on(days: list[int]) -> Column:
+    return F.unix_date("date").isin(days).eqNullSafe(True)
+
+
+def _contenders(mentions: DataFrame, shortlists: Lookup, k: int) -> DataFrame:
+    """The mentions of shortlisted topics, and all those of a date without a shortlist of k."""
+    has_shortlist = _is_on(_day_numbers(shortlists.table.where(F.col("rank") == k)))
+    placed = shortlists.select("date", "topic", "rank").join(mentions, ["date", "topic"], "left")
+    return placed.where(F.col("rank").isNotNull() | ~has_shortlist)
+
+
+def _unsettled_days(ranked: DataFrame, shortlists: DataFrame, k: int) -> list[int]:
+    """The days on which a topic left off the shortlist may have more outlets than the k-th.
+
+    One with just as many ranks lower, since ties are broken in the shortlist's own order.
+    """
+    maybe_cut = shortlists.where(F.col("rank") >= _SHORTLISTED * k)
+    cuts = maybe_cut.groupBy("date").agg(F.min("count").alias("fewest_articles"))
+    last = ranked.where(F.col("rank") == k).join(cuts, "date")
+    return _day_numbers(last.where(F.col("outlets") < F.col("fewest_articles")))
+
+
+def top_by_outlets(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Each date's first k topics by the number of different outlets that carry them.
+
+    Counts per outlet hardly combine before a shuffle, so they are taken only for a shortlist of
+    the topics with most articles. That is exact: no topic has more outlets than articles, and a
+    date on which this does not rule out all the others is counted again in full.
+    """
+    named, keys = with_outlet(dated), ["date", "outlet"]
+    shortlists = Lookup.of(_shortlists(record_counts(named), k))
+    if not shortlists.is_small:
+        # Joining them by shuffle would move more than it saves.
+        return _rank_by_outlets(record_counts(named, keys), k)
+    contenders = _contenders(unit_counts(named, keys), shortlists, k)
+    ranked = materialize(_rank_by_outlets(add_counts(contenders, keys), k))
+    unsettled = _unsettled_days(ranked, shortlists.table, k)
+    if not unsettled:
+        return ranked
+    recounted = _rank_by_outlets(record_counts(named.where(_is_on(unsettled)), keys), k)
+    return ranked.where(~_is_on(unsettled)).unionByName(recounted)
+
+
 def pickup_speed(dated: DataFrame) -> DataFrame:
     """For topics that five outlets or more carry: who was first, and how fast others followed."""
     second = F.unix_seconds(record_time(F.col("date_text"))).alias("second")

@@ -65,25 +65,39 @@ def write_archive(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
-def rows_scanned(spark: SparkSession, group: str) -> int:
-    """How many rows the finished jobs of a job group have read from files."""
+def _stages(spark: SparkSession, group: str) -> list:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
-def rows_scanned_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    """Run an action and return how many rows it read from files."""
+def _run_as_group(spark: SparkSession, action: Callable[[], object]) -> str:
     group = uuid.uuid4().hex
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    return rows_scanned(spark, group)
+    return group
+
+
+def rows_scanned(spark: SparkSession, group: str) -> int:
+    """How many rows the finished jobs of a job group have read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, group))
+
+
+def rows_scanned_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and return how many rows it read from files."""
+    return rows_scanned(spark, _run_as_group(spark, action))
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and return how many rows it wrote to shuffles."""
+    stages = _stages(spark, _run_as_group(spark, action))
+    return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
 def _plain(value):
