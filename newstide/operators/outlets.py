@@ -69,22 +69,36 @@ def _is_on(days: list[int]) -> Column:
     return F.unix_date("date").isin(days).eqNullSafe(True)
 
 
-def _contenders(mentions: DataFrame, shortlists: Lookup, k: int) -> DataFrame:
-    """The mentions of shortlisted topics, and all those of a date without a shortlist of k."""
-    has_shortlist = _is_on(_day_numbers(shortlists.table.where(F.col("rank") == k)))
-    placed = shortlists.select("date", "topic", "rank").join(mentions, ["date", "topic"], "left")
-    return placed.where(F.col("rank").isNotNull() | ~has_shortlist)
+def _wanted_topics(shortlists: Lookup) -> Lookup:
+    """The shortlisted topics: per date or, if the history is too long for that, for all dates.
+
+    Leading topics recur from day to day, so their number grows far more slowly than the lists.
+    """
+    if shortlists.is_small:
+        return shortlists.select("date", "topic")
+    return Lookup.of(shortlists.table.select("topic").distinct())
+
+
+def _contenders(mentions: DataFrame, wanted: Lookup, shortlists: DataFrame, k: int) -> DataFrame:
+    """The mentions of wanted topics, and all those of a date without a shortlist of k."""
+    has_shortlist = _is_on(_day_numbers(shortlists.where(F.col("rank") == k)))
+    marked = wanted.select("*", "true AS wanted").join(mentions, wanted.table.columns, "left")
+    return marked.where(F.col("wanted").isNotNull() | ~has_shortlist)
 
 
 def _unsettled_days(ranked: DataFrame, shortlists: DataFrame, k: int) -> list[int]:
-    """The days on which a topic left off the shortlist may have more outlets than the k-th.
+    """The days on which a topic left off the shortlist may rank above the k-th.
 
-    One with just as many ranks lower, since ties are broken in the shortlist's own order.
+    At best it has as many articles as the shortlist's last, an outlet for each, and a later name.
     """
     maybe_cut = shortlists.where(F.col("rank") >= _SHORTLISTED * k)
-    cuts = maybe_cut.groupBy("date").agg(F.min("count").alias("fewest_articles"))
+    cuts = maybe_cut.groupBy("date").agg(
+        F.min("count").alias("fewest_articles"), F.max_by("topic", "rank").alias("last_topic")
+    )
     last = ranked.where(F.col("rank") == k).join(cuts, "date")
-    return _day_numbers(last.where(F.col("outlets") < F.col("fewest_articles")))
+    fewest = F.col("fewest_articles")
+    may_lose_tie = (F.col("count") == fewest) & (F.col("topic") > F.col("last_topic"))
+    return _day_numbers(last.where((F.col("outlets") < fewest) | may_lose_tie))
 
 
 def top_by_outlets(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -96,10 +110,11 @@ def top_by_outlets(dated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """
     named, keys = with_outlet(dated), ["date", "outlet"]
     shortlists = Lookup.of(_shortlists(record_counts(named), k))
-    if not shortlists.is_small:
+    wanted = _wanted_topics(shortlists)
+    if not wanted.is_small:
         # Joining them by shuffle would move more than it saves.
         return _rank_by_outlets(record_counts(named, keys), k)
-    contenders = _contenders(unit_counts(named, keys), shortlists, k)
+    contenders = _contenders(unit_counts(named, keys), wanted, shortlists.table, k)
     ranked = materialize(_rank_by_outlets(add_counts(contenders, keys), k))
     unsettled = _unsettled_days(ranked, shortlists.table, k)
     if not unsettled:

@@ -2,18 +2,30 @@
 
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from newstide.operators.outlets import top_by_outlets
-from newstide.storage.workspace import materialize
+from newstide.storage.workspace import BROADCAST_LIMIT_SETTING, materialize
 from tests.support import frame, rows_of, rows_shuffled_by
 
 ARTICLES = "date date, source_common_name string, all_names string"
 ONE, TWO = date(2020, 1, 1), date(2020, 1, 2)
 
 
+@pytest.fixture
+def tight_spark(spark):
+    """A session that may broadcast a few hundred topics, but not a list for each of many days."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, str(16 * 1024))
+    return session
+
+
+def history(days):
+    return [TWO + timedelta(later) for later in range(1, days + 1)]
+
+
 def topics(prefix, number):
     return ";".join(f"{prefix}{n:03}" for n in range(number))
 
@@ -41,6 +53,28 @@ def test_rare_topics_are_not_shuffled_once_per_outlet(spark):
     assert 1000 <= shuffled < 2000
 
 
+def test_rare_topics_are_spared_over_a_long_history_too(tight_spark):
+    days, found = history(60), []
+    rare = [(day, outlet, topics("Rare", 300)) for day in days for outlet in "abc"]
+    wide = [(day, outlet, "Wide") for day in days for outlet in "abcd"]
+    one_file = materialize(frame(tight_spark, rare + wide, ARTICLES).coalesce(1))
+    shuffled = rows_shuffled_by(
+        tight_spark, lambda: found.extend(rows_of(top_by_outlets(one_file, 1)))
+    )
+    assert set(found) == {(day, 1, "Wide", 4, 4) for day in days}
+    assert shuffled // (300 * len(days)) == 1
+
+
+def test_another_days_leading_topic_does_not_win_a_tie_over_a_long_history(tight_spark):
+    articles = [(day, "a", topics("Z", 10)) for day in history(60)] * 2
+    articles += [(ONE, "busy", topics("Own", 10))] * 2
+    articles += [(day, outlet, "Wide;Z000") for day in (ONE, None) for outlet in "ab"]
+    articles += [(ONE, None, "Z000"), (ONE, "", "Z000"), (ONE, "c", None), (TWO, "c", ";")]
+    found = rows_of(top_by_outlets(frame(tight_spark, articles, ARTICLES), 1))
+    assert (ONE, 1, "Wide", 2, 2) in found
+    assert len(found) == 62 and set(found) == brute_force(articles, 1)
+
+
 @pytest.mark.parametrize(("pushed", "copies"), [(9, 3), (10, 3), (99, 11), (100, 11), (150, 11)])
 def test_a_busy_outlet_cannot_push_the_widest_topic_out(spark, pushed, copies):
     articles = [(ONE, "busy", topics("Own", pushed))] * copies
